@@ -20,8 +20,12 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
 
 def event_flags(events: DataFrame, totals: Mapping[str, str] = metrics.TOTALS) -> DataFrame:
     """What each event of a known player contributes to each total; a way to trace a figure back to its events."""
-    contributions = (f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items())
-    return events.where("player_id IS NOT NULL").selectExpr(*EVENT, *PLAYER_SEASON, "type", *contributions)
+    identity = [*EVENT, *PLAYER_SEASON, "type"]
+    return (
+        events.where("player_id IS NOT NULL")
+        .selectExpr(*identity, *(f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items()))
+        .selectExpr(*identity, *metrics.reported(totals))
+    )
 
 
 def totals_by(events: DataFrame, keys: Sequence[str], totals: Mapping[str, str] = metrics.TOTALS) -> DataFrame:

@@ -88,6 +88,20 @@ def sending_offs(events: DataFrame) -> DataFrame:
     return with_match_clock(cards, period_lengths(events))
 
 
+def substitutions(events: DataFrame) -> DataFrame:
+    """Each substitution once, with who went off, who came on, and its time in the match."""
+    changes = distinct_events(
+        events.where(_SUBSTITUTION),
+        *SCOPE,
+        "team_id",
+        "player_id AS off_player_id",
+        "substitution_replacement_id AS on_player_id",
+        "period",
+        "timestamp",
+    )
+    return with_match_clock(changes, period_lengths(events))
+
+
 def tally_events(events: DataFrame, totals: Mapping[str, str] = metrics.TOTALS) -> DataFrame:
     """Reduce events, in one scan, to all that minutes, names, positions and ``totals`` depend on.
 

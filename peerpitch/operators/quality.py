@@ -12,6 +12,7 @@ from peerpitch.functions.sql import aliased, literal, literals, quoted
 from peerpitch.keys import EVENT, LEAGUE_SEASON, SCOPE
 from peerpitch.operators.events import distinct_events, events_per_match
 from peerpitch.operators.groups import over
+from peerpitch.operators.teams import IS_PLAYED
 from peerpitch.sources.deliveries import delivered_values
 from peerpitch.sources.schemas import REQUIRED_PROVIDER_COLUMNS
 from peerpitch.staging import lookup
@@ -83,6 +84,15 @@ def event_types(events: DataFrame) -> DataFrame:
     )
 
 
+def example_events(events: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` events of each exact type, whole, numbered by ``example_no``. Each task keeps only its first."""
+    return (
+        events.selectExpr(f"dense_rank() {over(['type'], EVENT)} AS example_no", "*")
+        .where(f"example_no <= {int(n)}")
+        .dropDuplicates(["type", "example_no"])
+    )
+
+
 def xg_positions(xg_players: DataFrame) -> DataFrame:
     """Rows, players and complete rows for each position of each league season, most common position first."""
     types = dict(xg_players.dtypes)
@@ -118,11 +128,20 @@ def unfilled_columns(screened: DataFrame) -> DataFrame:
     )
 
 
+def match_catalog(match_list: DataFrame, events: DataFrame, files: DataFrame) -> DataFrame:
+    """Each listed match with its cached rows and its deliveries: what an ingest would find, without parsing a file."""
+    fetched = files.groupBy("match_id").agg(*aliased(n_files="count(1)", last_fetched_at="max(fetched_at)"))
+    return (
+        match_list.selectExpr("match_id", *SCOPE, *LEAGUE_SEASON, "match_week", "kick_off", f"{IS_PLAYED} AS played")
+        .join(events.groupBy("match_id").agg(*aliased(n_events="count(1)")), "match_id", "left")
+        .join(fetched, "match_id", "left")
+        .fillna(0, ["n_events", "n_files"])
+    )
+
+
 def season_coverage(match_list: DataFrame, events: DataFrame) -> DataFrame:
     """The catalogue against the cache: matches listed, played, cached, missing and unlisted in each scope."""
-    listed = match_list.selectExpr(
-        "match_id", *SCOPE, *LEAGUE_SEASON, "home_score IS NOT NULL AND away_score IS NOT NULL AS played"
-    )
+    listed = match_list.selectExpr("match_id", *SCOPE, *LEAGUE_SEASON, f"{IS_PLAYED} AS played")
     matches = (
         listed.join(events_per_match(events), ["match_id", *SCOPE], "full")
         .groupBy(*SCOPE)

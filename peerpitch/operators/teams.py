@@ -18,12 +18,14 @@ from peerpitch.staging import lookup
 WIN_POINTS = 3
 DRAW_POINTS = 1
 
+IS_PLAYED = "(home_score IS NOT NULL AND away_score IS NOT NULL)"
+
 _TABLE = [*SCOPE, "stage"]
 
 
 def played_matches(match_list: DataFrame) -> DataFrame:
     """The listed matches that have both scores."""
-    return match_list.where("home_score IS NOT NULL AND away_score IS NOT NULL")
+    return match_list.where(IS_PLAYED)
 
 
 def covered_matches(match_list: DataFrame, events: DataFrame) -> DataFrame:

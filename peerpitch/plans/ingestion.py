@@ -11,6 +11,17 @@ from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import spread
 
 
+def match_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed match, with how many events are cached and how many files were delivered for it."""
+    tables = Tables(spark, folder)
+    return quality.match_catalog(tables.match_list, tables.match_events, tables.match_files)
+
+
+def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the listed matches that are not cached, and give the reason for each one that fails."""
+    return ingest.load_missing(Tables(spark, folder), Warehouse.scratch(spark)).outcome
+
+
 def season_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every listed match that is not cached, with one retry, and show what became of each match."""
     return ingest.ingest(Tables(spark, folder), Warehouse.scratch(spark))
@@ -65,6 +76,11 @@ def event_cache_inspection(spark: SparkSession, folder: str) -> DataFrame:
     return providers.inspect_events(Tables(spark, folder).match_events, Warehouse.scratch(spark))
 
 
+def example_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five events of each type, with all their columns."""
+    return quality.example_events(Tables(spark, folder).match_events)
+
+
 def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The events whose faults would distort minutes or metrics, with one row per reason."""
     return providers.quarantine_events(Tables(spark, folder).match_events, Warehouse.scratch(spark))

@@ -40,6 +40,13 @@ def peer_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def percentile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per pool member, with a percentile column for each chart metric."""
+    tables = Tables(spark, folder)
+    ranked = ranking.peer_percentiles(members_of(tables), tables.metrics, "player")
+    return ranking.percentile_columns(ranked, tables.metrics, "player")
+
+
 def player_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """For every request that names a forward exactly, that player's values and percentiles."""
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)

@@ -28,6 +28,26 @@ def match_clock(spark: SparkSession, folder: str, strict: bool = False) -> DataF
     return timed.selectExpr(*EVENT, "period", *_in_seconds("clock", "first_half", "elapsed", "match_end"))
 
 
+def period_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """The real length of both halves of each match, stoppage time included."""
+    lengths = playtime.period_lengths(Tables(spark, folder).match_events)
+    return lengths.selectExpr("match_id", *_in_seconds("first_half", "second_half"))
+
+
+def substitution_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Who went off and who came on in every substitution, and when."""
+    changes = playtime.substitutions(Tables(spark, folder).match_events)
+    return changes.selectExpr(*EVENT, *SCOPE, "team_id", "off_player_id", "on_player_id", *_in_seconds("elapsed"))
+
+
+def sending_offs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every red card and second yellow, with its time and the length of its match."""
+    cards = playtime.sending_offs(Tables(spark, folder).match_events)
+    return cards.selectExpr(
+        *EVENT, *SCOPE, "team_id", "player_id", "player", "card", *_in_seconds("elapsed", "match_end")
+    )
+
+
 def player_match_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's minutes in each match, from substitutions, sendings-off and the real match length."""
     return playtime.appearances(Tables(spark, folder).match_events, {}).selectExpr(
@@ -54,6 +74,11 @@ def modal_position(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.selectExpr(*PLAYER_SEASON, "position", "position_group", "n_events", "n_positions")
 
 
+def event_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """What each event row of a known player adds to each of the thirteen totals."""
+    return events.event_flags(Tables(spark, folder).match_events)
+
+
 def counting_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's ten attacking, passing and defending totals for a season."""
     return events.player_totals(Tables(spark, folder).match_events, metrics.COUNTING_TOTALS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerpitch.jobs import providers
-from peerpitch.operators import identity, lookups, seasons, stat_tables
+from peerpitch.operators import identity, lookups, quality, seasons, stat_tables
 from peerpitch.sources.sheets import parse_sheets
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
@@ -31,6 +31,12 @@ def stat_tables_merge(spark: SparkSession, folder: str) -> DataFrame:
     return players.selectExpr("league", "season", "team", "player", *stat_tables.COLUMN_TYPES)
 
 
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged stat table's rows by league and by position, missing positions included."""
+    current = stat_tables.current_sheets(parse_sheets(Tables(spark, folder).stat_files))
+    return quality.value_counts(stat_tables.as_columns(stat_tables.merge_sheets(current)), ["league", "pos"])
+
+
 def xg_table_inspection(spark: SparkSession, folder: str) -> DataFrame:
     """The expected-goals provider's players per position, and how complete their rows are."""
     return providers.inspect_xg_table(Tables(spark, folder).xg_players, Warehouse.scratch(spark))

@@ -8,6 +8,9 @@ from peerpitch.sources.site import Site
 from peerpitch.sources.stored import StoredTable
 from peerpitch.staging import scratch_folder
 
+EVENTS_TABLE = "events"
+LIVE_EVENTS_TABLE = "live_events"
+
 
 class Warehouse:
     """Everything that jobs keep between runs: tables, reports, models, stream checkpoints and the site."""
@@ -15,7 +18,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.events = self.event_table("events")
+        self.events = self.table(EVENTS_TABLE)
         self.player_seasons = self.table("player_seasons")
 
     @classmethod
@@ -24,11 +27,11 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/tables/{name}")
-
-    def event_table(self, name: str) -> StoredTable:
-        """A table with one folder per scope, whose every write is read back and counted."""
-        return StoredTable(self.spark, f"{self.folder}/tables/{name}", partition_by=SCOPE, verify=True)
+        """Event tables have one folder per scope, and their every write is read back and counted."""
+        path = f"{self.folder}/tables/{name}"
+        if name in (EVENTS_TABLE, LIVE_EVENTS_TABLE):
+            return StoredTable(self.spark, path, partition_by=SCOPE, verify=True)
+        return StoredTable(self.spark, path)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` and return them as read back from it."""

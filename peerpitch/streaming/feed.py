@@ -9,11 +9,10 @@ from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
 from peerpitch.keys import SCOPE
 from peerpitch.sources.deliveries import as_stored_events, delivered_events, screen_deliveries
-from peerpitch.sources.warehouse import Warehouse
+from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse
 from peerpitch.staging import lookup, materialize, run_together, spread
 from peerpitch.streaming.runner import apply_once, start, upsert_updates
 
-EVENTS_TABLE = "live_events"
 DELIVERIES_TABLE = "live_deliveries"
 QUARANTINE_TABLE = "live_quarantined_deliveries"
 VOLUME_TABLE = "live_feed_volume"
@@ -42,7 +41,7 @@ def follow_deliveries(files: DataFrame, match_list: DataFrame, warehouse: Wareho
     those that are unreadable or unlisted are kept whole in ``live_quarantined_deliveries``.
     """
     deliveries, quarantine = warehouse.table(DELIVERIES_TABLE), warehouse.table(QUARANTINE_TABLE)
-    events = warehouse.event_table(EVENTS_TABLE)
+    events = warehouse.table(LIVE_EVENTS_TABLE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
@@ -68,12 +67,12 @@ def follow_deliveries(files: DataFrame, match_list: DataFrame, warehouse: Wareho
 
         run_together(warehouse.spark, store, lambda: apply_once(quarantine, batch_id, rejected))
 
-    return start(files.writeStream.foreachBatch(apply), warehouse, EVENTS_TABLE, every)
+    return start(files.writeStream.foreachBatch(apply), warehouse, LIVE_EVENTS_TABLE, every)
 
 
 def delivery_status(warehouse: Warehouse) -> DataFrame:
     """Where :func:`follow_deliveries` stands with each match: ``stored``, ``waiting`` for a good file, or ``unlisted``."""
-    stored = warehouse.event_table(EVENTS_TABLE).read().groupBy("match_id").agg(*aliased(n_events="count(1)"))
+    stored = warehouse.table(LIVE_EVENTS_TABLE).read().groupBy("match_id").agg(*aliased(n_events="count(1)"))
     return (
         warehouse.table(DELIVERIES_TABLE)
         .read()
