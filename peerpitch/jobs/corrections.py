@@ -10,7 +10,7 @@ from peerpitch.operators.events import distinct_events
 from peerpitch.operators.groups import first_rows
 from peerpitch.sources.deliveries import as_stored_events, delivered_events, screen_deliveries
 from peerpitch.sources.schemas import EVENT_TYPES
-from peerpitch.sources.warehouse import Warehouse
+from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order
 from peerpitch.staging import lookup, materialize, run_together, spread
 
 # An event counts as revised if any of these differs.
@@ -22,7 +22,7 @@ def adopt_cache(cache: DataFrame, warehouse: Warehouse) -> None:
     if warehouse.events.exists():
         absent = match_ids(cache).join(match_ids(warehouse.events.read()), "match_id", "left_anti")
         cache = cache.join(lookup(absent), "match_id", "left_semi")
-    warehouse.events.append(cache)
+    warehouse.events.append(gathered_by_scope(cache))
 
 
 def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -56,7 +56,9 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
     )
     changes, _ = run_together(
-        warehouse.spark, lambda: materialize(changes), lambda: warehouse.events.replace(delivered, newest.select("match_id"))
+        warehouse.spark,
+        lambda: materialize(changes),
+        lambda: warehouse.events.replace(in_scope_order(delivered), newest.select("match_id")),
     )
     merged = warehouse.events.read().groupBy("match_id").agg(*aliased(n_events="count(1)"))
     return changes.join(newest, "match_id").join(merged, "match_id", "left").selectExpr(

@@ -28,6 +28,8 @@ MIN_TYPO_LENGTH = 6
 # Namesakes in one squad are told apart by position, by spelling, and by minutes played in bands of these widths.
 MINUTE_BANDS = (150, 300, 600)
 
+# The words of a name key, without punctuation, and with the sharp s spelt as it is in capitals.
+_WORDS = r"regexp_extract_all(regexp_replace(replace(words, 'ß', 'ss'), r'[^\p{L}\p{N} ]', ''), '[^ ]+', 0)"
 _SOURCE = ["provider", "source_id"]
 _RECORD = [*_SOURCE, *CLUB_SEASON, "name"]
 
@@ -166,7 +168,7 @@ def resolve(records: DataFrame) -> DataFrame:
     records = materialize(
         records.withColumn("words", text.name_key("name")).selectExpr(
             "* EXCEPT (words)",
-            r"""regexp_extract_all(regexp_replace(words, r'[^\p{L}\p{N} ]', ''), r'[^ ]+', 0) AS words""",
+            f"{_WORDS} AS words",
             f"array_compact(array(role, role || '!', name, {bands})) AS hints",
         )
     )

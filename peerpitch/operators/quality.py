@@ -15,7 +15,7 @@ from peerpitch.operators.groups import over
 from peerpitch.operators.teams import IS_PLAYED
 from peerpitch.sources.deliveries import delivered_values
 from peerpitch.sources.schemas import REQUIRED_PROVIDER_COLUMNS
-from peerpitch.staging import lookup
+from peerpitch.staging import lookup, materialize_measuring
 
 # The columns that analyses of the expected-goals provider's table rely on.
 WANTED_XG_COLUMNS = (
@@ -85,11 +85,19 @@ def event_types(events: DataFrame) -> DataFrame:
 
 
 def example_events(events: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` events of each exact type, whole, numbered by ``example_no``. Each task keeps only its first."""
+    """The first ``n`` events of each exact type, whole, numbered by ``example_no``.
+
+    They are chosen on their keys alone. The other columns are read only for the range of matches that they lie in.
+    """
+    numbered = events.selectExpr(*EVENT, f"dense_rank() {over(['type'], EVENT)} AS example_no")
+    chosen, found = materialize_measuring(
+        numbered.where(f"example_no <= {int(n)}").distinct(), last_match="coalesce(max(match_id), 0)"
+    )
     return (
-        events.selectExpr(f"dense_rank() {over(['type'], EVENT)} AS example_no", "*")
-        .where(f"example_no <= {int(n)}")
-        .dropDuplicates(["type", "example_no"])
+        events.where(f"match_id <= {found['last_match']}")
+        .join(lookup(chosen), EVENT)
+        .dropDuplicates(EVENT)
+        .selectExpr("example_no", *map(quoted, events.columns))
     )
 
 

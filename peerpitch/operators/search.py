@@ -42,6 +42,7 @@ def search(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     )
     needles = (
         requests.join(sharded.drop("players"), LEAGUE_SEASON)
+        .repartition(cores)
         .withColumn("needle", text.search_needle(F.expr("coalesce(search_text, '')")))
         .selectExpr("* EXCEPT (n_shards)", "explode(sequence(0, n_shards - 1)) AS shard")
     )
@@ -51,16 +52,15 @@ def search(requests: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def profile_captions(files: DataFrame) -> DataFrame:
     """The ``title``, ``subtitle`` and ``peer_line`` that the site shows for each readable profile."""
-    player, competition, peers = "profile.player", "profile.competition", "profile.peer_group"
     subtitle = captions.subtitle(
-        f"{competition}.league", f"{competition}.season", f"{player}.position_group", f"{player}.minutes"
-    )
-    peer_line = captions.peer_line(f"{peers}.n_players", f"{peers}.position_group", f"{peers}.min_minutes")
-    return (
-        published.read_profiles(files)
-        .where("readable")
-        .selectExpr("file_path", "readable", f"{player}.name AS title", f"{subtitle} AS subtitle", f"{peer_line} AS peer_line")
+        "profile_competition.league",
+        "profile_competition.season",
+        "profile_player.position_group",
+        "profile_player.minutes",
     )
+    peers = captions.peer_line("profile_peers.n_players", "profile_peers.position_group", "profile_peers.min_minutes")
+    shown = aliased(title="profile_player.name", subtitle=subtitle, peer_line=peers)
+    return published.read_profiles(files).where("readable").select("file_path", "readable", *shown)
 
 
 def search_and_view(requests: DataFrame, files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from peerpitch.sources.published import MANIFEST_NAME, SCHEMA_VERSION
 def report_lines(files: DataFrame) -> DataFrame:
     """Each published metric in words: value text, rounded percentile, ordinal and a sentence to read aloud."""
     return (
-        published.profile_metrics(published.read_profiles(files))
+        published.metric_rows(published.read_profiles(files))
         .where(f"{is_finite('value_per90')} AND {is_finite('percentile')}")
         .selectExpr("*", f"try_cast({captions.half_up('percentile')} AS int) AS rounded_percentile")
         .selectExpr(
@@ -44,7 +44,7 @@ def audit_links(files: DataFrame) -> DataFrame:
     entries = published.manifest_entries(manifests).selectExpr(
         "manifest_path", "entry_no", "name", f"{published.profile_path('manifest_path', 'slug')} AS file_path"
     )
-    profiles = published.read_profiles(files).selectExpr("file_path", "readable", "profile.player.name AS player")
+    profiles = published.read_profiles(files).selectExpr("file_path", "readable", "profile_player.name AS player")
     return (
         entries.join(profiles, "file_path", "full")
         .selectExpr(
@@ -70,18 +70,18 @@ def plan_upgrades(files: DataFrame, categories: Sequence[Category], generated_at
     ``status`` is ``rejected`` if a metric's category label is no longer known, ``superseded`` if the new path is
     taken, and otherwise ``upgraded``; only then is the old ``body`` kept. ``generated_at`` fills a missing stamp.
     """
-    keys = f"transform(profile.metrics, item -> {mapped('item.category', _category_keys(categories))})"
+    keys = f"transform(profile_metrics, item -> {mapped('item.category', _category_keys(categories))})"
     taken = files.selectExpr("file_path AS new_path", "true AS taken")
     return (
         published.read_profiles(files)
-        .where(f"readable AND profile.schema_version BETWEEN 1 AND {SCHEMA_VERSION - 1}")
+        .where(f"readable AND profile_version BETWEEN 1 AND {SCHEMA_VERSION - 1}")
         .selectExpr(
             "file_path",
-            "profile.schema_version AS from_version",
+            "profile_version AS from_version",
             f"concat('v{SCHEMA_VERSION}/', substr(file_path, instr(file_path, '/') + 1)) AS new_path",
-            f"coalesce(profile.generated_at, {literal(generated_at)}) AS generated_at",
+            f"coalesce(profile_stamp, {literal(generated_at)}) AS generated_at",
             f"{keys} AS category_keys",
-            "profile.metrics.percentile AS percentiles",
+            "profile_metrics.percentile AS percentiles",
             "body",
         )
         .join(taken, "new_path", "left")
@@ -142,9 +142,9 @@ def export_changes(profiles: DataFrame, files: DataFrame, metrics: Sequence[Metr
     old = published.read_profiles(files.where(f"startswith(file_path, 'v{SCHEMA_VERSION}/')")).selectExpr(
         "file_path",
         "readable",
-        "profile.player.name AS old_player",
-        "profile.player.minutes AS old_minutes",
-        "transform(profile.metrics, item -> struct(item.metric AS metric, item.percentile AS percentile)) AS old_metrics",
+        "profile_player.name AS old_player",
+        "profile_player.minutes AS old_minutes",
+        "transform(profile_metrics, item -> struct(item.metric AS metric, item.percentile AS percentile)) AS old_metrics",
     )
     place = mapped("item.metric", {metric.name: index for index, metric in enumerate(metrics)})
     shift = f"round(array_max(transform(old_metrics, item -> abs(get(percentiles, {place}) - item.percentile))), 6)"

@@ -75,7 +75,7 @@ def sheet_status(sheets: DataFrame) -> DataFrame:
             "fetched_at",
             "error",
             "error IS NULL AS readable",
-            "array_size(headers) AS n_columns",
+            "n_columns",
             "bigint(array_size(players)) AS n_rows",
         )
     )
@@ -96,8 +96,11 @@ def current_sheets(sheets: DataFrame) -> DataFrame:
 
 def flat_headers(sheets: DataFrame) -> DataFrame:
     """One row per column of each readable sheet. Of columns with the same flat name, only the first is ``kept``."""
-    return sheets.selectExpr("sheet_id", "headers.flat_name AS names", "posexplode(headers) AS (place, header)").selectExpr(
-        "sheet_id", "place + 1 AS column_no", "header.*", "array_position(names, header.flat_name) = place + 1 AS kept"
+    is_first = "array_position(names, header.flat_name) = place + 1"
+    return (
+        sheets.selectExpr("sheet_id", "headers.flat_name AS names", "posexplode_outer(headers) AS (place, header)")
+        .where("place IS NOT NULL")
+        .selectExpr("sheet_id", "place + 1 AS column_no", "header.*", f"{is_first} AS kept")
     )
 
 
@@ -108,7 +111,7 @@ def metric_coverage(current: DataFrame) -> DataFrame:
         for metric, (stats, word) in WANTED_METRICS.items()
     )
     found = (
-        current.selectExpr(*_SHEET, "inline(headers)")
+        current.selectExpr(*_SHEET, "inline_outer(headers)")
         .selectExpr(*_SHEET, "flat_name", f"coalesce({rules}) AS metric")
         .groupBy(*LEAGUE_SEASON, "metric")
         .agg(

@@ -65,3 +65,15 @@ SELECT match_id, home_score, away_score, count(*) FILTER (scores AND team_id = h
     CASE WHEN home_score + away_score IS NULL THEN 'no_score'
         WHEN home_goals = home_score AND away_goals = away_score THEN 'ok' ELSE 'differs' END AS status
 FROM match_list JOIN once USING (match_id) GROUP BY match_id, home_score, away_score"""
+
+MATCH_CATALOG = """
+SELECT match_id, competition_id, season_id, league, season, match_week, kick_off,
+    home_score + away_score IS NOT NULL AS played,
+    (SELECT count(*) FROM match_events e WHERE e.match_id = m.match_id) AS n_events,
+    (SELECT count(*) FROM match_files f WHERE f.match_id = m.match_id) AS n_files,
+    (SELECT max(fetched_at) FROM match_files f WHERE f.match_id = m.match_id) AS last_fetched_at
+FROM match_list m"""
+
+EXAMPLE_EVENTS = """
+SELECT row_number() OVER (PARTITION BY type ORDER BY match_id, event_seq)::INT AS example_no, *
+FROM (SELECT DISTINCT * FROM match_events) QUALIFY example_no <= 5"""

@@ -1,5 +1,6 @@
 """The peer reports restated in DuckDB SQL, in the plainest form. Tests compare the Spark results with these."""
 
+from peerpitch.chart import STANDARD_METRICS
 from peerpitch.plans.players_sql import MEASURED_EVENTS, PLAYER_SEASON_BUILD
 
 _POOL = "competition_id, season_id, position_group"
@@ -37,6 +38,14 @@ SELECT competition_id, season_id, player_id, metric, position_group, metric_orde
     n_ranked
 FROM ({RANKED_MEMBERS})"""
 
+_PERCENTILE_COLUMNS = ", ".join(
+    f"max(percentile) FILTER (metric = '{metric.name}') AS {metric.name}_percentile" for metric in STANDARD_METRICS
+)
+
+PERCENTILE_TABLE = f"""
+SELECT competition_id, season_id, player_id, player, position_group, {_PERCENTILE_COLUMNS}
+FROM ({RANKED_MEMBERS}) GROUP BY ALL"""
+
 PLAYER_COMPARISON = f"""
 SELECT request_id, metric, player_id, metric_order, label, category, value, percentile, minutes, pool_size
 FROM search_requests

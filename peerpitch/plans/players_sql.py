@@ -201,3 +201,26 @@ SELECT competition_id, season_id, player_id, minutes, coalesce(created, 0) AS xa
     {_per90("xa, touches, aerials_won")}
 FROM played JOIN counted USING (competition_id, season_id, player_id)
     LEFT JOIN assisted USING (competition_id, season_id, player_id)"""
+
+PERIOD_LENGTHS = f"""
+SELECT DISTINCT match_id, h1 / 1000 AS first_half_seconds, h2 / 1000 AS second_half_seconds
+FROM ({TIMED_EVENTS}) WHERE type = 'Half End'"""
+
+SUBSTITUTION_TIMES = f"""
+SELECT DISTINCT match_id, event_seq, competition_id, season_id, team_id, player_id AS off_player_id,
+    substitution_replacement_id AS on_player_id, elapsed_ms / 1000 AS elapsed_seconds
+FROM ({TIMED_EVENTS}) WHERE type = 'Substitution'"""
+
+SENDING_OFFS = f"""
+SELECT DISTINCT match_id, event_seq, competition_id, season_id, team_id, player_id, player,
+    CASE WHEN foul_committed_card IN ('Red Card', 'Second Yellow') THEN foul_committed_card
+        WHEN bad_behaviour_card IN ('Red Card', 'Second Yellow') THEN bad_behaviour_card END AS card,
+    elapsed_ms / 1000 AS elapsed_seconds, end_ms / 1000 AS match_end_seconds
+FROM ({TIMED_EVENTS}) WHERE card IS NOT NULL"""
+
+EVENT_FLAGS = f"""
+SELECT * EXCLUDE (row_no) FROM (
+    SELECT row_no, match_id, event_seq, competition_id, season_id, player_id, type,
+        {COUNTING_AGGREGATES}, {PROGRESSION_AGGREGATES}
+    FROM (SELECT *, row_number() OVER () AS row_no FROM ({MEASURED_EVENTS})) WHERE player_id IS NOT NULL
+    GROUP BY ALL)"""

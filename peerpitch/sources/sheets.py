@@ -5,14 +5,18 @@ Every sheet has its own columns, so no single schema fits them; they are split i
 
 from pyspark.sql import DataFrame
 
+from peerpitch.staging import spread
+
 # One cell and the comma after it. A quoted cell may hold commas and doubled quotes.
 _CELL_PATTERN = r'((?:"(?:[^"]++|"")*+"|(?!"))[^,]*+),'
 _QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"'
 
 _LINES = r"filter(split(body, r'\r?\n'), line -> line <> '')"
 _UNQUOTED = f"""if(startswith(cell, '"'), replace(regexp_replace(cell, r'{_QUOTED_PATTERN}', '$1'), '""', '"'), cell)"""
-_CELLS = rf"transform(regexp_extract_all(line || ',', r'\G{_CELL_PATTERN}'), cell -> {_UNQUOTED})"
-_HAS_OPEN_QUOTE = rf"""contains(line, '"') AND NOT (line || ',') RLIKE r'\A(?:{_CELL_PATTERN})*+\z'"""
+# The cells of a line, or null if it leaves a quote open.
+_CELLS = rf"""CASE WHEN NOT contains(line, '"') THEN split(line, ',')
+    WHEN (line || ',') RLIKE r'\A(?:{_CELL_PATTERN})*+\z'
+    THEN transform(regexp_extract_all(line || ',', r'{_CELL_PATTERN}'), cell -> {_UNQUOTED}) END"""
 _ERROR = """CASE
     WHEN lines IS NULL THEN 'no_body'
     WHEN size(lines) < 2 THEN 'no_header'
@@ -35,17 +39,18 @@ def flat_name(group: str, stat: str) -> str:
 def parse_sheets(files: DataFrame) -> DataFrame:
     """The files with ``error`` in place of the body and, where that is null, the sheet's content.
 
-    ``headers`` has each column's ``header_group``, ``header_stat`` and ``flat_name``; ``players`` has the cells of
-    each further line.
+    ``headers`` has each of the ``n_columns`` columns' ``header_group``, ``header_stat`` and ``flat_name``, and
+    ``players`` has the cells of each further line.
     """
     header = f"struct(top AS header_group, low AS header_stat, {flat_name('top', 'low')} AS flat_name)"
-    lines = f"transform({_LINES}, line -> if({_HAS_OPEN_QUOTE}, NULL, {_CELLS}))"
     return (
+        spread(files)
         # The generator keeps Spark from splitting the body again for every filter on the result.
-        files.selectExpr("* EXCEPT (body)", f"explode(array({lines})) AS lines")
+        .selectExpr("* EXCEPT (body)", f"explode(array(transform({_LINES}, line -> {_CELLS}))) AS lines")
         .selectExpr("*", f"{_ERROR} AS error")
         .selectExpr(
             "* EXCEPT (lines)",
+            "if(error IS NULL, size(get(lines, 0)), NULL) AS n_columns",
             f"if(error IS NULL, zip_with(get(lines, 0), get(lines, 1), (top, low) -> {header}), NULL) AS headers",
             "if(error IS NULL, slice(lines, 3, size(lines)), NULL) AS players",
         )

@@ -88,20 +88,21 @@ class Site:
         """Every JSON file, as ``file_path`` and ``body``."""
         return read_published_files(self.spark, self.location)
 
-    def with_bodies(self, rows: DataFrame, path: str = "file_path") -> DataFrame:
-        """Add ``body``, the text of the file that each row names or null, without listing the folder."""
+    def with_bodies(self, rows: DataFrame) -> DataFrame:
+        """Add ``body``, the text of the file at each ``file_path`` or null, without listing the folder."""
         location = self.location
 
         def fetch(paths: pa.Array) -> pa.Array:
             files, root = _open_folder(location)
             return pa.array([_get(files, _resolve(root, relative)) for relative in paths.to_pylist()], paths.type)
 
-        return rows.withColumn("body", F.arrow_udf(fetch, StringType()).asNondeterministic()(path))
+        read = F.arrow_udf(fetch, StringType()).asNondeterministic()
+        return self._shared_out(rows).withColumn("body", read("file_path"))
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out the ``file_path`` and ``body`` rows of an archived site. Files that are already there win."""
         self._write(
-            archive.where(is_inside_site("file_path")).select("file_path", "body"),
+            self._shared_out(archive.where(is_inside_site("file_path")).select("file_path", "body")),
             lambda rows: ((row["file_path"], [row["body"]]) for row in rows),
             replace=False,
         )
@@ -109,7 +110,7 @@ class Site:
     def write_documents(self, documents: DataFrame, replace: bool = True) -> None:
         """Write each JSON ``document`` at its ``file_path``: UTF-8, indented by two, with a final newline."""
         self._write(
-            documents.select("file_path", "document"),
+            self._shared_out(documents.select("file_path", "document")),
             lambda rows: ((row["file_path"], [_indented(row["document"]), "\n"]) for row in rows),
             replace,
         )
@@ -126,7 +127,11 @@ class Site:
                 texts = map(itemgetter("item"), listed)
                 yield path, _with_items(next(texts), texts)
 
-        self._write(items.repartition("file_path").sortWithinPartitions("file_path", "item_no"), render, replace=True)
+        self._write(self._shared_out(items).sortWithinPartitions("file_path", "item_no"), render, replace=True)
+
+    def _shared_out(self, rows: DataFrame) -> DataFrame:
+        """Files cost time by their number and not by their bytes, so every core gets an equal share of them."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
 
     def _write(self, rows: DataFrame, render: Renderer, replace: bool) -> None:
         location = self.location

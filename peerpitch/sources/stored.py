@@ -106,7 +106,7 @@ class StoredTable:
     def compact(self, max_batches: int = 1) -> None:
         """Rewrite the table as one batch if it has grown to more than ``max_batches``."""
         if len(self._commit()["batches"]) > max_batches:
-            self.overwrite(self.read())
+            self.overwrite(self.read().hint("rebalance", *self._partition_by))
 
     def _commit(self) -> dict:
         version = self.version()
@@ -126,9 +126,6 @@ class StoredTable:
     def _write(self, rows: DataFrame, base: dict, progress: int | None, keys: DataFrame | None = None) -> None:
         last_begun = SharedPath(self.spark, f"{self.path}/rows/batch=*").last_match()
         number = int(last_begun.removeprefix("batch=")) + 1 if last_begun else 0
-        if self._partition_by:
-            # Rebalancing gives each small partition one file and still spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         write_parquet(rows, self._folder("rows", number), self._partition_by, self._verify)
         if keys is not None:
             write_parquet(keys, self._folder("replaced", number))

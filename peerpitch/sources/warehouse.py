@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerpitch.chart import DEFAULT_GROUP
+from peerpitch.functions.sql import aliased
 from peerpitch.keys import SCOPE
 from peerpitch.sources.site import Site
 from peerpitch.sources.stored import StoredTable
@@ -11,6 +12,24 @@ from peerpitch.staging import scratch_folder
 EVENTS_TABLE = "events"
 LIVE_EVENTS_TABLE = "live_events"
 
+# A write may make this many times the files that it must before its rows are shuffled to avoid that.
+_TOLERATED_SCATTER = 4
+
+
+def in_scope_order(rows: DataFrame) -> DataFrame:
+    """Arrange matches for an event table: a small scope lands in one task, and a large one in as many as it needs."""
+    return rows.repartitionByRange(*SCOPE, "match_id")
+
+
+def gathered_by_scope(events: DataFrame) -> DataFrame:
+    """Prepare a copy of stored events for an event table, without a shuffle if they already lie together by scope."""
+    spread_of = aliased(
+        n_files="count(1)", n_scopes="count(DISTINCT competition_id, season_id)", n_tasks="count(DISTINCT task)"
+    )
+    found = events.selectExpr(*SCOPE, "spark_partition_id() AS task").distinct().agg(*spread_of).first()
+    scattered = found.n_files > _TOLERATED_SCATTER * (found.n_scopes + found.n_tasks)
+    return events.hint("rebalance", *SCOPE) if scattered else events
+
 
 class Warehouse:
     """Everything that jobs keep between runs: tables, reports, models, stream checkpoints and the site."""

@@ -9,7 +9,7 @@ from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
 from peerpitch.keys import SCOPE
 from peerpitch.sources.deliveries import as_stored_events, delivered_events, screen_deliveries
-from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse
+from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse, in_scope_order
 from peerpitch.staging import lookup, materialize, run_together, spread
 from peerpitch.streaming.runner import apply_once, start, upsert_updates
 
@@ -59,7 +59,8 @@ def follow_deliveries(files: DataFrame, match_list: DataFrame, warehouse: Wareho
             rivals = deliveries.read().join(screened.select("match_id").distinct(), "match_id", "left_semi")
             chosen = rivals.groupBy("match_id").agg(*aliased(file_id=_CHOSEN_FILE))
             winners = lookup(screened.join(chosen, ["match_id", "file_id"]).select("file_id", "match_id", *SCOPE))
-            return as_stored_events(delivered_events(batch.drop("match_id").join(winners, "file_id"))), winners.select("match_id")
+            bodies = in_scope_order(batch.drop("match_id").join(winners, "file_id"))
+            return as_stored_events(delivered_events(bodies)), winners.select("match_id")
 
         def store() -> None:
             apply_once(deliveries, batch_id, lambda: (screened, None))

@@ -5,7 +5,7 @@ import json
 import math
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import count, product
 
 import numpy as np
@@ -131,6 +131,19 @@ def season_ingest(sample):
         yield match["match_id"], *scope(match), *outcome, len(events)
 
 
+def ingest_ledger(sample):
+    def fault(body):
+        text = (body or "").strip()
+        named = {"": "empty_body", "[]": "no_events"}
+        return "no_body" if body is None else named.get(text, "malformed" if text[:1] == "[" else "not_an_array")
+
+    files = files_by_match(sample)
+    for match_id, competition, season, status, attempts, file_id, _ in season_ingest(sample):
+        if status != "cached":
+            reason = fault(files[match_id,][attempts - 1]["body"]) if attempts else "no_file"
+            yield match_id, competition, season, status, attempts, file_id, reason if status == "failed" else None
+
+
 def stream_match_ingest(sample):
     listed = {match["match_id"] for match in sample.table("match_list")}
     for (match_id,), files in files_by_match(sample).items():
@@ -459,6 +472,11 @@ def stat_tables_merge(sample):
                 yield *club, player, *(value(cells.get(name, ""), data_type) for name, data_type in COLUMN_TYPES.items())
 
 
+def value_counts(sample):
+    counts = Counter(pair for row in stat_tables_merge(sample) for pair in (("league", row[0]), ("pos", row[5])))
+    return [(*pair, n_rows) for pair, n_rows in counts.items()]
+
+
 def cross_provider_links(sample):
     def key(name):
         return " ".join(folded(name or "").split())

@@ -20,7 +20,8 @@ def same(actual, expected, tolerance: float = 1e-9) -> bool:
     if isinstance(actual, dict) and isinstance(expected, dict):
         return same(list(actual.items()), list(expected.items()), tolerance)
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     return actual == expected
 
 

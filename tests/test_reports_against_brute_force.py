@@ -22,6 +22,7 @@ COMPARED = [
     publishing.search_players,
     publishing.search_and_view,
     ingestion.season_ingest,
+    ingestion.ingest_ledger,
     ingestion.match_file_events,
     ingestion.dropped_columns_ledger,
     ingestion.required_columns_check,
@@ -32,6 +33,7 @@ COMPARED = [
     providers.stat_headers_flatten,
     providers.stat_metric_coverage,
     providers.stat_tables_merge,
+    providers.value_counts,
     providers.cross_provider_links,
     teams.expected_threat_grid,
     teams.expected_points,
