@@ -40,7 +40,9 @@ class Chart:
 
     def __post_init__(self) -> None:
         known = {category.key for category in self.categories}
-        strays = [f"{metric.name} ({metric.category_key})" for metric in self.metrics if metric.category_key not in known]
+        strays = [
+            f"{metric.name} ({metric.category_key})" for metric in self.metrics if metric.category_key not in known
+        ]
         if strays:
             raise ChartError(f"metrics with an unknown category: {', '.join(strays)}")
 
@@ -65,7 +67,6 @@ STANDARD_METRICS = (
     Metric("interceptions_per90", 11, "Interceptions", "defending"),
     Metric("blocks_per90", 12, "Blocks", "defending"),
 )
-STANDARD_CHART = Chart(STANDARD_METRICS, STANDARD_CATEGORIES)
 STANDARD_POSITIONS = {
     "Forward": ("Center Forward", "Left Center Forward", "Right Center Forward", "Left Wing", "Right Wing"),
     "Midfielder": (

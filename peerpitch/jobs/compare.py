@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from peerpitch.chart import DEFAULT_GROUP, MIN_MINUTES
 from peerpitch.errors import PlayerNotInPoolError
-from peerpitch.functions.sql import literal
+from peerpitch.functions.sql import aliased, literal
 from peerpitch.keys import LEAGUE_SEASON, SCOPE
 from peerpitch.operators import comparisons, profiles, ranking
 from peerpitch.sources.tables import Tables
@@ -19,14 +19,20 @@ def _compare(
     asked = requests.select(*LEAGUE_SEASON).distinct()
     scopes = lookup(profiles.named_scopes(tables.match_list).join(asked, LEAGUE_SEASON))
     members = ranking.pool_members(warehouse.player_seasons.read(), tables.position_map, min_minutes, group)
-    pools = ranking.measure_pools(members.join(scopes, SCOPE, "left_semi"), tables.metrics, "player_id", "player", "minutes")
+    pools = ranking.measure_pools(
+        members.join(scopes, SCOPE, "left_semi"), tables.metrics, "player_id", "player", "minutes"
+    )
     resolved = materialize(comparisons.resolve_requests(requests, scopes, pools.rows))
     answers = comparisons.answer_requests(resolved, ranking.percentiles(pools, tables.metrics), tables.chart)
     return answers, resolved.where("error IS NOT NULL").select(*requests.columns, "error")
 
 
 def compare_requested_players(
-    requests: DataFrame, tables: Tables, warehouse: Warehouse, group: str = DEFAULT_GROUP, min_minutes: float = MIN_MINUTES
+    requests: DataFrame,
+    tables: Tables,
+    warehouse: Warehouse,
+    group: str = DEFAULT_GROUP,
+    min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """One row per metric for each request that names a pool member; the others go to ``comparison_errors``."""
     answers, errors = _compare(requests, tables, warehouse, group, min_minutes)
@@ -44,10 +50,11 @@ def compare_player(
     min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """One player's value and percentile on each metric, in chart order. Raises if they are not in the pool."""
-    request = warehouse.spark.sql(
-        f"SELECT 1L AS request_id, {literal(league)} AS league, {literal(season)} AS season, {literal(name)} AS search_text"
-    )
+    asked = aliased(request_id="id", league=literal(league), season=literal(season), search_text=literal(name))
+    request = warehouse.spark.range(1).select(*asked)
     answers, errors = _compare(request, tables, warehouse, group, min_minutes)
     if not errors.isEmpty():
-        raise PlayerNotInPoolError(f"{name!r} is not a {group} with at least {min_minutes} minutes in {league} {season}")
+        raise PlayerNotInPoolError(
+            f"{name!r} is not a {group} with at least {min_minutes} minutes in {league} {season}"
+        )
     return answers.drop("request_id").orderBy("metric_order")

@@ -8,7 +8,7 @@ from peerpitch.jobs.ingest import match_ids
 from peerpitch.keys import EVENT, SCOPE
 from peerpitch.operators.events import distinct_events
 from peerpitch.operators.groups import first_rows
-from peerpitch.sources.deliveries import as_stored_events, delivered_events, screen_deliveries
+from peerpitch.sources.deliveries import as_stored_events, delivered_events, with_fault
 from peerpitch.sources.schemas import EVENT_TYPES
 from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order
 from peerpitch.staging import lookup, materialize, run_together, spread
@@ -35,12 +35,14 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     extra_keys = [name for name, data_type in stored.dtypes if name not in EVENT_TYPES and data_type == "string"]
     offered = stored.select("match_id", *SCOPE).distinct().join(files.select("match_id", "file_id"), "match_id")
     newest = lookup(
-        screen_deliveries(files.join(lookup(offered.drop("match_id")), "file_id"))
+        with_fault(files.join(lookup(offered.drop("match_id")), "file_id"))
         .where("fault IS NULL")
         .groupBy("match_id", *SCOPE)
         .agg(*aliased(file_id="max(struct(fetched_at, file_id)).file_id"))
     )
-    elements = delivered_events(files.drop("match_id").join(newest, "file_id"), extra_keys).where("event_seq IS NOT NULL")
+    elements = delivered_events(files.drop("match_id").join(newest, "file_id"), extra_keys).where(
+        "event_seq IS NOT NULL"
+    )
     delivered = materialize(as_stored_events(first_rows(elements, EVENT, ["element_no"], 1, "copy_no"), extra_keys))
     changes = (
         distinct_events(stored.join(newest, "match_id", "left_semi"), f"{_COMPARED} AS before")
@@ -62,5 +64,11 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     merged = warehouse.events.read().groupBy("match_id").agg(*aliased(n_events="count(1)"))
     return changes.join(newest, "match_id").join(merged, "match_id", "left").selectExpr(
-        "match_id", "file_id", "n_inserted", "n_updated", "n_deleted", "n_unchanged", "coalesce(n_events, 0) AS n_events"
+        "match_id",
+        "file_id",
+        "n_inserted",
+        "n_updated",
+        "n_deleted",
+        "n_unchanged",
+        "coalesce(n_events, 0) AS n_events",
     )

@@ -16,7 +16,9 @@ _NOT_STAT_COLUMNS = (*CLUB_SEASON, "player", "cells", "other_cells", "batch", ""
 
 
 def _save_sheet_errors(sheets: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.save("sheet_errors", sheets.where("error IS NOT NULL").select("sheet_id", *CLUB_SEASON, "stat_type", "error"))
+    warehouse.save(
+        "sheet_errors", sheets.where("error IS NOT NULL").select("sheet_id", *CLUB_SEASON, "stat_type", "error")
+    )
 
 
 def load_stat_sheets(files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -61,7 +61,9 @@ class LinearModel:
 
 def _examples(rows: DataFrame, label: str, features: Mapping[str, str]) -> tuple[DataFrame, dict]:
     labelled = rows.selectExpr(f"double({label}) AS label", f"{feature_array(features)} AS features")
-    staged, seen = materialize_measuring(labelled, n="count(1)", total="sum(label)", low="min(label)", high="max(label)")
+    staged, seen = materialize_measuring(
+        labelled, n="count(1)", total="sum(label)", low="min(label)", high="max(label)"
+    )
     return staged.withColumn("features", array_to_vector(F.col("features"))), seen
 
 
@@ -90,13 +92,13 @@ def fit_ridge(rows: DataFrame, label: str, features: Mapping[str, str], strength
 
 def holdout_log_loss(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row that sets the log loss on the ``holdout`` rows beside that of always predicting the training rate."""
-    return scored.agg(
-        *aliased(
-            n_training="count_if(NOT holdout)",
-            n_holdout="count_if(holdout)",
-            training_rate=f"avg(if(holdout, NULL, double({label})))",
-            holdout_rate=f"avg(if(holdout, double({label}), NULL))",
-            mean_probability=f"avg(if(holdout, {probability}, NULL))",
-            log_loss=f"avg(if(holdout, -ln(if({label}, {probability}, 1 - {probability})), NULL))",
-        )
-    ).selectExpr("*", "-holdout_rate * ln(training_rate) - (1 - holdout_rate) * ln(1 - training_rate) AS baseline_log_loss")
+    measures = aliased(
+        n_training="count_if(NOT holdout)",
+        n_holdout="count_if(holdout)",
+        training_rate=f"avg(if(holdout, NULL, double({label})))",
+        holdout_rate=f"avg(if(holdout, double({label}), NULL))",
+        mean_probability=f"avg(if(holdout, {probability}, NULL))",
+        log_loss=f"avg(if(holdout, -ln(if({label}, {probability}, 1 - {probability})), NULL))",
+    )
+    baseline = "-holdout_rate * ln(training_rate) - (1 - holdout_rate) * ln(1 - training_rate)"
+    return scored.agg(*measures).selectExpr("*", f"{baseline} AS baseline_log_loss")

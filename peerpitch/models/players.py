@@ -39,7 +39,13 @@ _BEHAVIOUR = {
 }
 
 _FORM_RATES = ("npxg", "shots", "np_goals", "key_passes", "successful_dribbles", "tackles_won", "interceptions")
-_ROLE_PATTERNS = {"striker": "Forward|Striker", "winger": "Wing$", "creator": "Attacking", "back": "Back", "keeper": "Goalkeeper"}
+_ROLE_PATTERNS = {
+    "striker": "Forward|Striker",
+    "winger": "Wing$",
+    "creator": "Attacking",
+    "back": "Back",
+    "keeper": "Goalkeeper",
+}
 _FORM = {
     **{name: f"coalesce({name}_per90, 0)" for name in _FORM_RATES},
     **{name: flag(f"position RLIKE '{pattern}'") for name, pattern in _ROLE_PATTERNS.items()},
@@ -83,14 +89,18 @@ def propose_position_groups(events: DataFrame, position_map: DataFrame, min_minu
     )
 
 
-def forecast_npxg(player_seasons: DataFrame, neighbouring_seasons: DataFrame, min_minutes: float = MIN_MINUTES) -> DataFrame:
+def forecast_npxg(
+    player_seasons: DataFrame, neighbouring_seasons: DataFrame, min_minutes: float = MIN_MINUTES
+) -> DataFrame:
     """Forecast each regular's non-penalty expected goals per 90 in the competition's next season.
 
     A ridge regression on this season's rates and position pulls a lucky or unlucky season towards what such players
     usually do. Until somebody has two seasons to learn from, the forecast repeats this one.
     """
     regulars = materialize(ranking.regulars(player_seasons, min_minutes).join(lookup(neighbouring_seasons), SCOPE))
-    following = regulars.selectExpr("competition_id", "season_id AS next_season_id", "player_id", "npxg_per90 AS next_npxg_per90")
+    following = regulars.selectExpr(
+        "competition_id", "season_id AS next_season_id", "player_id", "npxg_per90 AS next_npxg_per90"
+    )
     paired = regulars.join(following, ["competition_id", "next_season_id", "player_id"], "left").selectExpr(
         "*", f"{is_holdout('player_id')} AS holdout"
     )

@@ -1,6 +1,7 @@
 """How far a season's rates can be trusted, and which of them really tell players apart."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.sql.types import ArrayType, DoubleType
 from peerpitch import metrics as definitions
 from peerpitch.chart import Metric
 from peerpitch.functions.clock import minutes
-from peerpitch.functions.sql import aliased, literals, summed
+from peerpitch.functions.sql import aliased, literal, literals, summed
 from peerpitch.keys import PLAYER_SEASON
-from peerpitch.operators.groups import over
+from peerpitch.operators.groups import Groups
 from peerpitch.operators.ranking import with_metric_details
+from peerpitch.staging import share_out
+
+# With more matches than this, a resampled rate is as good as normal, and its interval follows from sums alone.
+MAX_RESAMPLED_MATCHES = 2_000
 
-_PICKS_PER_BLOCK = 1 << 20
 _TEMPLATE = "position_group string, axis int, template_order int, n_players bigint, reliability double, novelty double"
 
 
@@ -26,28 +30,47 @@ def npxg_intervals(played: DataFrame, members: DataFrame, confidence: float = 0.
     Each draw resamples the player's appearances of the scope with replacement, and is left out if it has no
     minutes. The random numbers are seeded by the player's key, so the same input gives the same intervals.
     """
+    tail = (1 - confidence) / 2
 
-    def interval(seeds: pa.Array, all_npxg: pa.Array, all_minutes: pa.Array) -> pa.Array:
+    def resample(seeds: pa.Array, all_npxg: pa.Array, all_minutes: pa.Array) -> pa.Array:
         bounds = []
         for seed, match_npxg, match_minutes in zip(seeds.to_pylist(), all_npxg, all_minutes, strict=True):
             npxg, time = match_npxg.values.to_numpy(), match_minutes.values.to_numpy()
-            random, block, rates = np.random.default_rng(seed % 2**64), max(1, _PICKS_PER_BLOCK // len(time)), []
-            for done in range(0, n_draws, block):
-                picks = random.integers(len(time), size=(min(block, n_draws - done), len(time)))
-                drawn_npxg, drawn_time = npxg[picks].sum(axis=1), time[picks].sum(axis=1)
-                rates.append(90 * drawn_npxg[drawn_time > 0] / drawn_time[drawn_time > 0])
-            rates, tail = np.concatenate(rates), (1 - confidence) / 2
+            picks = np.random.default_rng(seed % 2**64).integers(len(time), size=(n_draws, len(time)))
+            drawn_npxg, drawn_time = npxg[picks].sum(axis=1), time[picks].sum(axis=1)
+            rates = 90 * drawn_npxg[drawn_time > 0] / drawn_time[drawn_time > 0]
             bounds.append(np.quantile(rates, [tail, 1 - tail], method="inverted_cdf") if len(rates) else None)
         return pa.array(bounds, pa.list_(pa.float64()))
 
-    match = f"struct(match_id, double(npxg) AS npxg, {minutes('coalesce(played_ms, 0)')} AS minutes)"
+    matches = played.join(members.select(*PLAYER_SEASON, "npxg_per90"), PLAYER_SEASON).selectExpr(
+        *PLAYER_SEASON,
+        "npxg_per90",
+        "match_id",
+        "double(npxg) AS npxg",
+        f"{minutes('coalesce(played_ms, 0)')} AS minutes",
+    )
+    gathered = f"if(n_matches <= {MAX_RESAMPLED_MATCHES}, struct(match_id, npxg, minutes), NULL)"
+    standard_error = "sqrt(sum(pow(90 * npxg - npxg_per90 * minutes, 2))) / nullif(sum(minutes), 0)"
     arguments = map(F.expr, [f"xxhash64({', '.join(PLAYER_SEASON)})", "matches.npxg", "matches.minutes"])
     return (
-        played.join(members.select(*PLAYER_SEASON, "npxg_per90"), PLAYER_SEASON)
-        .groupBy(*PLAYER_SEASON, "npxg_per90")
-        .agg(*aliased(n_matches="count(1)", matches=f"sort_array(collect_list({match}))"))
-        .withColumn("bounds", F.arrow_udf(interval, ArrayType(DoubleType()))(*arguments))
-        .selectExpr(*PLAYER_SEASON, "n_matches", "npxg_per90", "get(bounds, 0) AS low", "get(bounds, 1) AS high")
+        Groups.measure(matches, PLAYER_SEASON)
+        .totals(n_matches="1")
+        .groupBy(*PLAYER_SEASON, "n_matches", "npxg_per90")
+        .agg(
+            *aliased(
+                matches=f"sort_array(collect_list({gathered}))",
+                margin=f"round({literal(NormalDist().inv_cdf(1 - tail))} * {standard_error}, 9)",
+            )
+        )
+        .transform(share_out, "player_id")
+        .withColumn("bounds", F.arrow_udf(resample, ArrayType(DoubleType()))(*arguments))
+        .selectExpr(
+            *PLAYER_SEASON,
+            "n_matches",
+            "npxg_per90",
+            "greatest(coalesce(get(bounds, 0), npxg_per90 - margin), 0D) AS low",
+            "greatest(coalesce(get(bounds, 1), npxg_per90 + margin), 0D) AS high",
+        )
     )
 
 
@@ -82,12 +105,12 @@ def metric_templates(played: DataFrame, members: DataFrame, metrics: Sequence[Me
     """Order the metrics for each position group by how well they tell its members apart.
 
     A wide spread is not enough, since rare events spread by chance. ``reliability`` is the share of a metric's
-    variance between players that repeats from one half of their matches to the other. ``novelty`` is the share
+    variance between players that repeats from a random half of their matches to the other. ``novelty`` is the share
     that the metrics placed before it do not explain. The first ``size`` with a positive product are ``in_template``.
     """
     names = [metric.name for metric in metrics]
     halves = (
-        played.selectExpr("*", f"row_number() {over(PLAYER_SEASON, ['match_id'])} % 2 AS half")
+        played.selectExpr("*", "xxhash64(match_id, player_id) & 1 AS half")
         .groupBy(*PLAYER_SEASON, "half")
         .agg(*aliased(**summed(["played_ms", *definitions.TOTALS])))
         .selectExpr("*", f"array({', '.join(definitions.RATES[name] for name in names)}) AS rates")

@@ -69,7 +69,9 @@ def _squared_distance(centre: str) -> str:
 
 
 def _nearest(centres: Centres) -> str:
-    ranked = f"transform({_of_group(centres, 'array<array<double>>')}, (c, i) -> struct({_squared_distance('c')}, i AS i))"
+    ranked = (
+        f"transform({_of_group(centres, 'array<array<double>>')}, (c, i) -> struct({_squared_distance('c')}, i AS i))"
+    )
     return f"array_min({ranked}).i"
 
 
@@ -78,7 +80,9 @@ def _lloyd_pass(profiles: DataFrame, centres: Centres, earlier: Centres) -> dict
     n_axes = len(next(iter(centres.values()))[0])
     mean = ", ".join(f"double(sum({exact(f'get(profile, {axis})')})) / count(1)" for axis in range(n_axes))
     clusters = (
-        profiles.selectExpr("position_group", "profile", f"{_nearest(centres)} AS cluster", f"{_nearest(earlier)} AS before")
+        profiles.selectExpr(
+            "position_group", "profile", f"{_nearest(centres)} AS cluster", f"{_nearest(earlier)} AS before"
+        )
         .groupBy("position_group", "cluster")
         .agg(*aliased(n_players="count(1)", n_moved="count_if(cluster <> before)", mean=f"array({mean})"))
     )
@@ -115,10 +119,16 @@ def cluster_styles(profiles: DataFrame, k: int = N_STYLES) -> DataFrame:
         styles[group] = [{"style": by_size.index(cluster) + 1, "centre": cluster.mean} for cluster in found]
     own = f"get({_of_group(styles, 'array<struct<style: int, centre: array<double>>>')}, {_nearest(centres)})"
     return profiles.selectExpr("*", f"{own} AS own").selectExpr(
-        *PLAYER_SEASON, "position_group", "own.style", f"sqrt({_squared_distance('own.centre')}) AS distance", "own.centre"
+        *PLAYER_SEASON,
+        "position_group",
+        "own.style",
+        f"sqrt({_squared_distance('own.centre')}) AS distance",
+        "own.centre",
     )
 
 
 def style_summary(styled: DataFrame) -> DataFrame:
     """Each style's centre, its size, and how far its members lie from it on average."""
-    return styled.groupBy("position_group", "style", "centre").agg(*aliased(n_players="count(1)", mean_distance="avg(distance)"))
+    return styled.groupBy("position_group", "style", "centre").agg(
+        *aliased(n_players="count(1)", mean_distance="avg(distance)")
+    )

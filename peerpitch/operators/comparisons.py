@@ -67,7 +67,9 @@ def cross_league_percentiles(members: DataFrame, metrics: Sequence[Metric]) -> D
     )
 
 
-def role_percentiles(player_seasons: DataFrame, metrics: Sequence[Metric], min_minutes: float = MIN_MINUTES) -> DataFrame:
+def role_percentiles(
+    player_seasons: DataFrame, metrics: Sequence[Metric], min_minutes: float = MIN_MINUTES
+) -> DataFrame:
     """Percentiles among regulars of the same role: the position without its side. Needs no position map."""
     members = (
         ranking.regulars(player_seasons, min_minutes)
@@ -103,7 +105,10 @@ def percentile_movers(ranked: DataFrame, neighbouring_seasons: DataFrame) -> Dat
 
 
 def minutes_floor_sweep(
-    player_seasons: DataFrame, position_map: DataFrame, metrics: Sequence[Metric], floors: Sequence[int] = (450, 900, 1200)
+    player_seasons: DataFrame,
+    position_map: DataFrame,
+    metrics: Sequence[Metric],
+    floors: Sequence[int] = (450, 900, 1200),
 ) -> DataFrame:
     """Pool sizes and mean percentiles by category, with the pools formed and ranked afresh at each floor."""
     members = (
@@ -132,7 +137,9 @@ def progression_threshold_sweep(
         for index, threshold in enumerate(thresholds)
         for kind, condition in kinds.items()
     }
-    counts = ", ".join(f"{int(threshold)}, passes_{index}, carries_{index}" for index, threshold in enumerate(thresholds))
+    counts = ", ".join(
+        f"{int(threshold)}, passes_{index}, carries_{index}" for index, threshold in enumerate(thresholds)
+    )
     rates = (
         seasons.season_totals(appearances(moves, totals), totals)
         .selectExpr(

@@ -34,7 +34,9 @@ def _rate_stretches(matches: DataFrame, k_factor: float) -> DataFrame:
 
     def rate(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by([("kick_off", "ascending"), ("match_id", "ascending")])
-        columns = (stretch[name].to_pylist() for name in ("home_team_id", "away_team_id", "home_entry", "away_entry", "result"))
+        columns = (
+            stretch[name].to_pylist() for name in ("home_team_id", "away_team_id", "home_entry", "away_entry", "result")
+        )
         current, rated = {}, []
         for home, away, home_entry, away_entry, result in zip(*columns, strict=True):
             home_before, away_before = current.get(home, home_entry), current.get(away, away_entry)
@@ -44,7 +46,9 @@ def _rate_stretches(matches: DataFrame, k_factor: float) -> DataFrame:
             rated.append((home_before, away_before, expected, current[home], current[away]))
         ratings = np.array(rated)
         settled = np.full(len(ratings), not np.isnan(ratings).any())
-        return pa.table({**{name: stretch[name] for name in _INPUT}, **dict(zip(_RATINGS, ratings.T)), "settled": settled})
+        return pa.table(
+            {**{name: stretch[name] for name in _INPUT}, **dict(zip(_RATINGS, ratings.T)), "settled": settled}
+        )
 
     added = ", ".join(f"{name} double" for name in _RATINGS)
     schema = f"{matches.select(*_INPUT).schema.toNullable().toDDL()}, {added}, settled boolean"
@@ -68,7 +72,9 @@ def _rate_in_passes(matches: DataFrame, start_rating: float, k_factor: float) ->
         _by_team(matches, "NULL")
         .select(*team_stretch)
         .distinct()
-        .selectExpr("*", f"{previous} AS previous", f"if({previous} IS NULL, {literal(start_rating)}, double('nan')) AS entry")
+        .selectExpr(
+            "*", f"{previous} AS previous", f"if({previous} IS NULL, {literal(start_rating)}, double('nan')) AS entry"
+        )
     )
     finished = []
     while True:

@@ -58,12 +58,14 @@ class Groups:
     def totals(self, **values: str) -> DataFrame:
         """Add the sum of each expression over the row's group."""
         if not self.oversized:
-            return self.rows.selectExpr("*", *(f"sum({sql}) {over(self.keys)} AS {name}" for name, sql in values.items()))
+            return self.rows.selectExpr(
+                "*", *(f"sum({sql}) {over(self.keys)} AS {name}" for name, sql in values.items())
+            )
         sums = self.rows.groupBy(*self.keys).agg(*aliased(**{name: f"sum({sql})" for name, sql in values.items()}))
-        return self.rows.join(lookup(sums), list(self.keys))
+        return self.rows.join(lookup(sums), list(self.keys)).selectExpr(*self.rows.columns, *values)
 
     def running(self, order: Sequence[str], **values: str) -> DataFrame:
-        """Add, for each non-null expression, its sum up to and including the row, and its group sum ``{name}_total``."""
+        """Add each non-null expression's sum up to and including the row, and its group sum as ``{name}_total``."""
         if self.oversized:
             return self._running_in_slices(order, values)
         return self.rows.selectExpr(
@@ -78,6 +80,23 @@ class Groups:
             return self.rows.selectExpr("*", f"row_number() {over(self.keys, order)} AS {name}")
         return self.running(order, _place="1").selectExpr("* EXCEPT (_place, _place_total)", f"int(_place) AS {name}")
 
+    def trailing(self, order: Sequence[str], n: int, **aggregates: str) -> DataFrame:
+        """Add each aggregate over the row and the up to ``n - 1`` rows before it."""
+        frame = f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
+        if not self.oversized:
+            recent = over(self.keys, order, frame)
+            return self.rows.selectExpr("*", *(f"{sql} {recent} AS {name}" for name, sql in aggregates.items()))
+        # Rows are cut into blocks, and the last rows of each block also serve as the run-up to the next.
+        size = max(n, settings.GROUP_ROWS.of(self.rows.sparkSession))
+        recent = over([*self.keys, "_block"], ["_row"], frame)
+        return (
+            self.numbered(order, "_row")
+            .selectExpr("*", f"explode(sequence(_row div {size}, (_row + {n - 1}) div {size})) AS _block")
+            .selectExpr("*", *(f"{sql} {recent} AS {name}" for name, sql in aggregates.items()))
+            .where(f"_block = _row div {size}")
+            .drop("_row", "_block")
+        )
+
     def standings(self, value: str) -> DataFrame:
         """Add how the column ``value`` stands in the row's group.
 
@@ -132,4 +151,5 @@ class Groups:
             f"coalesce(_before_{name}, 0) + sum({sql}) {over(in_slice, order, _SO_FAR)} AS {name}"
             for name, sql in values.items()
         )
-        return sliced.join(offsets, in_slice).selectExpr("*", *sums).drop("_slice", *(f"_before_{name}" for name in values))
+        totals = (f"{name}_total" for name in values)
+        return sliced.join(offsets, in_slice).selectExpr(*self.rows.columns, *sums, *totals)

@@ -13,8 +13,9 @@ from peerpitch.functions.sql import aliased, literals
 from peerpitch.keys import CLUB_SEASON, LEAGUE_SEASON, PLAYER_SEASON, SCOPE, TEAM_SEASON
 from peerpitch.operators import playtime, seasons
 from peerpitch.operators.groups import Groups
-from peerpitch.operators.stat_tables import cell_value
-from peerpitch.staging import lookup, materialize
+from peerpitch.operators.stat_tables import cell_value, current_sheets
+from peerpitch.sources.sheets import parse_sheets
+from peerpitch.staging import lookup, materialize, run_together, share_out
 
 # Providers in order of authority. An identity is named after its record at the first provider that has one.
 EVENTS, XG, STATS = PROVIDERS = ("events", "xg", "stats")
@@ -103,16 +104,21 @@ def _keys(records: DataFrame, seeking: bool) -> DataFrame:
     slips = "transform(sequence(1, length(whole) + 1), i -> left(whole, i - 1) || substr(whole, i + 1))"
     forms = f"""array(
         transform(array_append(if(circle_no = 0, hints, array()), ''), hint -> whole || '|' || hint),
-        if(is_near, array_append(transform(array_remove({shortened}, ''), form -> '{own}' || form), '{other}' || whole), NULL),
-        if(is_near AND length(whole) >= {MIN_TYPO_LENGTH}, {slips}, NULL))"""
+        if(is_near, short_forms, NULL),
+        if(is_near AND length(whole) >= {MIN_TYPO_LENGTH}, slips, NULL))"""
+    short_forms = f"array_append(transform(array_remove({shortened}, ''), form -> '{own}' || form), '{other}' || whole)"
     return (
-        records.where("size(words) > 0")
-        .selectExpr("*", "array_join(words, '') AS whole", "posexplode(circles) AS (circle_no, circle)")
+        share_out(records.where("size(words) > 0"), *_RECORD)
+        .selectExpr("*", "array_join(words, '') AS whole")
+        .selectExpr("*", f"{short_forms} AS short_forms", f"{slips} AS slips")
+        .selectExpr("*", "posexplode(circles) AS (circle_no, circle)")
         .selectExpr("*", "circle_no < size(circles) - 1 AS is_near")
         .selectExpr("*", f"posexplode({forms}) AS (method_no, forms)")
         .selectExpr("*", "explode(array_distinct(forms)) AS form")
         .selectExpr(
-            *records.columns, "xxhash64(circle_no, circle, method_no, form) AS key", f"circle_no * {len(METHODS)} + method_no AS tier"
+            *records.columns,
+            "xxhash64(circle_no, circle, method_no, form) AS key",
+            f"circle_no * {len(METHODS)} + method_no AS tier",
         )
     )
 
@@ -134,7 +140,9 @@ def _match(seekers: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy(*_SOURCE)
         .agg(*aliased(best="min(struct(tier, -votes, identity_id))", rival="max(struct(-tier, votes, identity_id))"))
         .where("best.identity_id = rival.identity_id")
-        .selectExpr(*_SOURCE, "best.identity_id", f"get(array({literals(METHODS)}), best.tier % {len(METHODS)}) AS method")
+        .selectExpr(
+            *_SOURCE, "best.identity_id", f"get(array({literals(METHODS)}), best.tier % {len(METHODS)}) AS method"
+        )
     )
 
 
@@ -152,7 +160,9 @@ def _found_identities(records: DataFrame) -> DataFrame:
         .groupBy(*_SOURCE)
         .agg(*aliased(first_id="min(first_id)"))
         .selectExpr(
-            *_SOURCE, "xxhash64(provider, first_id) AS identity_id", "if(first_id = source_id, 'own_id', 'second_id') AS method"
+            *_SOURCE,
+            "xxhash64(provider, first_id) AS identity_id",
+            "if(first_id = source_id, 'own_id', 'second_id') AS method",
         )
     )
 
@@ -169,7 +179,7 @@ def resolve(records: DataFrame) -> DataFrame:
         records.withColumn("words", text.name_key("name")).selectExpr(
             "* EXCEPT (words)",
             f"{_WORDS} AS words",
-            f"array_compact(array(role, role || '!', name, {bands})) AS hints",
+            f"array_compact(array(role, name, {bands})) AS hints",
         )
     )
     assigned = (
@@ -185,7 +195,9 @@ def resolve(records: DataFrame) -> DataFrame:
         )
     resolved = records.selectExpr(*_RECORD).distinct().join(assigned, _SOURCE)
     authority = f"struct(array_position(array({literals(PROVIDERS)}), provider), -length(trim(name)), name)"
-    names = resolved.groupBy("identity_id").agg(*aliased(canonical_name=f"trim(min_by(name, if(name IS NULL, NULL, {authority})))"))
+    names = resolved.groupBy("identity_id").agg(
+        *aliased(canonical_name=f"trim(min_by(name, if(name IS NULL, NULL, {authority})))")
+    )
     return resolved.join(lookup(names), "identity_id").selectExpr(*_RECORD, "identity_id", "canonical_name", "method")
 
 
@@ -214,7 +226,9 @@ def resolve_clubs(match_list: DataFrame, xg_players: DataFrame, stat_files: Data
 def _event_players(events: DataFrame, match_list: DataFrame) -> DataFrame:
     """Every spelling of every player in every squad of the event feed."""
     in_squad = [*TEAM_SEASON, "player_id"]
-    squads = seasons.combine_subtotals(seasons.position_subtotals(playtime.appearances(events, {}), in_squad, []), in_squad, [])
+    squads = seasons.combine_subtotals(
+        seasons.position_subtotals(playtime.appearances(events, {}), in_squad, []), in_squad, []
+    )
     spellings = events.groupBy(*in_squad).agg(*aliased(team="min(team)", names="collect_set(player)"))
     role = """CASE WHEN position = 'Goalkeeper' THEN 'G' WHEN contains(position, 'Back') THEN 'D'
         WHEN contains(position, 'Midfield') THEN 'M' WHEN position IS NOT NULL THEN 'F' END"""
@@ -233,24 +247,38 @@ def _event_players(events: DataFrame, match_list: DataFrame) -> DataFrame:
     )
 
 
-def _sheet_players(current_sheets: DataFrame) -> DataFrame:
+def _sheet_players(sheets: DataFrame) -> DataFrame:
     """The players of the stat sheets. These have no ids, so club, name and year of birth stand in for one."""
 
     def cell(name: str, data_type: str) -> str:
         return cell_value(f"get(line, int(array_position(names, '{name}')) - 1)", data_type)
 
     return (
-        current_sheets.selectExpr(*CLUB_SEASON, "headers.flat_name AS names", "explode(players) AS line")
+        sheets.selectExpr(*CLUB_SEASON, "headers.flat_name AS names", "explode(players) AS line")
         .groupBy(*CLUB_SEASON, *aliased(name="get(line, 0)", born=cell("born", "string")))
-        .agg(*aliased(role=f"min(left({cell('pos', 'string')}, 1))", minutes=f"max({cell('playing_time_min', 'double')})"))
+        .agg(
+            *aliased(
+                role=f"min(left({cell('pos', 'string')}, 1))", minutes=f"max({cell('playing_time_min', 'double')})"
+            )
+        )
         .selectExpr(f"'{STATS}' AS provider", "concat_ws('/', team, name, born) AS source_id", "* EXCEPT (born)")
     )
 
 
-def resolve_players(
-    events: DataFrame, match_list: DataFrame, xg_players: DataFrame, current_sheets: DataFrame, clubs: DataFrame
+def resolve_identities(
+    events: DataFrame, match_list: DataFrame, xg_players: DataFrame, stat_files: DataFrame
 ) -> DataFrame:
-    """One identity for each player, looked for in their squad, then at their club, then in their league season."""
+    """Every provider's records of clubs and of players, told apart by ``entity``, as :func:`resolve` gives them.
+
+    Clubs come first, because a player is looked for in their squad, then at their club in any season, and last in
+    their league season.
+    """
+    clubs, from_events, from_sheets = run_together(
+        events.sparkSession,
+        lambda: materialize(resolve_clubs(match_list, xg_players, stat_files)),
+        lambda: materialize(_event_players(events, match_list)),
+        lambda: materialize(_sheet_players(current_sheets(parse_sheets(stat_files)))),
+    )
     from_xg = xg_players.selectExpr(
         f"'{XG}' AS provider",
         "string(xg_player_id) AS source_id",
@@ -259,7 +287,8 @@ def resolve_players(
         "left(position, 1) AS role",
         "double(minutes) AS minutes",
     ).distinct()
-    club_ids = lookup(clubs.selectExpr("provider", *CLUB_SEASON, "identity_id AS club_id").where(f"provider <> '{EVENTS}'"))
-    outside = from_xg.unionByName(_sheet_players(current_sheets)).join(club_ids, ["provider", *CLUB_SEASON])
+    club_ids = clubs.selectExpr("provider", *CLUB_SEASON, "identity_id AS club_id")
+    outside = from_xg.unionByName(from_sheets).join(club_ids, ["provider", *CLUB_SEASON])
     circles = "array(xxhash64(club_id, season), club_id, xxhash64(league, season)) AS circles"
-    return resolve(_event_players(events, match_list).unionByName(outside).selectExpr("*", circles))
+    players = resolve(from_events.unionByName(outside).selectExpr("*", circles))
+    return clubs.selectExpr("'club' AS entity", "*").unionByName(players.selectExpr("'player' AS entity", "*"))

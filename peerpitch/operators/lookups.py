@@ -21,7 +21,9 @@ def _named_like(players: DataFrame, watchlist: DataFrame) -> DataFrame:
 def look_up_watchlist(watchlist: DataFrame, xg_players: DataFrame) -> DataFrame:
     """The rows that match each entry on name, team and league; only if there are none, those that match the name."""
     shown = ["xg_player_id", "player", "team", "league", "season", "minutes", "goals"]
-    fits = " AND ".join(f"({name}_text IS NULL OR contains(lower({name}), lower({name}_text)))" for name in ("team", "league"))
+    fits = " AND ".join(
+        f"({name}_text IS NULL OR contains(lower({name}), lower({name}_text)))" for name in ("team", "league")
+    )
     hits = _named_like(spread(xg_players), watchlist).selectExpr("watch_id", *shown, f"{fits} AS fits")
     return (
         Groups.measure(hits, ["watch_id"])

@@ -16,7 +16,7 @@ from peerpitch import settings
 from peerpitch.functions.sql import aliased, literal
 from peerpitch.keys import PLAYER_SEASON, POOL
 from peerpitch.operators.groups import Groups, first_rows, over
-from peerpitch.staging import lookup, materialize, spill
+from peerpitch.staging import lookup, materialize, share_out, spill
 
 DECIMALS = 6
 
@@ -46,7 +46,9 @@ def _nearest(probes: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         for first in range(0, len(points), _PROBES_PER_BLOCK):
             block = slice(first, first + _PROBES_PER_BLOCK)
             # A matrix product shortlists quickly; the shortlist's distances are then computed precisely.
-            squares = (points[block] ** 2).sum(axis=1)[:, None] - 2 * points[block] @ targets.T + (targets**2).sum(axis=1)
+            squares = (
+                points[block] ** 2
+            ).sum(axis=1)[:, None] - 2 * points[block] @ targets.T + (targets**2).sum(axis=1)
             squares[own_ids[block, None] == ids] = np.inf
             bound = (np.sqrt(np.abs(np.partition(squares, last, axis=1)[:, last])) + 10 * _SLACK) ** 2
             probe, target = np.nonzero(squares < bound[:, None])
@@ -89,14 +91,17 @@ def _split_into_cells(candidates: DataFrame, pool: list[str], most: int) -> tupl
                 "low",
                 "high",
                 "axis",
-                "if(get(mean, axis) < get(high, axis), greatest(get(mean, axis), get(low, axis)), get(low, axis)) AS cut",
+                # Rounding may push a mean to either end; both halves must still get a candidate.
+                "greatest(get(low, axis), if(get(mean, axis) < get(high, axis), get(mean, axis), NULL)) AS cut",
                 f"n_candidates <= {most} OR get(low, axis) = get(high, axis) AS is_leaf",
             )
         )
         levels.append(boxes)
         placed = unsettled.join(boxes, [*pool, "cell"])
         settled.append(placed.where("is_leaf").selectExpr(*_RECORD, "profile", "cell"))
-        halves = placed.where("NOT is_leaf").selectExpr(*_RECORD, "profile", "cell || int(get(profile, axis) > cut) AS cell")
+        halves = placed.where("NOT is_leaf").selectExpr(
+            *_RECORD, "profile", "cell || int(get(profile, axis) > cut) AS cell"
+        )
         unsettled = spill(halves)
         if unsettled.isEmpty():
             return materialize(reduce(DataFrame.unionByName, settled)), levels
@@ -104,7 +109,7 @@ def _split_into_cells(candidates: DataFrame, pool: list[str], most: int) -> tupl
 
 def _cells_in_reach(probes: DataFrame, levels: list[DataFrame], pool: list[str]) -> DataFrame:
     """Walk each probe down the tree, into every leaf whose box is within its ``radius``."""
-    gaps = "zip_with(zip_with(profile, low, (p, a) -> a - p), zip_with(profile, high, (p, b) -> p - b), (x, y) -> greatest(x, y, 0D))"
+    gaps = "transform(profile, (x, axis) -> greatest(get(low, axis) - x, x - get(high, axis), 0D))"
     within = f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap) <= radius * radius"
     carried = [name for name in probes.columns if name != "cell"]
     walking = probes.selectExpr(*carried, "'' AS cell")
@@ -125,15 +130,17 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, pool: list[str], k:
     shards = lookup(probes.groupBy(*cell).agg(*aliased(n_shards=f"1 + count(1) div {settings.GROUP_ROWS.of(spark)}")))
     asking = probes.join(shards, cell).selectExpr("*", "pmod(xxhash64(competition_id, player_id), n_shards) AS shard")
     asked = candidates.join(shards, cell).selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+    asking, asked = (share_out(side.toDF(*side.columns), *cell, "shard") for side in (asking, asked))
     return (
-        asking.toDF(*asking.columns)
-        .groupBy(*cell, "shard")
-        .cogroup(asked.toDF(*asked.columns).groupBy(*cell, "shard"))
+        asking.groupBy(*cell, "shard")
+        .cogroup(asked.groupBy(*cell, "shard"))
         .applyInArrow(lambda left, right: _nearest(left, right, k), _PAIRS)
     )
 
 
-def nearest_profiles(profiles: DataFrame, pool: Sequence[str] = tuple(POOL), k: int = 5, reach: float = 1.0) -> DataFrame:
+def nearest_profiles(
+    profiles: DataFrame, pool: Sequence[str] = tuple(POOL), k: int = 5, reach: float = 1.0
+) -> DataFrame:
     """For each row of ``percentile_profiles``, the ``k`` closest records of other players in its ``pool``.
 
     Distance is Euclidean, rounded to six decimals, and ties go to the lower player id. With ``reach`` 1 the result
@@ -144,7 +151,8 @@ def nearest_profiles(profiles: DataFrame, pool: Sequence[str] = tuple(POOL), k:
     pools = Groups.measure(profiles.selectExpr(*_RECORD, "profile"), pool, settings.CELL_ROWS)
     records = pools.rows
     if not pools.oversized:
-        return records.groupBy(*pool).applyInArrow(lambda members: _nearest(members, members, k), _PAIRS)
+        whole_pools = share_out(records, *pool).groupBy(*pool)
+        return whole_pools.applyInArrow(lambda members: _nearest(members, members, k), _PAIRS)
 
     # Of identical profiles only the k + 1 lowest ids can be anybody's neighbour, so the rest need not be candidates.
     copy_no = f"dense_rank() {over([*pool, 'profile'], ['player_id'])} AS copy_no"

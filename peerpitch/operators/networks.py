@@ -43,7 +43,9 @@ def _solve_in_tasks(links: DataFrame, damping: float, tolerance: float) -> DataF
             following = passed_on + (1 - passed_on.sum()) / n
             centrality, change = following, np.abs(following - centrality).sum()
         team = {name: pa.repeat(network[name][0], n) for name in TEAM_SEASON}
-        return pa.table({**team, "player_id": players, "passes_made": made, "passes_received": received, "centrality": centrality})
+        return pa.table(
+            {**team, "player_id": players, "passes_made": made, "passes_received": received, "centrality": centrality}
+        )
 
     return links.groupBy(*TEAM_SEASON).applyInArrow(solve, _CENTRALITY)
 
@@ -52,7 +54,8 @@ def _solve_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataF
     """The same iteration with one join and aggregation per step, for networks that no task should hold."""
     nodes = (
         links.selectExpr(
-            *TEAM_SEASON, "stack(2, player_id, n_passes, 0L, pass_recipient_id, 0L, n_passes) AS (player_id, made, received)"
+            *TEAM_SEASON,
+            "stack(2, player_id, n_passes, 0L, pass_recipient_id, 0L, n_passes) AS (player_id, made, received)",
         )
         .groupBy(*_NODE)
         .agg(*aliased(passes_made="sum(made)", passes_received="sum(received)"))
@@ -70,9 +73,13 @@ def _solve_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataF
         ranks = spill(
             ranks.join(lookup(followed), TEAM_SEASON)
             .join(passed_on, _NODE, "left")
-            .selectExpr(*nodes.columns, "n_players", f"{following} AS centrality", f"abs({following} - centrality) AS change")
+            .selectExpr(
+                *nodes.columns, "n_players", f"{following} AS centrality", f"abs({following} - centrality) AS change"
+            )
         )
-        if ranks.groupBy(*TEAM_SEASON).agg(*aliased(change="sum(change)")).where(f"change > {literal(tolerance)}").isEmpty():
+        if ranks.groupBy(*TEAM_SEASON).agg(*aliased(change="sum(change)")).where(
+            f"change > {literal(tolerance)}"
+        ).isEmpty():
             return ranks.drop("n_players", "change")
 
 

@@ -138,7 +138,9 @@ def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(m
     """
     in_match = "OVER (PARTITION BY match_id)"
     return (
-        tallies.selectExpr("*", f"max(first_half_ms) {in_match} AS break_ms", f"max(second_half_ms) {in_match} AS rest_ms")
+        tallies.selectExpr(
+            "*", f"max(first_half_ms) {in_match} AS break_ms", f"max(second_half_ms) {in_match} AS rest_ms"
+        )
         .selectExpr(
             "*",
             "least(sub_first_ms, break_ms + sub_later_ms) AS sub_ms",

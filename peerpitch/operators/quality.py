@@ -80,7 +80,9 @@ def event_types(events: DataFrame) -> DataFrame:
         .agg(*aliased(n_events="count(1)", example=f"min_by({example}, event_seq)"))
         .groupBy(*SCOPE, "type")
         .agg(*aliased(n_events="sum(n_events)", n_matches="count(1)", example="min_by(example, match_id)"))
-        .selectExpr("* EXCEPT (example)", f"row_number() {over(SCOPE, ['n_events DESC', 'type'])} AS type_rank", "example.*")
+        .selectExpr(
+            "* EXCEPT (example)", f"row_number() {over(SCOPE, ['n_events DESC', 'type'])} AS type_rank", "example.*"
+        )
     )
 
 
@@ -104,7 +106,10 @@ def example_events(events: DataFrame, n: int = 5) -> DataFrame:
 def xg_positions(xg_players: DataFrame) -> DataFrame:
     """Rows, players and complete rows for each position of each league season, most common position first."""
     types = dict(xg_players.dtypes)
-    values = (not_nan(name) if types.get(name) == "double" else name if name in types else "NULL" for name in WANTED_XG_COLUMNS)
+    values = (
+        not_nan(name) if types.get(name) == "double" else name if name in types else "NULL"
+        for name in WANTED_XG_COLUMNS
+    )
     complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
     by_size = over(LEAGUE_SEASON, ["n_rows DESC", "position NULLS LAST"])
     return (
@@ -181,14 +186,18 @@ def faulty_events(events: DataFrame) -> DataFrame:
         events.join(lookup(repeated), EVENT, "left")
         .where(" OR ".join(f"({condition})" for condition in EVENT_FAULTS.values()))
         .dropDuplicates(EVENT)
-        .selectExpr("* EXCEPT (n_copies)", "coalesce(n_copies, 1) AS n_copies", f"array_compact(array({reasons})) AS reasons")
+        .selectExpr(
+            "* EXCEPT (n_copies)", "coalesce(n_copies, 1) AS n_copies", f"array_compact(array({reasons})) AS reasons"
+        )
     )
 
 
 def reconcile_scores(match_list: DataFrame, events: DataFrame) -> DataFrame:
     """Each cached match's listed score beside the goals in its events, own goals included and shoot-outs not."""
     scoring = f"{metrics.BEFORE_SHOOT_OUT} AND ({metrics.SHOT} AND {metrics.GOAL} OR type = 'Own Goal For')"
-    goals = distinct_events(events.where(scoring), "team_id").groupBy("match_id", "team_id").agg(*aliased(goals="count(1)"))
+    goals = (
+        distinct_events(events.where(scoring), "team_id").groupBy("match_id", "team_id").agg(*aliased(goals="count(1)"))
+    )
     return (
         match_list.join(events.select("match_id").distinct(), "match_id", "left_semi")
         .join(goals, "match_id", "left")

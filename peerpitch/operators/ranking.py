@@ -38,7 +38,9 @@ def pool_members(
     return regulars(player_seasons, min_minutes).join(wanted, "position")
 
 
-def measure_pools(members: DataFrame, metrics: Sequence[Metric], *keep: str, pool: Sequence[str] = tuple(POOL)) -> Groups:
+def measure_pools(
+    members: DataFrame, metrics: Sequence[Metric], *keep: str, pool: Sequence[str] = tuple(POOL)
+) -> Groups:
     """Group members for ranking, keeping only the pool key, the metrics and the columns ``keep``."""
     return Groups.measure(members.selectExpr(*pool, *keep, *(metric.name for metric in metrics)), pool)
 

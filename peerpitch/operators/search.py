@@ -8,7 +8,7 @@ from peerpitch.functions.sql import aliased
 from peerpitch.keys import LEAGUE_SEASON
 from peerpitch.operators.substrings import join_containing
 from peerpitch.sources import published
-from peerpitch.staging import lookup, materialize
+from peerpitch.staging import lookup, materialize, share_out
 
 # A long manifest is searched in shards, so that a popular page's hits come from many tasks.
 _ENTRIES_PER_SHARD = 2_000
@@ -32,17 +32,17 @@ def search(requests: DataFrame, manifests: DataFrame) -> DataFrame:
 
     Case and accents are ignored, no character is a wildcard, and a blank or null text finds everybody.
     """
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    sharded = manifests.selectExpr("*", f"least(1 + size(players) div {_ENTRIES_PER_SHARD}, {_MAX_SHARDS}) AS n_shards")
+    n_shards = f"least(1 + size(players) div {_ENTRIES_PER_SHARD}, {_MAX_SHARDS}) AS n_shards"
+    sharded = manifests.selectExpr("*", n_shards)
     entries = (
         published.manifest_entries(sharded)
         .selectExpr("manifest_path", "entry_no % n_shards AS shard", "entry_no", "name", "slug")
-        .repartition(cores, "manifest_path", "entry_no")
+        .transform(share_out, "manifest_path", "entry_no")
         .withColumn("folded_name", text.search_key("name"))
     )
     needles = (
         requests.join(sharded.drop("players"), LEAGUE_SEASON)
-        .repartition(cores)
+        .transform(share_out, *requests.columns)
         .withColumn("needle", text.search_needle(F.expr("coalesce(search_text, '')")))
         .selectExpr("* EXCEPT (n_shards)", "explode(sequence(0, n_shards - 1)) AS shard")
     )

@@ -8,7 +8,7 @@ from peerpitch import metrics
 from peerpitch.functions.clock import minutes
 from peerpitch.functions.sql import aliased, summed
 from peerpitch.keys import PLAYER_SEASON, SCOPE
-from peerpitch.operators.groups import over
+from peerpitch.operators.groups import Groups
 from peerpitch.operators.playtime import FIELD_POSITION, appearances
 
 # The columns of the player-season table that follow its identity and minutes, in stored order.
@@ -128,14 +128,26 @@ def careers(events: DataFrame) -> DataFrame:
 def position_spells(events: DataFrame, match_list: DataFrame) -> DataFrame:
     """Each player's season as runs of consecutive listed matches in one position.
 
-    The windows hold one row per match that a player has in a season, which the calendar bounds.
+    Within a run, a match's number in the season and its number among the matches in that position rise together.
     """
-    in_order = over(PLAYER_SEASON, ["kick_off", "match_id"])
+    held = modal_positions(events, [*PLAYER_SEASON, "match_id"]).selectExpr(*PLAYER_SEASON, "match_id", "position")
+    players = Groups.measure(held.join(match_list.select("match_id", "kick_off"), "match_id"), PLAYER_SEASON)
+    by_date = ["kick_off", "match_id"]
+    spells = (
+        players.refine(players.numbered(by_date, "match_no"), "position")
+        .numbered(by_date, "match_no_there")
+        .groupBy(*PLAYER_SEASON, "position", *aliased(run="match_no - match_no_there"))
+        .agg(
+            *aliased(
+                first_match_no="min(match_no)",
+                n_matches="count(1)",
+                first_kick_off="min(kick_off)",
+                last_kick_off="max(kick_off)",
+            )
+        )
+    )
     return (
-        modal_positions(events, [*PLAYER_SEASON, "match_id"])
-        .join(match_list.select("match_id", "kick_off"), "match_id")
-        .selectExpr("*", f"position IS DISTINCT FROM lag(position) {in_order} AS starts_spell")
-        .selectExpr("*", f"int(sum(int(starts_spell)) {in_order}) AS spell_no")
-        .groupBy(*PLAYER_SEASON, "spell_no", "position")
-        .agg(*aliased(n_matches="count(1)", first_kick_off="min(kick_off)", last_kick_off="max(kick_off)"))
+        players.refine(spells)
+        .numbered(["first_match_no"], "spell_no")
+        .selectExpr(*PLAYER_SEASON, "spell_no", "position", "n_matches", "first_kick_off", "last_kick_off")
     )

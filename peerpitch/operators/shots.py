@@ -118,24 +118,18 @@ def rolling_form(match_list: DataFrame, events: DataFrame, n_matches: int = 5) -
         .groupBy("match_id", "team_id")
         .agg(*aliased(xg="double(sum(xg))"))
     )
-    recent = over(TEAM_SEASON, ["kick_off", "match_id", "side"], f"ROWS BETWEEN {n_matches - 1} PRECEDING AND CURRENT ROW")
-    return (
-        match_sides(_by_side(match_list, events, team_xg, "xg"))
-        .selectExpr(
-            "match_id",
-            "side",
-            *TEAM_SEASON,
-            "kick_off",
-            "goals_for",
-            "coalesce(if(side = 'home', home_xg, away_xg), 0) AS xg_for",
-            "coalesce(if(side = 'home', away_xg, home_xg), 0) AS xg_against",
-        )
-        .selectExpr(
-            "*",
-            f"count(1) {recent} AS n_form",
-            *(f"avg({name}) {recent} AS form_{name}" for name in ("xg_for", "xg_against", "goals_for")),
-        )
+    sides = match_sides(_by_side(match_list, events, team_xg, "xg")).selectExpr(
+        "match_id",
+        "side",
+        *TEAM_SEASON,
+        "kick_off",
+        "goals_for",
+        "coalesce(if(side = 'home', home_xg, away_xg), 0) AS xg_for",
+        "coalesce(if(side = 'home', away_xg, home_xg), 0) AS xg_against",
     )
+    means = {f"form_{name}": f"avg({name})" for name in ("xg_for", "xg_against", "goals_for")}
+    teams = Groups.measure(sides, TEAM_SEASON)
+    return teams.trailing(["kick_off", "match_id", "side"], n_matches, n_form="count(1)", **means)
 
 
 def _goal_distribution(chances: list[float]) -> np.ndarray:
@@ -157,7 +151,10 @@ def _result_odds(home: pa.Array, away: pa.Array) -> pa.Array:
 
 
 def expected_points(match_list: DataFrame, events: DataFrame) -> DataFrame:
-    """Each team's points beside those it would expect if every shot scored independently with its ``shot_xg``."""
+    """Each team's points beside those it would expect if every shot scored independently with its ``shot_xg``.
+
+    The odds of a match are worked out from its distinct shots, of which the length of a match allows only so many.
+    """
     chances = (
         distinct_events(events.where(f"{_MATCH_SHOT} AND shot_xg >= 0 AND shot_xg <= 1"), "team_id", "shot_xg")
         .groupBy("match_id", "team_id")

@@ -144,7 +144,7 @@ def export_changes(profiles: DataFrame, files: DataFrame, metrics: Sequence[Metr
         "readable",
         "profile_player.name AS old_player",
         "profile_player.minutes AS old_minutes",
-        "transform(profile_metrics, item -> struct(item.metric AS metric, item.percentile AS percentile)) AS old_metrics",
+        "transform(profile_metrics, m -> struct(m.metric AS metric, m.percentile AS percentile)) AS old_metrics",
     )
     place = mapped("item.metric", {metric.name: index for index, metric in enumerate(metrics)})
     shift = f"round(array_max(transform(old_metrics, item -> abs(get(percentiles, {place}) - item.percentile))), 6)"

@@ -18,7 +18,7 @@ HLL_LOG_REGISTERS = 14
 def approximate_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int], name: str, **counts: str
 ) -> DataFrame:
-    """One row per group and ``level`` in percent, with the group's size ``n``, any exact ``counts`` and the quantile."""
+    """One row per group and ``level`` in percent, with its size ``n``, any exact ``counts`` and the quantile."""
     fractions = literals(level / 100 for level in levels)
     sketched = f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY})"
     return (
@@ -29,7 +29,9 @@ def approximate_quantiles(
     )
 
 
-def metric_cutoffs(members: DataFrame, metrics: Sequence[Metric], levels: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def metric_cutoffs(
+    members: DataFrame, metrics: Sequence[Metric], levels: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """About which value marks each percentile of each metric, in a season's position group over all competitions."""
     values = metric_values(members, metrics).where("value IS NOT NULL")
     return approximate_quantiles(values, ["season_id", "position_group", "metric"], "value", levels, "cutoff")

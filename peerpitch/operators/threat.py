@@ -54,9 +54,11 @@ def threat_grid(events: DataFrame) -> DataFrame:
     any size, and each such system is solved exactly.
     """
     is_move = f"({metrics.CARRY} OR {metrics.COMPLETED_PASS}) AND {pitch.is_on_pitch('end_location')}"
-    actions = events.where(
-        f"type IN ('Pass', 'Carry', 'Shot') AND shot_type IS DISTINCT FROM 'Penalty' AND {pitch.is_on_pitch('location')}"
-    ).selectExpr("*", f"{metrics.END_LOCATION} AS end_location")
+    actions = (
+        events.where("type IN ('Pass', 'Carry', 'Shot') AND shot_type IS DISTINCT FROM 'Penalty'")
+        .where(pitch.is_on_pitch("location"))
+        .selectExpr("*", f"{metrics.END_LOCATION} AS end_location")
+    )
     return (
         distinct_events(
             actions,

@@ -17,7 +17,10 @@ from peerpitch.staging import materialize
 
 def _appearances_and_members(tables: Tables, group: str | None = None) -> tuple[DataFrame, DataFrame]:
     played = materialize(playtime.appearances(tables.match_events))
-    return played, ranking.pool_members(seasons.with_rates(seasons.season_totals(played)), tables.position_map, group=group)
+    return (
+        played,
+        ranking.pool_members(seasons.with_rates(seasons.season_totals(played)), tables.position_map, group=group),
+    )
 
 
 def xg_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,9 @@ def profiles_of(tables: Tables) -> DataFrame:
 def peer_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison pools: one position group's players with at least 900 minutes in a competition's season."""
     pools = ranking.measure_pools(members_of(Tables(spark, folder)), [], "player_id", "player", "position", "minutes")
-    return pools.totals(pool_size="1").selectExpr(*PLAYER_SEASON, "player", "position", "position_group", "minutes", "pool_size")
+    return pools.totals(pool_size="1").selectExpr(
+        *PLAYER_SEASON, "player", "position", "position_group", "minutes", "pool_size"
+    )
 
 
 def peer_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +89,9 @@ def weekly_percentile_history(spark: SparkSession, folder: str) -> DataFrame:
 def minutes_floor_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Pool sizes and each player's standing at minutes floors of 450, 900 and 1200."""
     tables = Tables(spark, folder)
-    return comparisons.minutes_floor_sweep(seasons.player_seasons(tables.match_events), tables.position_map, tables.metrics)
+    return comparisons.minutes_floor_sweep(
+        seasons.player_seasons(tables.match_events), tables.position_map, tables.metrics
+    )
 
 
 def progression_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

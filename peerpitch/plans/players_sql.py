@@ -63,7 +63,9 @@ PROGRESSION_AGGREGATES = """
 
 PASS_COMPLETION = "100.0 * passes_completed / nullif(passes_attempted, 0) AS pass_completion_pct"
 
-_COUNTING = "np_goals, npxg, shots, assists, key_passes, passes_attempted, passes_completed, tackles_won, interceptions, blocks"
+_COUNTING = (
+    "np_goals, npxg, shots, assists, key_passes, passes_attempted, passes_completed, tackles_won, interceptions, blocks"
+)
 _PROGRESSION = "progressive_passes, progressive_carries, successful_dribbles"
 
 

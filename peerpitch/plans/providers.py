@@ -7,12 +7,13 @@ from peerpitch.operators import identity, lookups, quality, seasons, stat_tables
 from peerpitch.sources.sheets import parse_sheets
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
-from peerpitch.staging import materialize
 
 
 def stat_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetched stat sheet: whether it is readable, its size, and whether it is the current one."""
-    return providers.load_stat_sheets(Tables(spark, folder).stat_files, Warehouse.scratch(spark)).drop("fetched_at", "error")
+    return providers.load_stat_sheets(Tables(spark, folder).stat_files, Warehouse.scratch(spark)).drop(
+        "fetched_at", "error"
+    )
 
 
 def stat_headers_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,4 @@ def cross_provider_links(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """One identity for each club and player across the three providers, despite shortened and mistyped names."""
     tables = Tables(spark, folder)
-    clubs = materialize(identity.resolve_clubs(tables.match_list, tables.xg_players, tables.stat_files))
-    sheets = stat_tables.current_sheets(parse_sheets(tables.stat_files))
-    players = identity.resolve_players(tables.match_events, tables.match_list, tables.xg_players, sheets, clubs)
-    return clubs.selectExpr("'club' AS entity", "*").unionByName(players.selectExpr("'player' AS entity", "*"))
+    return identity.resolve_identities(tables.match_events, tables.match_list, tables.xg_players, tables.stat_files)

@@ -116,7 +116,8 @@ FROM seen GROUP BY ALL"""
 POSSESSION_XG_CHAIN = f"""
 WITH actions AS (SELECT DISTINCT * FROM ({MEASURED_EVENTS}) WHERE type IN ('Pass', 'Carry', 'Dribble', 'Shot')),
 attacks AS (
-    SELECT match_id, possession, team_id, coalesce(sum(xg) FILTER (is_open_shot), 0) AS worth FROM actions GROUP BY ALL),
+    SELECT match_id, possession, team_id, coalesce(sum(xg) FILTER (is_open_shot), 0) AS worth
+    FROM actions GROUP BY ALL),
 joined AS (
     SELECT match_id, possession, team_id, competition_id, season_id, player_id,
         count(*) FILTER (type = 'Shot' OR pass_shot_assist OR pass_goal_assist) AS n_finishing

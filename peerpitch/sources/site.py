@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from peerpitch.sources.landing import read_published_files
 from peerpitch.sources.paths import SharedPath
+from peerpitch.staging import share_out
 
 _INDENT = 2
 
@@ -47,10 +48,15 @@ def _put(files: fs.FileSystem, path: str, pieces: Iterable[str]) -> None:
     folder = posixpath.dirname(path)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-        for piece in pieces:
-            stream.write(piece.encode())
-    files.move(draft, path)
+    stream = files.open_output_stream(draft, compression=None, buffer_size=1 << 16)
+    try:
+        with stream:
+            for piece in pieces:
+                stream.write(piece.encode())
+        files.move(draft, path)
+    except BaseException:
+        files.delete_file(draft)
+        raise
 
 
 def _get(files: fs.FileSystem, path: str) -> str | None:
@@ -97,12 +103,12 @@ class Site:
             return pa.array([_get(files, _resolve(root, relative)) for relative in paths.to_pylist()], paths.type)
 
         read = F.arrow_udf(fetch, StringType()).asNondeterministic()
-        return self._shared_out(rows).withColumn("body", read("file_path"))
+        return share_out(rows, "file_path").withColumn("body", read("file_path"))
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out the ``file_path`` and ``body`` rows of an archived site. Files that are already there win."""
         self._write(
-            self._shared_out(archive.where(is_inside_site("file_path")).select("file_path", "body")),
+            share_out(archive.where(is_inside_site("file_path")).select("file_path", "body"), "file_path"),
             lambda rows: ((row["file_path"], [row["body"]]) for row in rows),
             replace=False,
         )
@@ -110,7 +116,7 @@ class Site:
     def write_documents(self, documents: DataFrame, replace: bool = True) -> None:
         """Write each JSON ``document`` at its ``file_path``: UTF-8, indented by two, with a final newline."""
         self._write(
-            self._shared_out(documents.select("file_path", "document")),
+            share_out(documents.select("file_path", "document"), "file_path"),
             lambda rows: ((row["file_path"], [_indented(row["document"]), "\n"]) for row in rows),
             replace,
         )
@@ -127,11 +133,7 @@ class Site:
                 texts = map(itemgetter("item"), listed)
                 yield path, _with_items(next(texts), texts)
 
-        self._write(self._shared_out(items).sortWithinPartitions("file_path", "item_no"), render, replace=True)
-
-    def _shared_out(self, rows: DataFrame) -> DataFrame:
-        """Files cost time by their number and not by their bytes, so every core gets an equal share of them."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        self._write(share_out(items, "file_path").sortWithinPartitions("file_path", "item_no"), render, replace=True)
 
     def _write(self, rows: DataFrame, render: Renderer, replace: bool) -> None:
         location = self.location

@@ -71,6 +71,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for work that is costly per row. Spark would size its tasks by bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

@@ -8,7 +8,7 @@ from peerpitch import metrics
 from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
 from peerpitch.keys import SCOPE
-from peerpitch.sources.deliveries import as_stored_events, delivered_events, screen_deliveries
+from peerpitch.sources.deliveries import as_stored_events, delivered_events, with_fault
 from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse, in_scope_order
 from peerpitch.staging import lookup, materialize, run_together, spread
 from peerpitch.streaming.runner import apply_once, start, upsert_updates
@@ -34,7 +34,9 @@ def _seconds(interval: str) -> str:
     return f"CAST({interval} AS DECIMAL(18, 6))"
 
 
-def follow_deliveries(files: DataFrame, match_list: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def follow_deliveries(
+    files: DataFrame, match_list: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Store each listed match once in ``live_events``, from its earliest fetched readable file.
 
     If that file lands after a later one, it replaces the match. Every file is logged in ``live_deliveries``, and
@@ -46,13 +48,15 @@ def follow_deliveries(files: DataFrame, match_list: DataFrame, warehouse: Wareho
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
         screened = materialize(
-            screen_deliveries(batch)
+            with_fault(batch)
             .join(match_list.select("match_id", *SCOPE), "match_id", "left")
             .selectExpr("file_id", "match_id", *SCOPE, "fetched_at", "fault", "competition_id IS NOT NULL AS listed")
         )
 
         def rejected() -> tuple[DataFrame, None]:
-            reasons = screened.where("fault IS NOT NULL OR NOT listed").selectExpr("file_id", "coalesce(fault, 'unlisted') AS reason")
+            reasons = screened.where("fault IS NOT NULL OR NOT listed").selectExpr(
+                "file_id", "coalesce(fault, 'unlisted') AS reason"
+            )
             return batch.join(lookup(reasons), "file_id"), None
 
         def accepted() -> tuple[DataFrame, DataFrame]:
@@ -72,13 +76,17 @@ def follow_deliveries(files: DataFrame, match_list: DataFrame, warehouse: Wareho
 
 
 def delivery_status(warehouse: Warehouse) -> DataFrame:
-    """Where :func:`follow_deliveries` stands with each match: ``stored``, ``waiting`` for a good file, or ``unlisted``."""
+    """How :func:`follow_deliveries` stands with each match: stored, waiting for a good file, or unlisted."""
     stored = warehouse.table(LIVE_EVENTS_TABLE).read().groupBy("match_id").agg(*aliased(n_events="count(1)"))
     return (
         warehouse.table(DELIVERIES_TABLE)
         .read()
         .groupBy("match_id")
-        .agg(*aliased(listed="bool_or(listed)", n_deliveries="count(1)", n_unreadable="count(fault)", file_id=_CHOSEN_FILE))
+        .agg(
+            *aliased(
+                listed="bool_or(listed)", n_deliveries="count(1)", n_unreadable="count(fault)", file_id=_CHOSEN_FILE
+            )
+        )
         .join(stored, "match_id", "left")
         .selectExpr(
             "match_id",
@@ -91,7 +99,9 @@ def delivery_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def follow_volume(events: DataFrame, match_list: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def follow_volume(
+    events: DataFrame, match_list: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep, in ``live_feed_volume``, each competition's rows per hour of arrival and how many were late or unlisted."""
     hourly = (
         events.select("match_id", "competition_id", "received_at")

@@ -81,7 +81,9 @@ def follow_match_minutes(events: DataFrame, warehouse: Warehouse, every: str | N
             "if(match_end_ms IS NULL, NULL, sent_off) AS sent_off",
         )
 
-    return _follow_tallies(events.select(*playtime.TIMING_COLUMNS), {}, ["match_id"], derive, warehouse, MINUTES_TABLE, every)
+    return _follow_tallies(
+        events.select(*playtime.TIMING_COLUMNS), {}, ["match_id"], derive, warehouse, MINUTES_TABLE, every
+    )
 
 
 def follow_percentiles(
@@ -99,8 +101,12 @@ def follow_percentiles(
     """
 
     def derive(played: DataFrame) -> DataFrame:
-        members = ranking.pool_members(seasons.with_rates(seasons.season_totals(played)), position_map, min_minutes, group)
-        return ranking.peer_percentiles(members, metrics).selectExpr(*PLAYER_SEASON, "metric", "value", "percentile", "n_ranked")
+        members = ranking.pool_members(
+            seasons.with_rates(seasons.season_totals(played)), position_map, min_minutes, group
+        )
+        return ranking.peer_percentiles(members, metrics).selectExpr(
+            *PLAYER_SEASON, "metric", "value", "percentile", "n_ranked"
+        )
 
     needed = events.select(*playtime.TIMING_COLUMNS, *definitions.INPUT_COLUMNS)
     return _follow_tallies(needed, definitions.TOTALS, SCOPE, derive, warehouse, PERCENTILES_TABLE, every)

@@ -14,9 +14,10 @@ from peerpitch.staging import materialize
 # A table that a stream updates is rewritten as one batch once it has this many, to keep reads quick.
 COMPACT_AFTER = 64
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
     # State may outgrow the heap, and each batch should upload only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No query here holds output back for a watermark, so a batch without data has nothing to emit.

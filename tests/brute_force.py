@@ -105,7 +105,9 @@ def loads(sample) -> dict[int, tuple]:
             outcomes[key] = "cached", 0, None, cached[key,]
         elif good:
             stamp = {"competition_id": match["competition_id"], "season_id": match["season_id"]}
-            outcomes[key] = "loaded", tried.index(good) + 1, good["file_id"], [event | stamp for event in file_events(good)]
+            outcomes[key] = "loaded", tried.index(good) + 1, good["file_id"], [
+                event | stamp for event in file_events(good)
+            ]
         else:
             outcomes[key] = "failed", len(tried), None, []
     return outcomes
@@ -174,7 +176,10 @@ def forward_pools(members: list[dict]) -> dict[tuple, list]:
 def season_refresh(sample):
     cached = {scope(event) for event in sample.table("match_events")}
     events = sample.table("match_events") + [event for event in loaded_events(sample) if scope(event) not in cached]
-    pools, by_scope = forward_pools(query_with_events(sample, events, peers_sql.PEER_POOLS)), grouped(events, "competition_id season_id")
+    pools, by_scope = (
+        forward_pools(query_with_events(sample, events, peers_sql.PEER_POOLS)),
+        grouped(events, "competition_id season_id"),
+    )
     for key, folder in site_folders(sample).items():
         if key not in by_scope:
             yield *key, "failed", *[None] * 6
@@ -186,7 +191,10 @@ def season_refresh(sample):
 
 def weekly_refresh(sample):
     outcomes, events = loads(sample), sample.table("match_events") + loaded_events(sample)
-    pools = [forward_pools(rows) for rows in (sample.query(peers_sql.PEER_POOLS), query_with_events(sample, events, peers_sql.PEER_POOLS))]
+    pools = [
+        forward_pools(rows)
+        for rows in (sample.query(peers_sql.PEER_POOLS), query_with_events(sample, events, peers_sql.PEER_POOLS))
+    ]
     for key, matches in grouped(sample.table("match_list"), "competition_id season_id").items():
         statuses = [outcomes[match["match_id"]][0] for match in matches]
         before, after = ({member["player_id"] for member in pool[key]} for pool in pools)
@@ -197,17 +205,23 @@ def weekly_refresh(sample):
 def player_season_upsert(sample):
     player = "competition_id season_id player_id"
     added, existing = grouped(loaded_events(sample), player), grouped(sample.table("match_events"), player)
-    for row in query_with_events(sample, sample.table("match_events") + loaded_events(sample), players_sql.PLAYER_SEASON_BUILD):
+    for row in query_with_events(
+        sample, sample.table("match_events") + loaded_events(sample), players_sql.PLAYER_SEASON_BUILD
+    ):
         key = pick(row, player)
         n_new = len({event["match_id"] for event in added[key]})
         change = "inserted" if key not in existing else "updated" if n_new else "unchanged"
-        shown = "player position minutes np_goals npxg passes_attempted progressive_passes npxg_per90 pass_completion_pct"
+        shown = (
+            "player position minutes np_goals npxg passes_attempted progressive_passes npxg_per90 pass_completion_pct"
+        )
         yield *key, change, n_new, *pick(row, shown)
 
 
 def weekly_percentile_history(sample):
     connection = connect(sample.folder)
-    connection.execute("CREATE TABLE dated AS SELECT e.*, match_week FROM match_events e JOIN match_list USING (match_id)")
+    connection.execute(
+        "CREATE TABLE dated AS SELECT e.*, match_week FROM match_events e JOIN match_list USING (match_id)"
+    )
     weeks = records(connection, "SELECT DISTINCT competition_id, season_id, match_week FROM dated")
     for (week,), scopes in grouped(weeks, "match_week").items():
         connection.execute(f"CREATE OR REPLACE VIEW match_events AS FROM dated WHERE match_week <= {week}")
@@ -234,7 +248,9 @@ def choose_slugs(names: dict[int, str | None]) -> dict[int, tuple[str, str]]:
     for player_id in sorted(names):
         base = slugged(names[player_id] or "") or f"player_{player_id}"
         options = (base if number == 1 else f"{base}_{number}" for number in count(1))
-        chosen[player_id] = base, next(option for option in options if all(option != taken for _, taken in chosen.values()))
+        chosen[player_id] = base, next(
+            option for option in options if all(option != taken for _, taken in chosen.values())
+        )
     del chosen[None]
     return chosen
 
@@ -248,11 +264,17 @@ def slugged_members(sample) -> list[dict]:
 
 
 def unique_slugs(sample):
-    return [pick(row, "competition_id season_id player_id position_group player base_slug slug") for row in slugged_members(sample)]
+    return [
+        pick(row, "competition_id season_id player_id position_group player base_slug slug")
+        for row in slugged_members(sample)
+    ]
 
 
 def site_folders(sample) -> dict[tuple, str]:
-    return {scope(match): f"v3/{slugged(match['league'])}_{slugged(match['season'])}/" for match in sample.table("match_list")}
+    return {
+        scope(match): f"v3/{slugged(match['league'])}_{slugged(match['season'])}/"
+        for match in sample.table("match_list")
+    }
 
 
 def standings(sample) -> dict[tuple, list]:
@@ -294,7 +316,11 @@ def profiles(sample) -> dict[str, dict | None]:
 
 
 def manifests(sample) -> dict[str, dict]:
-    return {path: body for path, body in sorted(site_documents(sample).items()) if path.endswith("/index.json") and "players" in body}
+    return {
+        path: body
+        for path, body in sorted(site_documents(sample).items())
+        if path.endswith("/index.json") and "players" in body
+    }
 
 
 def peer_group_export(sample):
@@ -304,11 +330,15 @@ def peer_group_export(sample):
         kept = old.get("generated_at") is not None and old["player"]["name"] == member["player"]
         percentiles = [metric["percentile"] for metric in member["metrics"]]
         stamp = old["generated_at"] if kept else BATCH_TIME
-        yield *scope(member), member["player_id"], path, *pick(member, "player minutes pool_size"), percentiles, stamp, kept
+        yield *scope(member), member["player_id"], path, *pick(
+            member, "player minutes pool_size"
+        ), percentiles, stamp, kept
 
 
 def export_change_report(sample):
-    planned, published = exported(sample), {path: body for path, body in profiles(sample).items() if path.startswith("v3/")}
+    planned, published = (
+        exported(sample), {path: body for path, body in profiles(sample).items() if path.startswith("v3/")}
+    )
     for path in planned.keys() | published.keys():
         new, old = planned.get(path), published.get(path)
         if new and old and old["player"]["name"] == new["player"]:
@@ -362,29 +392,41 @@ def manifest_link_audit(sample):
             if files.get(path):
                 status = "ok" if files[path]["player"]["name"] == entry["name"] else "other_name"
             yield manifest_path, number, path, entry["name"], status
-        yield from ((manifest_path, None, path, None, "orphan") for path in files.keys() - named if path.startswith(folder))
+        yield from (
+            (manifest_path, None, path, None, "orphan") for path in files.keys() - named if path.startswith(folder)
+        )
 
 
 def profile_schema_upgrade(sample):
     keys, site = {row["category"]: row["category_key"] for row in sample.table("category_defs")}, site_documents(sample)
     for path, body in profiles(sample).items():
         if body and body["schema_version"] in (1, 2):
-            new_path, found = "v3/" + path.split("/", 1)[1], [keys.get(metric["category"]) for metric in body["metrics"]]
+            new_path, found = (
+                "v3/" + path.split("/", 1)[1], [keys.get(metric["category"]) for metric in body["metrics"]]
+            )
             status = "rejected" if None in found else "superseded" if new_path in site else "upgraded"
             percentiles = [metric["percentile"] for metric in body["metrics"]]
-            yield path, body["schema_version"], new_path, status, body.get("generated_at", BATCH_TIME), found, percentiles
+            yield path, body["schema_version"], new_path, status, body.get(
+                "generated_at", BATCH_TIME
+            ), found, percentiles
 
 
 def searches(sample):
-    pages = {pick(body["competition"], "league season"): (path, body["players"]) for path, body in manifests(sample).items()}
+    pages = {
+        pick(body["competition"], "league season"): (path, body["players"]) for path, body in manifests(sample).items()
+    }
     for request in sample.table("search_requests"):
         path, entries = pages.get(pick(request, "league season"), (None, []))
         needle = folded((request["search_text"] or "").strip())
-        yield request["request_id"], path, [pair for pair in enumerate(entries, 1) if needle in folded(pair[1]["name"] or "")]
+        yield request["request_id"], path, [
+            pair for pair in enumerate(entries, 1) if needle in folded(pair[1]["name"] or "")
+        ]
 
 
 def search_players(sample):
-    return [(request, number, *pick(entry, "name slug")) for request, _, hits in searches(sample) for number, entry in hits]
+    return [
+        (request, number, *pick(entry, "name slug")) for request, _, hits in searches(sample) for number, entry in hits
+    ]
 
 
 def search_and_view(sample):
@@ -392,12 +434,16 @@ def search_and_view(sample):
     for request, path, hits in searches(sample):
         slug = hits[0][1]["slug"] if hits else None
         if body := hits and files.get(f"{path.removesuffix('index.json')}{slug}.json"):
-            player, peers, page = body["player"], body["peer_group"], " ".join(pick(body["competition"], "league season"))
+            player, peers, page = (
+                body["player"], body["peer_group"], " ".join(pick(body["competition"], "league season"))
+            )
             subtitle = f"{page}  ·  {player['position_group']}  ·  {math.floor(player['minutes'] + 0.5):,} minutes"
-            line = f"Percentile rank vs {peers['n_players']} {peers['position_group']}s with ≥ {peers['min_minutes']} minutes"
+            line = "Percentile rank vs {n_players} {position_group}s with ≥ {min_minutes} minutes".format(**peers)
             yield request, "shown", len(hits), slug, player["name"], subtitle, line
         else:
-            yield request, "load_error" if hits else "no_hit" if path else "no_manifest", len(hits), slug, None, None, None
+            yield request, "load_error" if hits else "no_hit" if path else "no_manifest", len(
+                hits
+            ), slug, None, None, None
 
 
 # Outside providers
@@ -412,7 +458,10 @@ def sheet_lines(sheet: dict) -> list[list[str]] | None:
 
 def flat_names(lines: list[list[str]]) -> list[str]:
     spelling = str.maketrans({"%": " pct", "+": " plus ", "/": " ", "-": " "})
-    named = ([level for level in pair if level.strip() and level.strip().lower()[:7] != "unnamed"] or pair for pair in zip(*lines[:2]))
+    named = (
+        [level for level in pair if level.strip() and level.strip().lower()[:7] != "unnamed"] or pair
+        for pair in zip(*lines[:2])
+    )
     return ["_".join(" ".join(levels).translate(spelling).lower().split()) for levels in named]
 
 
@@ -452,7 +501,11 @@ def stat_metric_coverage(sample):
 def stat_tables_merge(sample):
     def value(cell, data_type):
         try:
-            return cell or None if data_type == "string" else {"int": int, "double": float}[data_type](cell.replace(",", ""))
+            return (
+                cell or None
+                if data_type == "string"
+                else {"int": int, "double": float}[data_type](cell.replace(",", ""))
+            )
         except ValueError:
             return None
 
@@ -466,10 +519,14 @@ def stat_tables_merge(sample):
             for column_no, name in enumerate(flat_names(lines)):
                 owners.setdefault(name, (sheet_no, column_no))
         for player in {line[0] for lines in present for line in lines[2:]}:
-            own_lines = ([line for line in lines[2:] if line[0] == player] or [[""] * len(lines[0])] for lines in present)
+            own_lines = (
+                [line for line in lines[2:] if line[0] == player] or [[""] * len(lines[0])] for lines in present
+            )
             for combination in product(*own_lines):
                 cells = {name: combination[sheet_no][column_no] for name, (sheet_no, column_no) in owners.items()}
-                yield *club, player, *(value(cells.get(name, ""), data_type) for name, data_type in COLUMN_TYPES.items())
+                yield *club, player, *(
+                    value(cells.get(name, ""), data_type) for name, data_type in COLUMN_TYPES.items()
+                )
 
 
 def value_counts(sample):
@@ -485,16 +542,25 @@ def cross_provider_links(sample):
         values = [row[name] for row in rows if no_nan(row[name]) is not None]
         return sum(values) if values else None
 
-    pages = {scope(match): (match["league"], match["season"][2:4] + match["season"][5:7]) for match in sample.table("match_list")}
+    pages = {
+        scope(match): (match["league"], match["season"][2:4] + match["season"][5:7])
+        for match in sample.table("match_list")
+    }
     theirs = [copies[0] for copies in grouped(sample.table("xg_players"), "league season team xg_player_id").values()]
     ours = [row for row in sample.query(players_sql.PLAYER_SEASON_BUILD) if scope(row) in pages]
     for row in ours:
         name = key(row["player"])
-        found = [other for other in theirs if pick(other, "league season") == pages[scope(row)] and key(other["player"]) == name != ""]
+        found = [
+            other
+            for other in theirs
+            if pick(other, "league season") == pages[scope(row)] and key(other["player"]) == name != ""
+        ]
         ids = {other["xg_player_id"] for other in found}
         linked = len(ids) == 1 == sum(scope(other) == scope(row) and key(other["player"]) == name for other in ours)
         status, found = ("linked", found) if linked else ("ambiguous" if ids else "unmatched", [])
-        figures = min(ids) if linked else None, row["minutes"], total(found, "minutes"), row["npxg"], total(found, "np_xg")
+        figures = (
+            min(ids) if linked else None, row["minutes"], total(found, "minutes"), row["npxg"], total(found, "np_xg")
+        )
         yield *scope(row), row["player_id"], row["player"], status, len(ids), *figures
 
 
@@ -513,7 +579,9 @@ def elo(matches: list[dict]):
         if home != away:
             before = ratings[home], ratings[away]
             expected = 1 / (1 + 10 ** ((before[1] - before[0]) / 400))
-            result = 0.5 if match["home_score"] == match["away_score"] else float(match["home_score"] > match["away_score"])
+            result = (
+                0.5 if match["home_score"] == match["away_score"] else float(match["home_score"] > match["away_score"])
+            )
             ratings[home] += 20 * (result - expected)
             ratings[away] -= 20 * (result - expected)
             yield match["match_id"], *home, away[1], *before, expected, ratings[home], ratings[away]
@@ -538,13 +606,19 @@ def pass_network_centrality(sample):
     passes = (event for event in distinct_events(sample) if pick(event, "type pass_outcome") == ("Pass", None))
     for team, events in grouped(passes, "competition_id season_id team_id").items():
         links = (pick(event, "player_id pass_recipient_id") for event in events)
-        yield from ((*team, *node) for node in page_rank([link for link in links if None not in link and link[0] != link[1]]))
+        yield from (
+            (*team, *node) for node in page_rank([link for link in links if None not in link and link[0] != link[1]])
+        )
 
 
 def expected_threat_grid(sample):
     def cell(point):
         x, y = (*(point or []), None, None)[:2]
-        return (min(int(x // 10), 11), min(int(y // 10), 7)) if None not in (x, y) and 0 <= x <= 120 and 0 <= y <= 80 else None
+        return (
+            (min(int(x // 10), 11), min(int(y // 10), 7))
+            if None not in (x, y) and 0 <= x <= 120 and 0 <= y <= 80
+            else None
+        )
 
     def target(event):
         if event["type"] == "Pass" and event["pass_outcome"] is None:
@@ -554,14 +628,27 @@ def expected_threat_grid(sample):
     for (competition,), events in grouped(distinct_events(sample), "competition_id").items():
         actions = defaultdict(list)
         for event in events:
-            if event["type"] in ("Pass", "Carry", "Shot") and event["shot_type"] != "Penalty" and cell(event["location"]):
+            if event["type"] in (
+                "Pass",
+                "Carry",
+                "Shot",
+            ) and event["shot_type"] != "Penalty" and cell(event["location"]):
                 actions[cell(event["location"])].append(event)
         moves = {start: list(filter(None, map(target, found))) for start, found in actions.items()}
-        goals = {start: sum(pick(e, "type shot_outcome") == ("Shot", "Goal") for e in found) for start, found in actions.items()}
+        goals = {
+            start: sum(pick(e, "type shot_outcome") == ("Shot", "Goal") for e in found)
+            for start, found in actions.items()
+        }
         threat = {}
         for _ in range(200):
-            threat = {start: (goals[start] + sum(threat.get(end, 0) for end in moves[start])) / len(actions[start]) for start in actions}
-        yield from ((competition, *start, len(actions[start]), len(moves[start]), goals[start], threat[start]) for start in actions)
+            threat = {
+                start: (goals[start] + sum(threat.get(end, 0) for end in moves[start])) / len(actions[start])
+                for start in actions
+            }
+        yield from (
+            (competition, *start, len(actions[start]), len(moves[start]), goals[start], threat[start])
+            for start in actions
+        )
 
 
 def expected_points(sample):
@@ -569,7 +656,9 @@ def expected_points(sample):
         odds = [1.0]
         for event in events:
             chance = event["shot_xg"]
-            if pick(event, "type team_id") == ("Shot", team) and 1 <= event["period"] <= 4 and chance is not None and 0 <= chance <= 1:
+            if pick(
+                event, "type team_id"
+            ) == ("Shot", team) and 1 <= event["period"] <= 4 and chance is not None and 0 <= chance <= 1:
                 odds = [miss * (1 - chance) + hit * chance for miss, hit in zip([*odds, 0], [0, *odds])]
         return list(enumerate(odds))
 
@@ -580,7 +669,11 @@ def expected_points(sample):
     for match in played_matches(sample):
         for own, other in (("home", "away"), ("away", "home")):
             if events := by_match[match["match_id"],]:
-                outcomes = product(goal_odds(events, match[f"{own}_team_id"]), goal_odds(events, match[f"{other}_team_id"]))
+                outcomes = product(
+                    goal_odds(events, match[f"{own}_team_id"]), goal_odds(events, match[f"{other}_team_id"])
+                )
                 deserved = sum(p * q * points(scored, conceded) for (scored, p), (conceded, q) in outcomes)
-                sides[*scope(match), match[f"{own}_team_id"]].append((points(match[f"{own}_score"], match[f"{other}_score"]), deserved))
+                sides[*scope(match), match[f"{own}_team_id"]].append(
+                    (points(match[f"{own}_score"], match[f"{other}_score"]), deserved)
+                )
     return [(*team, len(results), *map(sum, zip(*results))) for team, results in sides.items()]

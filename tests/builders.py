@@ -24,7 +24,9 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 def _arrow(rows, ddl: str) -> pa.Table:
     schema = _arrow_schema(ddl)
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, rows, ddl: str) -> DataFrame:
@@ -55,9 +57,25 @@ def halves(first: float = 45, second: float = 45) -> list[dict]:
 
 def match(match_id: int, events: list[dict], **columns) -> list[dict]:
     """The events as one match, numbered in the given order."""
-    fixed = {"competition_id": 1, "season_id": 1, "team": "Home", "team_id": 1, "minute": 0, "second": 0, "possession": 1}
+    fixed = {
+        "competition_id": 1,
+        "season_id": 1,
+        "team": "Home",
+        "team_id": 1,
+        "minute": 0,
+        "second": 0,
+        "possession": 1,
+    }
     return [
-        {**fixed, "match_id": match_id, "event_seq": seq, "event_id": f"e{seq}", "received_at": KICK_OFF, **columns, **row}
+        {
+            **fixed,
+            "match_id": match_id,
+            "event_seq": seq,
+            "event_id": f"e{seq}",
+            "received_at": KICK_OFF,
+            **columns,
+            **row,
+        }
         for seq, row in enumerate(events, 1)
     ]
 
@@ -89,7 +107,10 @@ def fixture(match_id: int, competition_id: int = 1, **columns) -> dict:
 def delivery(file_id: int, match_id: int, content: list[dict] | str | None, hours: int | None = None) -> dict:
     """A fetched file, from events or from a raw body. Files are fetched in id order unless ``hours`` says otherwise."""
     if isinstance(content, list):
-        kept = [{key: value for key, value in row.items() if key not in schemas.STAMPED_COLUMNS} for row in match(0, content)]
+        kept = [
+            {key: value for key, value in row.items() if key not in schemas.STAMPED_COLUMNS}
+            for row in match(0, content)
+        ]
         content = json.dumps(kept)
     fetched_at = KICK_OFF + timedelta(hours=file_id if hours is None else hours)
     return {"file_id": file_id, "match_id": match_id, "fetched_at": fetched_at, "body": content}

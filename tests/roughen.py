@@ -37,7 +37,9 @@ def _roughened(name: str, rows: list[dict], chance: random.Random) -> list[dict]
     if name in ("match_events", "xg_players"):
         rows += chance.sample(rows, len(rows) // 30)
     if name == "match_events":
-        goal = next(row for row in rows if row["shot_outcome"] == "Goal" and row["player_id"] and row["shot_key_pass_id"])
+        goal = next(
+            row for row in rows if row["shot_outcome"] == "Goal" and row["player_id"] and row["shot_key_pass_id"]
+        )
         rows += [goal] * (len(rows) // 2)
     chance.shuffle(rows)
     return rows
@@ -51,4 +53,6 @@ def roughen(source: Path, target: Path, names: list[str]) -> None:
         rows = _roughened(name, table.to_pylist(), chance)
         (target / f"{name}.parquet").mkdir()
         for part in range(2):
-            pq.write_table(pa.Table.from_pylist(rows[part::2], table.schema), target / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::2], table.schema), target / f"{name}.parquet" / f"{part}.parquet"
+            )

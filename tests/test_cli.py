@@ -11,7 +11,9 @@ def run(spark, data_dir, tmp_path, monkeypatch):
     folders = {"--tables": data_dir / "sf0.001", "--warehouse": tmp_path / "warehouse"}
 
     def command(name: str, *arguments: str) -> int:
-        taken = [f"{option}={folder}" for option, folder in folders.items() if option in getattr(cli.Commands, name).options]
+        taken = [
+            f"{option}={folder}" for option, folder in folders.items() if option in getattr(cli.Commands, name).options
+        ]
         return cli.main([name, *arguments, *taken])
 
     return command
@@ -21,7 +23,9 @@ def test_the_stages_run_one_after_another(run, tmp_path, capsys):
     assert run("export") == 1
     assert "nothing has been written" in capsys.readouterr().err
     assert [run("ingest"), run("build"), run("export", "--min-minutes=450", "--provider=Test feed")] == [0, 0, 0]
-    profiles = [path for path in (tmp_path / "warehouse/site").rglob("*.json") if "Test feed" in path.read_text("utf-8")]
+    profiles = [
+        path for path in (tmp_path / "warehouse/site").rglob("*.json") if "Test feed" in path.read_text("utf-8")
+    ]
     assert profiles and all("at least 450 minutes" in path.read_text("utf-8") for path in profiles)
     assert run("show", "dropped_columns") == 0
     assert "shot_freeze_frame" in capsys.readouterr().out

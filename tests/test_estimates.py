@@ -38,7 +38,10 @@ def report(large_sample):
 
 @pytest.mark.parametrize(
     "function, label, probability, gain",
-    [(learning.xg_model, "is_goal", "goal_probability", 0.08), (learning.pass_completion_model, "completed", "completion_probability", 0.04)],
+    [
+        (learning.xg_model, "is_goal", "goal_probability", 0.08),
+        (learning.pass_completion_model, "completed", "completion_probability", 0.04),
+    ],
     ids=["shots", "passes"],
 )
 def test_action_models_beat_the_base_rate_on_held_out_matches(report, function, label, probability, gain):
@@ -62,7 +65,11 @@ def test_the_kept_model_scores_alike_and_never_saw_the_holdout(spark, data_dir,
     assert evaluation.log_loss < evaluation.baseline_log_loss
     assert_same_rows(train.score(EXPECTED_GOALS, events, warehouse).select(*shown).collect(), expected, 0)
 
-    altered = events.selectExpr("* EXCEPT (shot_xg, shot_outcome)", "0.5D AS shot_xg", "if(match_id % 5 = 0, 'Goal', shot_outcome) AS shot_outcome")
+    altered = events.selectExpr(
+        "* EXCEPT (shot_xg, shot_outcome)",
+        "0.5D AS shot_xg",
+        "if(match_id % 5 = 0, 'Goal', shot_outcome) AS shot_outcome",
+    )
     assert_same_rows(train.train(EXPECTED_GOALS, altered, warehouse).select(*shown).collect(), expected)
 
 
@@ -71,31 +78,43 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     assert train.train(EXPECTED_GOALS, events, Warehouse(spark, tmp_path)).first().goal_probability == 0.5
     proposed = players.propose_position_groups(events, standard_position_map(spark), min_minutes=90)
     assert by(proposed, "known_group", "predicted_group", "confidence") == {"Forward": (None, None)}
-    assert players.forecast_npxg(seasons.player_seasons(events), neighbouring_seasons(events), 90).first().forecast == 0.5
+    assert players.forecast_npxg(
+        seasons.player_seasons(events), neighbouring_seasons(events), 90
+    ).first().forecast == 0.5
     assert styles.cluster_styles(frame(spark, [], PROFILES)).isEmpty()
 
 
 def test_position_groups_are_recognised_from_behaviour(report):
     proposed = report(learning.position_group_classifier)
     held = proposed[proposed.holdout & proposed.known_group.notna()]
-    assert (held.known_group == held.predicted_group).mean() > held.known_group.value_counts(normalize=True).max() + 0.35
+    assert (
+        held.known_group == held.predicted_group
+    ).mean() > held.known_group.value_counts(normalize=True).max() + 0.35
     assert proposed[proposed.known_group.isna()].confidence.between(0.25, 1).all()
 
 
 def test_the_forecast_beats_repeating_and_the_mean(report):
     known = report(learning.next_season_forecast).dropna()
     held = known[known.holdout]
-    errors = [((held.next_npxg_per90 - guess) ** 2).mean() for guess in (held.forecast, held.npxg_per90, known[~known.holdout].next_npxg_per90.mean())]
+    errors = [
+        ((held.next_npxg_per90 - guess) ** 2).mean()
+        for guess in (held.forecast, held.npxg_per90, known[~known.holdout].next_npxg_per90.mean())
+    ]
     assert errors[0] < min(errors[1:])
     assert known.forecast.min() >= 0
 
 
 def test_styles_are_settled_clusters(report, large_sample):
-    profiles = {key: [50 if row["percentile"] is None else row["percentile"] for row in rows] for key, rows in brute_force.standings(large_sample).items()}
+    profiles = {
+        key: [50 if row["percentile"] is None else row["percentile"] for row in rows]
+        for key, rows in brute_force.standings(large_sample).items()
+    }
     styled = report(learning.player_style_clusters)
     assert len(styled) == len(profiles)
     for _, group in styled.groupby("position_group"):
-        points, own = np.array([profiles[tuple(key)] for key in group[PLAYER].to_numpy()]), group["style"].to_numpy() - 1
+        points, own = (
+            np.array([profiles[tuple(key)] for key in group[PLAYER].to_numpy()]), group["style"].to_numpy() - 1
+        )
         distances = np.linalg.norm(points[:, None] - [points[own == style].mean(axis=0) for style in range(4)], axis=2)
         assert list(np.bincount(own)) == sorted(np.bincount(own), reverse=True)
         assert group.distance.to_numpy() == pytest.approx(distances[np.arange(len(own)), own])
@@ -110,7 +129,9 @@ def test_styles_settle_beyond_their_seeds_and_follow_distinct_profiles(spark):
     found = by(styles.cluster_styles(frame(spark, rows, PROFILES)), "player_id", "style")
     assert [found[-player] for player in range(1, 6)] == [1, 1, 1, 2, 2]
     own = np.array([found[player] for player in range(len(points))]) - 1
-    nearest = np.linalg.norm(points[:, None] - [points[own == style].mean(axis=0) for style in range(4)], axis=2).argmin(axis=1)
+    nearest = np.linalg.norm(
+        points[:, None] - [points[own == style].mean(axis=0) for style in range(4)], axis=2
+    ).argmin(axis=1)
     assert (nearest == own).mean() >= 0.98
     assert by(styles.cluster_styles(frame(spark, rows[::-1], PROFILES).repartition(3)), "player_id", "style") == found
 
@@ -130,11 +151,27 @@ def test_intervals_agree_with_a_far_longer_bootstrap(report, large_sample):
 
 def test_draws_without_minutes_are_left_out_of_an_interval(spark):
     keys = "competition_id bigint, season_id bigint, player_id bigint"
-    played = frame(spark, [(1, 1, 1, 1, 1.0, 5_400_000), (1, 1, 1, 2, 2.0, None)], f"{keys}, match_id bigint, npxg double, played_ms bigint")
+    played = frame(
+        spark,
+        [(1, 1, 1, 1, 1.0, 5_400_000), (1, 1, 1, 2, 2.0, None)],
+        f"{keys}, match_id bigint, npxg double, played_ms bigint",
+    )
     interval = reliability.npxg_intervals(played, frame(spark, [(1, 1, 1, 3.0)], f"{keys}, npxg_per90 double")).first()
     assert (interval.n_matches, interval.low, interval.high) == (2, 1, 3)
 
 
+def test_an_id_with_thousands_of_matches_gets_its_interval_without_gathering_them(splitting_spark):
+    chance, keys = np.random.default_rng(5), "competition_id bigint, season_id bigint, player_id bigint"
+    npxg = chance.exponential(0.3, reliability.MAX_RESAMPLED_MATCHES + 1)
+    rows = [(1, 1, 1, number, value, 5_400_000) for number, value in enumerate(npxg)]
+    played = frame(splitting_spark, rows, f"{keys}, match_id bigint, npxg double, played_ms bigint")
+    member = frame(splitting_spark, [(1, 1, 1, npxg.mean())], f"{keys}, npxg_per90 double")
+    interval, rates = (
+        reliability.npxg_intervals(played, member).first(), chance.choice(npxg, (5_000, len(npxg))).mean(axis=1)
+    )
+    assert [(rates < interval.low).mean(), (rates < interval.high).mean()] == pytest.approx([0.05, 0.95], abs=0.01)
+
+
 def test_templates_differ_by_group_and_skip_metrics_without_signal(report):
     templates = report(learning.position_metric_templates)
     chosen = templates[templates.in_template].groupby("position_group").metric.agg(set)
@@ -151,14 +188,18 @@ def assert_near_level(values, level, estimate, slack):
 
 
 def test_approximate_quantiles_are_near_their_ranks(report, large_sample):
-    values = pd.DataFrame(large_sample.query(peers_sql.PEER_PERCENTILES)).dropna().groupby(["season_id", "position_group", "metric"]).value
+    values = pd.DataFrame(large_sample.query(peers_sql.PEER_PERCENTILES)).dropna().groupby(
+        ["season_id", "position_group", "metric"]
+    ).value
     cutoffs = report(peers.approx_metric_cutoffs)
     assert len(cutoffs) == 5 * values.ngroups
     for row in cutoffs.itertuples(index=False):
         assert row.n == len(values.get_group(row[:3]))
         assert_near_level(values.get_group(row[:3]), row.level, row.cutoff, 0.001)
 
-    moves = f"SELECT competition_id, type, gain FROM ({players_sql.MEASURED_EVENTS}) WHERE is_completed OR type = 'Carry'"
+    moves = (
+        f"SELECT competition_id, type, gain FROM ({players_sql.MEASURED_EVENTS}) WHERE is_completed OR type = 'Carry'"
+    )
     gains = pd.DataFrame(large_sample.query(moves)).dropna().groupby(["competition_id", "type"]).gain
     quantiles = report(teams.approx_gain_quantiles)
     assert len(quantiles) == 6 * gains.ngroups
@@ -177,5 +218,8 @@ def test_approximate_counts_are_near_the_exact_ones(large_sample):
     assert len(estimates) == len(exact)
     for row in exact:
         found = estimates[brute_force.scope(row)]
-        assert (found.grain, found.n_events) == (grains[row["competition_id"] is None, row["season_id"] is None], row["n"])
+        assert (found.grain, found.n_events) == (
+            grains[row["competition_id"] is None, row["season_id"] is None],
+            row["n"],
+        )
         assert found[4:] == pytest.approx((row["players"], row["matches"]), rel=0.03)

@@ -2,13 +2,13 @@
 
 from collections import defaultdict
 
-from peerpitch.operators import identity, stat_tables
+from peerpitch.operators import identity
 from peerpitch.sources import schemas
-from peerpitch.sources.sheets import parse_sheets
-from peerpitch.staging import materialize
 from tests.builders import KICK_OFF, event, events_frame, fixture, frame, halves, match
 
-XG_PLAYERS = "xg_player_id bigint, league string, season string, team string, player string, position string, minutes int"
+XG_PLAYERS = (
+    "xg_player_id bigint, league string, season string, team string, player string, position string, minutes int"
+)
 
 SQUAD = {
     1: ("Álvun Álvirßen", "Center Forward"),
@@ -43,18 +43,20 @@ def test_variants_meet_and_namesakes_stay_apart(spark):
     body = ",\nPlayer,Pos\n" + "\n".join(f"{name}," for name in ON_SHEET)
     files = frame(spark, [(1, "Lígue 1", "2324", "LOMANEGA UNITED", "standard", KICK_OFF, body)], schemas.STAT_FILES)
 
-    clubs = materialize(identity.resolve_clubs(fixtures, listed, files))
-    assert {row.team: row.canonical_name for row in clubs.collect()} == {
+    records = identity.resolve_identities(events, fixtures, listed, files).collect()
+    assert {row.team: row.canonical_name for row in records if row.entity == "club"} == {
         **dict.fromkeys(["Lomanega United", "Lomanega", "Lomanega Unitd", "LOMANEGA UNITED"], "Lomanega United"),
         "Todoruto Rovers": "Todoruto Rovers",
         "Elsewhere Town": "Elsewhere Town",
     }
 
-    resolved = identity.resolve_players(events, fixtures, listed, stat_tables.current_sheets(parse_sheets(files)), clubs).collect()
+    resolved = [row for row in records if row.entity == "player"]
     truth = {str(number): number for number in SQUAD} | {str(number): row[0] for number, row in LISTED.items()}
     people = defaultdict(set)
     for row in resolved:
         people[row.identity_id].add(ON_SHEET[row.name] if row.provider == identity.STATS else truth[row.source_id])
     assert len(resolved) == len(SQUAD) + len(LISTED) + len(ON_SHEET)
-    assert sorted(map(list, people.values()), key=str) == sorted(([person] for person in {*truth.values(), *ON_SHEET.values()}), key=str)
+    assert sorted(map(list, people.values()), key=str) == sorted(
+        ([person] for person in {*truth.values(), *ON_SHEET.values()}), key=str
+    )
     assert {row.method for row in resolved} == {"own_id", "second_id", *identity.METHODS}

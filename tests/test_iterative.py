@@ -38,7 +38,9 @@ def nearest_by_brute_force(records):
 
 def test_neighbours_are_exact_with_ties_and_a_third_of_the_pool_identical(limited):
     chance = np.random.default_rng(2)
-    points = np.vstack([chance.integers(0, 5, (200, 4)) * 25.0, chance.uniform(0, 100, (200, 4)), np.full((200, 4), 50.0)])
+    points = np.vstack(
+        [chance.integers(0, 5, (200, 4)) * 25.0, chance.uniform(0, 100, (200, 4)), np.full((200, 4), 50.0)]
+    )
     records = [(1, 1, "Forward", int(player), point) for player, point in zip(chance.permutation(600), points.tolist())]
     found = neighbours.nearest_profiles(frame(limited(100, 60), [*records, (2, 1, "Forward", 1, [0.0] * 4)], PROFILES))
     assert_same_rows(found.select(*SHOWN).collect(), nearest_by_brute_force(records))
@@ -47,7 +49,9 @@ def test_neighbours_are_exact_with_ties_and_a_third_of_the_pool_identical(limite
 def test_a_short_reach_still_finds_nine_in_ten_and_never_the_same_player(limited):
     points = np.random.default_rng(3).uniform(0, 100, (2000, 12)).tolist()
     records = [(number % 2, 1, "Forward", number // 2, point) for number, point in enumerate(points)]
-    found = neighbours.nearest_profiles(frame(limited(10_000, 200), records, PROFILES), ["season_id", "position_group"], reach=0.6)
+    found = neighbours.nearest_profiles(
+        frame(limited(10_000, 200), records, PROFILES), ["season_id", "position_group"], reach=0.6
+    )
     rows, fifth = found.select(*SHOWN).collect(), {row[:2]: row[4] for row in nearest_by_brute_force(records)}
     assert len(rows) == 5 * len(records)
     assert all(row.player_id != row.similar_player_id for row in rows)
@@ -79,5 +83,7 @@ def test_threat_is_zero_where_the_ball_only_circles(spark):
         return event("Carry", 1, location=[start, 5], carry_end_location=[end, 5])
 
     shots = [event("Shot", 1, location=[120, 5], shot_outcome=outcome) for outcome in ("Goal", "Saved")]
-    grid = threat.threat_grid(events_frame(spark, match(1, [carry(5, 15), carry(15, 5), carry(25, 5), carry(25, 115), *shots])))
+    grid = threat.threat_grid(
+        events_frame(spark, match(1, [carry(5, 15), carry(15, 5), carry(25, 5), carry(25, 115), *shots]))
+    )
     assert by(grid, "cell_x", "threat") == pytest.approx({0: 0, 1: 0, 2: 0.25, 11: 0.5})

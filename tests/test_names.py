@@ -55,11 +55,22 @@ def test_slugs_equal_choosing_one_by_one(any_spark):
 def test_the_substring_join_finds_each_pair_once(any_spark):
     chance = random.Random(5)
     texts = [None, "", "a" * 40, *("".join(chance.choices("ab%😀", k=chance.randint(1, 40))) for _ in range(40))]
-    needles = ["", "_", "a" * 17, "a" * 41, *(name[start : start + size] for name in texts[3:13] for start, size in [(0, 1), (2, 3), (1, 9), (3, 25)])]
+    needles = [
+        "",
+        "_",
+        "a" * 17,
+        "a" * 41,
+        *(name[start : start + size] for name in texts[3:13] for start, size in [(0, 1), (2, 3), (1, 9), (3, 25)]),
+    ]
     pairs = join_containing(
-        frame(any_spark, enumerate(texts), "t int, text string"), "text", frame(any_spark, enumerate(needles), "n int, needle string"), "needle"
+        frame(any_spark, enumerate(texts), "t int, text string"),
+        "text",
+        frame(any_spark, enumerate(needles), "n int, needle string"),
+        "needle",
     )
-    expected = [(t, n) for (t, name), (n, needle) in product(enumerate(texts), enumerate(needles)) if needle in (name or "")]
+    expected = [
+        (t, n) for (t, name), (n, needle) in product(enumerate(texts), enumerate(needles)) if needle in (name or "")
+    ]
     assert sorted(map(tuple, pairs.select("t", "n").collect())) == expected
 
 
@@ -69,10 +80,16 @@ def test_search_uses_the_last_manifest_and_shards_a_long_one(spark):
         return json.dumps({"competition": {"league": "L", "season": "S"}, "players": players})
 
     names = [None, *(f"Filler {number}" for number in range(4500)), "Dovek Voruñez", "Ørvek"]
-    files = [("v2/l/index.json", manifest(["Old Voruñez"])), ("v3/l/index.json", manifest(names)), ("v4/l/index.json", "{")]
+    files = [
+        ("v2/l/index.json", manifest(["Old Voruñez"])),
+        ("v3/l/index.json", manifest(names)),
+        ("v4/l/index.json", "{"),
+    ]
     texts = [None, " VORUNEZ\t", "orvek", "%", "dovek  vor"]
     requests = [(number, None, "L", "S", typed) for number, typed in enumerate(texts)] + [(9, None, "M", "S", "a")]
-    viewed = search.search_and_view(frame(spark, requests, schemas.SEARCH_REQUESTS), frame(spark, files, schemas.PUBLISHED_FILES))
+    viewed = search.search_and_view(
+        frame(spark, requests, schemas.SEARCH_REQUESTS), frame(spark, files, schemas.PUBLISHED_FILES)
+    )
     assert by(viewed, "request_id", "status", "n_hits", "slug") == {
         0: ("load_error", 4503, "p1"),
         1: ("load_error", 1, "p4502"),

@@ -34,7 +34,9 @@ def test_a_match_file_is_readable_only_as_a_whole(any_spark):
         '{"error": "busy"}': "not_an_array",
         "<html>503</html>": "not_an_array",
         "null": "not_an_array",
-        **dict.fromkeys(['[{"a": 1}, {"a"', "[{}] tail", "[{}]]", "[{}],[{}]", "[{}, null]", "[{}, 1]", '["{}"]'], "malformed"),
+        **dict.fromkeys(
+            ['[{"a": 1}, {"a"', "[{}] tail", "[{}]]", "[{}],[{}]", "[{}, null]", "[{}, 1]", '["{}"]'], "malformed"
+        ),
         **dict.fromkeys(["[[{}]]", "[{},]", "[{'a': 1}]", '[{"a": tru}]', r'[{"a": "\x"}]'], "malformed"),
     }
     bodies = files(any_spark, *faults)
@@ -44,9 +46,12 @@ def test_a_match_file_is_readable_only_as_a_whole(any_spark):
 
 def test_a_value_that_does_not_fit_is_null_and_spoils_nothing_else(any_spark):
     body = """[
-        {"player_id": 12.0, "team_id": 9007199254740993, "player": " Jos\\u00e9 ", "location": [1, null, 2.5], "match_id": 7},
-        {"player_id": 12.5, "team_id": "x", "period": 3000000000, "location": "left", "pass_goal_assist": 1, "shot_xg": [1]},
-        {"player_id": 1.2e9, "team_id": {"id": 1}, "location": [], "pass_goal_assist": false, "shot_xg": 1e-3, "Player": "X"}]"""
+        {"player_id": 12.0, "team_id": 9007199254740993, "player": " Jos\\u00e9 ",
+         "location": [1, null, 2.5], "match_id": 7},
+        {"player_id": 12.5, "team_id": "x", "period": 3000000000,
+         "location": "left", "pass_goal_assist": 1, "shot_xg": [1]},
+        {"player_id": 1.2e9, "team_id": {"id": 1},
+         "location": [], "pass_goal_assist": false, "shot_xg": 1e-3, "Player": "X"}]"""
     shown = ["match_id", "player_id", "team_id", "player", "period", "location", "pass_goal_assist", "shot_xg"]
     assert by(deliveries.delivered_events(files(any_spark, body)), "element_no", *shown) == {
         1: (1, 12, 9007199254740993, " José ", None, [1, None, 2.5], None, None),
@@ -57,7 +62,9 @@ def test_a_value_that_does_not_fit_is_null_and_spoils_nothing_else(any_spark):
 
 def test_only_objects_and_lists_of_objects_are_nested(spark):
     first = {"object": {}, "objects": [{"a": 1}], "late": [1, {}], "text": '{"a": 1}', "lists": [[{}]], "unset": None}
-    found = quality.delivered_columns(files(spark, json.dumps([first, {"objects": []}]), '[{"objects": 1}]', '[{"cut": {'))
+    found = quality.delivered_columns(
+        files(spark, json.dumps([first, {"objects": []}]), '[{"objects": 1}]', '[{"cut": {')
+    )
     assert by(found, "column_name", "n_files", "n_values", "n_nested", "dropped") == {
         "object": (1, 1, 1, True),
         "objects": (2, 3, 1, True),
@@ -98,7 +105,8 @@ def test_later_sheets_add_columns_but_fill_none(spark):
     shooting = ",,Standard,Odd.\nPlayer,Pos,Sh,`x`\nAnn,GK,1,a\nAnn,GK,2,b\nZed,MF,3,"
     current = stat_tables.current_sheets(sheets(spark, ("shooting", shooting), ("standard", standard)))
     merged = stat_tables.as_columns(stat_tables.merge_sheets(current), ["odd._`x`"])
-    assert {(row.player, row.pos, row.playing_time_min, row.standard_sh, row["odd._`x`"]) for row in merged.collect()} == {
+    shown = ["player", "pos", "playing_time_min", "standard_sh", "odd._`x`"]
+    assert {tuple(row[name] for name in shown) for row in merged.collect()} == {
         ("Ann", "FW", 1157, 1, "a"),
         ("Ann", "FW", 1157, 2, "b"),
         ("Ann", "DF", None, 1, "a"),
@@ -108,17 +116,25 @@ def test_later_sheets_add_columns_but_fill_none(spark):
 
 
 def test_a_club_without_the_advanced_stats_is_listed_and_not_merged(spark):
-    parsed = sheets(spark, ("standard", "{0}\nPlayer{1}\nAnn{2}".format(*ADVANCED)), ("standard", ",,,,\nPlayer,xG,npxG,xAG,PrgC \nAnn,0,0,0,0"))
+    parsed = sheets(
+        spark,
+        ("standard", "{0}\nPlayer{1}\nAnn{2}".format(*ADVANCED)),
+        ("standard", ",,,,\nPlayer,xG,npxG,xAG,PrgC \nAnn,0,0,0,0"),
+    )
     assert stat_tables.clubs_lacking_stats(parsed).first().missing_stats == ["PrgC", "PrgP", "PrgR"]
     assert stat_tables.merge_sheets(stat_tables.current_sheets(parsed)).isEmpty()
 
 
 def test_profiles_are_read_whole_with_nan_as_null(any_spark):
-    odd = '{"player": {"name": NaN, "minutes": "x"}, "metrics": [{"metric": "NaN \\" NaN", "percentile": NaN}, 3, {"percentile": 1}]}'
+    odd = r"""{"player": {"name": NaN, "minutes": "x"},
+        "metrics": [{"metric": "NaN \" NaN", "percentile": NaN}, 3, {"percentile": 1}]}"""
     bodies = {"a/odd.json": odd, "a/cut.json": odd[:-1], "a/more.json": odd + "}", "a/list.json": f"[{odd}]"}
     bodies |= {"a/flat.json": '{"metrics": {}}', "a/none.json": '{"metrics": []}', "a/index.json": odd}
     profiles = published.read_profiles(site(any_spark, bodies))
-    assert {path for path, readable in by(profiles, "file_path", "readable").items() if readable} == {"a/odd.json", "a/none.json"}
+    assert {path for path, readable in by(profiles, "file_path", "readable").items() if readable} == {
+        "a/odd.json",
+        "a/none.json",
+    }
     assert by(published.metric_rows(profiles), "metric_no", "player", "minutes", "metric", "percentile") == {
         1: (None, None, 'NaN " NaN', None),
         2: (None, None, None, None),
@@ -128,7 +144,9 @@ def test_profiles_are_read_whole_with_nan_as_null(any_spark):
 
 def test_wording_rounds_halves_up(spark):
     values = [("pass_completion_pct", 72.65, 62.5), ("shots_per90", 0.125, 0.4), ("blocks_per90", 1234.5, 100)]
-    metrics = [{"metric": name, "label": "L", "category": "C", "value_per90": v, "percentile": p} for name, v, p in values]
+    metrics = [
+        {"metric": name, "label": "L", "category": "C", "value_per90": v, "percentile": p} for name, v, p in values
+    ]
     document = {
         "player": {"name": "Ann", "position_group": "Forward", "minutes": 1234.5},
         "competition": {"league": "Liga", "season": "2023/24"},
@@ -145,13 +163,21 @@ def test_wording_rounds_halves_up(spark):
         "Ann": ("Liga 2023/24  ·  Forward  ·  1,235 minutes", "Percentile rank vs 86 Wings with ≥ 900 minutes")
     }
     ordinals = by(spark.range(114), "id", captions.ordinal("id"))
-    assert [ordinals[n] for n in (1, 2, 3, 4, 11, 12, 13, 21, 100, 112)] == "1st 2nd 3rd 4th 11th 12th 13th 21st 100th 112th".split()
+    for ordinal in "1st 2nd 3rd 4th 11th 12th 13th 21st 100th 112th".split():
+        assert ordinals[int(ordinal[:-2])] == ordinal
 
 
 def test_an_upgrade_keeps_numbers_and_unknown_fields(spark):
-    first = '{"schema_version": 1, "note": "é", "metrics": [{"category": "Defending", "percentile": NaN, "value_per90": 0.1234567890123}]}'
-    second = '{"schema_version": 2, "generated_at": "then", "metrics": [{"category": "Attacking", "higher_is_better": false}]}'
-    bodies = {"v1/l/a.json": first, "v1/l/b.json": first, "v2/l/b.json": second, "v1/l/c.json": first.replace("Defending", "Old")}
+    first = """{"schema_version": 1, "note": "é",
+        "metrics": [{"category": "Defending", "percentile": NaN, "value_per90": 0.1234567890123}]}"""
+    second = """{"schema_version": 2, "generated_at": "then",
+        "metrics": [{"category": "Attacking", "higher_is_better": false}]}"""
+    bodies = {
+        "v1/l/a.json": first,
+        "v1/l/b.json": first,
+        "v2/l/b.json": second,
+        "v1/l/c.json": first.replace("Defending", "Old"),
+    }
     plans = site_review.plan_upgrades(site(spark, bodies), STANDARD_CATEGORIES, "now")
     documents = by(site_review.upgraded_documents(plans, STANDARD_CATEGORIES, "now"), "file_path", "document")
     assert set(documents) == {"v3/l/a.json", "v3/l/b.json"}
@@ -162,7 +188,13 @@ def test_an_upgrade_keeps_numbers_and_unknown_fields(spark):
         "note": "é",
         "categories": [vars(category) for category in STANDARD_CATEGORIES],
         "metrics": [
-            {"category": "Defending", "category_key": "defending", "percentile": None, "value_per90": 0.1234567890123, "higher_is_better": True}
+            {
+                "category": "Defending",
+                "category_key": "defending",
+                "percentile": None,
+                "value_per90": 0.1234567890123,
+                "higher_is_better": True,
+            }
         ],
     }
     newer = json.loads(documents["v3/l/b.json"])

@@ -33,7 +33,12 @@ def test_totals_and_rates(spark):
     ]
     first, second = (season(spark, match(1, rows))[player] for player in (1, 2))
     assert (first.np_goals, first.shots, first.npxg, first.assists, first.key_passes) == (1, 2, 0.4, 1, 2)
-    assert (first.passes_attempted, first.pass_completion_pct, first.tackles_won, first.successful_dribbles) == (4, 75, 1, 1)
+    assert (
+        first.passes_attempted,
+        first.pass_completion_pct,
+        first.tackles_won,
+        first.successful_dribbles,
+    ) == (4, 75, 1, 1)
     assert (first.minutes, first.np_goals_per90, first.npxg_per90) == (90, 1, 0.4)
     assert (second.np_goals, second.npxg, second.pass_completion_pct) == (1, 0, None)
     assert len(first) == 33
@@ -59,7 +64,9 @@ def test_progression_boundaries_and_bad_points(spark):
         ([math.inf, 40], [70, 40], False),
         ([50, 40], [70, None], False),
     ]
-    rows = events_frame(spark, match(1, [event("Carry", 1, location=start, carry_end_location=end) for start, end, _ in cases]))
+    rows = events_frame(
+        spark, match(1, [event("Carry", 1, location=start, carry_end_location=end) for start, end, _ in cases])
+    )
     flagged = by(events.progressive_actions(rows), "event_seq", "is_progressive")
     assert flagged == {seq: case[2] for seq, case in enumerate(cases, 1)}
     assert seasons.player_seasons(rows, threshold=5).first().progressive_carries == 5
@@ -69,7 +76,9 @@ def test_position_and_name_of_a_season(spark):
     players = season(
         spark,
         match(2, [event("Pass", 1, position="Right Wing", player="Later"), event("Pass", 2, position="Substitute")]),
-        match(1, [event("Pass", 1, position=None, player=None), event("Pass", 1, position="Left Wing", player="Sooner ")]),
+        match(
+            1, [event("Pass", 1, position=None, player=None), event("Pass", 1, position="Left Wing", player="Sooner ")]
+        ),
     )
     assert (players[1].player, players[1].position, players[2].position) == ("Sooner ", "Left Wing", None)
 

@@ -72,8 +72,12 @@ def test_odd_times_give_no_time_or_no_minutes(spark):
 
 
 def test_tallies_of_separate_batches_give_the_same_appearances(spark):
-    rows = match(1, [event("Pass", 1, player=None), *STARTERS, sub(11, 12, 10), event("Shot", 12, 20, 2), *halves(46, 48)])
+    rows = match(
+        1, [event("Pass", 1, player=None), *STARTERS, sub(11, 12, 10), event("Shot", 12, 20, 2), *halves(46, 48)]
+    )
     first, second = (playtime.tally_events(events_frame(spark, rows[start::2])) for start in range(2))
     shown = ["player", "on_ms", "off_ms", "n_events", "shots", "passes_completed"]
-    merged, whole = playtime.appearances_from_tallies(first.union(second)), playtime.appearances(events_frame(spark, rows))
+    merged, whole = (
+        playtime.appearances_from_tallies(first.union(second)), playtime.appearances(events_frame(spark, rows))
+    )
     assert by(merged, "player_id", *shown) == by(whole, "player_id", *shown)

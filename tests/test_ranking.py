@@ -23,7 +23,13 @@ def percentiles(spark, pools: dict[str, list]) -> dict[str, list]:
 
 
 def test_ties_share_their_average_rank_and_nulls_have_none(any_spark):
-    pools = {"ties": [1, 2, 2, 3, None], "top": [1, 2, 2], "lone": [0], "empty": [None, None], "86": [0] * 9 + list(range(1, 78))}
+    pools = {
+        "ties": [1, 2, 2, 3, None],
+        "top": [1, 2, 2],
+        "lone": [0],
+        "empty": [None, None],
+        "86": [0] * 9 + list(range(1, 78)),
+    }
     found = percentiles(any_spark, pools)
     assert found["ties"] == [25, 62.5, 62.5, 100, None]
     assert found["top"] == pytest.approx([100 / 3, 250 / 3, 250 / 3])
@@ -49,6 +55,24 @@ def test_a_hot_group_is_split_and_keeps_its_order(splitting_spark):
     assert set(groups.totals(size="1").select("size").toPandas()["size"]) == {1, 400}
 
 
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda groups: groups.totals(size="1"),
+        lambda groups: groups.running(["n"], seen="weight", rows="1"),
+        lambda groups: groups.numbered(["weight", "-n"], "place"),
+        lambda groups: groups.trailing(["n"], 3, recent="sum(weight)"),
+        lambda groups: groups.standings("weight"),
+    ],
+    ids=["totals", "running", "numbered", "trailing", "standings"],
+)
+def test_splitting_changes_neither_rows_nor_columns(splitting_spark, operation):
+    rows = frame(splitting_spark, [(n, n % 7, min(n % 5, 2)) for n in range(90)], "n int, weight int, key int")
+    direct, split = (operation(Groups(rows, ["key"], oversized)) for oversized in (False, True))
+    assert direct.dtypes == split.dtypes
+    assert sorted(direct.collect()) == sorted(split.collect())
+
+
 def test_many_small_groups_are_not_split(splitting_spark):
     assert not Groups.measure(frame(splitting_spark, [(n // 2,) for n in range(50)], "key int"), ["key"]).oversized
 
@@ -56,7 +80,13 @@ def test_many_small_groups_are_not_split(splitting_spark):
 def test_the_floor_is_inclusive_and_unmapped_positions_are_in_no_pool(spark):
     players = frame(
         spark,
-        [("A", "Left Wing", 900), ("B", "Center Forward", 899.999), ("C", "Left Back", 3000), ("D", "Sweeper", 3000), ("E", None, 3000)],
+        [
+            ("A", "Left Wing", 900),
+            ("B", "Center Forward", 899.999),
+            ("C", "Left Back", 3000),
+            ("D", "Sweeper", 3000),
+            ("E", None, 3000),
+        ],
         "player string, position string, minutes double",
     )
     positions = standard_position_map(spark)
@@ -74,5 +104,7 @@ def test_a_chart_rejects_unknown_metrics_and_categories():
 
 def test_labels_with_sql_syntax_stay_text(spark):
     label = "it's a \\ ${spark.master} \"label\" -- ;"
-    rows = ranking.with_metric_details(frame(spark, [("shots_per90",)], "metric string"), [Metric("shots_per90", 1, label, "x")])
+    rows = ranking.with_metric_details(
+        frame(spark, [("shots_per90",)], "metric string"), [Metric("shots_per90", 1, label, "x")]
+    )
     assert rows.first().label == label

@@ -49,7 +49,9 @@ def test_report_matches_brute_force(sample, report):
     assert_same_rows(sample.rows(report), expected)
 
 
-@pytest.mark.parametrize("report", [teams.elo_ratings, teams.pass_network_centrality], ids=lambda report: report.__name__)
+@pytest.mark.parametrize(
+    "report", [teams.elo_ratings, teams.pass_network_centrality], ids=lambda report: report.__name__
+)
 def test_iterative_report_matches_brute_force(spark, sample, report):
     """Their split forms take one job per step, and are tested on smaller inputs in ``test_iterative``."""
     assert_same_rows(report(spark, str(sample.folder)).collect(), getattr(brute_force, report.__name__)(sample))
@@ -72,10 +74,19 @@ def test_profile_documents_hold_every_field_in_order(sample):
             "schema_version": 3,
             "generated_at": brute_force.BATCH_TIME,
             "data_source": {name: document["data_source"][name] for name in ("provider", "library", "version")},
-            "player": {"name": member["player"], **{name: member[name] for name in ("position", "position_group", "minutes")}},
+            "player": {
+                "name": member["player"], **{name: member[name] for name in ("position", "position_group", "minutes")}
+            },
             "competition": {"league": league, "season": season},
-            "peer_group": {"position_group": group, "min_minutes": 900, "n_players": member["pool_size"], "description": description},
-            "categories": [{"key": row["category_key"], "label": row["category"], "color": row["color"]} for row in categories],
+            "peer_group": {
+                "position_group": group,
+                "min_minutes": 900,
+                "n_players": member["pool_size"],
+                "description": description,
+            },
+            "categories": [
+                {"key": row["category_key"], "label": row["category"], "color": row["color"]} for row in categories
+            ],
             "metrics": [
                 {
                     "metric": row["metric"],

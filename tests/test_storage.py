@@ -73,7 +73,10 @@ def test_rows_lost_on_the_way_to_storage_are_not_committed(spark, table, tmp_pat
 
 
 def test_events_are_shuffled_for_a_write_only_if_their_scopes_are_scattered(spark):
-    together, scattered = (spark.range(0, 1600, 1, 16).selectExpr(f"{scope} AS competition_id", "1 AS season_id") for scope in ("id div 40", "id % 40"))
+    together, scattered = (
+        spark.range(0, 1600, 1, 16).selectExpr(f"{scope} AS competition_id", "1 AS season_id")
+        for scope in ("id div 40", "id % 40")
+    )
     assert gathered_by_scope(together) is together
     assert gathered_by_scope(scattered) is not scattered
 
@@ -82,22 +85,35 @@ def test_site_files_are_indented_utf8_with_a_final_newline(spark, tmp_path):
     folder = tmp_path / "the sité 100%"
     site = Site(spark, str(folder))
     items = [{"name": "Zoë []", "minutes": 0.0001}, {"name": None, "minutes": 900.0}]
-    expected = {"v3/a/zoe.json": items[0], "v3/a/index.json": {"n": "[]", "players": items}, "v3/b/index.json": {"n": "[]", "players": []}}
+    expected = {
+        "v3/a/zoe.json": items[0],
+        "v3/a/index.json": {"n": "[]", "players": items},
+        "v3/b/index.json": {"n": "[]", "players": []},
+    }
     site.write_documents(frame(spark, [("v3/a/zoe.json", json.dumps(items[0]))], "file_path string, document string"))
     listing = [("v3/a/index.json", number, json.dumps(item)) for number, item in enumerate(items, 1)][::-1]
     listing += [(f"v3/{name}/index.json", 0, '{"n":"[]","players":[]}') for name in "ab"]
     site.write_listings(frame(spark, listing, "file_path string, item_no int, item string"))
 
     texts = {path: json.dumps(document, indent=2, ensure_ascii=False) + "\n" for path, document in expected.items()}
-    assert {str(path.relative_to(folder)): path.read_text("utf-8") for path in folder.rglob("*") if path.is_file()} == texts
+    assert {
+        str(path.relative_to(folder)): path.read_text("utf-8") for path in folder.rglob("*") if path.is_file()
+    } == texts
     assert by(site.scan(), "file_path", "body") == texts
     asked = frame(spark, [("v3/a/zoe.json",), ("v3/none.json",)], "file_path string")
-    assert by(site.with_bodies(asked), "file_path", "body") == {"v3/a/zoe.json": texts["v3/a/zoe.json"], "v3/none.json": None}
+    assert by(site.with_bodies(asked), "file_path", "body") == {
+        "v3/a/zoe.json": texts["v3/a/zoe.json"],
+        "v3/none.json": None,
+    }
 
 
 def test_no_path_from_the_data_leaves_the_site(spark, tmp_path):
     site = Site(spark, str(tmp_path / "site"))
-    files = frame(spark, [("../out.json", "{}"), (f"{tmp_path}/out.json", "{}"), ("v3/in.json", "{}")], "file_path string, body string")
+    files = frame(
+        spark,
+        [("../out.json", "{}"), (f"{tmp_path}/out.json", "{}"), ("v3/in.json", "{}")],
+        "file_path string, body string",
+    )
     site.restore(files)
     with pytest.raises(PythonException, match="not a path inside the site"):
         site.write_documents(files.withColumnRenamed("body", "document").where("file_path LIKE '%out%'"))
@@ -117,6 +133,8 @@ def test_raw_folders_stand_in_for_tables(spark, tmp_path):
         (tmp_path / path).write_bytes(body.encode())
     tables = Tables(spark, str(tmp_path))
     assert by(tables.match_files, "match_id", "body") == {17: "[]", 18: '[{"player": "Zoë"}]'}
-    assert by(tables.stat_files, "team", "league", "season", "stat_type", "body") == {"Réal Town": ("Liga Uno", "2324", "standard", "a,b\r\nc,d")}
+    assert by(tables.stat_files, "team", "league", "season", "stat_type", "body") == {
+        "Réal Town": ("Liga Uno", "2324", "standard", "a,b\r\nc,d")
+    }
     assert by(tables.match_list, "match_id", "kick_off") == {17: KICK_OFF}
     assert (len(tables.chart.metrics), tables.match_events_or_empty.count()) == (12, 0)

@@ -17,12 +17,18 @@ from tests.comparing import assert_same_rows
 
 STREAMS = {
     players.TOTALS_TABLE: (live_sql.STREAM_PLAYER_TOTALS, lambda rows, _, out: players.follow_player_totals(rows, out)),
-    players.MINUTES_TABLE: (live_sql.STREAM_MATCH_MINUTES, lambda rows, _, out: players.follow_match_minutes(rows, out)),
+    players.MINUTES_TABLE: (
+        live_sql.STREAM_MATCH_MINUTES,
+        lambda rows, _, out: players.follow_match_minutes(rows, out),
+    ),
     players.PERCENTILES_TABLE: (
         live_sql.STREAM_PERCENTILE_REFRESH,
         lambda rows, tables, out: players.follow_percentiles(rows, tables.position_map, tables.metrics, out),
     ),
-    feed.VOLUME_TABLE: (live_sql.STREAM_FEED_MONITOR, lambda rows, tables, out: feed.follow_volume(rows, tables.match_list, out)),
+    feed.VOLUME_TABLE: (
+        live_sql.STREAM_FEED_MONITOR,
+        lambda rows, tables, out: feed.follow_volume(rows, tables.match_list, out),
+    ),
 }
 
 
@@ -39,14 +45,18 @@ def arrive(spark, folder, name, *files):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_replayed_one_change_nothing(spark, plain_sample, warehouse, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_a_replayed_one_change_nothing(
+    spark, plain_sample, warehouse, tmp_path, monkeypatch, name
+):
     (statement, follow), tables = STREAMS[name], Tables(spark, plain_sample.folder)
     events = random.Random(1).sample(plain_sample.table("match_events"), len(plain_sample.table("match_events")))
     monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     # The second batch reaches the table, but the query stops before Spark records that.
     stop_at(monkeypatch, StoredTable, "compact", lambda table, *_: table.path.endswith(name), call=2)
     with pytest.raises(StreamingQueryException):
-        follow(arrive(spark, tmp_path, "match_events", events[0::3], events[1::3]), tables, warehouse).awaitTermination()
+        follow(
+            arrive(spark, tmp_path, "match_events", events[0::3], events[1::3]), tables, warehouse
+        ).awaitTermination()
     follow(arrive(spark, tmp_path, "match_events", events[2::3]), tables, warehouse).awaitTermination()
     assert_same_rows(warehouse.table(name).read().collect(), [row.values() for row in plain_sample.query(statement)])
 
@@ -54,11 +64,23 @@ def test_shuffled_batches_and_a_replayed_one_change_nothing(spark, plain_sample,
 def test_late_events_take_players_out_of_a_live_pool(spark, warehouse, tmp_path):
     tables = Tables(spark, tmp_path)
     moved = [event("Pass", 2, position="Left Back")] * 2
-    rows = match(1, [*halves(), event("Shot", 1), event("Pass", 2), event("Pass", 3), *moved, *(event("Substitution", n, 30) for n in (1, 3))])
+    rows = match(
+        1,
+        [
+            *halves(),
+            event("Shot", 1),
+            event("Pass", 2),
+            event("Pass", 3),
+            *moved,
+            *(event("Substitution", n, 30) for n in (1, 3)),
+        ],
+    )
     expected = [{1: 100, 2: 50, 3: 50}, {1: 100, 3: 50}, {}]
     for arriving, percentiles in zip([rows[:5], rows[5:7], rows[7:]], expected):
         stream = arrive(spark, tmp_path, "match_events", arriving)
-        players.follow_percentiles(stream, tables.position_map, tables.metrics, warehouse, min_minutes=90).awaitTermination()
+        players.follow_percentiles(
+            stream, tables.position_map, tables.metrics, warehouse, min_minutes=90
+        ).awaitTermination()
         stored = warehouse.table(players.PERCENTILES_TABLE).read()
         assert by(stored.where("metric = 'shots_per90'"), "player_id", "percentile") == percentiles
 
@@ -70,12 +92,18 @@ def test_the_earliest_good_delivery_wins_even_if_it_lands_last(spark, warehouse,
     second = [delivery(1, 1, None), delivery(2, 1, halves()), delivery(9, 1, halves() * 3)]
     stop_at(monkeypatch, StoredTable, "replace", call=2)
     with pytest.raises(StreamingQueryException):
-        feed.follow_deliveries(arrive(spark, tmp_path, "match_files", first, second), listed, warehouse).awaitTermination()
+        feed.follow_deliveries(
+            arrive(spark, tmp_path, "match_files", first, second), listed, warehouse
+        ).awaitTermination()
     feed.follow_deliveries(arrive(spark, tmp_path, "match_files"), listed, warehouse).awaitTermination()
 
     expected = [(1, "stored", 4, 1, 2, 2), (2, "waiting", 1, 1, None, 0), (3, "unlisted", 1, 0, None, 0)]
     assert_same_rows(feed.delivery_status(warehouse).collect(), expected)
-    assert by(warehouse.table(feed.QUARANTINE_TABLE).read(), "file_id", "reason") == {1: "no_body", 6: "malformed", 7: "unlisted"}
+    assert by(warehouse.table(feed.QUARANTINE_TABLE).read(), "file_id", "reason") == {
+        1: "no_body",
+        6: "malformed",
+        7: "unlisted",
+    }
 
 
 def test_a_shot_meets_its_pass_once_across_batches_and_restarts(spark, warehouse, tmp_path):
