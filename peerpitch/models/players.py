@@ -14,7 +14,7 @@ from peerpitch.functions.clock import minutes
 from peerpitch.functions.numbers import exact, ratio
 from peerpitch.functions.sql import literal, literals
 from peerpitch.keys import PLAYER_SEASON, SCOPE
-from peerpitch.models.linear import feature_array, fit_ridge, flag, is_holdout
+from peerpitch.models.linear import feature_array, fit_ridge, is_holdout
 from peerpitch.operators import ranking, seasons
 from peerpitch.operators.playtime import appearances
 from peerpitch.staging import lookup, materialize, materialize_measuring
@@ -38,18 +38,8 @@ _BEHAVIOUR = {
     "width": f"coalesce({ratio('width_yards', 'located')}, {pitch.WIDTH / 4})",
 }
 
-_FORM_RATES = ("npxg", "shots", "np_goals", "key_passes", "successful_dribbles", "tackles_won", "interceptions")
-_ROLE_PATTERNS = {
-    "striker": "Forward|Striker",
-    "winger": "Wing$",
-    "creator": "Attacking",
-    "back": "Back",
-    "keeper": "Goalkeeper",
-}
-_FORM = {
-    **{name: f"coalesce({name}_per90, 0)" for name in _FORM_RATES},
-    **{name: flag(f"position RLIKE '{pattern}'") for name, pattern in _ROLE_PATTERNS.items()},
-}
+# Shot volume is steadier than shot quality, so it tells how much of a season's expected goals will last.
+_FORM = {"npxg": "coalesce(npxg_per90, 0)", "shots": "coalesce(shots_per90, 0)"}
 
 
 def propose_position_groups(events: DataFrame, position_map: DataFrame, min_minutes: float = MIN_MINUTES) -> DataFrame:
@@ -94,8 +84,8 @@ def forecast_npxg(
 ) -> DataFrame:
     """Forecast each regular's non-penalty expected goals per 90 in the competition's next season.
 
-    A ridge regression on this season's rates and position pulls a lucky or unlucky season towards what such players
-    usually do. Until somebody has two seasons to learn from, the forecast repeats this one.
+    A ridge regression on this season's expected goals and shots pulls a lucky or unlucky season towards what such
+    players usually do. Until somebody has two seasons to learn from, the forecast repeats this one.
     """
     regulars = materialize(ranking.regulars(player_seasons, min_minutes).join(lookup(neighbouring_seasons), SCOPE))
     following = regulars.selectExpr(

@@ -1,4 +1,4 @@
-"""Expected assists, touches and aerial duels: metrics that need links between events. Repeated rows count once.
+"""Metrics beyond the standard thirteen, which credit a player for other events too. Repeated rows count once.
 
 * ``xa`` is the expected goals of the shots that name one of the player's passes as their key pass.
 * ``touches`` counts the player's events on the ball.
@@ -90,3 +90,29 @@ def further_metrics(events: DataFrame) -> DataFrame:
             f"{metrics.per90('aerials_won')} AS aerials_won_per90",
         )
     )
+
+
+def passes_received(events: DataFrame) -> DataFrame:
+    """The completed and the progressive passes that reached each player in each scope, with per-90 rates.
+
+    A recipient without an event of their own has no minutes, and so no rates.
+    """
+    counted = ["passes_received", "progressive_passes_received"]
+    received = distinct_events(
+        events.where(f"{metrics.COMPLETED_PASS} AND pass_recipient_id IS NOT NULL"),
+        *SCOPE,
+        "pass_recipient_id AS player_id",
+        "1L AS passes_received",
+        f"{metrics.TOTALS['progressive_passes']} AS progressive_passes_received",
+    )
+    return (
+        received.unionByName(appearances(events, {}).select(*PLAYER_SEASON, "played_ms"), allowMissingColumns=True)
+        .groupBy(*PLAYER_SEASON)
+        .agg(*aliased(**summed(["played_ms", *counted])))
+        .selectExpr(
+            *PLAYER_SEASON,
+            f"{minutes('played_ms')} AS minutes",
+            *counted,
+            *(f"{metrics.per90(name)} AS {name}_per90" for name in counted),
+        )
+    )

@@ -226,9 +226,7 @@ def resolve_clubs(match_list: DataFrame, xg_players: DataFrame, stat_files: Data
 def _event_players(events: DataFrame, match_list: DataFrame) -> DataFrame:
     """Every spelling of every player in every squad of the event feed."""
     in_squad = [*TEAM_SEASON, "player_id"]
-    squads = seasons.combine_subtotals(
-        seasons.position_subtotals(playtime.appearances(events, {}), in_squad, []), in_squad, []
-    )
+    squads = seasons.team_splits(playtime.appearances(events, {}), [])
     spellings = events.groupBy(*in_squad).agg(*aliased(team="min(team)", names="collect_set(player)"))
     role = """CASE WHEN position = 'Goalkeeper' THEN 'G' WHEN contains(position, 'Back') THEN 'D'
         WHEN contains(position, 'Midfield') THEN 'M' WHEN position IS NOT NULL THEN 'F' END"""

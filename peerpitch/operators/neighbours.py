@@ -34,37 +34,40 @@ def _matrix(records: pa.Table) -> np.ndarray:
     return records["profile"].combine_chunks().flatten().to_numpy().reshape(records.num_rows, -1)
 
 
+def _shortlist(probes: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probe rows, candidate rows and distances of the pairs that may be among each probe's ``k`` nearest.
+
+    A matrix product finds them quickly but a little imprecisely, so their distances are then computed directly.
+    """
+    if not (probes.num_rows and candidates.num_rows):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    points, targets = _matrix(probes), _matrix(candidates)
+    own_ids, ids = probes["player_id"].to_numpy(), candidates["player_id"].to_numpy()
+    last, pairs = min(k, len(targets)) - 1, []
+    for first in range(0, len(points), _PROBES_PER_BLOCK):
+        block = points[first : first + _PROBES_PER_BLOCK]
+        squares = (block**2).sum(axis=1)[:, None] - 2 * block @ targets.T + (targets**2).sum(axis=1)
+        squares[own_ids[first : first + len(block), None] == ids] = np.inf
+        radius = np.sqrt(np.abs(np.partition(squares, last, axis=1)[:, last])) + 10 * _SLACK
+        pairs.append(np.argwhere(squares < radius[:, None] ** 2) + [first, 0])
+    probe, target = np.concatenate(pairs).T
+    return probe, target, np.linalg.norm(points[probe] - targets[target], axis=1).round(DECIMALS)
+
+
 def _nearest(probes: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """For each probe, its ``k`` nearest candidates who are another player."""
-    picks = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
-    if probes.num_rows and candidates.num_rows:
-        points, targets = _matrix(probes), _matrix(candidates)
-        own_ids, ids, competitions = (
-            column.to_numpy() for column in (probes["player_id"], candidates["player_id"], candidates["competition_id"])
-        )
-        last = min(k, len(ids)) - 1
-        for first in range(0, len(points), _PROBES_PER_BLOCK):
-            block = slice(first, first + _PROBES_PER_BLOCK)
-            # A matrix product shortlists quickly; the shortlist's distances are then computed precisely.
-            squares = (
-                points[block] ** 2
-            ).sum(axis=1)[:, None] - 2 * points[block] @ targets.T + (targets**2).sum(axis=1)
-            squares[own_ids[block, None] == ids] = np.inf
-            bound = (np.sqrt(np.abs(np.partition(squares, last, axis=1)[:, last])) + 10 * _SLACK) ** 2
-            probe, target = np.nonzero(squares < bound[:, None])
-            probe += first
-            distance = np.linalg.norm(points[probe] - targets[target], axis=1).round(DECIMALS)
-            order = np.lexsort((competitions[target], ids[target], distance, probe))
-            place = np.arange(1, len(order) + 1) - np.searchsorted(probe, probe[order])
-            picks.append(tuple(column[place <= k] for column in (probe[order], target[order], distance[order], place)))
-    probe, target, distance, place = (np.concatenate(column) for column in zip(*picks, strict=True))
+    probe, target, distance = _shortlist(probes, candidates, k)
+    ids, competitions = (candidates[name].to_numpy()[target] for name in ("player_id", "competition_id"))
+    order = np.lexsort((competitions, ids, distance, probe))
+    place = np.arange(1, len(order) + 1) - np.searchsorted(probe, probe[order])
+    kept = order[place <= k]
     return pa.table(
         {
-            **{name: probes[name].take(probe) for name in _RECORD},
-            "similar_competition_id": candidates["competition_id"].take(target),
-            "similar_player_id": candidates["player_id"].take(target),
-            "distance": distance,
-            "place": place.astype(np.int32),
+            **{name: probes[name].take(probe[kept]) for name in _RECORD},
+            "similar_competition_id": competitions[kept],
+            "similar_player_id": ids[kept],
+            "distance": distance[kept],
+            "place": place[place <= k].astype(np.int32),
         }
     )
 
@@ -163,8 +166,9 @@ def nearest_profiles(
     probes = materialize(records.join(homes, [*pool, "profile"]))
     at_home = materialize(_search_cells(probes, candidates, pool, k))
     radius = f"coalesce(distance * {literal(float(reach))} + {literal(_SLACK)}, double('inf')) AS radius"
-    travellers = probes.join(
-        at_home.where(f"place = {k}").select(*PLAYER_SEASON, "distance"), PLAYER_SEASON, "left"
-    ).selectExpr(*_RECORD, "profile", "cell AS home", radius)
+    last_at_home = at_home.where(f"place = {k}").select(*PLAYER_SEASON, "distance")
+    travellers = probes.join(last_at_home, PLAYER_SEASON, "left").selectExpr(
+        *_RECORD, "profile", "cell AS home", radius
+    )
     elsewhere = _search_cells(_cells_in_reach(travellers, levels, pool).where("cell <> home"), candidates, pool, k)
     return first_rows(at_home.unionByName(elsewhere).drop("place"), PLAYER_SEASON, _NEAREST_FIRST, k, "place")

@@ -77,9 +77,8 @@ def _solve_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataF
                 *nodes.columns, "n_players", f"{following} AS centrality", f"abs({following} - centrality) AS change"
             )
         )
-        if ranks.groupBy(*TEAM_SEASON).agg(*aliased(change="sum(change)")).where(
-            f"change > {literal(tolerance)}"
-        ).isEmpty():
+        changes = ranks.groupBy(*TEAM_SEASON).agg(*aliased(change="sum(change)"))
+        if changes.where(f"change > {literal(tolerance)}").isEmpty():
             return ranks.drop("n_players", "change")
 
 

@@ -76,6 +76,12 @@ def player_seasons(events: DataFrame, threshold: float = metrics.PROGRESSION_YAR
     return with_rates(season_totals(appearances(events, totals)))
 
 
+def team_splits(played: DataFrame, totals: Iterable[str] = tuple(metrics.TOTALS)) -> DataFrame:
+    """Like :func:`season_totals`, with a row for each team that a player appeared for in the scope."""
+    keys = [*PLAYER_SEASON, "team_id"]
+    return combine_subtotals(position_subtotals(played, keys, totals), keys, totals)
+
+
 def match_log(played: DataFrame, match_list: DataFrame) -> DataFrame:
     """The player-by-match fact table: each appearance with its kick-off, side and opponent, if the match is listed."""
     fixtures = match_list.selectExpr("match_id", "kick_off", "home_team_id", "away_team_id")

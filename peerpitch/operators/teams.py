@@ -21,6 +21,17 @@ DRAW_POINTS = 1
 IS_PLAYED = "(home_score IS NOT NULL AND away_score IS NOT NULL)"
 
 _TABLE = [*SCOPE, "stage"]
+# What one of a team's matches adds to its record.
+_RECORD = {
+    "played": "1",
+    "won": "int(goals_for > goals_against)",
+    "drawn": "int(goals_for = goals_against)",
+    "lost": "int(goals_for < goals_against)",
+    "goals_for": "goals_for",
+    "goals_against": "goals_against",
+    "points": "points",
+    "home_points": "if(side = 'home', points, 0)",
+}
 
 
 def played_matches(match_list: DataFrame) -> DataFrame:
@@ -88,24 +99,24 @@ def season_trends(events: DataFrame) -> DataFrame:
     )
 
 
+def home_away_splits(match_list: DataFrame) -> DataFrame:
+    """Each team's record at home and away in each scope."""
+    return (
+        match_sides(played_matches(match_list))
+        .groupBy(*TEAM_SEASON, "side")
+        .agg(*aliased(**{name: f"sum({sql})" for name, sql in _RECORD.items()}))
+        .selectExpr("* EXCEPT (home_points)", "points / played AS points_per_match")
+    )
+
+
 def tables_by_week(match_list: DataFrame) -> DataFrame:
     """Every league and group table after each week in which it had a match, idle teams included.
 
     Places go by points, goal difference, goals scored and finally team id.
     """
-    figures = {
-        "played": "1",
-        "won": "int(goals_for > goals_against)",
-        "drawn": "int(goals_for = goals_against)",
-        "lost": "int(goals_for < goals_against)",
-        "goals_for": "goals_for",
-        "goals_against": "goals_against",
-        "points": "points",
-        "home_points": "if(side = 'home', points, 0)",
-    }
     matches = played_matches(match_list)
     team_week = [*_TABLE, "match_week", "team_id"]
-    results = match_sides(matches).selectExpr(*team_week, *(f"{sql} AS {name}" for name, sql in figures.items()))
+    results = match_sides(matches).selectExpr(*team_week, *(f"{sql} AS {name}" for name, sql in _RECORD.items()))
     weeks = matches.groupBy(*_TABLE).agg(*aliased(weeks="collect_set(match_week)"))
     every_week = (
         results.select(*_TABLE, "team_id")
@@ -117,11 +128,11 @@ def tables_by_week(match_list: DataFrame) -> DataFrame:
     standings = (
         results.unionByName(every_week, allowMissingColumns=True)
         .groupBy(*team_week)
-        .agg(*aliased(**summed(figures)))
-        .selectExpr(*team_week, *(f"sum({name}) {so_far} AS {name}" for name in figures))
+        .agg(*aliased(**summed(_RECORD)))
+        .selectExpr(*team_week, *(f"sum({name}) {so_far} AS {name}" for name in _RECORD))
     )
     return (
         Groups.measure(standings, [*_TABLE, "match_week"])
         .numbered(["-points", "goals_against - goals_for", "-goals_for", "team_id"], "place")
-        .selectExpr(*team_week, "place", *figures)
+        .selectExpr(*team_week, "place", *_RECORD)
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from peerpitch import metrics
 from peerpitch.functions import pitch
-from peerpitch.functions.sql import aliased
+from peerpitch.functions.sql import aliased, summed
+from peerpitch.keys import PLAYER_SEASON
 from peerpitch.operators.events import distinct_events
+from peerpitch.staging import lookup, materialize
 
 CELL_YARDS = 10
 
@@ -47,12 +49,8 @@ def _solve(counts: pa.Table) -> pa.Table:
     )
 
 
-def threat_grid(events: DataFrame) -> DataFrame:
-    """Each competition's threat by cell: (goals from it + the threat of where its moves end) / its actions.
-
-    Spark reduces the events to counts of moves between cells. That is at most 96 by 97 rows for a competition of
-    any size, and each such system is solved exactly.
-    """
+def count_actions(events: DataFrame, *keys: str) -> DataFrame:
+    """Distinct actions and goals by competition, ``keys``, ``start_cell`` and ``end_cell``, which is -1 for no move."""
     is_move = f"({metrics.CARRY} OR {metrics.COMPLETED_PASS}) AND {pitch.is_on_pitch('end_location')}"
     actions = (
         events.where("type IN ('Pass', 'Carry', 'Shot') AND shot_type IS DISTINCT FROM 'Penalty'")
@@ -63,12 +61,38 @@ def threat_grid(events: DataFrame) -> DataFrame:
         distinct_events(
             actions,
             "competition_id",
+            *keys,
             f"{_cell('location')} AS start_cell",
             f"if({is_move}, {_cell('end_location')}, -1) AS end_cell",
             f"{metrics.SHOT} AND {metrics.GOAL} AS is_goal",
         )
-        .groupBy("competition_id", "start_cell", "end_cell")
+        .groupBy("competition_id", *keys, "start_cell", "end_cell")
         .agg(*aliased(n_actions="count(1)", n_goals="count_if(is_goal)"))
+    )
+
+
+def threat_grid(counts: DataFrame) -> DataFrame:
+    """Each competition's threat by cell: (goals from it + the threat of where its moves end) / its actions.
+
+    :func:`count_actions` add up to at most 96 by 97 rows for a competition of any size, which are solved exactly.
+    """
+    return (
+        counts.groupBy("competition_id", "start_cell", "end_cell")
+        .agg(*aliased(**summed(["n_actions", "n_goals"])))
         .groupBy("competition_id")
         .applyInArrow(_solve, _GRID)
     )
+
+
+def threat_added(events: DataFrame) -> DataFrame:
+    """The threat that each player's completed passes and carries added in each scope; moving backwards subtracts."""
+    counts = materialize(count_actions(events, "season_id", "player_id"))
+    by_cell = f"map_from_entries(collect_list(struct(cell_x * {_ROWS} + cell_y, threat)))"
+    grids = threat_grid(counts).groupBy("competition_id").agg(*aliased(threat=by_cell))
+    start, end = (f"coalesce(try_element_at(threat, {cell}), 0)" for cell in ("start_cell", "end_cell"))
+    return (
+        counts.where("player_id IS NOT NULL AND end_cell >= 0")
+        .join(lookup(grids), "competition_id")
+        .groupBy(*PLAYER_SEASON)
+        .agg(*aliased(n_moves="sum(n_actions)", threat_added=f"sum(n_actions * ({end} - {start}))"))
+    )

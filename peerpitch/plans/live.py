@@ -25,7 +25,7 @@ def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's season totals, kept current from the feed with every event counted once."""
     warehouse = Warehouse.scratch(spark)
     players.follow_player_totals(_event_feed(Tables(spark, folder)), warehouse).awaitTermination()
-    return warehouse.table(players.TOTALS_TABLE).read()
+    return players.live_totals(warehouse)
 
 
 def stream_match_minutes(spark: SparkSession, folder: str) -> DataFrame:

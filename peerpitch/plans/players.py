@@ -7,7 +7,7 @@ from peerpitch.functions.clock import minutes, seconds
 from peerpitch.jobs import build, refresh
 from peerpitch.keys import EVENT, PLAYER_SEASON, SCOPE
 from peerpitch.operators import events, playtime, ranking, seasons
-from peerpitch.operators.further_metrics import further_metrics
+from peerpitch.operators.further_metrics import further_metrics, passes_received
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import run_together
@@ -99,6 +99,11 @@ def deferred_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return further_metrics(Tables(spark, folder).match_events)
 
 
+def progressive_passes_received(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each player was on the end of a completed pass, and of a progressive one, in a season."""
+    return passes_received(Tables(spark, folder).match_events)
+
+
 def player_season_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the player-season table: minutes, usual position, thirteen totals and their rates."""
     return build.build_player_seasons(Tables(spark, folder).match_events, Warehouse.scratch(spark))
@@ -128,6 +133,11 @@ def player_match_log(spark: SparkSession, folder: str) -> DataFrame:
     return seasons.match_log(playtime.appearances(tables.match_events), tables.match_list)
 
 
+def player_team_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The player-season table by team, so that a player who moved within a season can be judged at each club."""
+    return seasons.with_rates(seasons.team_splits(playtime.appearances(Tables(spark, folder).match_events)), "team_id")
+
+
 def player_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's record over all competitions and seasons."""
     return seasons.careers(Tables(spark, folder).match_events)

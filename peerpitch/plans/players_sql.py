@@ -226,3 +226,31 @@ SELECT * EXCLUDE (row_no) FROM (
         {COUNTING_AGGREGATES}, {PROGRESSION_AGGREGATES}
     FROM (SELECT *, row_number() OVER () AS row_no FROM ({MEASURED_EVENTS})) WHERE player_id IS NOT NULL
     GROUP BY ALL)"""
+
+PROGRESSIVE_PASSES_RECEIVED = f"""
+WITH played AS (SELECT competition_id, season_id, player_id, sum(played_ms) AS ms FROM ({APPEARANCES}) GROUP BY ALL),
+received AS (
+    SELECT competition_id, season_id, pass_recipient_id AS player_id, count(*) AS n, count(*) FILTER (gain >= 10) AS far
+    FROM (SELECT DISTINCT * FROM ({MEASURED_EVENTS})) WHERE is_completed AND pass_recipient_id IS NOT NULL
+    GROUP BY competition_id, season_id, pass_recipient_id)
+SELECT competition_id, season_id, player_id, coalesce(ms, 0) / 60000 AS minutes, coalesce(n, 0) AS passes_received,
+    coalesce(far, 0) AS progressive_passes_received, {_per90("passes_received, progressive_passes_received")}
+FROM played FULL JOIN received USING (competition_id, season_id, player_id)"""
+
+PLAYER_TEAM_SPLITS = f"""
+WITH played AS (
+    SELECT team_id, competition_id, season_id, player_id, coalesce(sum(played_ms), 0) / 60000 AS minutes
+    FROM ({APPEARANCES}) GROUP BY ALL),
+own AS (
+    SELECT e.* REPLACE (a.team_id AS team_id)
+    FROM ({MEASURED_EVENTS}) e JOIN ({APPEARANCES}) a USING (match_id, player_id)),
+totals AS (
+    SELECT team_id, competition_id, season_id, player_id,
+        first(player ORDER BY match_id, event_seq) FILTER (player IS NOT NULL) AS player,
+        first(position ORDER BY n DESC, position) FILTER (position <> 'Substitute') AS position,
+        {COUNTING_AGGREGATES}, {PROGRESSION_AGGREGATES}
+    FROM (SELECT *, count(*) OVER (PARTITION BY team_id, competition_id, season_id, player_id, position) AS n FROM own)
+    GROUP BY team_id, competition_id, season_id, player_id)
+SELECT team_id, competition_id, season_id, player, player_id, position, minutes, {_COUNTING}, {PASS_COMPLETION},
+    {_per90(_COUNTING)}, {_PROGRESSION}, {_per90(_PROGRESSION)}
+FROM played JOIN totals USING (team_id, competition_id, season_id, player_id)"""

@@ -17,6 +17,11 @@ def league_table_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return teams.tables_by_week(Tables(spark, folder).match_list)
 
 
+def home_away_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's record and points per match at home and away."""
+    return teams.home_away_splits(Tables(spark, folder).match_list)
+
+
 def league_season_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Goals, chances, passing and progression per match in each competition's season."""
     return teams.season_trends(Tables(spark, folder).match_events)
@@ -66,7 +71,12 @@ def pass_network_centrality(spark: SparkSession, folder: str) -> DataFrame:
 
 def expected_threat_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Each competition's pitch zones, valued by the chance that possession there ends in a goal."""
-    return threat.threat_grid(Tables(spark, folder).match_events)
+    return threat.threat_grid(threat.count_actions(Tables(spark, folder).match_events))
+
+
+def player_threat_added(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each player's passes and carries raised the chance of a goal over a season."""
+    return threat.threat_added(Tables(spark, folder).match_events)
 
 
 def approx_gain_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,3 +125,9 @@ joined AS (
 SELECT competition_id, season_id, player_id, count(*) AS n_attacks, sum(worth) AS xg_chain,
     coalesce(sum(worth) FILTER (n_finishing = 0), 0) AS xg_buildup
 FROM joined JOIN attacks USING (match_id, possession, team_id) GROUP BY ALL"""
+
+HOME_AWAY_SPLITS = f"""
+SELECT competition_id, season_id, team_id, side, count(*) AS played, count(*) FILTER (scored > conceded) AS won,
+    count(*) FILTER (scored = conceded) AS drawn, played - won - drawn AS lost, sum(scored)::BIGINT AS goals_for,
+    sum(conceded)::BIGINT AS goals_against, 3 * won + drawn AS points, points / played AS points_per_match
+FROM ({_SIDES}) GROUP BY competition_id, season_id, team_id, side"""

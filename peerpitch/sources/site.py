@@ -124,8 +124,8 @@ class Site:
     def write_listings(self, items: DataFrame) -> None:
         """Write documents that end in an array of any length, in the layout of :meth:`write_documents`.
 
-        Rows are a ``file_path``, an ``item_no`` and a JSON ``item``. A file's first item is the document with its
-        array left empty, and the others fill that array. They are streamed to the file in order, never gathered.
+        Rows are a ``file_path``, a ``sort_key`` and a JSON ``item``. A file's item with a null key is the document
+        with its array left empty. The others fill that array, and are streamed to the file in order, never gathered.
         """
 
         def render(rows: Iterator[dict]) -> Iterator[tuple[str, Iterable[str]]]:
@@ -133,7 +133,7 @@ class Site:
                 texts = map(itemgetter("item"), listed)
                 yield path, _with_items(next(texts), texts)
 
-        self._write(share_out(items, "file_path").sortWithinPartitions("file_path", "item_no"), render, replace=True)
+        self._write(share_out(items, "file_path").sortWithinPartitions("file_path", "sort_key"), render, replace=True)
 
     def _write(self, rows: DataFrame, render: Renderer, replace: bool) -> None:
         location = self.location

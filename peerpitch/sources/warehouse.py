@@ -22,13 +22,17 @@ def in_scope_order(rows: DataFrame) -> DataFrame:
 
 
 def gathered_by_scope(events: DataFrame) -> DataFrame:
-    """Prepare a copy of stored events for an event table, without a shuffle if they already lie together by scope."""
-    spread_of = aliased(
+    """Prepare a copy of stored events for an event table.
+
+    They are shuffled only if writing them as they lie would scatter each scope over many files or idle most cores.
+    """
+    layout = aliased(
         n_files="count(1)", n_scopes="count(DISTINCT competition_id, season_id)", n_tasks="count(DISTINCT task)"
     )
-    found = events.selectExpr(*SCOPE, "spark_partition_id() AS task").distinct().agg(*spread_of).first()
+    found = events.selectExpr(*SCOPE, "spark_partition_id() AS task").distinct().agg(*layout).first()
     scattered = found.n_files > _TOLERATED_SCATTER * (found.n_scopes + found.n_tasks)
-    return events.hint("rebalance", *SCOPE) if scattered else events
+    narrow = 2 * found.n_tasks < events.sparkSession.sparkContext.defaultParallelism
+    return events.hint("rebalance", *SCOPE) if scattered or narrow else events
 
 
 class Warehouse:

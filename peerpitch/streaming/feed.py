@@ -11,7 +11,7 @@ from peerpitch.keys import SCOPE
 from peerpitch.sources.deliveries import as_stored_events, delivered_events, with_fault
 from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse, in_scope_order
 from peerpitch.staging import lookup, materialize, run_together, spread
-from peerpitch.streaming.runner import apply_once, start, upsert_updates
+from peerpitch.streaming.runner import apply_once, rows_for, start, start_stateful
 
 DELIVERIES_TABLE = "live_deliveries"
 QUARANTINE_TABLE = "live_quarantined_deliveries"
@@ -60,7 +60,7 @@ def follow_deliveries(
             return batch.join(lookup(reasons), "file_id"), None
 
         def accepted() -> tuple[DataFrame, DataFrame]:
-            rivals = deliveries.read().join(screened.select("match_id").distinct(), "match_id", "left_semi")
+            rivals = rows_for(deliveries, screened.select("match_id").distinct())
             chosen = rivals.groupBy("match_id").agg(*aliased(file_id=_CHOSEN_FILE))
             winners = lookup(screened.join(chosen, ["match_id", "file_id"]).select("file_id", "match_id", *SCOPE))
             bodies = in_scope_order(batch.drop("match_id").join(winners, "file_id"))
@@ -117,7 +117,14 @@ def follow_volume(
         )
         .selectExpr("competition_id", "window.start AS window_start", "* EXCEPT (competition_id, window)")
     )
-    return upsert_updates(hourly, ["competition_id", "window_start"], warehouse, VOLUME_TABLE, every)
+    table = warehouse.table(VOLUME_TABLE)
+
+    def upsert(updates: DataFrame, batch_id: int) -> None:
+        # Spark must see a replayed batch run again to rebuild its state, even if the table has it already.
+        changed = materialize(updates)
+        apply_once(table, batch_id, lambda: (changed, changed.select("competition_id", "window_start")))
+
+    return start_stateful(hourly.writeStream.outputMode("update").foreachBatch(upsert), warehouse, VOLUME_TABLE, every)
 
 
 def follow_assisted_shots(
@@ -178,7 +185,7 @@ def follow_assisted_shots(
         .drop("shot_arrived")
     )
     writer = pairs.writeStream.format("parquet").option("path", warehouse.table(ASSISTS_TABLE).path)
-    return start(writer, warehouse, ASSISTS_TABLE, every)
+    return start_stateful(writer, warehouse, ASSISTS_TABLE, every)
 
 
 def assisted_shots(warehouse: Warehouse) -> DataFrame:

@@ -11,30 +11,69 @@ from peerpitch.functions.clock import minutes
 from peerpitch.functions.sql import aliased, summed
 from peerpitch.keys import EVENT, PLAYER_SEASON, SCOPE
 from peerpitch.operators import playtime, ranking, seasons
+from peerpitch.sources.stored import StoredTable
 from peerpitch.sources.warehouse import Warehouse
-from peerpitch.staging import lookup
-from peerpitch.streaming.runner import apply_once, start, upsert_updates
+from peerpitch.staging import lookup, materialize
+from peerpitch.streaming.runner import apply_once, rows_for, start
 
 TOTALS_TABLE = "live_player_totals"
 MINUTES_TABLE = "live_match_minutes"
 PERCENTILES_TABLE = "live_percentiles"
 
+_WORD = ["match_id", "word"]
+_MERGED_TOTALS = {
+    **summed(["n_events"]),
+    "last_received_at": "max(last_received_at)",
+    **summed(definitions.TOTALS),
+}
+
+
+def _unseen_totals(batch: DataFrame, seen: StoredTable) -> DataFrame:
+    """The totals of a batch's new events by player and by ``word`` of their match, with the ``bits`` that they set."""
+    fresh = batch.distinct().selectExpr(
+        "*", "shiftright(event_seq, 6) AS word", "shiftleft(1L, int(event_seq & 63)) AS bit"
+    )
+    if seen.exists():
+        known = rows_for(seen, lookup(batch.select("match_id").distinct()))
+        words = known.groupBy(*_WORD).agg(*aliased(bits="bit_or(bits)"))
+        fresh = fresh.join(words, _WORD, "left").where("coalesce(bits, 0) & bit = 0")
+    return fresh.groupBy(*_WORD, *PLAYER_SEASON).agg(*aliased(bits="bit_or(bit)", **_MERGED_TOTALS))
+
 
 def follow_player_totals(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each player's thirteen season totals in ``live_player_totals``, counting every event once.
 
-    A copy may come at any time, so the key of each event seen stays in the on-disk state store.
+    A copy may come at any time, so no watermark can bound what must be remembered. Each event therefore costs just
+    one bit, in a table of 64-bit words by match, instead of a key in the state store.
     """
-    contributions = (f"{sql} AS {name}" for name, sql in definitions.TOTALS.items())
-    totals = (
-        events.where("player_id IS NOT NULL")
-        .selectExpr(*EVENT, *PLAYER_SEASON, "received_at", *contributions)
-        .dropDuplicates(EVENT)
-        .groupBy(*PLAYER_SEASON)
-        .agg(*aliased(n_events="count(1)", last_received_at="max(received_at)", **summed(definitions.TOTALS)))
-        .selectExpr(*PLAYER_SEASON, "n_events", "last_received_at", *definitions.reported(definitions.TOTALS))
+    table, seen = warehouse.table(TOTALS_TABLE), warehouse.table(f"{TOTALS_TABLE}_seen")
+
+    def added_up(new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        players = new.select(*PLAYER_SEASON).distinct()
+        if table.exists():
+            players = lookup(players)
+            new = new.unionByName(rows_for(table, players), allowMissingColumns=True)
+        return new.groupBy(*PLAYER_SEASON).agg(*aliased(**_MERGED_TOTALS)), players
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(_unseen_totals(batch, seen))
+        # Events are marked as seen last, so that a replay of this batch finds the same ones new.
+        apply_once(table, batch_id, lambda: added_up(new))
+        apply_once(seen, batch_id, lambda: (new.groupBy(*_WORD).agg(*aliased(bits="bit_or(bits)")), None))
+
+    contributions = events.where("player_id IS NOT NULL").selectExpr(
+        *EVENT,
+        *PLAYER_SEASON,
+        "1L AS n_events",
+        "received_at AS last_received_at",
+        *(f"{sql} AS {name}" for name, sql in definitions.TOTALS.items()),
     )
-    return upsert_updates(totals, PLAYER_SEASON, warehouse, TOTALS_TABLE, every)
+    return start(contributions.writeStream.foreachBatch(apply), warehouse, TOTALS_TABLE, every)
+
+
+def live_totals(warehouse: Warehouse) -> DataFrame:
+    """The table of :func:`follow_player_totals`, with its exact expected-goals sums as doubles."""
+    return warehouse.table(TOTALS_TABLE).read().selectExpr(*PLAYER_SEASON, *definitions.reported(_MERGED_TOTALS))
 
 
 def _follow_tallies(
@@ -54,9 +93,8 @@ def _follow_tallies(
     tallies, table = warehouse.table(f"{name}_tallies"), warehouse.table(name)
 
     def rederived(batch_id: int) -> tuple[DataFrame, DataFrame]:
-        so_far = tallies.read()
-        touched = lookup(so_far.where(f"micro_batch = {batch_id}").select(*unit).distinct())
-        return derive(playtime.appearances_from_tallies(so_far.join(touched, unit, "left_semi"), totals)), touched
+        touched = lookup(tallies.read().where(f"micro_batch = {batch_id}").select(*unit).distinct())
+        return derive(playtime.appearances_from_tallies(rows_for(tallies, touched), totals)), touched
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         reduced = playtime.tally_events(batch, totals).selectExpr("*", f"{batch_id}L AS micro_batch")

@@ -1,15 +1,16 @@
 """Reading feeds, starting queries, and writing their micro-batches exactly once."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from peerpitch import settings
+from peerpitch.functions.sql import aliased
 from peerpitch.sources.paths import SharedPath
 from peerpitch.sources.stored import StoredTable
 from peerpitch.sources.warehouse import Warehouse
-from peerpitch.staging import materialize
 
 # A table that a stream updates is rewritten as one batch once it has this many, to keep reads quick.
 COMPACT_AFTER = 64
@@ -36,23 +37,35 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that polls ``every`` so often, such as ``"30 seconds"``, or else stops once it has caught up.
+    """Start a query that polls ``every`` so often, such as ``"30 seconds"``, or else stops once it has caught up."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", warehouse.stream_folder(name)).start()
+
 
-    A query keeps the settings it starts with. The state settings above apply unless the session has its own.
+def start_stateful(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+    """:func:`start` a query that keeps state, with the settings above unless the session has its own.
+
+    Spark takes them from the session as the query starts, so they are set for that moment only.
     """
     spark = warehouse.spark
-    writer = writer.option("checkpointLocation", warehouse.stream_folder(name))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    n_partitions = settings.STATE_PARTITIONS.of(spark) or spark.sparkContext.defaultParallelism
     with _starting:
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, wanted[key])
+        wanted = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(n_partitions)
+        before = {key: spark.conf.get(key, None) for key in wanted}
         try:
-            return writer.start()
+            _configure(spark, wanted)
+            return start(writer, warehouse, name, every)
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, values: Mapping[str, str | None]) -> None:
+    for key, value in values.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def apply_once(table: StoredTable, batch_id: int, change: Callable[[], tuple[DataFrame, DataFrame | None]]) -> None:
@@ -67,15 +80,9 @@ def apply_once(table: StoredTable, batch_id: int, change: Callable[[], tuple[Dat
     table.compact(COMPACT_AFTER)
 
 
-def upsert_updates(
-    aggregates: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
-    """Keep the table ``name`` equal to a streaming aggregation, writing only the groups that each batch changed."""
-    table = warehouse.table(name)
-
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        # Spark must see a replayed batch run again to rebuild its state, even if the table has it already.
-        changed = materialize(updates)
-        apply_once(table, batch_id, lambda: (changed, changed.select(*keys)))
-
-    return start(aggregates.writeStream.outputMode("update").foreachBatch(upsert), warehouse, name, every)
+def rows_for(table: StoredTable, keys: DataFrame) -> DataFrame:
+    """The stored rows with one of these integer keys. Files outside the range of the keys are skipped unread."""
+    ranges = {name: f"array(coalesce(min({name}), 1), coalesce(max({name}), 0))" for name in keys.columns}
+    bounds = keys.agg(*aliased(**ranges)).first().asDict()
+    in_range = " AND ".join(f"{name} >= {low} AND {name} <= {high}" for name, (low, high) in bounds.items())
+    return table.read().where(in_range).join(keys, keys.columns, "left_semi")

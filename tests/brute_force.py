@@ -611,44 +611,40 @@ def pass_network_centrality(sample):
         )
 
 
-def expected_threat_grid(sample):
-    def cell(point):
-        x, y = (*(point or []), None, None)[:2]
-        return (
-            (min(int(x // 10), 11), min(int(y // 10), 7))
-            if None not in (x, y) and 0 <= x <= 120 and 0 <= y <= 80
-            else None
-        )
+def zone(point: list | None) -> tuple[int, int] | None:
+    x, y = (*(point or []), None, None)[:2]
+    on_pitch = None not in (x, y) and 0 <= x <= 120 and 0 <= y <= 80
+    return (min(int(x // 10), 11), min(int(y // 10), 7)) if on_pitch else None
 
-    def target(event):
-        if event["type"] == "Pass" and event["pass_outcome"] is None:
-            return cell(event["pass_end_location"])
-        return cell(event["carry_end_location"]) if event["type"] == "Carry" else None
 
-    for (competition,), events in grouped(distinct_events(sample), "competition_id").items():
-        actions = defaultdict(list)
-        for event in events:
-            if event["type"] in (
-                "Pass",
-                "Carry",
-                "Shot",
-            ) and event["shot_type"] != "Penalty" and cell(event["location"]):
-                actions[cell(event["location"])].append(event)
-        moves = {start: list(filter(None, map(target, found))) for start, found in actions.items()}
-        goals = {
-            start: sum(pick(e, "type shot_outcome") == ("Shot", "Goal") for e in found)
-            for start, found in actions.items()
-        }
-        threat = {}
+def target_zone(event: dict) -> tuple[int, int] | None:
+    if event["type"] == "Pass" and event["pass_outcome"] is None:
+        return zone(event["pass_end_location"])
+    return zone(event["carry_end_location"]) if event["type"] == "Carry" else None
+
+
+def zoned_actions(sample) -> list[dict]:
+    actions = (event for event in distinct_events(sample) if event["type"] in ("Pass", "Carry", "Shot"))
+    return [event for event in actions if event["shot_type"] != "Penalty" and zone(event["location"])]
+
+
+def expected_threat_grid(sample):
+    for (competition,), events in grouped(zoned_actions(sample), "competition_id").items():
+        actions = Counter(zone(event["location"]) for event in events)
+        goals = Counter(zone(e["location"]) for e in events if pick(e, "type shot_outcome") == ("Shot", "Goal"))
+        moves, threat = defaultdict(list), {}
+        for event in filter(target_zone, events):
+            moves[zone(event["location"])].append(target_zone(event))
         for _ in range(200):
-            threat = {
-                start: (goals[start] + sum(threat.get(end, 0) for end in moves[start])) / len(actions[start])
-                for start in actions
-            }
-        yield from (
-            (competition, *start, len(actions[start]), len(moves[start]), goals[start], threat[start])
-            for start in actions
-        )
+            threat = {at: (goals[at] + sum(threat.get(end, 0) for end in moves[at])) / actions[at] for at in actions}
+        yield from ((competition, *at, actions[at], len(moves[at]), goals[at], threat[at]) for at in actions)
+
+
+def player_threat_added(sample):
+    threat = defaultdict(float, {(row[0], row[1:3]): row[-1] for row in expected_threat_grid(sample)})
+    moves = (event for event in zoned_actions(sample) if target_zone(event) and event["player_id"] is not None)
+    for key, own in grouped(moves, "competition_id season_id player_id").items():
+        yield *key, len(own), sum(threat[key[0], target_zone(e)] - threat[key[0], zone(e["location"])] for e in own)
 
 
 def expected_points(sample):
@@ -656,9 +652,8 @@ def expected_points(sample):
         odds = [1.0]
         for event in events:
             chance = event["shot_xg"]
-            if pick(
-                event, "type team_id"
-            ) == ("Shot", team) and 1 <= event["period"] <= 4 and chance is not None and 0 <= chance <= 1:
+            counts = pick(event, "type team_id") == ("Shot", team) and 1 <= event["period"] <= 4
+            if counts and chance is not None and 0 <= chance <= 1:
                 odds = [miss * (1 - chance) + hit * chance for miss, hit in zip([*odds, 0], [0, *odds])]
         return list(enumerate(odds))
 

@@ -61,7 +61,7 @@ def data_dir() -> Path:
 def spark() -> SparkSession:
     session = build_session(
         "peerpitch-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

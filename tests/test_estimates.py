@@ -78,18 +78,16 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     assert train.train(EXPECTED_GOALS, events, Warehouse(spark, tmp_path)).first().goal_probability == 0.5
     proposed = players.propose_position_groups(events, standard_position_map(spark), min_minutes=90)
     assert by(proposed, "known_group", "predicted_group", "confidence") == {"Forward": (None, None)}
-    assert players.forecast_npxg(
-        seasons.player_seasons(events), neighbouring_seasons(events), 90
-    ).first().forecast == 0.5
+    forecast = players.forecast_npxg(seasons.player_seasons(events), neighbouring_seasons(events), min_minutes=90)
+    assert forecast.first().forecast == 0.5
     assert styles.cluster_styles(frame(spark, [], PROFILES)).isEmpty()
 
 
 def test_position_groups_are_recognised_from_behaviour(report):
     proposed = report(learning.position_group_classifier)
     held = proposed[proposed.holdout & proposed.known_group.notna()]
-    assert (
-        held.known_group == held.predicted_group
-    ).mean() > held.known_group.value_counts(normalize=True).max() + 0.35
+    commonest = held.known_group.value_counts(normalize=True).max()
+    assert (held.known_group == held.predicted_group).mean() > commonest + 0.35
     assert proposed[proposed.known_group.isna()].confidence.between(0.25, 1).all()
 
 
@@ -129,10 +127,8 @@ def test_styles_settle_beyond_their_seeds_and_follow_distinct_profiles(spark):
     found = by(styles.cluster_styles(frame(spark, rows, PROFILES)), "player_id", "style")
     assert [found[-player] for player in range(1, 6)] == [1, 1, 1, 2, 2]
     own = np.array([found[player] for player in range(len(points))]) - 1
-    nearest = np.linalg.norm(
-        points[:, None] - [points[own == style].mean(axis=0) for style in range(4)], axis=2
-    ).argmin(axis=1)
-    assert (nearest == own).mean() >= 0.98
+    centres = [points[own == style].mean(axis=0) for style in range(4)]
+    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == own).mean() >= 0.98
     assert by(styles.cluster_styles(frame(spark, rows[::-1], PROFILES).repartition(3)), "player_id", "style") == found
 
 
@@ -188,9 +184,8 @@ def assert_near_level(values, level, estimate, slack):
 
 
 def test_approximate_quantiles_are_near_their_ranks(report, large_sample):
-    values = pd.DataFrame(large_sample.query(peers_sql.PEER_PERCENTILES)).dropna().groupby(
-        ["season_id", "position_group", "metric"]
-    ).value
+    ranked = pd.DataFrame(large_sample.query(peers_sql.PEER_PERCENTILES)).dropna()
+    values = ranked.groupby(["season_id", "position_group", "metric"]).value
     cutoffs = report(peers.approx_metric_cutoffs)
     assert len(cutoffs) == 5 * values.ngroups
     for row in cutoffs.itertuples(index=False):

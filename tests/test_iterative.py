@@ -83,7 +83,6 @@ def test_threat_is_zero_where_the_ball_only_circles(spark):
         return event("Carry", 1, location=[start, 5], carry_end_location=[end, 5])
 
     shots = [event("Shot", 1, location=[120, 5], shot_outcome=outcome) for outcome in ("Goal", "Saved")]
-    grid = threat.threat_grid(
-        events_frame(spark, match(1, [carry(5, 15), carry(15, 5), carry(25, 5), carry(25, 115), *shots]))
-    )
+    rows = match(1, [carry(5, 15), carry(15, 5), carry(25, 5), carry(25, 115), *shots])
+    grid = threat.threat_grid(threat.count_actions(events_frame(spark, rows)))
     assert by(grid, "cell_x", "threat") == pytest.approx({0: 0, 1: 0, 2: 0.25, 11: 0.5})

@@ -33,12 +33,8 @@ def test_totals_and_rates(spark):
     ]
     first, second = (season(spark, match(1, rows))[player] for player in (1, 2))
     assert (first.np_goals, first.shots, first.npxg, first.assists, first.key_passes) == (1, 2, 0.4, 1, 2)
-    assert (
-        first.passes_attempted,
-        first.pass_completion_pct,
-        first.tackles_won,
-        first.successful_dribbles,
-    ) == (4, 75, 1, 1)
+    assert (first.passes_attempted, first.pass_completion_pct) == (4, 75)
+    assert (first.tackles_won, first.successful_dribbles) == (1, 1)
     assert (first.minutes, first.np_goals_per90, first.npxg_per90) == (90, 1, 0.4)
     assert (second.np_goals, second.npxg, second.pass_completion_pct) == (1, 0, None)
     assert len(first) == 33

@@ -36,6 +36,7 @@ COMPARED = [
     providers.value_counts,
     providers.cross_provider_links,
     teams.expected_threat_grid,
+    teams.player_threat_added,
     teams.expected_points,
     live.stream_match_ingest,
 ]

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 
@@ -53,6 +54,22 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, table, monkeypatch):
     assert contents(table.read()) == [(1, "new")]
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after handing some of them on."""
+
+    def relay(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
+def test_a_retried_task_neither_loses_nor_doubles_rows(spark, table):
+    table.append(failing_once(spark.range(0, 30_000, 1, 2).selectExpr("id % 3 AS key", "string(id) AS value")))
+    assert table.read().count() == table.read().distinct().count() == 30_000
+
+
 def test_a_failed_write_names_the_column(spark, table):
     with pytest.raises(UnwritableColumnError, match="'stoppage'"):
         table.append(spark.range(1).selectExpr("id AS key", "make_interval(0, 1, 0, 1) AS stoppage"))
@@ -92,13 +109,12 @@ def test_site_files_are_indented_utf8_with_a_final_newline(spark, tmp_path):
     }
     site.write_documents(frame(spark, [("v3/a/zoe.json", json.dumps(items[0]))], "file_path string, document string"))
     listing = [("v3/a/index.json", number, json.dumps(item)) for number, item in enumerate(items, 1)][::-1]
-    listing += [(f"v3/{name}/index.json", 0, '{"n":"[]","players":[]}') for name in "ab"]
-    site.write_listings(frame(spark, listing, "file_path string, item_no int, item string"))
+    listing += [(f"v3/{name}/index.json", None, '{"n":"[]","players":[]}') for name in "ab"]
+    site.write_listings(frame(spark, listing, "file_path string, sort_key int, item string"))
 
     texts = {path: json.dumps(document, indent=2, ensure_ascii=False) + "\n" for path, document in expected.items()}
-    assert {
-        str(path.relative_to(folder)): path.read_text("utf-8") for path in folder.rglob("*") if path.is_file()
-    } == texts
+    written = (path for path in folder.rglob("*") if path.is_file())
+    assert {str(path.relative_to(folder)): path.read_text("utf-8") for path in written} == texts
     assert by(site.scan(), "file_path", "body") == texts
     asked = frame(spark, [("v3/a/zoe.json",), ("v3/none.json",)], "file_path string")
     assert by(site.with_bodies(asked), "file_path", "body") == {

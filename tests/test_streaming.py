@@ -53,12 +53,12 @@ def test_shuffled_batches_and_a_replayed_one_change_nothing(
     monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     # The second batch reaches the table, but the query stops before Spark records that.
     stop_at(monkeypatch, StoredTable, "compact", lambda table, *_: table.path.endswith(name), call=2)
-    with pytest.raises(StreamingQueryException):
-        follow(
-            arrive(spark, tmp_path, "match_events", events[0::3], events[1::3]), tables, warehouse
-        ).awaitTermination()
+    stream = arrive(spark, tmp_path, "match_events", events[0::3], events[1::3])
+    with pytest.raises(StreamingQueryException, match="builders.Stop"):
+        follow(stream, tables, warehouse).awaitTermination()
     follow(arrive(spark, tmp_path, "match_events", events[2::3]), tables, warehouse).awaitTermination()
-    assert_same_rows(warehouse.table(name).read().collect(), [row.values() for row in plain_sample.query(statement)])
+    stored = players.live_totals(warehouse) if name == players.TOTALS_TABLE else warehouse.table(name).read()
+    assert_same_rows(stored.collect(), [row.values() for row in plain_sample.query(statement)])
 
 
 def test_late_events_take_players_out_of_a_live_pool(spark, warehouse, tmp_path):
@@ -78,9 +78,8 @@ def test_late_events_take_players_out_of_a_live_pool(spark, warehouse, tmp_path)
     expected = [{1: 100, 2: 50, 3: 50}, {1: 100, 3: 50}, {}]
     for arriving, percentiles in zip([rows[:5], rows[5:7], rows[7:]], expected):
         stream = arrive(spark, tmp_path, "match_events", arriving)
-        players.follow_percentiles(
-            stream, tables.position_map, tables.metrics, warehouse, min_minutes=90
-        ).awaitTermination()
+        query = players.follow_percentiles(stream, tables.position_map, tables.metrics, warehouse, min_minutes=90)
+        query.awaitTermination()
         stored = warehouse.table(players.PERCENTILES_TABLE).read()
         assert by(stored.where("metric = 'shots_per90'"), "player_id", "percentile") == percentiles
 
@@ -91,11 +90,10 @@ def test_the_earliest_good_delivery_wins_even_if_it_lands_last(spark, warehouse,
     first = [delivery(5, 1, halves() * 2), delivery(6, 2, "[{"), delivery(7, 3, halves())]
     second = [delivery(1, 1, None), delivery(2, 1, halves()), delivery(9, 1, halves() * 3)]
     stop_at(monkeypatch, StoredTable, "replace", call=2)
-    with pytest.raises(StreamingQueryException):
-        feed.follow_deliveries(
-            arrive(spark, tmp_path, "match_files", first, second), listed, warehouse
-        ).awaitTermination()
-    feed.follow_deliveries(arrive(spark, tmp_path, "match_files"), listed, warehouse).awaitTermination()
+    stream = arrive(spark, tmp_path, "match_files", first, second)
+    with pytest.raises(StreamingQueryException, match="builders.Stop"):
+        feed.follow_deliveries(stream, listed, warehouse).awaitTermination()
+    feed.follow_deliveries(stream, listed, warehouse).awaitTermination()
 
     expected = [(1, "stored", 4, 1, 2, 2), (2, "waiting", 1, 1, None, 0), (3, "unlisted", 1, 0, None, 0)]
     assert_same_rows(feed.delivery_status(warehouse).collect(), expected)
