@@ -6,12 +6,13 @@ from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
 from peerpitch.jobs.ingest import match_ids
 from peerpitch.keys import EVENT, SCOPE
-from peerpitch.operators.events import distinct_events
+from peerpitch.operators.events import events_per_match
+from peerpitch.operators.filters import only, without
 from peerpitch.operators.groups import first_rows
 from peerpitch.sources.deliveries import as_stored_events, delivered_events, with_fault
 from peerpitch.sources.schemas import EVENT_TYPES
 from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order
-from peerpitch.staging import lookup, materialize, run_together, spread
+from peerpitch.staging import lookup, materialize, materialize_measuring, spread
 
 # An event counts as revised if any of these differs.
 _COMPARED = f"struct(period, timestamp, type, player_id, pass_outcome, shot_outcome, {not_nan('shot_xg')} AS shot_xg)"
@@ -20,33 +21,26 @@ _COMPARED = f"struct(period, timestamp, type, player_id, pass_outcome, shot_outc
 def adopt_cache(cache: DataFrame, warehouse: Warehouse) -> None:
     """Copy the cached matches that the event table lacks into it. The cache itself is never written to."""
     if warehouse.events.exists():
-        absent = match_ids(cache).join(match_ids(warehouse.events.read()), "match_id", "left_anti")
-        cache = cache.join(lookup(absent), "match_id", "left_semi")
+        cache = without(cache, match_ids(warehouse.events.read()))
     warehouse.events.append(gathered_by_scope(cache))
 
 
-def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace each stored match that has a readable delivery by its newest one, and report what that changed.
-
-    All matches are replaced in one commit, and only their own events are written. An event is known by its
-    ``event_seq`` and is stored once.
-    """
-    stored, files = warehouse.events.read(), spread(files)
-    extra_keys = [name for name, data_type in stored.dtypes if name not in EVENT_TYPES and data_type == "string"]
+def _newest_files(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``file_id`` of each stored match's last readable delivery, with the match's scope."""
     offered = stored.select("match_id", *SCOPE).distinct().join(files.select("match_id", "file_id"), "match_id")
-    newest = lookup(
+    return lookup(
         with_fault(files.join(lookup(offered.drop("match_id")), "file_id"))
         .where("fault IS NULL")
         .groupBy("match_id", *SCOPE)
         .agg(*aliased(file_id="max(struct(fetched_at, file_id)).file_id"))
     )
-    elements = delivered_events(files.drop("match_id").join(newest, "file_id"), extra_keys).where(
-        "event_seq IS NOT NULL"
-    )
-    delivered = materialize(as_stored_events(first_rows(elements, EVENT, ["element_no"], 1, "copy_no"), extra_keys))
-    changes = (
-        distinct_events(stored.join(newest, "match_id", "left_semi"), f"{_COMPARED} AS before")
-        .join(delivered.selectExpr(*EVENT, f"{_COMPARED} AS after"), EVENT, "full")
+
+
+def _compare(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Count each match's changes. It ``is_merged`` if its stored rows are already those of this very delivery."""
+    before = stored.groupBy(*EVENT, *aliased(before=_COMPARED, stored_at="received_at")).count()
+    return (
+        before.join(delivered.selectExpr(*EVENT, f"{_COMPARED} AS after", "received_at"), EVENT, "full")
         .groupBy("match_id")
         .agg(
             *aliased(
@@ -54,21 +48,35 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
                 n_updated="count_if(before <> after)",
                 n_deleted="count_if(after IS NULL)",
                 n_unchanged="count_if(before = after)",
+                is_merged="bool_and(before <=> after AND stored_at <=> received_at AND count <=> 1)",
             )
         )
     )
-    changes, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(changes),
-        lambda: warehouse.events.replace(in_scope_order(delivered), newest.select("match_id")),
+
+
+def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace each stored match that has a readable delivery by its newest one, and report what that changed.
+
+    All matches are replaced in one commit, and only their own events are written; merging the same deliveries
+    again writes nothing. An event is known by its ``event_seq`` and is stored once.
+    """
+    stored, files = warehouse.events.read(), spread(files)
+    extra_keys = [name for name, data_type in stored.dtypes if name not in EVENT_TYPES and data_type == "string"]
+    newest = _newest_files(files, stored)
+    elements = delivered_events(files.drop("match_id").join(newest, "file_id"), extra_keys)
+    once = first_rows(elements.where("event_seq IS NOT NULL"), EVENT, ["element_no"], 1, "copy_no")
+    delivered = materialize(as_stored_events(once, extra_keys))
+    changes, counts = materialize_measuring(
+        _compare(stored.join(newest, ["match_id", *SCOPE], "left_semi"), delivered), n_due="count_if(NOT is_merged)"
     )
-    merged = warehouse.events.read().groupBy("match_id").agg(*aliased(n_events="count(1)"))
-    return changes.join(newest, "match_id").join(merged, "match_id", "left").selectExpr(
-        "match_id",
-        "file_id",
-        "n_inserted",
-        "n_updated",
-        "n_deleted",
-        "n_unchanged",
-        "coalesce(n_events, 0) AS n_events",
+    if counts["n_due"]:
+        due = changes.where("NOT is_merged").select("match_id")
+        warehouse.events.replace(in_scope_order(only(delivered, due)), due)
+
+    merged = events_per_match(warehouse.events.read()).drop(*SCOPE)
+    return (
+        newest.drop(*SCOPE)
+        .join(changes.drop("is_merged"), "match_id")
+        .join(merged, "match_id", "left")
+        .fillna(0, ["n_events"])
     )

@@ -178,7 +178,7 @@ def season_coverage(match_list: DataFrame, events: DataFrame) -> DataFrame:
 def faulty_events(events: DataFrame) -> DataFrame:
     """Each event that has a fault, once and whole, with ``n_copies`` and its ``reasons``.
 
-    Copies are counted on the event key alone, so that sound events need not be shuffled whole.
+    Copies are counted on the event key alone. While the repeated keys fit a broadcast, no sound event is moved whole.
     """
     repeated = events.groupBy(*EVENT).agg(*aliased(n_copies="count(1)")).where(EVENT_FAULTS["repeated"])
     reasons = ", ".join(f"if({condition}, '{reason}', NULL)" for reason, condition in EVENT_FAULTS.items())

@@ -17,12 +17,16 @@ from peerpitch.functions.sql import aliased
 _BYTES_PER_FIELD = 16
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise PeerpitchError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="peerpitch-"))
     return context.getCheckpointDir()
@@ -72,8 +76,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def share_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, for work that is costly per row. Spark would size its tasks by bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Partition by ``keys`` over all cores, for work that is costly per row. Spark would size its tasks by bytes.
+
+    A cluster may not have all its executors yet, so there the number of shuffle partitions is the least it gets.
+    """
+    spark = rows.sparkSession
+    at_least = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, at_least), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -7,6 +7,7 @@ import pytest
 from peerpitch import metrics
 from peerpitch.jobs.ingest import within
 from peerpitch.operators import events, ranking, seasons, site_review, stat_tables
+from peerpitch.operators.filters import only, without
 from peerpitch.operators.substrings import join_containing
 from peerpitch.sources import deliveries
 from peerpitch.sources.sheets import parse_sheets
@@ -51,6 +52,18 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, splitting_spark):
         assert join in plan_of(session.range(100).join(lookup(session.range(10)), "id"))
 
 
+def test_filtering_by_most_keys_joins_to_the_few_others(spark):
+    rows, keys = spark.range(100).selectExpr("id", "id % 10 AS key"), spark.range(20).toDF("key")
+    assert only(rows, keys) is rows
+    assert without(rows, keys).isEmpty()
+    for kept, join, n_rows in (
+        (only(rows, keys.where("key > 0")), "LeftAnti", 90),
+        (without(rows, keys.where("key > 0")), "LeftSemi", 10),
+    ):
+        assert join in plan_of(kept)
+        assert (kept.columns, kept.count()) == (["id", "key"], n_rows)
+
+
 def test_substring_search_is_an_equi_join(tables):
     plan = plan_of(join_containing(tables.xg_players, "player", tables.watchlist, "player_text"))
     assert not re.search("NestedLoop|Cartesian", plan)
