@@ -1,6 +1,5 @@
 """Elo ratings, match by match, for each competition on its own."""
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -34,21 +33,16 @@ def _rate_stretches(matches: DataFrame, k_factor: float) -> DataFrame:
 
     def rate(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by([("kick_off", "ascending"), ("match_id", "ascending")])
-        columns = (
-            stretch[name].to_pylist() for name in ("home_team_id", "away_team_id", "home_entry", "away_entry", "result")
-        )
         current, rated = {}, []
-        for home, away, home_entry, away_entry, result in zip(*columns, strict=True):
-            home_before, away_before = current.get(home, home_entry), current.get(away, away_entry)
-            expected = 1 / (1 + math.pow(10, (away_before - home_before) / _SCALE))
-            change = k_factor * (result - expected)
+        for match in stretch.drop_columns("kick_off").to_pylist():
+            home, away = match["home_team_id"], match["away_team_id"]
+            home_before, away_before = current.get(home, match["home_entry"]), current.get(away, match["away_entry"])
+            expected = 1 / (1 + 10 ** ((away_before - home_before) / _SCALE))
+            change = k_factor * (match["result"] - expected)
             current[home], current[away] = home_before + change, away_before - change
             rated.append((home_before, away_before, expected, current[home], current[away]))
-        ratings = np.array(rated)
-        settled = np.full(len(ratings), not np.isnan(ratings).any())
-        return pa.table(
-            {**{name: stretch[name] for name in _INPUT}, **dict(zip(_RATINGS, ratings.T)), "settled": settled}
-        )
+        columns = {name: stretch[name] for name in _INPUT} | dict(zip(_RATINGS, np.transpose(rated), strict=True))
+        return pa.table({**columns, "settled": np.full(len(rated), not np.isnan(rated).any())})
 
     added = ", ".join(f"{name} double" for name in _RATINGS)
     schema = f"{matches.select(*_INPUT).schema.toNullable().toDDL()}, {added}, settled boolean"

@@ -31,6 +31,15 @@ MINUTE_BANDS = (150, 300, 600)
 
 # The words of a name key, without punctuation, and with the sharp s spelt as it is in capitals.
 _WORDS = r"regexp_extract_all(regexp_replace(replace(words, 'ß', 'ss'), r'[^\p{L}\p{N} ]', ''), '[^ ]+', 0)"
+# How "ann marie lund" may be shortened: to its first words, to "ann lund", to "a lund", and to "a marie lund".
+_SHORT_FORMS = """array_remove(concat(
+    transform(words, (word, i) -> array_join(slice(words, 1, i), '')),
+    transform(words, (word, i) -> if(i = 0, '', get(words, 0) || word)),
+    transform(words, (word, i) -> if(i = 0, '', left(get(words, 0), 1) || word)),
+    array(left(get(words, 0), 1) || array_join(slice(words, 2, size(words)), ''))), '')"""
+# The whole name, and the name without each letter in turn. Two spellings that are one slip apart share one of these.
+_SLIPS = "transform(sequence(1, length(whole) + 1), i -> left(whole, i - 1) || substr(whole, i + 1))"
+
 _SOURCE = ["provider", "source_id"]
 _RECORD = [*_SOURCE, *CLUB_SEASON, "name"]
 
@@ -92,25 +101,18 @@ def _keys(records: DataFrame, seeking: bool) -> DataFrame:
     """One row per record and ``key``, with the ``tier`` of certainty that a match on it has; lower is surer.
 
     A record's ``circles`` say where to look, from the nearest outwards. In the last, only the same name counts.
-    A full name on one side meets a shortened one on the other, never another shortened one. Two names that are
-    one slip apart meet on a spelling with one letter left out.
+    Short forms are tagged with their side, so that they meet the other side's full names and not its short forms.
     """
-    own, other = ("a", "b") if seeking else ("b", "a")
-    shortened = """concat(
-        transform(words, (word, i) -> array_join(slice(words, 1, i), '')),
-        transform(words, (word, i) -> if(i = 0, '', get(words, 0) || word)),
-        transform(words, (word, i) -> if(i = 0, '', left(get(words, 0), 1) || word)),
-        array(left(get(words, 0), 1) || array_join(slice(words, 2, size(words)), '')))"""
-    slips = "transform(sequence(1, length(whole) + 1), i -> left(whole, i - 1) || substr(whole, i + 1))"
+    own, other = ("seeker:", "known:") if seeking else ("known:", "seeker:")
     forms = f"""array(
         transform(array_append(if(circle_no = 0, hints, array()), ''), hint -> whole || '|' || hint),
         if(is_near, short_forms, NULL),
         if(is_near AND length(whole) >= {MIN_TYPO_LENGTH}, slips, NULL))"""
-    short_forms = f"array_append(transform(array_remove({shortened}, ''), form -> '{own}' || form), '{other}' || whole)"
+    short_forms = f"array_append(transform({_SHORT_FORMS}, form -> '{own}' || form), '{other}' || whole)"
     return (
         share_out(records.where("size(words) > 0"), *_RECORD)
         .selectExpr("*", "array_join(words, '') AS whole")
-        .selectExpr("*", f"{short_forms} AS short_forms", f"{slips} AS slips")
+        .selectExpr("*", f"{short_forms} AS short_forms", f"{_SLIPS} AS slips")
         .selectExpr("*", "posexplode(circles) AS (circle_no, circle)")
         .selectExpr("*", "circle_no < size(circles) - 1 AS is_near")
         .selectExpr("*", f"posexplode({forms}) AS (method_no, forms)")

@@ -28,6 +28,8 @@ _NEAREST_FIRST = ["distance", "similar_player_id", "similar_competition_id"]
 # Distances this close may round to the same value, where the lower id wins, so no search may stop short of them.
 _SLACK = 10.0 ** (1 - DECIMALS)
 _PROBES_PER_BLOCK = 256
+# One copy of a cell answers as many probes as this many full cells have members.
+_SHARD_CELLS = 4
 
 
 def _matrix(records: pa.Table) -> np.ndarray:
@@ -128,9 +130,9 @@ def _cells_in_reach(probes: DataFrame, levels: list[DataFrame], pool: list[str])
 
 def _search_cells(probes: DataFrame, candidates: DataFrame, pool: list[str], k: int) -> DataFrame:
     """Look each probe up in its ``cell``. A cell with many probes is copied to several tasks, which share them."""
-    cell, spark = [*pool, "cell"], probes.sparkSession
+    cell, per_shard = [*pool, "cell"], _SHARD_CELLS * settings.CELL_ROWS.of(probes.sparkSession)
     probes = materialize(probes.selectExpr(*_RECORD, "profile", "cell"))
-    shards = lookup(probes.groupBy(*cell).agg(*aliased(n_shards=f"1 + count(1) div {settings.GROUP_ROWS.of(spark)}")))
+    shards = lookup(probes.groupBy(*cell).agg(*aliased(n_shards=f"1 + count(1) div {per_shard}")))
     asking = probes.join(shards, cell).selectExpr("*", "pmod(xxhash64(competition_id, player_id), n_shards) AS shard")
     asked = candidates.join(shards, cell).selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
     asking, asked = (share_out(side.toDF(*side.columns), *cell, "shard") for side in (asking, asked))

@@ -135,15 +135,16 @@ def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(m
     A player is on from the earliest substitution that names them, or else from the start. They are off at their
     own earliest substitution, or else at the end of the match, unless they were sent off before that.
     ``played_ms`` is null if that time is unknown. ``positions`` counts their events by position.
+
+    The window holds a match's tallies and not its events, so its size follows the number of people in the match.
     """
-    in_match = "OVER (PARTITION BY match_id)"
+    first_half, second_half = (f"max({half}_half_ms) OVER (PARTITION BY match_id)" for half in ("first", "second"))
     return (
-        tallies.selectExpr(
-            "*", f"max(first_half_ms) {in_match} AS break_ms", f"max(second_half_ms) {in_match} AS rest_ms"
-        )
+        tallies.selectExpr("*", f"{first_half} AS half_time_ms", f"{first_half} + {second_half} AS full_time_ms")
         .selectExpr(
             "*",
-            "least(sub_first_ms, break_ms + sub_later_ms) AS sub_ms",
+            "least(sub_first_ms, half_time_ms + sub_later_ms) AS sub_ms",
+            "least(card_first_ms, half_time_ms + card_later_ms) AS card_ms",
             # A substitution concerns two people: the player whose event it is, and the one who comes on.
             "stack(2, player_id, true, replacement_id, false) AS (person_id, own)",
         )
@@ -155,9 +156,9 @@ def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(m
                 team_id="min_by(team_id, if(own AND team_id IS NOT NULL, first_seq, NULL))",
                 positions="collect_list(if(own AND position IS NOT NULL, struct(position, n_events), NULL))",
                 on_ms="coalesce(min(if(own, NULL, sub_ms)), 0)",
-                due_off_ms="coalesce(min(if(own, sub_ms, NULL)), max(break_ms + rest_ms))",
-                card_ms="min(if(own, least(card_first_ms, break_ms + card_later_ms), NULL))",
-                match_end_ms="max(break_ms + rest_ms)",
+                due_off_ms="coalesce(min(if(own, sub_ms, NULL)), max(full_time_ms))",
+                card_ms="min(if(own, card_ms, NULL))",
+                match_end_ms="max(full_time_ms)",
                 **summed(["n_events", *totals], where="own"),
             )
         )
@@ -166,8 +167,8 @@ def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(m
             "* EXCEPT (due_off_ms, card_ms)",
             "least(due_off_ms, card_ms) AS off_ms",
             "coalesce(card_ms < due_off_ms, card_ms IS NOT NULL) AS sent_off",
-            "if(least(due_off_ms, card_ms) < on_ms, 0, least(due_off_ms, card_ms) - on_ms) AS played_ms",
         )
+        .selectExpr("*", "if(off_ms < on_ms, 0, off_ms - on_ms) AS played_ms")
     )
 
 

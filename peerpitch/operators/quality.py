@@ -105,12 +105,8 @@ def example_events(events: DataFrame, n: int = 5) -> DataFrame:
 
 def xg_positions(xg_players: DataFrame) -> DataFrame:
     """Rows, players and complete rows for each position of each league season, most common position first."""
-    types = dict(xg_players.dtypes)
-    values = (
-        not_nan(name) if types.get(name) == "double" else name if name in types else "NULL"
-        for name in WANTED_XG_COLUMNS
-    )
-    complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
+    values = {name: not_nan(name) if data_type == "double" else name for name, data_type in xg_players.dtypes}
+    complete = " AND ".join(f"{values.get(name, 'NULL')} IS NOT NULL" for name in WANTED_XG_COLUMNS)
     by_size = over(LEAGUE_SEASON, ["n_rows DESC", "position NULLS LAST"])
     return (
         xg_players.groupBy(*LEAGUE_SEASON, "position")

@@ -1,4 +1,4 @@
-"""Slugs, folding and substring search."""
+"""Slugs, folding and substring search. All names and broken files here are made up for the tests."""
 
 import json
 import random

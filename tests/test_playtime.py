@@ -20,6 +20,7 @@ def sub(off, on, at, period=2):
 
 
 def test_only_an_exact_clock_is_read(spark):
+    # The broken clocks are made up for the test.
     bad = ["", "--:--:--", "15:57.035", "00:18:55,679", "00:00:01.000\n", " 0:00:01.000", "٠٠:00:01.000", None]
     texts = frame(spark, [(text,) for text in ["01:02:03.004", "00:99:99.999", *bad]], "text string")
     expected = {"01:02:03.004": 3_723_004, "00:99:99.999": 6_039_999, **dict.fromkeys(bad)}
