@@ -16,7 +16,6 @@ from peerpitch.functions.sql import literal, literals
 from peerpitch.keys import PLAYER_SEASON, SCOPE
 from peerpitch.models.linear import feature_array, fit_ridge, is_holdout
 from peerpitch.operators import ranking, seasons
-from peerpitch.operators.playtime import appearances
 from peerpitch.staging import lookup, materialize, materialize_measuring
 
 _LOCATED = pitch.is_on_pitch("location")
@@ -47,7 +46,7 @@ def propose_position_groups(events: DataFrame, position_map: DataFrame, min_minu
 
     The point is the players whose position the map lacks: they get a ``predicted_group`` and could join its pool.
     """
-    totals = seasons.season_totals(appearances(events, _BEHAVIOUR_TOTALS), _BEHAVIOUR_TOTALS)
+    totals = seasons.season_totals(events, _BEHAVIOUR_TOTALS)
     regulars = ranking.regulars(totals.selectExpr("*", f"{minutes('played_ms')} AS minutes"), min_minutes)
     players, seen = materialize_measuring(
         ranking.with_position_group(regulars, position_map).selectExpr(

@@ -12,7 +12,6 @@ from peerpitch.functions.sql import aliased, literals
 from peerpitch.keys import LEAGUE_SEASON, PLAYER_SEASON, POOL, SCOPE
 from peerpitch.operators import ranking, seasons
 from peerpitch.operators.groups import Groups, over
-from peerpitch.operators.playtime import appearances
 from peerpitch.staging import lookup
 
 
@@ -127,7 +126,7 @@ def minutes_floor_sweep(
 def progression_threshold_sweep(
     events: DataFrame, thresholds: Sequence[int] = (5, 10, 15, 20), min_minutes: float = MIN_MINUTES
 ) -> DataFrame:
-    """Regulars' progression counts and places in their scope at each distance threshold, from one scan of events."""
+    """Regulars' progression counts and places in their scope at each distance threshold, all counted together."""
     kinds = {"passes": definitions.COMPLETED_PASS, "carries": definitions.CARRY}
     moves = events.selectExpr("*", f"{definitions.END_LOCATION} AS end_location").selectExpr(
         "*", f"{yards_gained('location', 'end_location')} AS gain"
@@ -141,7 +140,7 @@ def progression_threshold_sweep(
         f"{int(threshold)}, passes_{index}, carries_{index}" for index, threshold in enumerate(thresholds)
     )
     rates = (
-        seasons.season_totals(appearances(moves, totals), totals)
+        seasons.season_totals(moves, totals)
         .selectExpr(
             *PLAYER_SEASON,
             "played_ms",
@@ -167,7 +166,7 @@ def progression_threshold_sweep(
 def weekly_player_seasons(events: DataFrame, match_list: DataFrame, min_minutes: float = 0) -> DataFrame:
     """The player-season table as it stood after each match week in which a scope has a listed match with events.
 
-    Appearances are computed once. Running sums over a player's weeks give each snapshot, and a snapshot stands
+    Each match is worked out once. Running sums over a player's weeks give each snapshot, and a snapshot stands
     until the player's next match. Players who stay below ``min_minutes`` all season are left out.
     """
     fixtures = match_list.select("match_id", "match_week")
@@ -181,7 +180,9 @@ def weekly_player_seasons(events: DataFrame, match_list: DataFrame, min_minutes:
     keys = [*PLAYER_SEASON, "match_week"]
     so_far = over([*PLAYER_SEASON, "position"], ["match_week"])
     running = (
-        seasons.position_subtotals(appearances(events).join(fixtures, "match_id"), keys, definitions.TOTALS)
+        seasons.season_parts(events, ["match_id", *PLAYER_SEASON])
+        .join(fixtures, "match_id")
+        .transform(seasons.merge_parts, keys)
         .selectExpr("*", f"{minutes(f'sum(played_ms) {over(PLAYER_SEASON)}')} AS minutes")
         .transform(ranking.regulars, min_minutes)
         .selectExpr(
@@ -196,7 +197,7 @@ def weekly_player_seasons(events: DataFrame, match_list: DataFrame, min_minutes:
     snapshots = running.join(lookup(weeks), SCOPE).selectExpr(
         "*", "explode(filter(weeks, week -> week >= from_week AND (week < until_week) IS NOT FALSE)) AS match_week"
     )
-    return seasons.with_rates(seasons.combine_subtotals(snapshots, keys, definitions.TOTALS), "match_week")
+    return seasons.with_rates(seasons.combine_parts(snapshots, keys), "match_week")
 
 
 def weekly_percentiles(

@@ -62,7 +62,7 @@ def further_metrics(events: DataFrame) -> DataFrame:
     """Each player's minutes, expected assists, touches and aerials won and lost in each scope, with per-90 rates."""
     linked = materialize(_linked_events(events))
     credits = [
-        appearances(events, {}).selectExpr(*PLAYER_SEASON, "played_ms"),
+        appearances(events).selectExpr(*PLAYER_SEASON, "played_ms"),
         distinct_events(
             events.where(f"{_TOUCH} OR {_AERIAL_LOST}"),
             *PLAYER_SEASON,
@@ -106,7 +106,7 @@ def passes_received(events: DataFrame) -> DataFrame:
         f"{metrics.TOTALS['progressive_passes']} AS progressive_passes_received",
     )
     return (
-        received.unionByName(appearances(events, {}).select(*PLAYER_SEASON, "played_ms"), allowMissingColumns=True)
+        received.unionByName(appearances(events).select(*PLAYER_SEASON, "played_ms"), allowMissingColumns=True)
         .groupBy(*PLAYER_SEASON)
         .agg(*aliased(**summed(["played_ms", *counted])))
         .selectExpr(

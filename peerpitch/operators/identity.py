@@ -11,7 +11,7 @@ from peerpitch.functions.clock import minutes
 from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased, literals
 from peerpitch.keys import CLUB_SEASON, LEAGUE_SEASON, PLAYER_SEASON, SCOPE, TEAM_SEASON
-from peerpitch.operators import playtime, seasons
+from peerpitch.operators import seasons
 from peerpitch.operators.groups import Groups
 from peerpitch.operators.stat_tables import cell_value, current_sheets
 from peerpitch.sources.sheets import parse_sheets
@@ -228,7 +228,7 @@ def resolve_clubs(match_list: DataFrame, xg_players: DataFrame, stat_files: Data
 def _event_players(events: DataFrame, match_list: DataFrame) -> DataFrame:
     """Every spelling of every player in every squad of the event feed."""
     in_squad = [*TEAM_SEASON, "player_id"]
-    squads = seasons.team_splits(playtime.appearances(events, {}), [])
+    squads = seasons.season_totals(events, {}, in_squad)
     spellings = events.groupBy(*in_squad).agg(*aliased(team="min(team)", names="collect_set(player)"))
     role = """CASE WHEN position = 'Goalkeeper' THEN 'G' WHEN contains(position, 'Back') THEN 'D'
         WHEN contains(position, 'Midfield') THEN 'M' WHEN position IS NOT NULL THEN 'F' END"""

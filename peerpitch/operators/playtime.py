@@ -4,8 +4,6 @@ The clock restarts each period. Elapsed time is the clock in the first half, and
 the clock in any other period. A match ends after its two halves, stoppage time included; extra time is not modelled.
 """
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +16,6 @@ from peerpitch.staging import lookup
 
 PLAYERS_PER_TEAM = 11
 
-# Where a player stood. The provider's label for the bench is not a position.
-FIELD_POSITION = "nullif(position, 'Substitute')"
-
 # The event columns that tallies read, apart from those of their totals.
 TIMING_COLUMNS = (
     *EVENT,
@@ -31,7 +26,6 @@ TIMING_COLUMNS = (
     "team_id",
     "player_id",
     "player",
-    "position",
     "substitution_replacement_id",
     "foul_committed_card",
     "bad_behaviour_card",
@@ -102,20 +96,19 @@ def substitutions(events: DataFrame) -> DataFrame:
     return with_match_clock(changes, period_lengths(events))
 
 
-def tally_events(events: DataFrame, totals: Mapping[str, str] = metrics.TOTALS) -> DataFrame:
-    """Reduce events, in one scan, to all that minutes, names, positions and ``totals`` depend on.
+def tally_events(events: DataFrame, *keys: str, **totals: str) -> DataFrame:
+    """Reduce events to all that minutes and names depend on, plus any ``totals``, split further by any ``keys``.
 
     A match has a few tallies for each person in it, however many events or copies it has, and they are formed
     before the shuffle. Every column is a sum, a minimum or a maximum, so tallies of separate batches of events may
     simply be put together. Times after the first half are kept apart, since its length is not yet known here.
     """
     timed = events.selectExpr(
-        "*", f"if({_HALF_END} OR {_SUBSTITUTION} OR {metrics.SENDING_OFF}, {clock_ms('timestamp')}, NULL) AS clock_ms"
-    )
-    derived_keys = aliased(
-        position=FIELD_POSITION, replacement_id=f"if({_SUBSTITUTION}, substitution_replacement_id, NULL)"
+        "*",
+        f"if({_HALF_END} OR {_SUBSTITUTION} OR {metrics.SENDING_OFF}, {clock_ms('timestamp')}, NULL) AS clock_ms",
+        f"if({_SUBSTITUTION}, substitution_replacement_id, NULL) AS replacement_id",
     )
-    return timed.groupBy("match_id", *SCOPE, "team_id", "player_id", "player", *derived_keys).agg(
+    return timed.groupBy("match_id", *SCOPE, "team_id", "player_id", "player", "replacement_id", *keys).agg(
         *aliased(
             n_events="count(1)",
             first_seq="min(event_seq)",
@@ -129,12 +122,12 @@ def tally_events(events: DataFrame, totals: Mapping[str, str] = metrics.TOTALS)
     )
 
 
-def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(metrics.TOTALS)) -> DataFrame:
+def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
     """One row per match and player who has an event of their own in it.
 
     A player is on from the earliest substitution that names them, or else from the start. They are off at their
     own earliest substitution, or else at the end of the match, unless they were sent off before that.
-    ``played_ms`` is null if that time is unknown. ``positions`` counts their events by position.
+    ``played_ms`` is null if that time is unknown.
 
     The window holds a match's tallies and not its events, so its size follows the number of people in the match.
     """
@@ -154,7 +147,6 @@ def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(m
             *aliased(
                 player="min_by(player, if(own AND player IS NOT NULL, first_seq, NULL))",
                 team_id="min_by(team_id, if(own AND team_id IS NOT NULL, first_seq, NULL))",
-                positions="collect_list(if(own AND position IS NOT NULL, struct(position, n_events), NULL))",
                 on_ms="coalesce(min(if(own, NULL, sub_ms)), 0)",
                 due_off_ms="coalesce(min(if(own, sub_ms, NULL)), max(full_time_ms))",
                 card_ms="min(if(own, card_ms, NULL))",
@@ -172,9 +164,9 @@ def appearances_from_tallies(tallies: DataFrame, totals: Iterable[str] = tuple(m
     )
 
 
-def appearances(events: DataFrame, totals: Mapping[str, str] = metrics.TOTALS) -> DataFrame:
-    """Playing time and ``totals`` for each player in each match; see :func:`appearances_from_tallies`."""
-    return appearances_from_tallies(tally_events(events, totals), totals)
+def appearances(events: DataFrame, **totals: str) -> DataFrame:
+    """Playing time and any ``totals`` for each player in each match; see :func:`appearances_from_tallies`."""
+    return appearances_from_tallies(tally_events(events, **totals), *totals)
 
 
 def audit_team_minutes(played: DataFrame) -> DataFrame:

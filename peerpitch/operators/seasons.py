@@ -1,6 +1,11 @@
-"""From appearances to the player-season table, and other roll-ups of a player's matches."""
+"""The player-season table, and other roll-ups of a player's matches.
 
-from collections.abc import Iterable, Sequence
+A season is put together from two kinds of *parts*. Totals and position counts come straight from the events, which
+shrinks them to a row or two per player before the shuffle. Only minutes and names need the detour through matches.
+The two read nearly disjoint columns, and parts of separate matches can simply be put together.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +13,9 @@ from peerpitch import metrics
 from peerpitch.functions.clock import minutes
 from peerpitch.functions.sql import aliased, summed
 from peerpitch.keys import PLAYER_SEASON, SCOPE
+from peerpitch.operators.events import totals_by
 from peerpitch.operators.groups import Groups
-from peerpitch.operators.playtime import FIELD_POSITION, appearances
+from peerpitch.operators.playtime import appearances, appearances_from_tallies
 
 # The columns of the player-season table that follow its identity and minutes, in stored order.
 FIGURES = [
@@ -20,6 +26,8 @@ FIGURES = [
     *(f"{total}_per90" for total in metrics.PROGRESSION_TOTALS),
 ]
 
+# Where a player stood. The provider's label for the bench is not a position.
+_FIELD_POSITION = "nullif(position, 'Substitute')"
 # Over rows of a position and its position_events: the most frequent position, and the first by name on a tie.
 _MODAL_POSITION = "min(if(position IS NULL, NULL, struct(-position_events, position))).position"
 # Over appearances: the earliest one that names the player.
@@ -29,7 +37,7 @@ _FIRST_NAMED = "min(if(player IS NULL, NULL, struct(match_id, player)))"
 def modal_positions(events: DataFrame, keys: Sequence[str] = tuple(PLAYER_SEASON)) -> DataFrame:
     """The position with the most event rows for each player key, with that count and the number of positions."""
     return (
-        events.where(f"player_id IS NOT NULL AND {FIELD_POSITION} IS NOT NULL")
+        events.where(f"player_id IS NOT NULL AND {_FIELD_POSITION} IS NOT NULL")
         .groupBy(*keys, "position")
         .agg(*aliased(position_events="count(1)"))
         .groupBy(*keys)
@@ -37,31 +45,50 @@ def modal_positions(events: DataFrame, keys: Sequence[str] = tuple(PLAYER_SEASON
     )
 
 
-def position_subtotals(played: DataFrame, keys: Sequence[str], totals: Iterable[str]) -> DataFrame:
-    """Appearances added up by ``keys`` and position. Each one's minutes and totals go to just one of its positions."""
-    return (
-        played.selectExpr("*", "posexplode_outer(positions) AS (nth, held)")
-        .groupBy(*keys, "held.position")
-        .agg(
-            *aliased(
-                position_events="sum(held.n_events)",
-                named=_FIRST_NAMED,
-                **summed(["played_ms", *totals], where="coalesce(nth, 0) = 0"),
-            )
-        )
-    )
+def _playing_time(played: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return played.groupBy(*keys).agg(*aliased(named=_FIRST_NAMED, n_matches="count(1)", **summed(["played_ms"])))
 
 
-def combine_subtotals(subtotals: DataFrame, keys: Sequence[str], totals: Iterable[str]) -> DataFrame:
-    """:func:`position_subtotals` as one row per key: first name, modal position, ``played_ms`` and totals."""
-    return subtotals.groupBy(*keys).agg(
-        *aliased(player="min(named).player", position=_MODAL_POSITION, **summed(["played_ms", *totals]))
-    )
+def _parts(rows: DataFrame, counted: Mapping[str, str], played: DataFrame, keys: Sequence[str]) -> DataFrame:
+    own = rows.where("player_id IS NOT NULL").selectExpr("* EXCEPT (position)", f"{_FIELD_POSITION} AS position")
+    by_position = totals_by(own, [*keys, "position"], counted)
+    return by_position.unionByName(_playing_time(played, keys), allowMissingColumns=True)
+
+
+def season_parts(
+    events: DataFrame, keys: Sequence[str], totals: Mapping[str, str] = metrics.TOTALS, played: DataFrame | None = None
+) -> DataFrame:
+    """The parts of each player key. ``played`` spares computing the events' appearances a second time.
+
+    There is one row per position, with ``position_events`` and ``totals``, and one with ``n_matches``,
+    ``played_ms`` and the first name.
+    """
+    return _parts(events, {"position_events": "1L", **totals}, appearances(events) if played is None else played, keys)
+
+
+def merge_parts(parts: DataFrame, keys: Sequence[str], totals: Iterable[str] = tuple(metrics.TOTALS)) -> DataFrame:
+    """Add up parts of a finer key, such as single matches, to one row for each of ``keys`` and position."""
+    sums = summed(["position_events", "played_ms", *totals])
+    return parts.groupBy(*keys, "position").agg(*aliased(named="min(named)", **sums))
+
+
+def combine_parts(parts: DataFrame, keys: Sequence[str], totals: Iterable[str] = tuple(metrics.TOTALS)) -> DataFrame:
+    """The parts of each key as one row: first name, modal position, and exact ``played_ms`` and totals."""
+    sums = summed(["played_ms", *totals])
+    return parts.groupBy(*keys).agg(*aliased(player="min(named).player", position=_MODAL_POSITION, **sums))
+
 
+def season_totals(
+    events: DataFrame, totals: Mapping[str, str] = metrics.TOTALS, keys: Sequence[str] = tuple(PLAYER_SEASON)
+) -> DataFrame:
+    """The combined parts of each player's season, or of other ``keys`` that include the player."""
+    return combine_parts(season_parts(events, keys, totals), keys, totals)
 
-def season_totals(played: DataFrame, totals: Iterable[str] = tuple(metrics.TOTALS)) -> DataFrame:
-    """Appearances added up for each player and scope, with exact ``played_ms`` and totals."""
-    return combine_subtotals(position_subtotals(played, PLAYER_SEASON, totals), PLAYER_SEASON, totals)
+
+def season_totals_from_tallies(tallies: DataFrame) -> DataFrame:
+    """:func:`season_totals` from tallies that are split by position and carry the standard totals."""
+    counted = {"position_events": "n_events", **{name: name for name in metrics.TOTALS}}
+    return combine_parts(_parts(tallies, counted, appearances_from_tallies(tallies), PLAYER_SEASON), PLAYER_SEASON)
 
 
 def with_rates(totals: DataFrame, *leading: str) -> DataFrame:
@@ -71,15 +98,9 @@ def with_rates(totals: DataFrame, *leading: str) -> DataFrame:
 
 
 def player_seasons(events: DataFrame, threshold: float = metrics.PROGRESSION_YARDS) -> DataFrame:
-    """The player-season table: minutes, usual position, thirteen totals and their rates, from one scan of events."""
+    """The player-season table: minutes, usual position, thirteen totals and their rates."""
     totals = {**metrics.COUNTING_TOTALS, **metrics.progression_totals(threshold)}
-    return with_rates(season_totals(appearances(events, totals)))
-
-
-def team_splits(played: DataFrame, totals: Iterable[str] = tuple(metrics.TOTALS)) -> DataFrame:
-    """Like :func:`season_totals`, with a row for each team that a player appeared for in the scope."""
-    keys = [*PLAYER_SEASON, "team_id"]
-    return combine_subtotals(position_subtotals(played, keys, totals), keys, totals)
+    return with_rates(season_totals(events, totals))
 
 
 def match_log(played: DataFrame, match_list: DataFrame) -> DataFrame:
@@ -103,25 +124,20 @@ def careers(events: DataFrame) -> DataFrame:
     shown = ["np_goals", "npxg", "assists", "progressive_passes"]
     totals = {name: metrics.TOTALS[name] for name in [*shown, "passes_attempted", "passes_completed"]}
     record = (
-        appearances(events, totals)
-        .groupBy("player_id")
-        .agg(*aliased(player=f"{_FIRST_NAMED}.player", n_matches="count(1)", **summed(["played_ms", *totals])))
-    )
-    reach = (
-        events.selectExpr(*PLAYER_SEASON, "team_id")
-        .distinct()
+        totals_by(events, [*PLAYER_SEASON, "team_id"], totals)
         .groupBy("player_id")
         .agg(
             *aliased(
                 n_competitions="count(DISTINCT competition_id)",
                 n_seasons="count(DISTINCT season_id)",
                 n_teams="count(DISTINCT team_id)",
+                **summed(totals),
             )
         )
     )
-    return record.join(reach, "player_id").selectExpr(
+    return record.join(_playing_time(appearances(events), ["player_id"]), "player_id").selectExpr(
         "player_id",
-        "player",
+        "named.player",
         "n_competitions",
         "n_seasons",
         "n_teams",

@@ -63,7 +63,7 @@ def on_pitch_impact(events: DataFrame) -> DataFrame:
     """
     shots = _timed_shots(events, f"{metrics.SHOT} AND period IN (1, 2)").where("elapsed_ms IS NOT NULL")
     moves = (
-        playtime.appearances(events, {})
+        playtime.appearances(events)
         .where("played_ms IS NOT NULL")
         .selectExpr("*", "stack(2, on_ms, -1, on_ms + played_ms, 1) AS (elapsed_ms, direction)")
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerpitch.chart import DEFAULT_GROUP
 from peerpitch.jobs import train
-from peerpitch.keys import SCOPE
+from peerpitch.keys import PLAYER_SEASON, SCOPE
+from peerpitch.metrics import TOTALS
 from peerpitch.models import players, reliability
 from peerpitch.models.actions import EXPECTED_GOALS
 from peerpitch.operators import playtime, ranking, seasons
@@ -15,12 +16,11 @@ from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import materialize
 
 
-def _appearances_and_members(tables: Tables, group: str | None = None) -> tuple[DataFrame, DataFrame]:
-    played = materialize(playtime.appearances(tables.match_events))
-    return (
-        played,
-        ranking.pool_members(seasons.with_rates(seasons.season_totals(played)), tables.position_map, group=group),
-    )
+def _appearances_and_members(tables: Tables, group: str | None, **totals: str) -> tuple[DataFrame, DataFrame]:
+    played = materialize(playtime.appearances(tables.match_events, **totals))
+    parts = seasons.season_parts(tables.match_events, PLAYER_SEASON, played=played)
+    player_seasons = seasons.with_rates(seasons.combine_parts(parts, PLAYER_SEASON))
+    return played, ranking.pool_members(player_seasons, tables.position_map, group=group)
 
 
 def xg_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,12 @@ def next_season_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
     """A 90% interval around each forward's non-penalty expected goals per 90."""
-    return reliability.npxg_intervals(*_appearances_and_members(Tables(spark, folder), DEFAULT_GROUP))
+    played, forwards = _appearances_and_members(Tables(spark, folder), DEFAULT_GROUP, npxg=TOTALS["npxg"])
+    return reliability.npxg_intervals(played, forwards)
 
 
 def position_metric_templates(spark: SparkSession, folder: str) -> DataFrame:
     """For each position group, the chart metrics in order of how well they tell its players apart."""
     tables = Tables(spark, folder)
-    return reliability.metric_templates(*_appearances_and_members(tables), tables.metrics)
+    played, members = _appearances_and_members(tables, None, **TOTALS)
+    return reliability.metric_templates(played, members, tables.metrics)

@@ -50,7 +50,7 @@ def sending_offs(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_match_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's minutes in each match, from substitutions, sendings-off and the real match length."""
-    return playtime.appearances(Tables(spark, folder).match_events, {}).selectExpr(
+    return playtime.appearances(Tables(spark, folder).match_events).selectExpr(
         "match_id",
         "player_id",
         "player",
@@ -64,7 +64,7 @@ def player_match_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_minutes_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each team's minutes make eleven full matches, less the time lost to sendings-off."""
-    return playtime.audit_team_minutes(playtime.appearances(Tables(spark, folder).match_events, {}))
+    return playtime.audit_team_minutes(playtime.appearances(Tables(spark, folder).match_events))
 
 
 def modal_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,12 +130,13 @@ def player_season_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def player_match_log(spark: SparkSession, folder: str) -> DataFrame:
     """Opponent, minutes and all thirteen totals for every appearance."""
     tables = Tables(spark, folder)
-    return seasons.match_log(playtime.appearances(tables.match_events), tables.match_list)
+    return seasons.match_log(playtime.appearances(tables.match_events, **metrics.TOTALS), tables.match_list)
 
 
 def player_team_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The player-season table by team, so that a player who moved within a season can be judged at each club."""
-    return seasons.with_rates(seasons.team_splits(playtime.appearances(Tables(spark, folder).match_events)), "team_id")
+    totals = seasons.season_totals(Tables(spark, folder).match_events, keys=[*PLAYER_SEASON, "team_id"])
+    return seasons.with_rates(totals, "team_id")
 
 
 def player_careers(spark: SparkSession, folder: str) -> DataFrame:

@@ -239,18 +239,17 @@ FROM played FULL JOIN received USING (competition_id, season_id, player_id)"""
 
 PLAYER_TEAM_SPLITS = f"""
 WITH played AS (
-    SELECT team_id, competition_id, season_id, player_id, coalesce(sum(played_ms), 0) / 60000 AS minutes
+    SELECT team_id, competition_id, season_id, player_id, sum(played_ms) AS ms,
+        first(player ORDER BY match_id) FILTER (player IS NOT NULL) AS player
     FROM ({APPEARANCES}) GROUP BY ALL),
-own AS (
-    SELECT e.* REPLACE (a.team_id AS team_id)
-    FROM ({MEASURED_EVENTS}) e JOIN ({APPEARANCES}) a USING (match_id, player_id)),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY team_id, competition_id, season_id, player_id, position) AS n
+    FROM ({MEASURED_EVENTS}) WHERE player_id IS NOT NULL),
 totals AS (
     SELECT team_id, competition_id, season_id, player_id,
-        first(player ORDER BY match_id, event_seq) FILTER (player IS NOT NULL) AS player,
         first(position ORDER BY n DESC, position) FILTER (position <> 'Substitute') AS position,
         {COUNTING_AGGREGATES}, {PROGRESSION_AGGREGATES}
-    FROM (SELECT *, count(*) OVER (PARTITION BY team_id, competition_id, season_id, player_id, position) AS n FROM own)
-    GROUP BY team_id, competition_id, season_id, player_id)
-SELECT team_id, competition_id, season_id, player, player_id, position, minutes, {_COUNTING}, {PASS_COMPLETION},
-    {_per90(_COUNTING)}, {_PROGRESSION}, {_per90(_PROGRESSION)}
-FROM played JOIN totals USING (team_id, competition_id, season_id, player_id)"""
+    FROM counted GROUP BY team_id, competition_id, season_id, player_id)
+SELECT team_id, competition_id, season_id, player, player_id, position, coalesce(ms, 0) / 60000 AS minutes,
+    {_COUNTING}, {PASS_COMPLETION}, {_per90(_COUNTING)}, {_PROGRESSION}, {_per90(_PROGRESSION)}
+FROM totals LEFT JOIN played USING (team_id, competition_id, season_id, player_id)"""

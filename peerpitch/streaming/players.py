@@ -1,6 +1,6 @@
 """Live player figures from an event feed that repeats and delays events. No event is ever too late."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -78,14 +78,14 @@ def live_totals(warehouse: Warehouse) -> DataFrame:
 
 def _follow_tallies(
     events: DataFrame,
-    totals: Mapping[str, str],
+    tally: Callable[[DataFrame], DataFrame],
     unit: list[str],
     derive: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
     name: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Keep the table ``name`` equal to ``derive`` of the appearances in all events so far.
+    """Keep the table ``name`` equal to ``derive`` of the tallies of all events so far.
 
     Each batch is reduced to tallies and appended. The rows of every ``unit`` (match or scope) that it touched are
     then derived again from that unit's tallies, by the batch operators, and replace the unit's stored rows.
@@ -94,10 +94,10 @@ def _follow_tallies(
 
     def rederived(batch_id: int) -> tuple[DataFrame, DataFrame]:
         touched = lookup(tallies.read().where(f"micro_batch = {batch_id}").select(*unit).distinct())
-        return derive(playtime.appearances_from_tallies(rows_for(tallies, touched), totals)), touched
+        return derive(rows_for(tallies, touched)), touched
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reduced = playtime.tally_events(batch, totals).selectExpr("*", f"{batch_id}L AS micro_batch")
+        reduced = tally(batch).selectExpr("*", f"{batch_id}L AS micro_batch")
         apply_once(tallies, batch_id, lambda: (reduced, None))
         apply_once(table, batch_id, lambda: rederived(batch_id))
 
@@ -110,8 +110,8 @@ def follow_match_minutes(events: DataFrame, warehouse: Warehouse, every: str | N
     A substitution, card or whistle that arrives after that still revises the match.
     """
 
-    def derive(played: DataFrame) -> DataFrame:
-        return played.selectExpr(
+    def derive(tallies: DataFrame) -> DataFrame:
+        return playtime.appearances_from_tallies(tallies).selectExpr(
             "match_id",
             "player_id",
             "if(match_end_ms IS NULL, 'open', 'final') AS status",
@@ -119,9 +119,8 @@ def follow_match_minutes(events: DataFrame, warehouse: Warehouse, every: str | N
             "if(match_end_ms IS NULL, NULL, sent_off) AS sent_off",
         )
 
-    return _follow_tallies(
-        events.select(*playtime.TIMING_COLUMNS), {}, ["match_id"], derive, warehouse, MINUTES_TABLE, every
-    )
+    needed = events.select(*playtime.TIMING_COLUMNS)
+    return _follow_tallies(needed, playtime.tally_events, ["match_id"], derive, warehouse, MINUTES_TABLE, every)
 
 
 def follow_percentiles(
@@ -138,13 +137,15 @@ def follow_percentiles(
     A touched pool is replaced whole, so players enter it, leave it, and move when only their peers have played.
     """
 
-    def derive(played: DataFrame) -> DataFrame:
-        members = ranking.pool_members(
-            seasons.with_rates(seasons.season_totals(played)), position_map, min_minutes, group
-        )
+    def tally(batch: DataFrame) -> DataFrame:
+        return playtime.tally_events(batch, "position", **definitions.TOTALS)
+
+    def derive(tallies: DataFrame) -> DataFrame:
+        player_seasons = seasons.with_rates(seasons.season_totals_from_tallies(tallies))
+        members = ranking.pool_members(player_seasons, position_map, min_minutes, group)
         return ranking.peer_percentiles(members, metrics).selectExpr(
             *PLAYER_SEASON, "metric", "value", "percentile", "n_ranked"
         )
 
-    needed = events.select(*playtime.TIMING_COLUMNS, *definitions.INPUT_COLUMNS)
-    return _follow_tallies(needed, definitions.TOTALS, SCOPE, derive, warehouse, PERCENTILES_TABLE, every)
+    needed = events.select(*playtime.TIMING_COLUMNS, "position", *definitions.INPUT_COLUMNS)
+    return _follow_tallies(needed, tally, SCOPE, derive, warehouse, PERCENTILES_TABLE, every)

@@ -27,13 +27,15 @@ def tables(spark, data_dir):
     return Tables(session, data_dir / "sf0.001")
 
 
-def test_player_seasons_scan_the_events_once_and_reduce_them_before_any_shuffle(tables):
+def test_player_seasons_read_only_keys_twice_and_reduce_events_before_any_shuffle(tables):
     plan = plan_of(seasons.player_seasons(tables.match_events))
-    before_first_shuffle = plan[plan.rindex("Exchange") :]
-    assert plan.count("FileScan") == 1
-    assert "HashAggregate" in before_first_shuffle
-    assert not re.search("Sort|Window", before_first_shuffle)
-    assert not re.search("Python|SinglePartition|Join|related_events|event_id", plan)
+    for_totals, for_minutes = (set(re.findall(r"(\w+):", read)) for read in re.findall("ReadSchema: (.*)", plan))
+    assert for_totals & for_minutes == {"competition_id", "season_id", "player_id", "type"}
+    for above_scan in plan.split("FileScan")[:-1]:
+        before_shuffle = above_scan[above_scan.rindex("Exchange") :]
+        assert "HashAggregate" in before_shuffle
+        assert not re.search("Sort|Window", before_shuffle)
+    assert not re.search("Python|SinglePartition|Join|ObjectHash|related_events|event_id", plan)
 
 
 def test_scope_filters_reach_the_scan(tables):

@@ -1,6 +1,7 @@
 """The match clock and minutes played."""
 
 from peerpitch.functions.clock import clock_ms
+from peerpitch.metrics import TOTALS
 from peerpitch.operators import playtime
 from tests.builders import by, event, events_frame, frame, halves, match
 
@@ -8,7 +9,7 @@ STARTERS = [event("Pass", player) for player in range(1, 12)]
 
 
 def played(spark, rows):
-    return playtime.appearances(events_frame(spark, match(1, rows)), {})
+    return playtime.appearances(events_frame(spark, match(1, rows)))
 
 
 def minutes(spark, rows):
@@ -76,9 +77,8 @@ def test_tallies_of_separate_batches_give_the_same_appearances(spark):
     rows = match(
         1, [event("Pass", 1, player=None), *STARTERS, sub(11, 12, 10), event("Shot", 12, 20, 2), *halves(46, 48)]
     )
-    first, second = (playtime.tally_events(events_frame(spark, rows[start::2])) for start in range(2))
-    shown = ["player", "on_ms", "off_ms", "n_events", "shots", "passes_completed"]
-    merged, whole = (
-        playtime.appearances_from_tallies(first.union(second)), playtime.appearances(events_frame(spark, rows))
-    )
+    first, second = (playtime.tally_events(events_frame(spark, rows[start::2]), **TOTALS) for start in range(2))
+    shown = ["player", "on_ms", "off_ms", "n_events", *TOTALS]
+    merged = playtime.appearances_from_tallies(first.union(second), *TOTALS)
+    whole = playtime.appearances(events_frame(spark, rows), **TOTALS)
     assert by(merged, "player_id", *shown) == by(whole, "player_id", *shown)
