@@ -29,15 +29,34 @@ _MERGED_TOTALS = {
 
 
 def _unseen_totals(batch: DataFrame, seen: StoredTable) -> DataFrame:
-    """The totals of a batch's new events by player and by ``word`` of their match, with the ``bits`` that they set."""
-    fresh = batch.distinct().selectExpr(
-        "*", "shiftright(event_seq, 6) AS word", "shiftleft(1L, int(event_seq & 63)) AS bit"
+    """The totals of a batch's new events by player and ``word``, with the ``bits`` of all its events.
+
+    A word stands for 64 consecutive events of a match. Each count is gathered as the bits of the events that it
+    counts, so copies vanish before the shuffle, and events seen earlier are masked out. Shots stay apart for their xG.
+    """
+    bit = "shiftleft(1L, int(event_seq & 63))"
+    counts = [name for name in ["n_events", *definitions.TOTALS] if name != "npxg"]
+    places = aliased(word="shiftright(event_seq, 6)", shot_seq="if(npxg IS NULL, NULL, event_seq)")
+    words = batch.groupBy("match_id", *PLAYER_SEASON, *places).agg(
+        *aliased(
+            **{name: f"bit_or(if({name} > 0, {bit}, 0))" for name in counts},
+            npxg="max(npxg)",
+            last_received_at="max(last_received_at)",
+        )
     )
     if seen.exists():
-        known = rows_for(seen, lookup(batch.select("match_id").distinct()))
-        words = known.groupBy(*_WORD).agg(*aliased(bits="bit_or(bits)"))
-        fresh = fresh.join(words, _WORD, "left").where("coalesce(bits, 0) & bit = 0")
-    return fresh.groupBy(*_WORD, *PLAYER_SEASON).agg(*aliased(bits="bit_or(bit)", **_MERGED_TOTALS))
+        earlier = rows_for(seen, lookup(batch.select("match_id").distinct()))
+        words = words.join(earlier.groupBy(*_WORD).agg(*aliased(known="bit_or(bits)")), _WORD, "left")
+    else:
+        words = words.selectExpr("*", "0L AS known")
+    return words.selectExpr("*", "~coalesce(known, 0) AS unseen").selectExpr(
+        *_WORD,
+        *PLAYER_SEASON,
+        "n_events AS bits",
+        "last_received_at",
+        "if(n_events & unseen = 0, NULL, npxg) AS npxg",
+        *(f"bigint(bit_count({name} & unseen)) AS {name}" for name in counts),
+    )
 
 
 def follow_player_totals(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
