@@ -27,6 +27,7 @@ KEY_PASS = "(pass_shot_assist IS TRUE OR pass_goal_assist IS TRUE)"
 WON_TACKLE = f"(type = 'Duel' AND duel_type = 'Tackle' AND duel_outcome IN ({literals(WON_TACKLE_OUTCOMES)}))"
 SENDING_OFF = "(foul_committed_card IN ({0}) OR bad_behaviour_card IN ({0}))".format(literals(SENDING_OFF_CARDS))
 BEFORE_SHOOT_OUT = "period IN (1, 2, 3, 4)"
+MATCH_SHOT = f"({SHOT} AND {BEFORE_SHOOT_OUT})"
 
 # Where a pass or carry ends, and a shot's expected goals as an exactly summable number that is 0 when missing.
 END_LOCATION = f"if({CARRY}, carry_end_location, pass_end_location)"

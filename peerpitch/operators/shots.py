@@ -1,10 +1,6 @@
 """Expected-goals analyses. Here a repeated row counts once, and a missing ``shot_xg`` counts as 0."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from peerpitch import metrics
 from peerpitch.functions import pitch
@@ -14,12 +10,11 @@ from peerpitch.keys import EVENT, PLAYER_SEASON, SCOPE, TEAM_SEASON
 from peerpitch.operators import playtime
 from peerpitch.operators.events import distinct_events
 from peerpitch.operators.groups import Groups, over
-from peerpitch.operators.teams import DRAW_POINTS, WIN_POINTS, covered_matches, match_sides
+from peerpitch.operators.teams import covered_matches, match_sides
 
 # The event types by which a player takes part in an attack.
 ATTACKING_ACTIONS = ("Pass", "Carry", "Dribble", "Shot")
 
-_MATCH_SHOT = f"{metrics.SHOT} AND {metrics.BEFORE_SHOOT_OUT}"
 _OUTCOME = [f"{metrics.XG} AS xg", f"{metrics.GOAL} AS is_goal"]
 
 
@@ -37,7 +32,7 @@ def _with_running_score(rows: DataFrame, order: list[str]) -> DataFrame:
 
 def xg_timeline(events: DataFrame) -> DataFrame:
     """Every shot before a shoot-out, with both sides' running goals and expected goals."""
-    shots = _timed_shots(events, _MATCH_SHOT).selectExpr(
+    shots = _timed_shots(events, metrics.MATCH_SHOT).selectExpr(
         *EVENT, "team_id", "player_id", "period", f"{seconds('elapsed_ms')} AS elapsed_seconds", "xg", "is_goal"
     )
     return _with_running_score(shots, ["event_seq"]).selectExpr(
@@ -104,71 +99,33 @@ def shot_map(events: DataFrame, cell_yards: int = 5) -> DataFrame:
     return cells.selectExpr("*", f"shots / sum(shots) {over(TEAM_SEASON)} AS shot_share")
 
 
-def _by_side(match_list: DataFrame, events: DataFrame, per_team: DataFrame, column: str) -> DataFrame:
-    """Covered matches with ``home_{column}`` and ``away_{column}`` from rows by match and team; null where absent."""
-    matches = covered_matches(match_list, events).drop("league", "season", "stage", "home_team", "away_team", "stadium")
-    picked = {f"{side}_{column}": f"max(if(team_id = {side}_team_id, {column}, NULL))" for side in ("home", "away")}
-    return matches.join(per_team, "match_id", "left").groupBy(*matches.columns).agg(*aliased(**picked))
-
-
 def rolling_form(match_list: DataFrame, events: DataFrame, n_matches: int = 5) -> DataFrame:
     """Each side's expected goals in each covered match, and its means over its last ``n_matches`` of the scope."""
     team_xg = (
-        distinct_events(events.where(_MATCH_SHOT), "team_id", f"{metrics.XG} AS xg")
+        distinct_events(events.where(metrics.MATCH_SHOT), "team_id", f"{metrics.XG} AS xg")
         .groupBy("match_id", "team_id")
         .agg(*aliased(xg="double(sum(xg))"))
     )
-    sides = match_sides(_by_side(match_list, events, team_xg, "xg")).selectExpr(
+    matches = (
+        covered_matches(match_list, events)
+        .join(team_xg, "match_id", "left")
+        .groupBy("match_id", *SCOPE, "kick_off", "home_team_id", "away_team_id", "home_score", "away_score")
+        .agg(*aliased(**{f"{side}_xg": f"sum(if(team_id = {side}_team_id, xg, 0))" for side in ("home", "away")}))
+    )
+    sides = match_sides(matches).selectExpr(
         "match_id",
         "side",
         *TEAM_SEASON,
         "kick_off",
         "goals_for",
-        "coalesce(if(side = 'home', home_xg, away_xg), 0) AS xg_for",
-        "coalesce(if(side = 'home', away_xg, home_xg), 0) AS xg_against",
+        "if(side = 'home', home_xg, away_xg) AS xg_for",
+        "if(side = 'home', away_xg, home_xg) AS xg_against",
     )
     means = {f"form_{name}": f"avg({name})" for name in ("xg_for", "xg_against", "goals_for")}
     teams = Groups.measure(sides, TEAM_SEASON)
     return teams.trailing(["kick_off", "match_id", "side"], n_matches, n_form="count(1)", **means)
 
 
-def _goal_distribution(chances: list[float]) -> np.ndarray:
-    """The probability of each number of goals from independent chances."""
-    if len(chances) <= 1:
-        return np.array([1 - chances[0], chances[0]]) if chances else np.ones(1)
-    half = len(chances) // 2
-    return np.convolve(_goal_distribution(chances[:half]), _goal_distribution(chances[half:]))
-
-
-def _result_odds(home: pa.Array, away: pa.Array) -> pa.Array:
-    """For each match, the probabilities of a home win, a draw and an away win."""
-    odds = []
-    for home_chances, away_chances in zip(home.to_pylist(), away.to_pylist(), strict=True):
-        conceded = _goal_distribution(away_chances or [])
-        margins, level = np.convolve(_goal_distribution(home_chances or []), conceded[::-1]), len(conceded) - 1
-        odds.append([margins[level + 1 :].sum(), margins[level], margins[:level].sum()])
-    return pa.array(odds, pa.list_(pa.float64()))
-
-
-def expected_points(match_list: DataFrame, events: DataFrame) -> DataFrame:
-    """Each team's points beside those it would expect if every shot scored independently with its ``shot_xg``.
-
-    The odds of a match are worked out from its distinct shots, of which the length of a match allows only so many.
-    """
-    chances = (
-        distinct_events(events.where(f"{_MATCH_SHOT} AND shot_xg >= 0 AND shot_xg <= 1"), "team_id", "shot_xg")
-        .groupBy("match_id", "team_id")
-        .agg(*aliased(chances="sort_array(collect_list(shot_xg))"))
-    )
-    odds = F.arrow_udf(_result_odds, ArrayType(DoubleType()))("home_chances", "away_chances")
-    deserved = f"{WIN_POINTS} * get(odds, if(side = 'home', 0, 2)) + {DRAW_POINTS} * get(odds, 1)"
-    return (
-        match_sides(_by_side(match_list, events, chances, "chances").withColumn("odds", odds))
-        .groupBy(*TEAM_SEASON)
-        .agg(*aliased(n_matches="count(1)", points="sum(points)", expected_points=f"sum({deserved})"))
-    )
-
-
 def xg_chain(events: DataFrame) -> DataFrame:
     """Credit each player with the non-penalty expected goals of the attacks they joined.
 

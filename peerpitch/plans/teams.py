@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerpitch.operators import elo, networks, shots, sketches, teams, threat
+from peerpitch.operators import elo, networks, odds, shots, sketches, teams, threat
 from peerpitch.sources.tables import Tables
 
 
@@ -41,7 +41,7 @@ def rolling_xg_form(spark: SparkSession, folder: str) -> DataFrame:
 def expected_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's points beside those that the shots in its matches deserved."""
     tables = Tables(spark, folder)
-    return shots.expected_points(tables.match_list, tables.match_events)
+    return odds.expected_points(tables.match_list, tables.match_events)
 
 
 def match_xg_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -651,7 +651,7 @@ def expected_points(sample):
     def goal_odds(events, team):
         odds = [1.0]
         for event in events:
-            chance = event["shot_xg"]
+            chance = event.get("shot_xg")
             counts = pick(event, "type team_id") == ("Shot", team) and 1 <= event["period"] <= 4
             if counts and chance is not None and 0 <= chance <= 1:
                 odds = [miss * (1 - chance) + hit * chance for miss, hit in zip([*odds, 0], [0, *odds])]

@@ -1,13 +1,14 @@
-"""Neighbour search, Elo and PageRank: the split forms give what brute force gives."""
+"""Neighbour search, Elo, PageRank and match odds: the split forms give what brute force gives."""
 
 import random
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from peerpitch import settings
-from peerpitch.operators import elo, neighbours, networks, threat
+from peerpitch.operators import elo, neighbours, networks, odds, threat
 from peerpitch.sources import schemas
 from tests import brute_force
 from tests.builders import KICK_OFF, by, event, events_frame, fixture, frame, match
@@ -78,6 +79,19 @@ def test_page_rank_by_joins_equals_the_linear_system(limited):
     assert_same_rows(ranked.collect(), expected, tolerance=1e-3)
 
 
+def test_odds_of_an_overlong_match_are_combined_in_stretches(spark):
+    chance = random.Random(8)
+    chances = [0.0, 1.0, 1.0, *(chance.random() / 4 for _ in range(400))]
+    shots = [
+        event("Shot", 1, shot_xg=xg, team_id=1 + n % 2, event_seq=2_000 * n - 9_000) for n, xg in enumerate(chances)
+    ]
+    tables = {"match_events": match(1, shots) + match(2, [event("Pass", 1)]), "match_list": [fixture(1), fixture(2)]}
+    found = odds.expected_points(
+        frame(spark, tables["match_list"], schemas.MATCH_LIST), events_frame(spark, tables["match_events"])
+    )
+    assert_same_rows(found.collect(), brute_force.expected_points(SimpleNamespace(table=tables.get)), tolerance=1e-12)
+
+
 def test_threat_is_zero_where_the_ball_only_circles(spark):
     def carry(start, end):
         return event("Carry", 1, location=[start, 5], carry_end_location=[end, 5])
