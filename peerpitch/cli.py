@@ -198,6 +198,8 @@ class Commands:
     @command("table", "--warehouse")
     def show(self) -> DataFrame:
         """Read a warehouse table."""
+        if self.arguments.table == feed.ASSISTS_TABLE:
+            return feed.assisted_shots(self.warehouse)
         return self.warehouse.table(self.arguments.table).read()
 
     @command("table", "--warehouse")
