@@ -123,6 +123,15 @@ def test_site_files_are_indented_utf8_with_a_final_newline(spark, tmp_path):
     }
 
 
+def test_a_write_that_fails_half_way_leaves_the_old_file(spark, tmp_path):
+    (tmp_path / "index.json").write_text("old")
+    # The last item is broken on purpose.
+    items = [("index.json", None, '{"players": []}'), ("index.json", 1, "{}"), ("index.json", 2, "{")]
+    with pytest.raises(PythonException):
+        Site(spark, str(tmp_path)).write_listings(frame(spark, items, "file_path string, sort_key int, item string"))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"index.json": "old"}
+
+
 def test_no_path_from_the_data_leaves_the_site(spark, tmp_path):
     site = Site(spark, str(tmp_path / "site"))
     files = frame(
