@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerpitch.jobs import build, compare
 from peerpitch.keys import PLAYER_SEASON, POOL
-from peerpitch.operators import comparisons, neighbours, ranking, seasons, sketches
+from peerpitch.operators import comparisons, history, neighbours, ranking, seasons, sketches
 from peerpitch.operators.events import neighbouring_seasons
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
@@ -83,7 +83,7 @@ def percentile_movers(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_percentile_history(spark: SparkSession, folder: str) -> DataFrame:
     """The forwards' percentiles as they stood after each match week."""
     tables = Tables(spark, folder)
-    return comparisons.weekly_percentiles(tables.match_events, tables.match_list, tables.position_map, tables.metrics)
+    return history.weekly_percentiles(tables.match_events, tables.match_list, tables.position_map, tables.metrics)
 
 
 def minutes_floor_sweep(spark: SparkSession, folder: str) -> DataFrame:
