@@ -1,4 +1,4 @@
-"""A harsher copy of the sample tables: more nulls, one heavily repeated event, 64-bit ids, and many namesakes."""
+"""A harsher copy of the sample tables: nulls, misplaced values, a heavily repeated event, 64-bit ids and namesakes."""
 
 import random
 from pathlib import Path
@@ -14,6 +14,14 @@ _NEVER_NULL = {
     "xg_players": "league player season team xg_player_id",
     "search_requests": "league request_id requested_at season",
 }
+# Columns that now and then take another row's value, which gives rows that no sound feed would have.
+_MISPLACED = {
+    "match_events": "type period timestamp possession team_id player_id position location pass_end_location "
+    "carry_end_location pass_outcome pass_recipient_id pass_goal_assist shot_outcome shot_type shot_xg "
+    "substitution_replacement_id bad_behaviour_card received_at",
+    "match_list": "home_team_id kick_off match_week stage",
+    "xg_players": "player position",
+}
 _WIDE_IDS = ("match_id", "file_id", "sheet_id", "request_id", "xg_player_id", "competition_id")
 _ID_OFFSET = 5 * 2**59
 
@@ -21,11 +29,19 @@ _ID_OFFSET = 5 * 2**59
 _CLASHING_NAMES = ("Tavé", "Tave", "Tave 2", "TAVE", "Tave 2 2", "Índex", "Index 2", "Tave 3", "Таве", "Tave_2")
 
 
+def _misplace(rows: list[dict], column: str, chance: random.Random) -> None:
+    filled = [(index, row[column]) for index, row in enumerate(rows) if row[column] is not None]
+    for index, value in chance.choices(filled, k=max(20, len(rows) // 200)):
+        rows[(index + chance.randint(-9, 9)) % len(rows)][column] = value
+
+
 def _roughened(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
     if name == "match_events":
         rows = list({(row["match_id"], row["event_seq"]): row for row in rows}.values())
     if name == "xg_players":
         rows = list({tuple(row.values())[:4]: row for row in rows}.values())
+    for column in _MISPLACED.get(name, "").split():
+        _misplace(rows, column, chance)
     for row in rows:
         for column in row:
             if column in _WIDE_IDS:
