@@ -27,7 +27,8 @@ METHODS = ("same_name", "shortened", "mistyped")
 MIN_TYPO_LENGTH = 6
 
 # Namesakes in one squad are told apart by position, by spelling, and by minutes played in bands of these widths.
-MINUTE_BANDS = (150, 300, 600)
+# The bands share no edges, and together they weigh as much as one of the other two hints.
+MINUTE_BANDS = (170, 350, 730)
 
 # The words of a name key, without punctuation, and with the sharp s spelt as it is in capitals.
 _WORDS = r"regexp_extract_all(regexp_replace(replace(words, 'ß', 'ss'), r'[^\p{L}\p{N} ]', ''), '[^ ]+', 0)"
@@ -105,7 +106,7 @@ def _keys(records: DataFrame, seeking: bool) -> DataFrame:
     """
     own, other = ("seeker:", "known:") if seeking else ("known:", "seeker:")
     forms = f"""array(
-        transform(array_append(if(circle_no = 0, hints, array()), ''), hint -> whole || '|' || hint),
+        array(whole),
         if(is_near, short_forms, NULL),
         if(is_near AND length(whole) >= {MIN_TYPO_LENGTH}, slips, NULL))"""
     short_forms = f"array_append(transform({_SHORT_FORMS}, form -> '{own}' || form), '{other}' || whole)"
@@ -117,16 +118,20 @@ def _keys(records: DataFrame, seeking: bool) -> DataFrame:
         .selectExpr("*", "circle_no < size(circles) - 1 AS is_near")
         .selectExpr("*", f"posexplode({forms}) AS (method_no, forms)")
         .selectExpr("*", "explode(array_distinct(forms)) AS form")
+        # In the nearest circle, full and shortened names also make a key with each hint.
+        .selectExpr("*", "inline(if(circle_no = 0 AND method_no < 2, hints, slice(hints, 1, 1))) AS (hint, weight)")
+        .where("hint IS NOT NULL")
         .selectExpr(
             *records.columns,
-            "xxhash64(circle_no, circle, method_no, form) AS key",
+            "xxhash64(circle_no, circle, method_no, form, hint) AS key",
+            "weight",
             f"circle_no * {len(METHODS)} + method_no AS tier",
         )
     )
 
 
 def _match(seekers: DataFrame, known: DataFrame) -> DataFrame:
-    """The identity that each seeking source points to most surely, and then most often. A dead heat links nobody."""
+    """The identity that each seeking source points to most surely, and then most heavily. A dead heat links nobody."""
     unique = (
         _keys(known, seeking=False)
         .groupBy("key")
@@ -135,10 +140,10 @@ def _match(seekers: DataFrame, known: DataFrame) -> DataFrame:
     )
     return (
         _keys(seekers, seeking=True)
-        .select(*_SOURCE, "key", "tier")
+        .select(*_SOURCE, "key", "tier", "weight")
         .join(lookup(unique.select("key", "identity_id")), "key")
         .groupBy(*_SOURCE, "tier", "identity_id")
-        .agg(*aliased(votes="count(1)"))
+        .agg(*aliased(votes="sum(weight)"))
         .groupBy(*_SOURCE)
         .agg(*aliased(best="min(struct(tier, -votes, identity_id))", rival="max(struct(-tier, votes, identity_id))"))
         .where("best.identity_id = rival.identity_id")
@@ -176,12 +181,14 @@ def resolve(records: DataFrame) -> DataFrame:
     ``name``, the ``circles`` in which to look for it, and perhaps a ``role`` and ``minutes``. All records of one
     source get one identity, so a single recognised season carries the others.
     """
-    bands = ", ".join(f"concat('{width}:', string(floor(minutes / {width})))" for width in MINUTE_BANDS)
+    weights = {"''": 1, "role": len(MINUTE_BANDS), "name": len(MINUTE_BANDS)}
+    weights |= {f"concat('{width}:', string(floor(minutes / {width})))": 1 for width in MINUTE_BANDS}
+    hints = ", ".join(f"struct({hint} AS hint, {weight} AS weight)" for hint, weight in weights.items())
     records = materialize(
         records.withColumn("words", text.name_key("name")).selectExpr(
             "* EXCEPT (words)",
             f"{_WORDS} AS words",
-            f"array_compact(array(role, name, {bands})) AS hints",
+            f"array({hints}) AS hints",
         )
     )
     assigned = (
