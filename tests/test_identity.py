@@ -17,6 +17,8 @@ SQUAD = {
     4: ("Dovek Voruñez", "Left Midfield"),
     5: ("Wendiro Tavozo", "Right Wing"),
     6: ("Wenzel Tavozo", "Right Wing"),
+    7: ("Álvian Oskelund", "Left Wing"),
+    8: ("Alvian Oskelund", "Left Wing"),
 }
 # Each provider id with the true person, and how the provider has them.
 LISTED = {
@@ -31,6 +33,8 @@ LISTED = {
     19: ("reserve", "2324", "Lomanega", "Quorax Falvétharn", "D"),
     20: ("reserve", "2324", "Lomanega", "Quorax Falvetharn", "D"),
     21: ("stranger", "2223", "Elsewhere Town", "Álvun Álvirßen", "F"),
+    22: (7, "2324", "Lomanega", "Álvian Oskelund", "F"),
+    23: (3, "2324", "Lomanega", "D. Voruñez", "GK"),
 }
 ON_SHEET = {"M. Tavelo": 2, "WenzelTavozo": 6, "Quorax Falvéthran": "reserve", "Oskax Hulutharn": "trialist"}
 
