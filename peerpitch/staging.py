@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,11 @@ from peerpitch.errors import PeerpitchError
 from peerpitch.functions.sql import aliased
 
 _BYTES_PER_FIELD = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,10 +52,30 @@ def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame,
     return staged, observation.get
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, and not at some later garbage collection.
+
+    A session that has its own setting for this keeps it.
+    """
+    unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def spill(rows: DataFrame) -> DataFrame:
-    """Cut a loop's lineage with a written table, which also resets the size estimates that joins compound."""
+    """Cut the lineage with a written table, which also resets the size estimates that joins compound in a loop.
+
+    Later steps read only the columns they need, and the shuffles that led here no longer take up disk.
+    """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
