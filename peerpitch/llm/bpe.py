@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding by a two-tier lookup.
 
 A pre-token that is a token itself is resolved by a minimal perfect hash. Any other is merged from its bytes, which form
-a linked list, with a heap of the adjacent pairs that are tokens. Both operators work row by row, without a shuffle.
+a linked list, with a heap of the adjacent pairs that are tokens. The operators work row by row, without a shuffle.
 """
 
 from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerpitch.errors import PeerpitchError
-from peerpitch.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of, row_slices
-from peerpitch.llm.frames import SLICE_BYTES, per_text
+from peerpitch.llm.arrays import as_binary, as_lists, as_structs, flat_bytes, offsets_of, row_slices
+from peerpitch.llm.frames import SLICE_BYTES, per_text, with_text_results
 from peerpitch.llm.perfect_hash import PerfectHash
 from peerpitch.llm.segments import ID, SEGMENT_SLICE_BYTES, SPLIT_PATTERN, SegmentEncoder
 
@@ -82,35 +83,51 @@ class Vocabulary:
         return as_binary(np.array(ids, ID), np.array(ends)[pre_tokens.offsets.to_numpy()])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids``, the tokens of each row's text. An empty or null text has none, and no string is special."""
-    encoder = SegmentEncoder(vocabulary.encode_segments)
+class _Decoder:
+    """Gathers the tokens of lists of ids. Any id without a token stands for the null at the end of the table."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        offsets, unknown = offsets_of(lists.value_lengths().fill_null(0).to_numpy()), len(self._tokens) - 1
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, ends = flat_bytes(tokens)
+        n_unknown = np.diff(offsets_of(tokens.is_null().to_numpy(zero_copy_only=False))[offsets])
+        return pc.if_else(pc.or_(lists.is_null(), n_unknown > 0), None, as_binary(data, ends[offsets]))
+
+
+def _id_lists(encoder: SegmentEncoder, texts: pa.Array) -> pa.Array:
+    ids, offsets = encoder.encode(texts)
+    return as_lists(ids.astype(np.int32), offsets)
 
-    def ids_of(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
-        return as_lists(ids.astype(np.int32), offsets)
 
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``ids``, the tokens of each row's text. An empty or null text has none, and no string is special."""
+    ids_of = partial(_id_lists, SegmentEncoder(vocabulary.encode_segments))
     return docs.withColumn("ids", per_text(ids_of, "array<int>", SEGMENT_SLICE_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of each row's ``ids``. It is null if the list is, or holds a null or unknown id."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-    is_token = tokens.is_valid().to_numpy(zero_copy_only=False)
-
-    def bytes_of(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.int64)
-        ids[(ids < 0) | (ids > unknown)] = unknown
-        data, ends = flat_bytes(tokens.take(ids))
-        faulty = lists.is_null().to_numpy(zero_copy_only=False) | (np.diff(offsets_of(~is_token[ids])[offsets]) > 0)
-        return pc.if_else(faulty, None, as_binary(data, ends[offsets]))
+    decoder = _Decoder(vocabulary)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for part in row_slices(lists.offsets.to_numpy().astype(np.int64), SLICE_BYTES // ID.itemsize):
-                yield bytes_of(lists[part])
+                yield decoder.decode(lists[part])
 
     return rows.withColumn("decoded", F.arrow_udf(apply, "binary")("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, to verify an encoding, with one Python worker to a task and not two."""
+    encoder, decoder = SegmentEncoder(vocabulary.encode_segments), _Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _id_lists(encoder, texts)
+        return as_structs(ids=ids, decoded=decoder.decode(ids))
+
+    return with_text_results(docs, there_and_back, "ids array<int>, decoded binary")

@@ -102,8 +102,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document its number of tokens, and digests of their ids and of the bytes they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(RANKS))
-    encoded = bpe.encode(_documents(spark, folder), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(_documents(spark, folder), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -92,6 +92,10 @@ def test_odd_rows_make_the_round_trip(cramped_spark, vocabulary):
     assert bpe.decode(bpe.encode(table(cramped_spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_a_round_trip_encodes_once(spark, vocabulary):
+    assert plan_of(bpe.encode_and_decode(table(spark, [(1, "a")]), vocabulary)).count("apply(") == 1
+
+
 def test_faulty_ids_decode_to_null_and_faulty_bytes_are_replaced(spark, vocabulary):
     lists = [[64], None, [64, None], [], [-1], [64, 10**6], [65]]
     rows = bpe.decode(table(spark, [(ids,) for ids in lists], "ids array<int>").coalesce(1), vocabulary)
