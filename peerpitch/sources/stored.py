@@ -79,24 +79,25 @@ class StoredTable:
         batches = [batch for batch in commit["batches"] if batch["number"] > after]
         if not batches:
             return self.read().limit(0)
-        rows = self._scan("rows", schema, (batch["number"] for batch in batches))
-        replacing = defaultdict(list)
-        for batch in batches[1:]:
-            if batch["replaces"]:
-                replacing[tuple(batch["replaces"])].append(batch["number"])
-        for key, numbers in replacing.items():
-            newer = self._scan("replaced", StructType([schema[name] for name in key]), numbers)
-            same_key = [rows[name] == newer[name] for name in key]
-            rows = rows.join(newer, [*same_key, rows["batch"] < newer["batch"]], "left_anti")
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._live_rows(schema, batches).selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows. Columns are matched by name, and one that a batch lacks reads as null."""
         self._write(rows, self._commit(), progress)
 
-    def replace(self, rows: DataFrame, keys: DataFrame, progress: int | None = None) -> None:
-        """In one step, retire every stored row that matches a row of ``keys`` on its columns, and add ``rows``."""
+    def replace(self, rows: DataFrame, keys: DataFrame, progress: int | None = None, prune: bool = False) -> None:
+        """In one step, retire every stored row that matches a row of ``keys`` on its columns, and add ``rows``.
+
+        With ``prune`` the stored keys are read first, and batches that lose their last row are never read again.
+        """
         commit = self._commit()
+        if prune and commit["batches"]:
+            current = self._live_rows(StructType.fromJson(commit["schema"]), commit["batches"])
+            left = current.join(keys, keys.columns, "left_anti").select("batch").distinct()
+            live = {row.batch for row in left.collect()}
+            # A spent batch stays listed only as long as its keys may still retire rows of an older one.
+            listed = (batch for batch in commit["batches"] if live and batch["number"] >= min(live))
+            commit = {**commit, "batches": [{**batch, "spent": batch["number"] not in live} for batch in listed]}
         self._write(rows, commit, progress, keys if commit["batches"] else None)
 
     def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
@@ -108,6 +109,18 @@ class StoredTable:
         if len(self._commit()["batches"]) > max_batches:
             self.overwrite(self.read().hint("rebalance", *self._partition_by))
 
+    def _live_rows(self, schema: StructType, batches: Sequence[dict]) -> DataFrame:
+        rows = self._scan("rows", schema, (batch["number"] for batch in batches if not batch.get("spent")))
+        replacing = defaultdict(list)
+        for batch in batches[1:]:
+            if batch["replaces"]:
+                replacing[tuple(batch["replaces"])].append(batch["number"])
+        for key, numbers in replacing.items():
+            newer = self._scan("replaced", StructType([schema[name] for name in key]), numbers)
+            same_key = [rows[name] == newer[name] for name in key]
+            rows = rows.join(newer, [*same_key, rows["batch"] < newer["batch"]], "left_anti")
+        return rows
+
     def _commit(self) -> dict:
         version = self.version()
         return json.loads(self._commit_file(version).read_text()) if version >= 0 else _NOTHING_COMMITTED

@@ -43,6 +43,14 @@ def test_append_replace_and_compact(spark, table):
     assert (contents(table.read()), table.progress(), first.count()) == (expected, 7, 4)
 
 
+def test_a_spent_batch_is_not_read_but_still_retires_older_rows(spark, table):
+    table.append(frame(spark, [(1, "a"), (2, "b"), (3, "c")], ROW))
+    table.replace(frame(spark, [(1, "d")], ROW), frame(spark, [(1,), (2,)], "key bigint"), prune=True)
+    table.replace(frame(spark, [(1, "e")], ROW), frame(spark, [(1,)], "key bigint"), prune=True)
+    assert contents(table.read()) == [(1, "e"), (3, "c")]
+    assert not any("rows/batch=0000000001" in path for path in table.read().inputFiles())
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table, monkeypatch):
     table.append(frame(spark, [(1, "old")], ROW))
     new = frame(spark, [(1, "new")], ROW)
