@@ -10,9 +10,9 @@ class PeerpitchError(Exception):
 class MissingColumnsError(PeerpitchError):
     """The events lack columns that the metrics need."""
 
-    def __init__(self, columns: Iterable[str]):
+    def __init__(self, columns: Iterable[str], source: str = "events"):
         self.columns = sorted(columns)
-        super().__init__(f"events lack required columns: {', '.join(self.columns)}")
+        super().__init__(f"{source} lack required columns: {', '.join(self.columns)}")
 
 
 class UnwritableColumnError(PeerpitchError):
@@ -43,5 +43,9 @@ class ChartError(PeerpitchError):
     """The chart definition names an unknown metric or category."""
 
 
+class FolderClashError(PeerpitchError):
+    """Several scopes would be published in one folder of the site."""
+
+
 class PlayerNotInPoolError(PeerpitchError):
     """The player asked for is not in the comparison pool."""

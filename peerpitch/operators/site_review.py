@@ -116,7 +116,8 @@ def upgraded_documents(plans: DataFrame, categories: Sequence[Category], generat
             new.setdefault(name, value)
             if name == "category":
                 new["category_key"] = keys[value]
-        return new if new.get("higher_is_better") is not None else {**new, "higher_is_better": True}
+        new.setdefault("higher_is_better", True)
+        return new
 
     def upgrade(body: str) -> str:
         old = json.loads(body, parse_constant=lambda _: None)
