@@ -17,14 +17,18 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """Add ``document``: the text parsed as ``schema``, or null unless the whole text is one such JSON value.
 
     ``from_json`` alone returns the leading part of a broken text and ignores whatever follows a complete value.
-    The text is therefore parsed inside an envelope, whose last field is reached only if nothing is left over.
-    The generator around it keeps Spark from parsing again for every filter on the result.
+    The text is therefore parsed inside an envelope, a map that must come out with exactly its own two keys. They hold
+    the text's hash, so no text can close the envelope and forge them. The generator around it keeps Spark from parsing
+    again for every filter on the result.
     """
-    envelope = f"""concat('{{"_values":[', {text}, '],"_complete":true}}')"""
-    fields = literal(f"_values array<{schema}>, _complete boolean, _broken string")
+    envelope = """concat('{"_values":{"<', _seal, '":', _text, ',">', _seal, '":null}}')"""
+    fields = literal(f"_values map<string, {schema}>, _broken string")
     options = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_broken'"
+    sealed = "_broken IS NULL AND map_keys(_values) = array('<' || _seal, '>' || _seal)"
     return (
-        rows.selectExpr("*", f"inline(array(from_json({envelope}, {fields}, map({options}))))")
-        .selectExpr("*", "if(_complete AND _broken IS NULL AND size(_values) = 1, get(_values, 0), NULL) AS document")
-        .drop("_values", "_complete", "_broken")
+        rows.selectExpr("*", f"{text} AS _text")
+        .selectExpr("*", "hex(xxhash64(_text)) AS _seal")
+        .selectExpr("*", f"inline(array(from_json({envelope}, {fields}, map({options}))))")
+        .selectExpr("*", f"if({sealed}, get(map_values(_values), 0), NULL) AS document")
+        .drop("_text", "_seal", "_values", "_broken")
     )

@@ -9,10 +9,10 @@ from peerpitch.keys import EVENT, SCOPE
 from peerpitch.operators.events import events_per_match
 from peerpitch.operators.filters import only, without
 from peerpitch.operators.groups import first_rows
-from peerpitch.sources.deliveries import as_stored_events, delivered_events, with_fault
-from peerpitch.sources.schemas import EVENT_TYPES
+from peerpitch.sources.deliveries import as_stored_events, one_row_per_file, parse_deliveries
+from peerpitch.sources.schemas import in_stored_layout
 from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order
-from peerpitch.staging import lookup, materialize, materialize_measuring, spread
+from peerpitch.staging import lookup, materialize, materialize_measuring, spill, spread
 
 # An event counts as revised if any of these differs.
 _COMPARED = f"struct(period, timestamp, type, player_id, pass_outcome, shot_outcome, {not_nan('shot_xg')} AS shot_xg)"
@@ -22,14 +22,13 @@ def adopt_cache(cache: DataFrame, warehouse: Warehouse) -> None:
     """Copy the cached matches that the event table lacks into it. The cache itself is never written to."""
     if warehouse.events.exists():
         cache = without(cache, match_ids(warehouse.events.read()))
-    warehouse.events.append(gathered_by_scope(cache))
+    warehouse.events.append(gathered_by_scope(in_stored_layout(cache)))
 
 
-def _newest_files(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``file_id`` of each stored match's last readable delivery, with the match's scope."""
-    offered = stored.select("match_id", *SCOPE).distinct().join(files.select("match_id", "file_id"), "match_id")
+def _newest_files(parsed: DataFrame) -> DataFrame:
+    """The ``file_id`` of each match's last readable delivery, with the match's scope."""
     return lookup(
-        with_fault(files.join(lookup(offered.drop("match_id")), "file_id"))
+        one_row_per_file(parsed)
         .where("fault IS NULL")
         .groupBy("match_id", *SCOPE)
         .agg(*aliased(file_id="max(struct(fetched_at, file_id)).file_id"))
@@ -60,12 +59,12 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     All matches are replaced in one commit, and only their own events are written; merging the same deliveries
     again writes nothing. An event is known by its ``event_seq`` and is stored once.
     """
-    stored, files = warehouse.events.read(), spread(files)
-    extra_keys = [name for name, data_type in stored.dtypes if name not in EVENT_TYPES and data_type == "string"]
-    newest = _newest_files(files, stored)
-    elements = delivered_events(files.drop("match_id").join(newest, "file_id"), extra_keys)
-    once = first_rows(elements.where("event_seq IS NOT NULL"), EVENT, ["element_no"], 1, "copy_no")
-    delivered = materialize(as_stored_events(once, extra_keys))
+    stored = warehouse.events.read()
+    offered = stored.select("match_id", *SCOPE).distinct().join(files.select("match_id", "file_id"), "match_id")
+    parsed = spill(parse_deliveries(spread(files).join(lookup(offered.drop("match_id")), "file_id")))
+    newest = _newest_files(parsed)
+    elements = parsed.join(newest, "file_id", "left_semi").where("event_seq IS NOT NULL")
+    delivered = materialize(as_stored_events(first_rows(elements, EVENT, ["element_no"], 1, "copy_no")))
     changes, counts = materialize_measuring(
         _compare(stored.join(newest, ["match_id", *SCOPE], "left_semi"), delivered), n_due="count_if(NOT is_merged)"
     )

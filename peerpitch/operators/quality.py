@@ -71,19 +71,29 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def event_types(events: DataFrame) -> DataFrame:
-    """How often each exact event type occurs in each scope, with its first event as an example."""
+    """How often each exact event type occurs in each scope, with its first event as an example.
+
+    Events are reduced to numbers alone, which needs no sort, and the few examples are fetched afterwards.
+    """
     example = f"""struct(event_id AS example_event_id, player AS example_player,
         {not_nan(pitch.x_of("location"))} AS example_x, {not_nan(pitch.y_of("location"))} AS example_y,
         {not_nan("shot_xg")} AS example_xg)"""
-    return (
+    kinds = lookup(
         events.groupBy("match_id", *SCOPE, "type")
-        .agg(*aliased(n_events="count(1)", example=f"min_by({example}, event_seq)"))
+        .agg(*aliased(n_events="count(1)", first_seq="min(event_seq)"))
         .groupBy(*SCOPE, "type")
-        .agg(*aliased(n_events="sum(n_events)", n_matches="count(1)", example="min_by(example, match_id)"))
-        .selectExpr(
-            "* EXCEPT (example)", f"row_number() {over(SCOPE, ['n_events DESC', 'type'])} AS type_rank", "example.*"
+        .agg(
+            *aliased(
+                n_events="sum(n_events)",
+                n_matches="count(1)",
+                event_seq="min_by(first_seq, match_id)",
+                match_id="min(match_id)",
+            )
         )
+        .selectExpr("*", f"row_number() {over(SCOPE, ['n_events DESC', 'type'])} AS type_rank")
     )
+    with_examples = events.selectExpr(*EVENT, f"{example} AS example").join(kinds, EVENT)
+    return with_examples.selectExpr(*SCOPE, "type", "n_events", "n_matches", "type_rank", "example.*").distinct()
 
 
 def example_events(events: DataFrame, n: int = 5) -> DataFrame:
@@ -119,6 +129,7 @@ def delivered_columns(files: DataFrame) -> DataFrame:
     """Every key that has a value in a readable match file. One nested value anywhere marks it as ``dropped``."""
     return (
         delivered_values(files)
+        .where("column_name IS NOT NULL")
         .groupBy("column_name")
         .agg(*aliased(n_files="count(DISTINCT file_id)", n_values="count(1)", n_nested="count_if(is_nested)"))
         .selectExpr("*", "n_nested > 0 AS dropped")

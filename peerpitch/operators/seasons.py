@@ -85,10 +85,10 @@ def season_totals(
     return combine_parts(season_parts(events, keys, totals), keys, totals)
 
 
-def season_totals_from_tallies(tallies: DataFrame) -> DataFrame:
-    """:func:`season_totals` from tallies that are split by position and carry the standard totals."""
+def match_parts_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The :func:`season_parts` of each player and match, from tallies split by position with the standard totals."""
     counted = {"position_events": "n_events", **{name: name for name in metrics.TOTALS}}
-    return combine_parts(_parts(tallies, counted, appearances_from_tallies(tallies), PLAYER_SEASON), PLAYER_SEASON)
+    return _parts(tallies, counted, appearances_from_tallies(tallies), ["match_id", *PLAYER_SEASON])
 
 
 def with_rates(totals: DataFrame, *leading: str) -> DataFrame:

@@ -52,6 +52,11 @@ def match_file_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def typed_event_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every flat key of the deliveries, known or new, under its own type, and profile what was stored."""
+    return ingest.store_typed_values(Tables(spark, folder).match_files, Warehouse.scratch(spark))
+
+
 def dropped_columns_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every key that the deliveries fill, and whether it is nested and so must be dropped."""
     return ingest.audit_delivered_columns(Tables(spark, folder).match_files, Warehouse.scratch(spark))
@@ -73,7 +78,7 @@ def match_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_cache_inspection(spark: SparkSession, folder: str) -> DataFrame:
     """How often each event type occurs in each season, with its first event as an example."""
-    return providers.inspect_events(Tables(spark, folder).match_events, Warehouse.scratch(spark))
+    return providers.inspect_events(Tables(spark, folder).raw_match_events, Warehouse.scratch(spark))
 
 
 def example_events(spark: SparkSession, folder: str) -> DataFrame:

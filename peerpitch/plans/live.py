@@ -53,4 +53,4 @@ def stream_assisted_shots(spark: SparkSession, folder: str) -> DataFrame:
     """Each shot paired with its key pass, where the two arrive within ten minutes of each other."""
     warehouse = Warehouse.scratch(spark)
     feed.follow_assisted_shots(_event_feed(Tables(spark, folder)), warehouse).awaitTermination()
-    return feed.assisted_shots(warehouse)
+    return warehouse.table(feed.ASSISTS_TABLE).read()

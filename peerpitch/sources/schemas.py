@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from peerpitch.errors import MissingColumnsError
-from peerpitch.functions.sql import quoted
+from peerpitch.functions.sql import literal, quoted
 
 EVENT_TYPES = {
     "event_id": "string",
@@ -49,6 +49,10 @@ EVENT_TYPES = {
     "received_at": "timestamp_ntz",
 }
 
+# Stored events keep whatever else the provider sent that is flat as one JSON object, such as {"duration":1.5}.
+EXTRAS = "extras"
+STORED_COLUMNS = (*EVENT_TYPES, EXTRAS)
+
 # Event columns that ingest stamps on; all others come from the provider's file.
 STAMPED_COLUMNS = ("match_id", "competition_id", "season_id", "received_at")
 
@@ -84,11 +88,15 @@ REQUIRED_PROVIDER_COLUMNS = (
 )
 REQUIRED_COLUMNS = ("match_id", "competition_id", "season_id", "event_seq", *REQUIRED_PROVIDER_COLUMNS)
 
+# A season may well pass without a card or a dribble, but without these it has no player to rank.
+ESSENTIAL_COLUMNS = ("type", "player_id", "team_id", "period", "timestamp")
+
 MATCH_EVENTS = ", ".join(f"{name} {data_type}" for name, data_type in EVENT_TYPES.items())
 MATCH_LIST = """match_id bigint, competition_id bigint, season_id bigint, league string, season string, stage string,
     match_week int, kick_off timestamp_ntz, home_team_id bigint, home_team string, away_team_id bigint,
     away_team string, home_score int, away_score int, stadium string"""
 MATCH_FILES = "file_id bigint, match_id bigint, fetched_at timestamp_ntz, body string"
+AERIAL_DUELS = "match_id bigint, event_seq bigint, winner_team_id bigint, winner_id bigint"
 PUBLISHED_FILES = "file_path string, body string"
 STAT_FILES = """sheet_id bigint, league string, season string, team string, stat_type string,
     fetched_at timestamp_ntz, body string"""
@@ -127,3 +135,13 @@ def conform_events(events: DataFrame) -> DataFrame:
         for name, data_type in EVENT_TYPES.items()
     ]
     return events.selectExpr(*standard, *(quoted(name) for name in found if name not in EVENT_TYPES))
+
+
+def in_stored_layout(events: DataFrame) -> DataFrame:
+    """Conformed events with their unknown columns gathered in ``extras``, unless that is their only one."""
+    unknown = {name: data_type for name, data_type in events.dtypes if name not in EVENT_TYPES}
+    if unknown == {EXTRAS: "string"}:
+        return events.selectExpr(*STORED_COLUMNS)
+    fields = ", ".join(f"{literal(name)}, {quoted(name)}" for name in unknown)
+    gathered = f"nullif(to_json(named_struct({fields}), map('ignoreNullFields', 'true')), '{{}}')"
+    return events.selectExpr(*EVENT_TYPES, f"string({gathered if unknown else 'NULL'}) AS {EXTRAS}")

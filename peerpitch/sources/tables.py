@@ -37,10 +37,15 @@ class Tables:
     def has(self, name: str) -> bool:
         return SharedPath(self.spark, self.path(name)).exists()
 
+    @cached_property
+    def raw_match_events(self) -> DataFrame:
+        """The event cache with the columns and types that it is stored with."""
+        return self.spark.read.parquet(self.path("match_events"))
+
     @cached_property
     def match_events(self) -> DataFrame:
         """The event cache. Raises an error that names every required column it lacks."""
-        return schemas.conform_events(self.spark.read.parquet(self.path("match_events")))
+        return schemas.conform_events(self.raw_match_events)
 
     @cached_property
     def match_events_or_empty(self) -> DataFrame:
@@ -57,6 +62,11 @@ class Tables:
     def match_files(self) -> DataFrame:
         return self._table_or_files("match_files", schemas.MATCH_FILES, landing.read_match_files)
 
+    @cached_property
+    def aerial_duels(self) -> DataFrame | None:
+        """Who won each aerial duel, if the provider says."""
+        return self._table("aerial_duels", schemas.AERIAL_DUELS) if self.has("aerial_duels") else None
+
     @cached_property
     def stat_files(self) -> DataFrame:
         return self._table_or_files("stat_files", schemas.STAT_FILES, landing.read_stat_files)

@@ -11,6 +11,7 @@ from peerpitch.staging import scratch_folder
 
 EVENTS_TABLE = "events"
 LIVE_EVENTS_TABLE = "live_events"
+TYPED_VALUES_TABLE = "typed_values"
 
 # A write may make this many times the files that it must before its rows are shuffled to avoid that.
 _TOLERATED_SCATTER = 4
@@ -50,11 +51,11 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> StoredTable:
-        """Event tables have one folder per scope, and their every write is read back and counted."""
+        """Event tables have one folder per scope. Every write of events or their values is read back and counted."""
         path = f"{self.folder}/tables/{name}"
         if name in (EVENTS_TABLE, LIVE_EVENTS_TABLE):
             return StoredTable(self.spark, path, partition_by=SCOPE, verify=True)
-        return StoredTable(self.spark, path)
+        return StoredTable(self.spark, path, verify=name == TYPED_VALUES_TABLE)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` and return them as read back from it."""

@@ -8,10 +8,10 @@ from peerpitch import metrics
 from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
 from peerpitch.keys import SCOPE
-from peerpitch.sources.deliveries import as_stored_events, delivered_events, with_fault
+from peerpitch.sources.deliveries import as_stored_events, one_row_per_file, parse_deliveries
 from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse, in_scope_order
 from peerpitch.staging import lookup, materialize, run_together, spread
-from peerpitch.streaming.runner import apply_once, rows_for, start, start_stateful
+from peerpitch.streaming.runner import apply_once, log_once, rows_for, start, start_stateful, touched_by
 
 DELIVERIES_TABLE = "live_deliveries"
 QUARANTINE_TABLE = "live_quarantined_deliveries"
@@ -24,8 +24,6 @@ LATE_AFTER = "3 hours"
 # A shot and its key pass are paired if they arrive within this time of each other.
 PAIRING_WINDOW = "10 minutes"
 
-_ASSISTS = """match_id bigint, shot_seq bigint, pass_seq bigint, shooter_id bigint, passer_id bigint,
-    xg double, is_goal boolean, paired_at timestamp_ntz"""
 # Over a match's deliveries: the earliest readable one, if the match is listed.
 _CHOSEN_FILE = "min(if(fault IS NULL AND listed, struct(fetched_at, file_id), NULL)).file_id"
 
@@ -46,9 +44,9 @@ def follow_deliveries(
     events = warehouse.table(LIVE_EVENTS_TABLE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
+        parsed = materialize(parse_deliveries(spread(batch)))
         screened = materialize(
-            with_fault(batch)
+            one_row_per_file(parsed)
             .join(match_list.select("match_id", *SCOPE), "match_id", "left")
             .selectExpr("file_id", "match_id", *SCOPE, "fetched_at", "fault", "competition_id IS NOT NULL AS listed")
         )
@@ -63,8 +61,8 @@ def follow_deliveries(
             rivals = rows_for(deliveries, screened.select("match_id").distinct())
             chosen = rivals.groupBy("match_id").agg(*aliased(file_id=_CHOSEN_FILE))
             winners = lookup(screened.join(chosen, ["match_id", "file_id"]).select("file_id", "match_id", *SCOPE))
-            bodies = in_scope_order(batch.drop("match_id").join(winners, "file_id"))
-            return as_stored_events(delivered_events(bodies)), winners.select("match_id")
+            chosen = as_stored_events(parsed.drop("match_id").join(winners, "file_id"))
+            return in_scope_order(chosen), winners.select("match_id")
 
         def store() -> None:
             apply_once(deliveries, batch_id, lambda: (screened, None))
@@ -127,67 +125,50 @@ def follow_volume(
     return start_stateful(hourly.writeStream.outputMode("update").foreachBatch(upsert), warehouse, VOLUME_TABLE, every)
 
 
-def follow_assisted_shots(
-    events: DataFrame, warehouse: Warehouse, every: str | None = None, disorder: str = "1 hour"
-) -> StreamingQuery:
-    """Append each shot and its key pass to ``live_assisted_shots`` once, if they arrive close together.
-
-    The feed must come in order of ``received_at``, give or take ``disorder``. State then stays bounded, because a
-    pass is forgotten as soon as no shot can still claim it.
-    """
-    # Watermarks need an instant, and this conversion does not depend on the session's time zone.
-    arrived = f"""timestamp_seconds({_seconds("received_at - TIMESTAMP_NTZ '1970-01-01'")})"""
-    timed = events.selectExpr("*", f"{arrived} AS arrived").withWatermark("arrived", disorder)
-    shots = (
-        timed.where(f"{metrics.SHOT} AND shot_key_pass_id IS NOT NULL")
-        .selectExpr(
-            "match_id",
-            "shot_key_pass_id AS pass_id",
-            "event_seq AS shot_seq",
-            "player_id AS shooter_id",
-            f"{not_nan('shot_xg')} AS xg",
-            f"{metrics.GOAL} AS is_goal",
-            "received_at AS shot_received_at",
-            "arrived AS shot_arrived",
-        )
-        .dropDuplicates(["match_id", "shot_seq", "shot_arrived"])
-    )
-    passes = timed.where("type = 'Pass'").selectExpr(
-        "match_id AS pass_match_id",
-        "event_id",
-        "event_seq AS pass_seq",
-        "player_id AS passer_id",
-        "received_at",
-        "arrived AS pass_arrived",
-    )
-    pairs = (
-        shots.join(
-            passes,
-            F.expr(
-                f"""match_id = pass_match_id AND pass_id = event_id
-                AND pass_arrived >= shot_arrived - INTERVAL {PAIRING_WINDOW}
-                AND pass_arrived <= shot_arrived + INTERVAL {PAIRING_WINDOW}"""
-            ),
-        )
+def _completed_pairs(seen: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of a shot and its key pass of which the later one was first seen in this batch."""
+    once = seen.groupBy(*seen.drop("micro_batch").columns).agg(*aliased(first_batch="min(micro_batch)"))
+    shots, passes = once.where("is_shot").alias("shot"), once.where("NOT is_shot").alias("pass")
+    return (
+        shots.join(passes, ["match_id", "pass_id"])
+        .where(f"greatest(shot.first_batch, pass.first_batch) = {batch_id}")
+        .where(f"abs(shot.received_at - pass.received_at) <= INTERVAL {PAIRING_WINDOW}")
         .selectExpr(
             "match_id",
-            "shot_seq",
-            "pass_seq",
-            "shooter_id",
-            "passer_id",
-            "xg",
-            "is_goal",
-            "greatest(shot_received_at, received_at) AS paired_at",
-            "shot_arrived",
+            "shot.event_seq AS shot_seq",
+            "pass.event_seq AS pass_seq",
+            "shot.player_id AS shooter_id",
+            "pass.player_id AS passer_id",
+            "shot.xg",
+            "shot.is_goal",
+            "greatest(shot.received_at, pass.received_at) AS paired_at",
         )
-        # Few passes are key passes, so their copies are dropped here and not in a second state store of all passes.
-        .dropDuplicates(["match_id", "shot_seq", "pass_seq", "shot_arrived"])
-        .drop("shot_arrived")
     )
-    writer = pairs.writeStream.format("parquet").option("path", warehouse.table(ASSISTS_TABLE).path)
-    return start_stateful(writer, warehouse, ASSISTS_TABLE, every)
 
 
-def assisted_shots(warehouse: Warehouse) -> DataFrame:
-    """The pairs that :func:`follow_assisted_shots` has committed."""
-    return warehouse.spark.read.schema(_ASSISTS).parquet(warehouse.table(ASSISTS_TABLE).path)
+def follow_assisted_shots(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append each shot and its key pass to ``live_assisted_shots`` once, if they were received close together.
+
+    Files may be read in any order, and a watermark would drop the rows of those read late. So the query keeps no state.
+    Each batch adds the keys of its shots and passes to a table, without copies, and reads back only its own matches.
+    """
+    table, seen = warehouse.table(ASSISTS_TABLE), warehouse.table(f"{ASSISTS_TABLE}_seen")
+
+    def completed(batch_id: int) -> tuple[DataFrame, None]:
+        return _completed_pairs(rows_for(seen, touched_by(batch_id, seen, ["match_id"])), batch_id), None
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log_once(seen, batch_id, batch.distinct())
+        apply_once(table, batch_id, lambda: completed(batch_id))
+
+    halves = events.where(f"type = 'Pass' OR {metrics.SHOT} AND shot_key_pass_id IS NOT NULL").selectExpr(
+        "match_id",
+        f"if({metrics.SHOT}, shot_key_pass_id, event_id) AS pass_id",
+        f"{metrics.SHOT} AS is_shot",
+        "event_seq",
+        "player_id",
+        f"{not_nan('shot_xg')} AS xg",
+        f"{metrics.GOAL} AS is_goal",
+        "received_at",
+    )
+    return start(halves.writeStream.foreachBatch(apply), warehouse, ASSISTS_TABLE, every)

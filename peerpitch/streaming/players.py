@@ -1,6 +1,6 @@
 """Live player figures from an event feed that repeats and delays events. No event is ever too late."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,7 @@ from peerpitch.operators import playtime, ranking, seasons
 from peerpitch.sources.stored import StoredTable
 from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import lookup, materialize
-from peerpitch.streaming.runner import apply_once, rows_for, start
+from peerpitch.streaming.runner import apply_once, log_once, rows_for, start, touched_by
 
 TOTALS_TABLE = "live_player_totals"
 MINUTES_TABLE = "live_match_minutes"
@@ -95,51 +95,29 @@ def live_totals(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(TOTALS_TABLE).read().selectExpr(*PLAYER_SEASON, *definitions.reported(_MERGED_TOTALS))
 
 
-def _follow_tallies(
-    events: DataFrame,
-    tally: Callable[[DataFrame], DataFrame],
-    unit: list[str],
-    derive: Callable[[DataFrame], DataFrame],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Keep the table ``name`` equal to ``derive`` of the tallies of all events so far.
-
-    Each batch is reduced to tallies and appended. The rows of every ``unit`` (match or scope) that it touched are
-    then derived again from that unit's tallies, by the batch operators, and replace the unit's stored rows.
-    """
-    tallies, table = warehouse.table(f"{name}_tallies"), warehouse.table(name)
-
-    def rederived(batch_id: int) -> tuple[DataFrame, DataFrame]:
-        touched = lookup(tallies.read().where(f"micro_batch = {batch_id}").select(*unit).distinct())
-        return derive(rows_for(tallies, touched)), touched
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        reduced = tally(batch).selectExpr("*", f"{batch_id}L AS micro_batch")
-        apply_once(tallies, batch_id, lambda: (reduced, None))
-        apply_once(table, batch_id, lambda: rederived(batch_id))
-
-    return start(events.writeStream.foreachBatch(apply), warehouse, name, every)
-
-
 def follow_match_minutes(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep players' minutes in ``live_match_minutes``: ``open`` until both halves have ended, then ``final``.
 
     A substitution, card or whistle that arrives after that still revises the match.
     """
+    tallies, table = warehouse.table(f"{MINUTES_TABLE}_tallies"), warehouse.table(MINUTES_TABLE)
 
-    def derive(tallies: DataFrame) -> DataFrame:
-        return playtime.appearances_from_tallies(tallies).selectExpr(
+    def derive(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = playtime.appearances_from_tallies(rows_for(tallies, matches)).selectExpr(
             "match_id",
             "player_id",
             "if(match_end_ms IS NULL, 'open', 'final') AS status",
             f"if(match_end_ms IS NULL, NULL, {minutes('played_ms')}) AS minutes",
             "if(match_end_ms IS NULL, NULL, sent_off) AS sent_off",
         )
+        return rows, matches
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log_once(tallies, batch_id, playtime.tally_events(batch))
+        apply_once(table, batch_id, lambda: derive(touched_by(batch_id, tallies, ["match_id"])))
 
     needed = events.select(*playtime.TIMING_COLUMNS)
-    return _follow_tallies(needed, playtime.tally_events, ["match_id"], derive, warehouse, MINUTES_TABLE, every)
+    return start(needed.writeStream.foreachBatch(apply), warehouse, MINUTES_TABLE, every)
 
 
 def follow_percentiles(
@@ -153,18 +131,30 @@ def follow_percentiles(
 ) -> StreamingQuery:
     """Keep a position group's percentiles in ``live_percentiles`` equal to a batch run over the events so far.
 
-    A touched pool is replaced whole, so players enter it, leave it, and move when only their peers have played.
+    A batch is reduced to tallies. Only its own matches are derived again from those, and only the people in them are
+    added up again. A touched pool is then ranked and replaced whole, so players enter it, leave it, and move when only
+    their peers have played.
     """
+    tallies, parts, players, table = (
+        warehouse.table(PERCENTILES_TABLE + suffix) for suffix in ("_tallies", "_parts", "_players", "")
+    )
 
-    def tally(batch: DataFrame) -> DataFrame:
-        return playtime.tally_events(batch, "position", **definitions.TOTALS)
+    def added_up(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+        people = lookup(rows_for(parts, matches).select(*PLAYER_SEASON).distinct())
+        merged = seasons.merge_parts(rows_for(parts, people), PLAYER_SEASON)
+        return seasons.with_rates(seasons.combine_parts(merged, PLAYER_SEASON)), people
 
-    def derive(tallies: DataFrame) -> DataFrame:
-        player_seasons = seasons.with_rates(seasons.season_totals_from_tallies(tallies))
-        members = ranking.pool_members(player_seasons, position_map, min_minutes, group)
-        return ranking.peer_percentiles(members, metrics).selectExpr(
-            *PLAYER_SEASON, "metric", "value", "percentile", "n_ranked"
-        )
+    def ranked(scopes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        members = ranking.pool_members(rows_for(players, scopes), position_map, min_minutes, group)
+        standing = ranking.peer_percentiles(members, metrics)
+        return standing.selectExpr(*PLAYER_SEASON, "metric", "value", "percentile", "n_ranked"), scopes
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log_once(tallies, batch_id, playtime.tally_events(batch, "position", **definitions.TOTALS))
+        matches = touched_by(batch_id, tallies, ["match_id"])
+        apply_once(parts, batch_id, lambda: (seasons.match_parts_from_tallies(rows_for(tallies, matches)), matches))
+        apply_once(players, batch_id, lambda: added_up(matches))
+        apply_once(table, batch_id, lambda: ranked(touched_by(batch_id, tallies, SCOPE)))
 
     needed = events.select(*playtime.TIMING_COLUMNS, "position", *definitions.INPUT_COLUMNS)
-    return _follow_tallies(needed, tally, SCOPE, derive, warehouse, PERCENTILES_TABLE, every)
+    return start(needed.writeStream.foreachBatch(apply), warehouse, PERCENTILES_TABLE, every)

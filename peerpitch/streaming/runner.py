@@ -1,7 +1,7 @@
 """Reading feeds, starting queries, and writing their micro-batches exactly once."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +11,7 @@ from peerpitch.functions.sql import aliased
 from peerpitch.sources.paths import SharedPath
 from peerpitch.sources.stored import StoredTable
 from peerpitch.sources.warehouse import Warehouse
+from peerpitch.staging import lookup
 
 # A table that a stream updates is rewritten as one batch once it has this many, to keep reads quick.
 COMPACT_AFTER = 64
@@ -80,6 +81,16 @@ def apply_once(table: StoredTable, batch_id: int, change: Callable[[], tuple[Dat
     table.compact(COMPACT_AFTER)
 
 
+def log_once(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
+    """Append rows marked with their ``micro_batch``, unless the table has taken that batch already."""
+    apply_once(table, batch_id, lambda: (rows.selectExpr("*", f"{batch_id}L AS micro_batch"), None))
+
+
+def touched_by(batch_id: int, table: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of what :func:`log_once` added for a batch."""
+    return lookup(table.read().where(f"micro_batch = {batch_id}").select(*keys).distinct())
+
+
 def rows_for(table: StoredTable, keys: DataFrame) -> DataFrame:
     """The stored rows with one of these integer keys. Files outside the range of the keys are skipped unread."""
     ranges = {name: f"array(coalesce(min({name}), 1), coalesce(max({name}), 0))" for name in keys.columns}

@@ -85,6 +85,25 @@ def dropped_columns_ledger(sample):
         yield key, len({file for file, _ in values}), len(values), n_nested, n_nested > 0
 
 
+def typed_event_store(sample):
+    def type_of(items):
+        if items and all(isinstance(item, bool) for item in items):
+            return "boolean"
+        if not items or any(type(item) not in (int, float) for item in items):
+            return "string"
+        return "bigint" if all(item % 1 == 0 and -(2**63) <= item < 2**63 for item in items) else "double"
+
+    delivered = [element for file in sample.table("match_files") for element in elements(file) or []]
+    for key, *_, dropped in dropped_columns_ledger(sample):
+        items = values = [element[key] for element in delivered if element.get(key) is not None]
+        if all(isinstance(value, list) and not any(isinstance(x, list | dict) for x in value) for value in values):
+            items = [item for value in values for item in value if item is not None]
+        extremes = (float(min(items)), float(max(items))) if type_of(items) in ("bigint", "double") else (None, None)
+        if not dropped:
+            data_type = type_of(items) if items is values else f"array<{type_of(items)}>"
+            yield key, data_type, len(values), len(items), *extremes
+
+
 def required_columns_check(sample):
     files = files_by_match(sample)
     for key, matches in grouped(sample.table("match_list"), "competition_id season_id").items():

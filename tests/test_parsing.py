@@ -38,10 +38,21 @@ def test_a_match_file_is_readable_only_as_a_whole(any_spark):
             ['[{"a": 1}, {"a"', "[{}] tail", "[{}]]", "[{}],[{}]", "[{}, null]", "[{}, 1]", '["{}"]'], "malformed"
         ),
         **dict.fromkeys(["[[{}]]", "[{},]", "[{'a': 1}]", '[{"a": tru}]', r'[{"a": "\x"}]'], "malformed"),
+        **dict.fromkeys(['[{}]],"x":[1', '[{}],"x":null', '[{}]},"_values":{"x":[{}]', "[{}]}}"], "malformed"),
+        '[{"type": "Shot", "type": "Carry", "t": {"a": 1, "a": 2}}]': None,
     }
     bodies = files(any_spark, *faults)
-    assert by(deliveries.screen_deliveries(bodies), "file_id", "fault") == dict(enumerate(faults.values()))
-    assert by(deliveries.delivered_events(bodies), "element_no", "file_id", "type") == {1: (0, "Pass"), 2: (0, None)}
+    for read in (deliveries.screen_deliveries, deliveries.delivered_values, deliveries.parse_deliveries):
+        assert dict(read(bodies).select("file_id", "fault").collect()) == dict(enumerate(faults.values()))
+    events = deliveries.delivered_events(deliveries.parse_deliveries(bodies))
+    assert by(events, "type", "element_no") == {"Pass": 1, None: 2, "Carry": 1}
+
+
+def test_a_nested_value_never_reaches_a_text_column(spark):
+    body = json.dumps([{"type": {"id": 30, "name": "Pass"}, "team": [{"id": 1}], "player": '{"a": 1}', "position": 9}])
+    parsed = deliveries.parse_deliveries(files(spark, body)).first()
+    assert (parsed.type, parsed.team, parsed.player, parsed.position) == (None, None, '{"a": 1}', "9")
+    assert (sorted(parsed.nested_keys), parsed.extras) == (["team", "type"], None)
 
 
 def test_a_value_that_does_not_fit_is_null_and_spoils_nothing_else(any_spark):
@@ -53,7 +64,7 @@ def test_a_value_that_does_not_fit_is_null_and_spoils_nothing_else(any_spark):
         {"player_id": 1.2e9, "team_id": {"id": 1},
          "location": [], "pass_goal_assist": false, "shot_xg": 1e-3, "Player": "X"}]"""
     shown = ["match_id", "player_id", "team_id", "player", "period", "location", "pass_goal_assist", "shot_xg"]
-    assert by(deliveries.delivered_events(files(any_spark, body)), "element_no", *shown) == {
+    assert by(deliveries.parse_deliveries(files(any_spark, body)), "element_no", *shown) == {
         1: (1, 12, 9007199254740993, " José ", None, [1, None, 2.5], None, None),
         2: (1, None, None, None, None, None, None, None),
         3: (1, 1_200_000_000, None, None, None, [], False, 0.001),
@@ -171,7 +182,8 @@ def test_an_upgrade_keeps_numbers_and_unknown_fields(spark):
     first = """{"schema_version": 1, "note": "é",
         "metrics": [{"category": "Defending", "percentile": NaN, "value_per90": 0.1234567890123}]}"""
     second = """{"schema_version": 2, "generated_at": "then",
-        "metrics": [{"category": "Attacking", "higher_is_better": false}]}"""
+        "metrics": [{"category": "Attacking", "higher_is_better": false},
+            {"category": "Attacking", "higher_is_better": null}]}"""
     bodies = {
         "v1/l/a.json": first,
         "v1/l/b.json": first,
@@ -199,3 +211,4 @@ def test_an_upgrade_keeps_numbers_and_unknown_fields(spark):
     }
     newer = json.loads(documents["v3/l/b.json"])
     assert (newer["generated_at"], newer["metrics"][0]["higher_is_better"]) == ("then", False)
+    assert newer["metrics"][1]["higher_is_better"] is None

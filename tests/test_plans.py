@@ -6,7 +6,7 @@ import pytest
 
 from peerpitch import metrics
 from peerpitch.jobs.ingest import within
-from peerpitch.operators import events, ranking, seasons, site_review, stat_tables
+from peerpitch.operators import events, quality, ranking, seasons, site_review, stat_tables
 from peerpitch.operators.filters import only, without
 from peerpitch.operators.substrings import join_containing
 from peerpitch.sources import deliveries
@@ -38,6 +38,12 @@ def test_player_seasons_read_only_keys_twice_and_reduce_events_before_any_shuffl
     assert not re.search("Python|SinglePartition|Join|ObjectHash|related_events|event_id", plan)
 
 
+def test_event_types_are_counted_without_a_sort(tables, monkeypatch):
+    monkeypatch.setattr(quality, "lookup", lambda rows: rows.hint("broadcast"))
+    for above_scan in plan_of(quality.event_types(tables.match_events)).split("FileScan")[:-1]:
+        assert "Sort" not in above_scan[above_scan.rindex("Exchange") :]
+
+
 def test_scope_filters_reach_the_scan(tables):
     plan = plan_of(events.player_totals(within(tables.match_events, [(700, 58)]), metrics.COUNTING_TOTALS))
     assert re.search(r"PushedFilters: \[[^\]]*competition_id", plan)
@@ -72,6 +78,6 @@ def test_substring_search_is_an_equi_join(tables):
 
 
 def test_bodies_are_parsed_once(tables):
-    for rows in (deliveries.delivered_events(tables.match_files), site_review.report_lines(tables.published_files)):
-        assert plan_of(rows).count('{"_values":[') == 1
+    for rows in (deliveries.parse_deliveries(tables.match_files), site_review.report_lines(tables.published_files)):
+        assert plan_of(rows).count('{"_values":') == 1
     assert plan_of(stat_tables.current_sheets(parse_sheets(tables.stat_files))).count("split(body") == 1

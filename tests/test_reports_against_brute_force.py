@@ -24,6 +24,7 @@ COMPARED = [
     ingestion.season_ingest,
     ingestion.ingest_ledger,
     ingestion.match_file_events,
+    ingestion.typed_event_store,
     ingestion.dropped_columns_ledger,
     ingestion.required_columns_check,
     ingestion.match_corrections_merge,

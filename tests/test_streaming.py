@@ -104,7 +104,7 @@ def test_the_earliest_good_delivery_wins_even_if_it_lands_last(spark, warehouse,
     }
 
 
-def test_a_shot_meets_its_pass_once_across_batches_and_restarts(spark, warehouse, tmp_path):
+def test_a_shot_meets_its_pass_once_across_restarts_and_files_out_of_order(spark, warehouse, tmp_path):
     def at(seconds):
         return {"received_at": KICK_OFF + timedelta(seconds=seconds)}
 
@@ -118,6 +118,7 @@ def test_a_shot_meets_its_pass_once_across_batches_and_restarts(spark, warehouse
             event("Pass", 5, **at(602)),
         ],
     )
-    for arriving in (rows[:2] * 2, rows[2:], rows[2:]):
+    next_week = match(2, [event("Pass", 6), event("Shot", 7, shot_key_pass_id="e1")], **at(7 * 86_400))
+    for arriving in (next_week + rows[:2] * 2, rows[2:], rows[2:]):
         feed.follow_assisted_shots(arrive(spark, tmp_path, "match_events", arriving), warehouse).awaitTermination()
-    assert by(feed.assisted_shots(warehouse), "shooter_id", "passer_id") == {2: 5, 3: 1}
+    assert by(warehouse.table(feed.ASSISTS_TABLE).read(), "shooter_id", "passer_id") == {2: 5, 3: 1, 7: 6}
