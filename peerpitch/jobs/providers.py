@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from peerpitch.functions.sql import aliased, literals
 from peerpitch.keys import CLUB_SEASON, EVENT
 from peerpitch.operators import quality, stat_tables
+from peerpitch.sources.schemas import conform_events
 from peerpitch.sources.sheets import parse_sheets
 from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import materialize, run_together
 
-# The most flat names that get a column of their own in the merged table; rarer ones stay in its other_cells.
-MAX_STAT_COLUMNS = 500
-
-_NOT_STAT_COLUMNS = (*CLUB_SEASON, "player", "cells", "other_cells", "batch", "")
-
 
 def _save_sheet_errors(sheets: DataFrame, warehouse: Warehouse) -> None:
     warehouse.save(
@@ -29,26 +24,17 @@ def load_stat_sheets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def merge_stat_sheets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge each club season's current sheets into the table ``stat_players``, with all flat columns, and return it.
+    """Merge each club season's current sheets into the table ``stat_players``, and return it.
 
-    Also reports ``sheet_errors``, the ``clubs_lacking_stats`` that were left out, and ``stat_player_counts`` by
-    league and by position.
+    The table has one layout whatever the sheets hold: typed standing columns, and every other flat column by name in
+    the map ``other_cells``. Also reports ``sheet_errors``, the ``clubs_lacking_stats`` that were left out, and
+    ``stat_player_counts`` by league and by position.
     """
     sheets = materialize(parse_sheets(files))
     current = stat_tables.current_sheets(sheets)
 
     def merge() -> DataFrame:
-        names = (
-            sheets.where(f"stat_type IN ({literals(stat_tables.MERGED_SHEETS)})")
-            .selectExpr("explode(headers.flat_name) AS name")
-            .where(f"name NOT IN ({literals(_NOT_STAT_COLUMNS)})")
-            .groupBy("name")
-            .agg(*aliased(rarity="-count(1)"))
-            .orderBy("rarity", "name")
-            .take(MAX_STAT_COLUMNS)
-        )
-        wide = stat_tables.as_columns(stat_tables.merge_sheets(current), sorted(row.name for row in names))
-        players = warehouse.save("stat_players", wide)
+        players = warehouse.save("stat_players", stat_tables.as_columns(stat_tables.merge_sheets(current)))
         warehouse.save("stat_player_counts", quality.value_counts(players, ["league", "pos"]))
         return players
 
@@ -67,9 +53,9 @@ def inspect_xg_table(xg_players: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def inspect_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Event types by scope, each with an example. ``event_columns`` lists the table's columns and types."""
+    """Event types by scope, each with an example. ``event_columns`` lists the columns and types as given."""
     warehouse.save("event_columns", quality.column_report(events))
-    return quality.event_types(events)
+    return quality.event_types(conform_events(events))
 
 
 def quarantine_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
