@@ -1,7 +1,6 @@
 """How far a season's rates can be trusted, and which of them really tell players apart."""
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -12,35 +11,59 @@ from pyspark.sql.types import ArrayType, DoubleType
 from peerpitch import metrics as definitions
 from peerpitch.chart import Metric
 from peerpitch.functions.clock import minutes
-from peerpitch.functions.sql import aliased, literal, literals, summed
+from peerpitch.functions.numbers import exact
+from peerpitch.functions.sql import aliased, literals, summed
 from peerpitch.keys import PLAYER_SEASON
 from peerpitch.operators.groups import Groups
 from peerpitch.operators.ranking import with_metric_details
 from peerpitch.staging import share_out
 
-# With more matches than this, a resampled rate is as good as normal, and its interval follows from sums alone.
-MAX_RESAMPLED_MATCHES = 2_000
+# A player's matches are resampled in blocks of this many, so that no task holds more.
+_BLOCK_MATCHES = 500
 
 _TEMPLATE = "position_group string, axis int, template_order int, n_players bigint, reliability double, novelty double"
 
 
+def _picks_in_block(seed: int, block: int, n_matches: int, n_draws: int) -> np.ndarray:
+    """How many of each draw's ``n_matches`` picks fall in one block.
+
+    The picks are split between halves of the blocks, again and again. Each split has a seed of its own, so every block
+    finds the same splits and together they are one multinomial draw.
+    """
+    low, high, picks = 0, -(-n_matches // _BLOCK_MATCHES), np.full(n_draws, n_matches)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * _BLOCK_MATCHES / (min(high * _BLOCK_MATCHES, n_matches) - low * _BLOCK_MATCHES)
+        lower = np.random.default_rng([seed, low, high]).binomial(picks, share)
+        low, high, picks = (low, middle, lower) if block < middle else (middle, high, picks - lower)
+    return picks
+
+
 def npxg_intervals(played: DataFrame, members: DataFrame, confidence: float = 0.9, n_draws: int = 2_000) -> DataFrame:
     """A bootstrap interval, ``low`` to ``high``, around each member's non-penalty expected goals per 90.
 
-    Each draw resamples the player's appearances of the scope with replacement, and is left out if it has no
-    minutes. The random numbers are seeded by the player's key, so the same input gives the same intervals.
+    Each draw resamples the player's appearances of the scope with replacement, however many they are, and is left out
+    if it has no minutes. The random numbers are seeded by the player's key, so the same input gives the same intervals.
     """
     tail = (1 - confidence) / 2
 
-    def resample(seeds: pa.Array, all_npxg: pa.Array, all_minutes: pa.Array) -> pa.Array:
-        bounds = []
-        for seed, match_npxg, match_minutes in zip(seeds.to_pylist(), all_npxg, all_minutes, strict=True):
-            npxg, time = match_npxg.values.to_numpy(), match_minutes.values.to_numpy()
-            picks = np.random.default_rng(seed % 2**64).integers(len(time), size=(n_draws, len(time)))
-            drawn_npxg, drawn_time = npxg[picks].sum(axis=1), time[picks].sum(axis=1)
-            rates = 90 * drawn_npxg[drawn_time > 0] / drawn_time[drawn_time > 0]
-            bounds.append(np.quantile(rates, [tail, 1 - tail], method="inverted_cdf") if len(rates) else None)
-        return pa.array(bounds, pa.list_(pa.float64()))
+    def resample(blocks: pa.Array) -> pa.Array:
+        """Each block's part of every draw's expected goals, followed by its part of their minutes."""
+        sums = []
+        for seed, block, n_matches, npxg, time in map(dict.values, blocks.to_pylist()):
+            picks = _picks_in_block(seed % 2**64, block, n_matches, n_draws)
+            chance = np.random.default_rng([seed % 2**64, block, block + 1])
+            repeats = chance.multinomial(picks, np.full(len(time), 1 / len(time)))
+            sums.append(np.concatenate([(repeats * npxg).sum(axis=1), (repeats * time).sum(axis=1)]))
+        return pa.array(sums, pa.list_(pa.float64()))
+
+    def bounds(all_sums: pa.Array) -> pa.Array:
+        found = []
+        for sums in all_sums:
+            npxg, time = sums.values.to_numpy().reshape(2, -1)
+            rates = 90 * npxg[time > 0] / time[time > 0]
+            found.append(np.quantile(rates, [tail, 1 - tail], method="inverted_cdf") if len(rates) else None)
+        return pa.array(found, pa.list_(pa.float64()))
 
     matches = played.join(members.select(*PLAYER_SEASON, "npxg_per90"), PLAYER_SEASON).selectExpr(
         *PLAYER_SEASON,
@@ -49,28 +72,30 @@ def npxg_intervals(played: DataFrame, members: DataFrame, confidence: float = 0.
         "double(npxg) AS npxg",
         f"{minutes('coalesce(played_ms, 0)')} AS minutes",
     )
-    gathered = f"if(n_matches <= {MAX_RESAMPLED_MATCHES}, struct(match_id, npxg, minutes), NULL)"
-    standard_error = "sqrt(sum(pow(90 * npxg - npxg_per90 * minutes, 2))) / nullif(sum(minutes), 0)"
-    arguments = map(F.expr, [f"xxhash64({', '.join(PLAYER_SEASON)})", "matches.npxg", "matches.minutes"])
-    return (
+    player = [*PLAYER_SEASON, "n_matches", "npxg_per90"]
+    block = f"struct(xxhash64({', '.join(PLAYER_SEASON)}), block, n_matches, matches.npxg, matches.minutes)"
+    blocks = (
         Groups.measure(matches, PLAYER_SEASON)
-        .totals(n_matches="1")
-        .groupBy(*PLAYER_SEASON, "n_matches", "npxg_per90")
-        .agg(
-            *aliased(
-                matches=f"sort_array(collect_list({gathered}))",
-                margin=f"round({literal(NormalDist().inv_cdf(1 - tail))} * {standard_error}, 9)",
-            )
-        )
-        .transform(share_out, "player_id")
-        .withColumn("bounds", F.arrow_udf(resample, ArrayType(DoubleType()))(*arguments))
-        .selectExpr(
-            *PLAYER_SEASON,
-            "n_matches",
-            "npxg_per90",
-            "greatest(coalesce(get(bounds, 0), npxg_per90 - margin), 0D) AS low",
-            "greatest(coalesce(get(bounds, 1), npxg_per90 + margin), 0D) AS high",
-        )
+        .running(["match_id"], match_no="1")
+        .selectExpr("*", "match_no_total AS n_matches", f"(match_no - 1) div {_BLOCK_MATCHES} AS block")
+        .groupBy(*player, "block")
+        .agg(*aliased(matches="sort_array(collect_list(struct(match_id, npxg, minutes)))"))
+        .transform(share_out, "player_id", "block")
+        .select(*player, F.arrow_udf(resample, ArrayType(DoubleType()))(F.expr(block)).alias("sums"))
+    )
+    added_up = (
+        blocks.where(f"n_matches > {_BLOCK_MATCHES}")
+        .selectExpr(*player, "posexplode(sums) AS (place, part)")
+        .groupBy(*player, "place")
+        .agg(*aliased(total=f"double(sum({exact('part')}))"))
+        .groupBy(*player)
+        .agg(*aliased(sums="sort_array(collect_list(struct(place, total))).total"))
+    )
+    return (
+        blocks.where(f"n_matches <= {_BLOCK_MATCHES}")
+        .unionByName(added_up)
+        .withColumn("bounds", F.arrow_udf(bounds, ArrayType(DoubleType()))("sums"))
+        .selectExpr(*player, "greatest(get(bounds, 0), 0D) AS low", "greatest(get(bounds, 1), 0D) AS high")
     )
 
 

@@ -3,61 +3,22 @@
 import json
 from collections import defaultdict
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from peerpitch.functions.numbers import exact
 from peerpitch.functions.sql import aliased, literal
 from peerpitch.keys import PLAYER_SEASON
-from peerpitch.operators.groups import first_rows
 from peerpitch.staging import materialize
 
 N_STYLES = 4
 
-# Starting centres come from this many distinct profiles of each group; the passes that follow use every profile.
-_SEED_PROFILES = 999
-_SEED_RESTARTS = 5
-_MAX_PASSES = 50
 # A group has settled once no more than this share of its profiles would still change style.
 _SETTLED_SHARE = 0.02
 
-Centres = dict[str, list[list[float]]]
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _local_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ followed by Lloyd's steps, stopping short of any step that would empty a cluster."""
-    random = np.random.default_rng(seed)
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < min(k, len(points)):
-        pull = weights * _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    labels = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        means = np.array([np.average(points[labels == c], 0, weights[labels == c]) for c in range(len(centres))])
-        moved = _squared_distances(points, means).argmin(axis=1)
-        if len(np.unique(moved)) < len(centres) or np.array_equal(means, centres):
-            break
-        centres, labels = means, moved
-    return centres
+# A squared distance this small is only the rounding of a mean.
+_SAME_POINT = 1e-18
 
-
-def _seed_centres(profiles: DataFrame, k: int) -> Centres:
-    def seed(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw")
-        points, weights = np.array(sample["profile"].to_pylist()), sample["n_players"].to_numpy()
-        tries = (_local_centres(points, weights, k, restart) for restart in range(_SEED_RESTARTS))
-        best = min(tries, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-        return pa.table({"position_group": sample["position_group"][:1], "centres": [best.tolist()]})
-
-    distinct = profiles.groupBy("position_group", "profile").agg(*aliased(n_players="count(1)"))
-    sample = first_rows(distinct, ["position_group"], ["xxhash64(profile)"], _SEED_PROFILES, "draw")
-    seeds = sample.groupBy("position_group").applyInArrow(seed, "position_group string, centres array<array<double>>")
-    return dict(seeds.collect())
+Centres = dict[str, list[list[float]]]
 
 
 def _of_group(values: dict, data_type: str) -> str:
@@ -75,6 +36,27 @@ def _nearest(centres: Centres) -> str:
     return f"array_min({ranked}).i"
 
 
+def _with_drawn_centres(profiles: DataFrame, centres: Centres, k: int) -> Centres:
+    """Fill each group up to ``k`` centres by k-means++, or until each of its distinct profiles is one.
+
+    A pass draws one profile of every group, from all of them, with a chance that follows its squared distance from the
+    centres so far. Each profile gets an exponential waiting time at that rate, from a hash, and the shortest wins.
+    """
+    centres = {group: list(own) for group, own in centres.items()}
+    for turn in range(min(map(len, centres.values()), default=0), k):
+        away = f"array_min(transform({_of_group(centres, 'array<array<double>>')}, c -> {_squared_distance('c')}))"
+        uniform = f"(shiftrightunsigned(xxhash64({', '.join(PLAYER_SEASON)}, {turn}), 11) + 0.5D) / pow(2, 53)"
+        drawn = (
+            profiles.selectExpr("*", f"coalesce({away}, 1) AS pull")
+            .where(f"pull > {_SAME_POINT}")
+            .groupBy("position_group")
+            .agg(*aliased(centre=f"min_by(profile, -ln({uniform}) / pull)"))
+        )
+        for group, centre in drawn.collect():
+            centres[group] = [*centres.get(group, []), centre][:k]
+    return centres
+
+
 def _lloyd_pass(profiles: DataFrame, centres: Centres, earlier: Centres) -> dict[str, list]:
     """Each group's clusters around ``centres``: size, exact mean, and how many members ``earlier`` placed elsewhere."""
     n_axes = len(next(iter(centres.values()))[0])
@@ -99,16 +81,18 @@ def cluster_styles(profiles: DataFrame, k: int = N_STYLES) -> DataFrame:
     position group ever leave the cluster, and the same profiles always give the same styles.
     """
     profiles = materialize(profiles)
-    centres = _seed_centres(profiles, k)
+    centres = _with_drawn_centres(profiles, {}, k)
     clusters = _lloyd_pass(profiles, centres, centres) if centres else {}
+    # Every pass that moves a profile lowers the sum of squares, so each group settles in the end.
     moving = set(centres)
-    for _ in range(_MAX_PASSES):
-        if not moving:
-            break
+    while moving:
         means = {group: [cluster.mean for cluster in found] for group, found in clusters.items()}
+        emptied = {group for group in moving if len(clusters[group]) < len(centres[group])}
+        if emptied:
+            means = _with_drawn_centres(profiles, means, k)
         for group, found in _lloyd_pass(profiles, means, centres).items():
             moved = sum(cluster.n_moved for cluster in found) / sum(cluster.n_players for cluster in found)
-            if group in moving and moved > _SETTLED_SHARE and len(found) == len(means[group]):
+            if group in emptied or group in moving and moved > _SETTLED_SHARE:
                 centres[group], clusters[group] = means[group], found
             else:
                 moving.discard(group)

@@ -158,7 +158,7 @@ def test_draws_without_minutes_are_left_out_of_an_interval(spark):
 
 def test_an_id_with_thousands_of_matches_gets_its_interval_without_gathering_them(splitting_spark):
     chance, keys = np.random.default_rng(5), "competition_id bigint, season_id bigint, player_id bigint"
-    npxg = chance.exponential(0.3, reliability.MAX_RESAMPLED_MATCHES + 1)
+    npxg = chance.exponential(0.3, 2_001)
     rows = [(1, 1, 1, number, value, 5_400_000) for number, value in enumerate(npxg)]
     played = frame(splitting_spark, rows, f"{keys}, match_id bigint, npxg double, played_ms bigint")
     member = frame(splitting_spark, [(1, 1, 1, npxg.mean())], f"{keys}, npxg_per90 double")
@@ -168,6 +168,15 @@ def test_an_id_with_thousands_of_matches_gets_its_interval_without_gathering_the
     assert [(rates < interval.low).mean(), (rates < interval.high).mean()] == pytest.approx([0.05, 0.95], abs=0.01)
 
 
+def test_one_outlier_in_thousands_of_matches_gives_a_lopsided_interval(spark):
+    keys = "competition_id bigint, season_id bigint, player_id bigint"
+    rows = [(1, 1, 1, number, 0.05 if number else 0.9, 5_400_000) for number in range(2_001)]
+    played = frame(spark, rows, f"{keys}, match_id bigint, npxg double, played_ms bigint")
+    interval = reliability.npxg_intervals(played, frame(spark, [(1, 1, 1, 0.05)], f"{keys}, npxg_per90 double")).first()
+    # The outlier is missing from 37% of the draws, in 92% of them twice at most, and in 98% three times at most.
+    assert (interval.low, interval.high) == pytest.approx((0.05, 0.05 + 3 * 0.85 / 2_001))
+
+
 def test_templates_differ_by_group_and_skip_metrics_without_signal(report):
     templates = report(learning.position_metric_templates)
     chosen = templates[templates.in_template].groupby("position_group").metric.agg(set)
