@@ -10,7 +10,7 @@ from peerpitch import settings
 from peerpitch.functions.sql import aliased, literal
 from peerpitch.operators.groups import Groups, over
 from peerpitch.operators.teams import played_matches
-from peerpitch.staging import spill
+from peerpitch.staging import lookup, spill
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -55,41 +55,39 @@ def _by_team(matches: DataFrame, rating: str) -> DataFrame:
 
 
 def _rate_in_passes(matches: DataFrame, start_rating: float, k_factor: float) -> DataFrame:
-    """Rate all stretches side by side, hand each team's rating on to its next stretch, and repeat until all are known.
+    """Rate stretches side by side, hand each team's rating on to its next stretch, and repeat until all are known.
 
-    A pass settles at least one stretch of a competition and at least one more match of every chain of fixtures,
-    so the number of passes is bounded by the calendar, however many teams there are.
+    A pass rates only the stretches that have just been handed a rating. It settles at least one stretch of a
+    competition and one more match of every chain of fixtures, so the calendar bounds the number of passes.
     """
-    team_stretch = [*_STRETCH, "team_id"]
-    previous = f"lag(stretch) {over(['competition_id', 'team_id'], ['stretch'])}"
-    entries = spill(
+    team_stretch, in_turn = [*_STRETCH, "team_id"], over(["competition_id", "team_id"], ["stretch"])
+    turns = spill(
         _by_team(matches, "NULL")
         .select(*team_stretch)
         .distinct()
-        .selectExpr(
-            "*", f"{previous} AS previous", f"if({previous} IS NULL, {literal(start_rating)}, double('nan')) AS entry"
-        )
+        .selectExpr("*", f"lag(stretch) {in_turn} IS NULL AS is_first", f"lead(stretch) {in_turn} AS following")
     )
+    entries = fresh = turns.where("is_first").selectExpr(*team_stretch, f"{literal(start_rating)} AS entry")
     finished = []
-    while True:
+    while not fresh.isEmpty():
+        due = lookup(fresh.select(*_STRETCH).distinct())
+        ready, known, onward = (rows.join(due, _STRETCH, "left_semi") for rows in (matches, entries, turns))
         for side in _SIDES:
-            known = entries.selectExpr(*_STRETCH, f"team_id AS {side}_team_id", f"entry AS {side}_entry")
-            matches = matches.join(known, [*_STRETCH, f"{side}_team_id"])
-        rated = spill(_rate_stretches(matches, k_factor))
+            of_side = known.selectExpr(*_STRETCH, f"team_id AS {side}_team_id", f"entry AS {side}_entry")
+            ready = ready.join(of_side, [*_STRETCH, f"{side}_team_id"], "left").fillna(np.nan, [f"{side}_entry"])
+        rated = spill(_rate_stretches(ready, k_factor))
         finished.append(rated.where("settled"))
-        matches = rated.where("NOT settled").select(*_INPUT)
-        if matches.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        exits = (
+        fresh = spill(
             _by_team(rated, "{side}_after")
-            .groupBy("competition_id", *aliased(previous="stretch"), "team_id")
-            .agg(*aliased(handed_on="max_by(rating, struct(kick_off, match_id))"))
-        )
-        entries = spill(
-            entries.join(exits, ["competition_id", "previous", "team_id"], "left").selectExpr(
-                *team_stretch, "previous", "coalesce(handed_on, entry) AS entry"
-            )
+            .groupBy(*team_stretch)
+            .agg(*aliased(entry="max_by(rating, struct(kick_off, match_id))"))
+            .join(onward, team_stretch)
+            .where("NOT isnan(entry) AND following IS NOT NULL")
+            .selectExpr("competition_id", "following AS stretch", "team_id", "entry")
+            .join(entries, team_stretch, "left_anti")
         )
+        entries = entries.unionByName(fresh)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def elo_ratings(match_list: DataFrame, start_rating: float = START_RATING, k_factor: float = K_FACTOR) -> DataFrame:

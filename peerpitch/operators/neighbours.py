@@ -1,8 +1,9 @@
 """The nearest percentile profiles within a pool, without comparing all pairs of a large one.
 
 A pool is split like a k-d tree until its cells fit a task. Each profile is first looked up in its own cell. The
-distance to its last neighbour there is a radius within which all true neighbours must lie, so it then visits only
-the cells whose bounding box that radius reaches. Pools that fit a task are one cell and need no second step.
+distance to its last neighbour there is a radius within which all true neighbours must lie. It next visits the few
+cells whose bounding boxes are nearest, which is where an approximate search ends. An exact one goes on to the cells
+that the radius, shrunk by now, still reaches. A pool that fits a task is one cell.
 """
 
 from collections.abc import Sequence
@@ -31,6 +32,9 @@ _PROBES_PER_BLOCK = 256
 # One copy of a cell answers as many probes as this many full cells have members.
 _SHARD_CELLS = 4
 
+# How many cells, its own included, a profile visits before an approximate search ends.
+NEAR_CELLS = 8
+
 
 def _matrix(records: pa.Table) -> np.ndarray:
     return records["profile"].combine_chunks().flatten().to_numpy().reshape(records.num_rows, -1)
@@ -112,26 +116,32 @@ def _split_into_cells(candidates: DataFrame, pool: list[str], most: int) -> tupl
             return materialize(reduce(DataFrame.unionByName, settled)), levels
 
 
-def _cells_in_reach(probes: DataFrame, levels: list[DataFrame], pool: list[str]) -> DataFrame:
-    """Walk each probe down the tree, into every leaf whose box is within its ``radius``."""
+def _cells_in_reach(probes: DataFrame, levels: list[DataFrame], pool: list[str], most: int | None = None) -> DataFrame:
+    """Walk each probe down the tree, into the leaves whose box is within its ``radius``, or the nearest ``most``."""
     gaps = "transform(profile, (x, axis) -> greatest(get(low, axis) - x, x - get(high, axis), 0D))"
-    within = f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap) <= radius * radius"
-    carried = [name for name in probes.columns if name != "cell"]
-    walking = probes.selectExpr(*carried, "'' AS cell")
+    # A probe that has reached a leaf finds no box on deeper levels and stays where it is.
+    away = f"if(is_leaf IS NULL, away, aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)) AS away"
+    walking = probes.selectExpr("*", "'' AS cell", "0D AS away")
     for boxes in levels:
-        # A probe that has reached a leaf finds no box on deeper levels and stays where it is.
-        walking = (
-            walking.join(boxes, [*pool, "cell"], "left")
-            .where(f"is_leaf IS NULL OR {within}")
-            .selectExpr(*carried, "explode(if(NOT is_leaf, array(cell || '0', cell || '1'), array(cell))) AS cell")
-        )
+        reached = walking.join(boxes, [*pool, "cell"], "left").selectExpr(*probes.columns, "cell", "is_leaf", away)
+        reached = reached.where("away <= radius * radius")
+        if most:
+            reached = first_rows(reached, PLAYER_SEASON, ["away", "cell"], most, "nearness")
+        halves = "explode(if(NOT is_leaf, array(cell || '0', cell || '1'), array(cell))) AS cell"
+        walking = reached.selectExpr(*probes.columns, halves, "away")
     return walking
 
 
+def _with_radius(probes: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    radius = f"coalesce(distance + {literal(_SLACK)}, double('inf')) AS radius"
+    farthest = found.where(f"place = {k}").select(*PLAYER_SEASON, "distance")
+    return probes.join(farthest, PLAYER_SEASON, "left").selectExpr(*probes.columns, radius)
+
+
 def _search_cells(probes: DataFrame, candidates: DataFrame, pool: list[str], k: int) -> DataFrame:
     """Look each probe up in its ``cell``. A cell with many probes is copied to several tasks, which share them."""
     cell, per_shard = [*pool, "cell"], _SHARD_CELLS * settings.CELL_ROWS.of(probes.sparkSession)
-    probes = materialize(probes.selectExpr(*_RECORD, "profile", "cell"))
+    probes = probes.selectExpr(*_RECORD, "profile", "cell")
     shards = lookup(probes.groupBy(*cell).agg(*aliased(n_shards=f"1 + count(1) div {per_shard}")))
     asking = probes.join(shards, cell).selectExpr("*", "pmod(xxhash64(competition_id, player_id), n_shards) AS shard")
     asked = candidates.join(shards, cell).selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
@@ -144,13 +154,12 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, pool: list[str], k:
 
 
 def nearest_profiles(
-    profiles: DataFrame, pool: Sequence[str] = tuple(POOL), k: int = 5, reach: float = 1.0
+    profiles: DataFrame, pool: Sequence[str] = tuple(POOL), k: int = 5, exact: bool = True
 ) -> DataFrame:
     """For each row of ``percentile_profiles``, the ``k`` closest records of other players in its ``pool``.
 
-    Distance is Euclidean, rounded to six decimals, and ties go to the lower player id. With ``reach`` 1 the result
-    is exact. A lower value visits only cells within that fraction of the radius: far fewer, at the price of missing
-    some neighbours, though never one that is closer than ``reach`` times the last distance reported.
+    Distance is Euclidean, rounded to six decimals, and ties go to the lower player id. Unless ``exact``, a record is
+    compared with its :data:`NEAR_CELLS` nearest cells at any size of pool, so work grows in step with the records.
     """
     pool = list(pool)
     pools = Groups.measure(profiles.selectExpr(*_RECORD, "profile"), pool, settings.CELL_ROWS)
@@ -167,10 +176,17 @@ def nearest_profiles(
     homes = materialize(candidates.select(*pool, "profile", "cell").distinct())
     probes = materialize(records.join(homes, [*pool, "profile"]))
     at_home = materialize(_search_cells(probes, candidates, pool, k))
-    radius = f"coalesce(distance * {literal(float(reach))} + {literal(_SLACK)}, double('inf')) AS radius"
-    last_at_home = at_home.where(f"place = {k}").select(*PLAYER_SEASON, "distance")
-    travellers = probes.join(last_at_home, PLAYER_SEASON, "left").selectExpr(
-        *_RECORD, "profile", "cell AS home", radius
-    )
-    elsewhere = _search_cells(_cells_in_reach(travellers, levels, pool).where("cell <> home"), candidates, pool, k)
-    return first_rows(at_home.unionByName(elsewhere).drop("place"), PLAYER_SEASON, _NEAREST_FIRST, k, "place")
+
+    def improved(found: DataFrame, visits: DataFrame) -> DataFrame:
+        more = _search_cells(visits.where("cell <> home"), candidates, pool, k)
+        return first_rows(found.unionByName(more).drop("place"), PLAYER_SEASON, _NEAREST_FIRST, k, "place")
+
+    probes = probes.withColumnRenamed("cell", "home")
+    routes = _cells_in_reach(_with_radius(probes, at_home, k), levels, pool, NEAR_CELLS)
+    probes = spill(routes.groupBy(*probes.columns).agg(*aliased(near="collect_list(cell)")))
+    nearby = improved(at_home, probes.selectExpr("*", "explode(near) AS cell"))
+    if not exact:
+        return nearby
+    nearby = materialize(nearby)
+    farther = _cells_in_reach(_with_radius(probes, nearby, k), levels, pool).where("NOT array_contains(near, cell)")
+    return improved(nearby, farther)

@@ -9,9 +9,6 @@ from peerpitch.operators.events import neighbouring_seasons
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
 
-# The share of the exact search radius that scouting across competitions explores.
-SCOUTING_REACH = 0.6
-
 
 def members_of(tables: Tables, group: str | None = None) -> DataFrame:
     """The members of every standard pool, or of one position group's pools, straight from the event cache."""
@@ -109,7 +106,7 @@ def similar_players(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_players(spark: SparkSession, folder: str) -> DataFrame:
     """For each pool member, five look-alikes from any competition of the season."""
     profiles = profiles_of(Tables(spark, folder))
-    return neighbours.nearest_profiles(profiles, ["season_id", "position_group"], reach=SCOUTING_REACH).selectExpr(
+    return neighbours.nearest_profiles(profiles, ["season_id", "position_group"], exact=False).selectExpr(
         *PLAYER_SEASON, "place", "position_group", "similar_competition_id", "similar_player_id", "distance"
     )
 

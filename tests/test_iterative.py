@@ -47,11 +47,11 @@ def test_neighbours_are_exact_with_ties_and_a_third_of_the_pool_identical(limite
     assert_same_rows(found.select(*SHOWN).collect(), nearest_by_brute_force(records))
 
 
-def test_a_short_reach_still_finds_nine_in_ten_and_never_the_same_player(limited):
+def test_a_few_cells_of_many_still_give_nine_in_ten_and_never_the_same_player(limited):
     points = np.random.default_rng(3).uniform(0, 100, (2000, 12)).tolist()
     records = [(number % 2, 1, "Forward", number // 2, point) for number, point in enumerate(points)]
     found = neighbours.nearest_profiles(
-        frame(limited(10_000, 200), records, PROFILES), ["season_id", "position_group"], reach=0.6
+        frame(limited(10_000, 200), records, PROFILES), ["season_id", "position_group"], exact=False
     )
     rows, fifth = found.select(*SHOWN).collect(), {row[:2]: row[4] for row in nearest_by_brute_force(records)}
     assert len(rows) == 5 * len(records)
