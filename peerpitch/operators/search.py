@@ -14,8 +14,8 @@ from peerpitch.staging import lookup, materialize, share_out
 _ENTRIES_PER_SHARD = 2_000
 _MAX_SHARDS = 256
 
-_QUESTION = [*LEAGUE_SEASON, "search_text"]
-_TYPED = "coalesce(search_text, '') AS search_text"
+_QUESTION = [*LEAGUE_SEASON, "typed"]
+_TYPED = "coalesce(search_text, '') AS typed"
 
 
 def current_manifests(files: DataFrame) -> DataFrame:
@@ -27,11 +27,9 @@ def current_manifests(files: DataFrame) -> DataFrame:
     )
 
 
-def search(requests: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Each request's columns with every entry of its manifest whose name contains the trimmed ``search_text``.
-
-    Case and accents are ignored, no character is a wildcard, and a blank or null text finds everybody.
-    """
+def _answers(requests: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each distinct question of the requests, a page and a ``typed`` text, with every entry that it finds."""
+    questions = requests.selectExpr(*LEAGUE_SEASON, _TYPED).distinct()
     n_shards = f"least(1 + size(players) div {_ENTRIES_PER_SHARD}, {_MAX_SHARDS}) AS n_shards"
     sharded = manifests.selectExpr("*", n_shards)
     entries = (
@@ -41,12 +39,22 @@ def search(requests: DataFrame, manifests: DataFrame) -> DataFrame:
         .withColumn("folded_name", text.search_key("name"))
     )
     needles = (
-        requests.join(sharded.drop("players"), LEAGUE_SEASON)
-        .transform(share_out, *requests.columns)
-        .withColumn("needle", text.search_needle(F.expr("coalesce(search_text, '')")))
+        questions.join(sharded.drop("players"), LEAGUE_SEASON)
+        .transform(share_out, *_QUESTION)
+        .withColumn("needle", text.search_needle(F.col("typed")))
         .selectExpr("* EXCEPT (n_shards)", "explode(sequence(0, n_shards - 1)) AS shard")
     )
     hits = join_containing(entries, "folded_name", needles, "needle", ["manifest_path", "shard"])
+    return hits.selectExpr(*_QUESTION, "manifest_path", "entry_no", "name", "slug")
+
+
+def search(requests: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each request's columns with every entry of its manifest whose name contains the trimmed ``search_text``.
+
+    Case and accents are ignored, no character is a wildcard, and a blank or null text finds everybody. Requests that
+    ask the same thing on the same page are answered once, and the log is only joined to the answers.
+    """
+    hits = requests.selectExpr("*", _TYPED).join(lookup(_answers(requests, manifests)), _QUESTION)
     return hits.selectExpr(*requests.columns, "manifest_path", "entry_no", "name", "slug")
 
 
@@ -71,7 +79,7 @@ def search_and_view(requests: DataFrame, files: DataFrame) -> DataFrame:
     manifests = current_manifests(files)
     asked = requests.selectExpr("request_id", *LEAGUE_SEASON, _TYPED)
     opened = (
-        search(asked.select(*_QUESTION).distinct(), manifests)
+        _answers(requests, manifests)
         .groupBy(*_QUESTION, "manifest_path")
         .agg(*aliased(n_hits="count(1)", entry_no="min(entry_no)"))
         .join(published.manifest_entries(manifests.select("manifest_path", "players")), ["manifest_path", "entry_no"])
