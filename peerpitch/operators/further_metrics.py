@@ -2,9 +2,8 @@
 
 * ``xa`` is the expected goals of the shots that name one of the player's passes as their key pass.
 * ``touches`` counts the player's events on the ball.
-* The feed records only the loser of an aerial duel. ``aerials_won`` therefore counts the events that show a
-  player getting to a high ball first: a headed shot, a clearance or interception of an opponent's high pass, or
-  any event that the feed relates to an opponent's lost aerial duel.
+* ``aerials_lost`` counts the player's lost aerial duels, and ``aerials_won`` the opponents' that the provider's duel
+  record awards to the player. A duel has one winner at most, so a side never wins more than its opponents lose.
 """
 
 from functools import partial, reduce
@@ -17,67 +16,55 @@ from peerpitch.functions.sql import aliased, literals, summed
 from peerpitch.keys import EVENT, PLAYER_SEASON, SCOPE
 from peerpitch.operators.events import distinct_events
 from peerpitch.operators.playtime import appearances
-from peerpitch.staging import materialize
 
 TOUCH_TYPES = ("Pass", "Carry", "Shot", "Dribble", "Interception", "Block", "Clearance", "Ball Recovery")
 
 _AERIAL_LOST = "(type = 'Duel' AND duel_type <=> 'Aerial Lost')"
-_HEADER = f"({metrics.SHOT} AND shot_body_part <=> 'Head')"
 _TOUCH = f"(type IN ({literals(TOUCH_TYPES)}) OR {metrics.WON_TACKLE})"
 
 
-def _linked_events(events: DataFrame) -> DataFrame:
-    """Events beside the passes and lost aerial duels that they point to, as key pass or as related event."""
-    pointers = (
-        distinct_events(
-            events.where(f"{metrics.SHOT} AND shot_key_pass_id IS NOT NULL OR size(related_events) > 0"),
-            *PLAYER_SEASON,
-            "team_id",
-            "type",
-            f"{_HEADER} AS is_header",
-            f"{metrics.XG} AS xg",
-            f"concat(array(if({metrics.SHOT}, shot_key_pass_id, NULL)), coalesce(related_events, array())) AS targets",
-        )
-        .selectExpr("* EXCEPT (targets)", "posexplode(targets) AS (target_no, event_id)")
-        .where("event_id IS NOT NULL")
-    )
-    targets = events.where(f"type = 'Pass' OR {_AERIAL_LOST}").selectExpr(
-        "match_id",
-        "event_id",
-        "team_id AS target_team_id",
-        "player_id AS target_player_id",
-        "type = 'Pass' AS target_is_pass",
-        "pass_height <=> 'High Pass' AS target_is_high",
-    )
-    won_high_ball = "NOT target_is_pass OR target_is_high AND type IN ('Clearance', 'Interception')"
-    return pointers.join(targets, ["match_id", "event_id"]).groupBy(*EVENT, *PLAYER_SEASON, "xg").agg(
-        *aliased(
-            assister_id="min(if(target_no = 0 AND target_is_pass, target_player_id, NULL))",
-            won_in_air=f"bool_or(NOT is_header AND team_id <> target_team_id AND ({won_high_ball}))",
-        )
+def _assisted_xg(events: DataFrame) -> DataFrame:
+    """The expected goals of each shot with a key pass, credited to the passer."""
+    shots = distinct_events(
+        events.where(f"{metrics.SHOT} AND shot_key_pass_id IS NOT NULL"),
+        *SCOPE,
+        "shot_key_pass_id AS event_id",
+        f"{metrics.XG} AS xa",
     )
+    passes = events.where("type = 'Pass'").select("match_id", "event_id", "player_id").distinct()
+    linked = shots.join(passes, ["match_id", "event_id"])
+    return linked.groupBy(*EVENT, *SCOPE, "xa").agg(*aliased(player_id="min(player_id)"))
+
+
+def _aerial_wins(events: DataFrame, duels: DataFrame) -> DataFrame:
+    """The winner of each lost aerial duel. Records that point at no such event, or at the winner's side, are void."""
+    lost = distinct_events(events.where(_AERIAL_LOST), *SCOPE, "team_id")
+    decided = lost.join(duels.distinct(), EVENT).where("winner_team_id <> team_id")
+    return decided.selectExpr(*SCOPE, "winner_id AS player_id", "1L AS aerials_won")
 
 
-def further_metrics(events: DataFrame) -> DataFrame:
-    """Each player's minutes, expected assists, touches and aerials won and lost in each scope, with per-90 rates."""
-    linked = materialize(_linked_events(events))
+def further_metrics(events: DataFrame, duels: DataFrame | None) -> DataFrame:
+    """Each player's minutes, expected assists, touches and aerials won and lost in each scope, with per-90 rates.
+
+    Events name only the loser of a duel, so without the record of ``duels`` aerials won are null.
+    """
     credits = [
-        appearances(events).selectExpr(*PLAYER_SEASON, "played_ms"),
+        appearances(events).selectExpr(*PLAYER_SEASON, "played_ms", "0L AS aerials_won"),
         distinct_events(
             events.where(f"{_TOUCH} OR {_AERIAL_LOST}"),
             *PLAYER_SEASON,
             f"{metrics.one_if(_TOUCH)} AS touches",
-            f"{metrics.one_if(_HEADER)} AS aerials_won",
             f"{metrics.one_if(_AERIAL_LOST)} AS aerials_lost",
         ),
-        linked.where("won_in_air").selectExpr(*PLAYER_SEASON, "1L AS aerials_won"),
-        linked.selectExpr(*SCOPE, "assister_id AS player_id", "xg AS xa"),
+        _assisted_xg(events),
+        *([] if duels is None else [_aerial_wins(events, duels)]),
     ]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), credits)
         .where("player_id IS NOT NULL")
         .groupBy(*PLAYER_SEASON)
         .agg(*aliased(**summed(["played_ms", "xa", "touches", "aerials_won", "aerials_lost"])))
+        .selectExpr("* EXCEPT (aerials_won)", f"if({duels is None}, NULL, aerials_won) AS aerials_won")
         .selectExpr(
             *PLAYER_SEASON,
             f"{minutes('played_ms')} AS minutes",

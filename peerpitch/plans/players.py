@@ -96,7 +96,8 @@ def progression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def deferred_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's expected assists, touches and aerial duels for a season."""
-    return further_metrics(Tables(spark, folder).match_events)
+    tables = Tables(spark, folder)
+    return further_metrics(tables.match_events, tables.aerial_duels)
 
 
 def progressive_passes_received(spark: SparkSession, folder: str) -> DataFrame:

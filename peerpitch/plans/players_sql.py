@@ -184,25 +184,25 @@ assisted AS (
     SELECT p.competition_id, p.season_id, p.player_id, sum(s.xg) AS created
     FROM once s JOIN once p ON s.match_id = p.match_id AND s.shot_key_pass_id = p.event_id
     WHERE s.type = 'Shot' AND p.type = 'Pass' GROUP BY ALL),
-contested AS (
-    SELECT DISTINCT a.match_id, a.event_seq, true AS first_to_it
-    FROM (SELECT *, unnest(related_events) AS target FROM once) a
-        JOIN once b ON a.match_id = b.match_id AND a.target = b.event_id AND a.team_id <> b.team_id
-    WHERE b.type = 'Duel' AND b.duel_type = 'Aerial Lost'
-        OR b.type = 'Pass' AND b.pass_height = 'High Pass' AND a.type IN ('Clearance', 'Interception')),
+won AS (
+    SELECT competition_id, season_id, winner_id AS player_id, count(DISTINCT (match_id, event_seq)) AS n_won
+    FROM once JOIN aerial_duels USING (match_id, event_seq)
+    WHERE type = 'Duel' AND duel_type = 'Aerial Lost' AND winner_team_id <> team_id GROUP BY ALL),
 counted AS (
     SELECT competition_id, season_id, player_id,
         count(*) FILTER (
             type IN ('Pass', 'Carry', 'Shot', 'Dribble', 'Interception', 'Block', 'Clearance', 'Ball Recovery')
             OR type = 'Duel' AND duel_type = 'Tackle' AND duel_outcome IN ('Won', 'Success In Play', 'Success Out')
         ) AS touches,
-        count(*) FILTER (first_to_it OR type = 'Shot' AND shot_body_part = 'Head') AS aerials_won,
         count(*) FILTER (type = 'Duel' AND duel_type = 'Aerial Lost') AS aerials_lost
-    FROM once LEFT JOIN contested USING (match_id, event_seq) GROUP BY ALL)
-SELECT competition_id, season_id, player_id, minutes, coalesce(created, 0) AS xa, touches, aerials_won, aerials_lost,
-    {_per90("xa, touches, aerials_won")}
-FROM played JOIN counted USING (competition_id, season_id, player_id)
-    LEFT JOIN assisted USING (competition_id, season_id, player_id)"""
+    FROM once GROUP BY ALL),
+credited AS (
+    SELECT competition_id, season_id, player_id, coalesce(minutes, 0) AS minutes, coalesce(created, 0) AS xa,
+        coalesce(touches, 0) AS touches, coalesce(n_won, 0) AS aerials_won, coalesce(aerials_lost, 0) AS aerials_lost
+    FROM played JOIN counted USING (competition_id, season_id, player_id)
+        LEFT JOIN assisted USING (competition_id, season_id, player_id)
+        FULL JOIN won USING (competition_id, season_id, player_id))
+SELECT *, {_per90("xa, touches, aerials_won")} FROM credited WHERE player_id IS NOT NULL"""
 
 PERIOD_LENGTHS = f"""
 SELECT DISTINCT match_id, h1 / 1000 AS first_half_seconds, h2 / 1000 AS second_half_seconds

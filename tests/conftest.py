@@ -22,6 +22,7 @@ TABLE_NAMES = [
     "match_events",
     "match_list",
     "match_files",
+    "aerial_duels",
     "published_files",
     "stat_files",
     "xg_players",
@@ -54,6 +55,8 @@ class Sample:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
