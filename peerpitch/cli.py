@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerpitch.chart import DEFAULT_GROUP, MIN_MINUTES
 from peerpitch.errors import PeerpitchError
-from peerpitch.jobs import build, compare, corrections, export, ingest, providers, refresh, train
+from peerpitch.jobs import build, compare, corrections, export, ingest, providers, refresh, star, train
 from peerpitch.metrics import PROGRESSION_YARDS
 from peerpitch.models.actions import EXPECTED_GOALS, PASS_COMPLETION
 from peerpitch.operators.profiles import DataSource, Edition
@@ -46,7 +46,7 @@ _OPTIONS = {
     "--group": {"default": DEFAULT_GROUP, "help": "the position group (default %(default)s)"},
     "--min-minutes": {"type": int, "default": MIN_MINUTES, "help": "the minutes floor (default %(default)s)"},
     "--provider": {"default": DataSource.provider, "help": "the data provider that profiles credit"},
-    "--strict": {"action": "store_true", "help": "fail on unreadable clocks"},
+    "--strict": {"action": "store_true", "help": "fail on unreadable clocks and on any unfilled required column"},
     "--threshold": {"type": float, "default": PROGRESSION_YARDS, "help": "yards that make an action progressive"},
     "--league": {"required": True},
     "--season": {"required": True, "help": "such as 2023/24"},
@@ -121,10 +121,17 @@ class Commands:
         """Load missing matches and fold them into the player-season table."""
         return refresh.upsert_player_seasons(self.tables, self.warehouse)
 
-    @command(*_FOLDERS, *_EDITION)
+    @command(*_FOLDERS, "--scope", *_EDITION)
     def export(self) -> DataFrame:
         """Publish profiles and manifests from the stored player-season table."""
-        return export.export_profiles(self.tables, self.warehouse, self._edition())
+        scopes = ingest.within(self.tables.match_list, self.arguments.scope)
+        return export.export_profiles(self.tables, self.warehouse, self._edition(), scopes)
+
+    @command(*_FOLDERS, "--scope")
+    def star(self) -> DataFrame:
+        """Build the team and league warehouse, and show its team-match facts."""
+        star.build_star_schema(self.tables, self.warehouse, self.arguments.scope)
+        return star.team_matches(self.warehouse)
 
     @command(*_FOLDERS)
     def upgrade(self) -> DataFrame:
@@ -141,8 +148,10 @@ class Commands:
 
     @command(*_FOLDERS)
     def inspect(self) -> DataFrame:
-        """Count the event types of each season, with examples."""
-        return providers.inspect_events(self._events(), self.warehouse)
+        """Count the event types of each season, with examples: in the event table, or else in the cache."""
+        only_cached = self.tables.has("match_events") and not self.warehouse.events.exists()
+        events = self.tables.raw_match_events if only_cached else self.warehouse.events.read()
+        return providers.inspect_events(events, self.warehouse)
 
     @command(*_FOLDERS)
     def quarantine(self) -> DataFrame:
@@ -198,8 +207,6 @@ class Commands:
     @command("table", "--warehouse")
     def show(self) -> DataFrame:
         """Read a warehouse table."""
-        if self.arguments.table == feed.ASSISTS_TABLE:
-            return feed.assisted_shots(self.warehouse)
         return self.warehouse.table(self.arguments.table).read()
 
     @command("table", "--warehouse")

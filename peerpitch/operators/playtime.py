@@ -132,6 +132,7 @@ def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
     The window holds a match's tallies and not its events, so its size follows the number of people in the match.
     """
     first_half, second_half = (f"max({half}_half_ms) OVER (PARTITION BY match_id)" for half in ("first", "second"))
+    described = [name for name in ("player", "team", "team_id") if name in tallies.columns]
     return (
         tallies.selectExpr("*", f"{first_half} AS half_time_ms", f"{first_half} + {second_half} AS full_time_ms")
         .selectExpr(
@@ -145,8 +146,7 @@ def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
         .groupBy("match_id", *SCOPE, F.expr("person_id AS player_id"))
         .agg(
             *aliased(
-                player="min_by(player, if(own AND player IS NOT NULL, first_seq, NULL))",
-                team_id="min_by(team_id, if(own AND team_id IS NOT NULL, first_seq, NULL))",
+                **{name: f"min_by({name}, if(own AND {name} IS NOT NULL, first_seq, NULL))" for name in described},
                 on_ms="coalesce(min(if(own, NULL, sub_ms)), 0)",
                 due_off_ms="coalesce(min(if(own, sub_ms, NULL)), max(full_time_ms))",
                 card_ms="min(if(own, card_ms, NULL))",
@@ -169,6 +169,11 @@ def appearances(events: DataFrame, **totals: str) -> DataFrame:
     return appearances_from_tallies(tally_events(events, **totals), *totals)
 
 
+def appearances_with_team(events: DataFrame) -> DataFrame:
+    """:func:`appearances` with the ``team`` name of the player's first event, which season totals need not read."""
+    return appearances_from_tallies(tally_events(events, "team"))
+
+
 def audit_team_minutes(played: DataFrame) -> DataFrame:
     """Check that a team's appearances add up to eleven times the match length, less the time lost to sendings-off."""
     lost_ms = "sum(if(sent_off, greatest(match_end_ms - off_ms, 0), 0))"

@@ -2,8 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerpitch.jobs import star
+from peerpitch.keys import LEAGUE_SEASON, SCOPE
 from peerpitch.operators import elo, networks, odds, shots, sketches, teams, threat
 from peerpitch.sources.tables import Tables
+from peerpitch.sources.warehouse import Warehouse
+
+
+def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the team and league warehouse, and read both sides of every listed match back through its dimensions."""
+    warehouse = Warehouse.scratch(spark)
+    star.build_star_schema(Tables(spark, folder), warehouse)
+    return star.team_matches(warehouse).selectExpr(
+        *("match_id", "side", *SCOPE, *LEAGUE_SEASON, "kick_off", "team_id", "team", "opponent_id"),
+        *("goals_for", "goals_against", "has_events", "shots", "npxg", "passes_attempted", "passes_completed"),
+        *("progressive_passes", "npxg_against", "n_players", "player_minutes"),
+    )
 
 
 def team_percentiles(spark: SparkSession, folder: str) -> DataFrame:

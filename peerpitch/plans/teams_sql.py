@@ -131,3 +131,25 @@ SELECT competition_id, season_id, team_id, side, count(*) AS played, count(*) FI
     count(*) FILTER (scored = conceded) AS drawn, played - won - drawn AS lost, sum(scored)::BIGINT AS goals_for,
     sum(conceded)::BIGINT AS goals_against, 3 * won + drawn AS points, points / played AS points_per_match
 FROM ({_SIDES}) GROUP BY competition_id, season_id, team_id, side"""
+
+_MATCH_FIGURES = "shots npxg passes_attempted passes_completed progressive_passes npxg_against n_players player_minutes"
+
+STAR_SCHEMA_BUILD = f"""
+WITH sides AS (
+    SELECT *, unnest(['home', 'away']) AS side, unnest([home_team_id, away_team_id]) AS team_id,
+        unnest([home_team, away_team]) AS listed_name, unnest([away_team_id, home_team_id]) AS opponent_id,
+        unnest([home_score, away_score]) AS goals_for, unnest([away_score, home_score]) AS goals_against,
+        match_id IN (SELECT match_id FROM match_events) AS has_events
+    FROM match_list),
+totals AS (
+    SELECT match_id, team_id, {COUNTING_AGGREGATES}, {PROGRESSION_AGGREGATES} FROM ({MEASURED_EVENTS}) GROUP BY ALL),
+conceded AS (SELECT match_id, team_id AS opponent_id, npxg AS npxg_against FROM totals),
+squads AS (
+    SELECT match_id, team_id, count(*) AS n_players, sum(played_ms) / 60000 AS player_minutes
+    FROM ({APPEARANCES}) GROUP BY ALL)
+SELECT match_id, side, competition_id, season_id, league, season, kick_off, team_id,
+    first(listed_name) OVER (PARTITION BY team_id ORDER BY kick_off DESC, match_id DESC, side DESC) AS team,
+    opponent_id, goals_for, goals_against, has_events,
+    {", ".join(f"CASE WHEN has_events THEN coalesce({name}, 0) END AS {name}" for name in _MATCH_FIGURES.split())}
+FROM sides LEFT JOIN totals USING (match_id, team_id) LEFT JOIN squads USING (match_id, team_id)
+    LEFT JOIN conceded USING (match_id, opponent_id)"""
