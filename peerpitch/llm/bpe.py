@@ -22,7 +22,7 @@ from peerpitch.errors import PeerpitchError
 from peerpitch.llm.arrays import as_binary, as_lists, as_structs, flat_bytes, offsets_of, row_slices
 from peerpitch.llm.frames import SLICE_BYTES, per_text, with_text_results
 from peerpitch.llm.perfect_hash import PerfectHash
-from peerpitch.llm.segments import ID, SEGMENT_SLICE_BYTES, SPLIT_PATTERN, SegmentEncoder
+from peerpitch.llm.segments import ID, SPLIT_PATTERN, SegmentEncoder
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -106,8 +106,8 @@ def _id_lists(encoder: SegmentEncoder, texts: pa.Array) -> pa.Array:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each row's text. An empty or null text has none, and no string is special."""
-    ids_of = partial(_id_lists, SegmentEncoder(vocabulary.encode_segments))
-    return docs.withColumn("ids", per_text(ids_of, "array<int>", SEGMENT_SLICE_BYTES))
+    encoder = SegmentEncoder(vocabulary.encode_segments)
+    return docs.withColumn("ids", per_text(docs, partial(_id_lists, encoder), "array<int>", encoder.forget))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -130,4 +130,4 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = _id_lists(encoder, texts)
         return as_structs(ids=ids, decoded=decoder.decode(ids))
 
-    return with_text_results(docs, there_and_back, "ids array<int>, decoded binary")
+    return with_text_results(docs, there_and_back, "ids array<int>, decoded binary", encoder.forget)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,37 +20,65 @@ TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 # Tasks work on about this many bytes of text at a time, so their memory follows the longest text and not the batch.
 SLICE_BYTES = 1 << 20
 
+# Spark's own limit of 64 MB a batch suits narrow rows. Batches of texts fill it, in both the JVM and the Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Columns = dict[str, np.ndarray | pa.Array]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A column with the value that ``function`` gives for each row's text."""
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark reads the limit only when a query runs, so it stays set. A session that has its own keeps it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def _end_task(forget: Callable[[], None] | None) -> None:
+    """A Python worker outlives its task, so what the task used is handed back for the executor's next stages."""
+    if forget:
+        forget()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def per_text(
+    docs: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str, forget: Callable[[], None] | None = None
+) -> Column:
+    """A column of ``docs`` with the value that ``function`` gives for each text. A task ends by calling ``forget``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in row_slices(flat_bytes(texts)[1], slice_bytes):
+            for rows in row_slices(flat_bytes(texts)[1], SLICE_BYTES):
                 yield function(texts[rows])
+        _end_task(forget)
 
+    _limit_batches(docs.sparkSession)
     return F.arrow_udf(apply, returns)(F.expr(TEXT))
 
 
-def with_text_results(docs: DataFrame, function: Callable[[pa.Array], pa.Array], fields: str) -> DataFrame:
-    """Add or replace a column for each field of the struct that ``function`` gives for each text."""
-    result = per_text(function, fields)
+def with_text_results(
+    docs: DataFrame, function: Callable[[pa.Array], pa.Array], fields: str, forget: Callable[[], None] | None = None
+) -> DataFrame:
+    """Add or replace a column for each field of the struct that :func:`per_text` gives."""
+    result = per_text(docs, function, fields, forget)
     return docs.withColumns({name: result[name] for name in StructType.fromDDL(fields).names})
 
 
 def rows_from_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], returns: str, slice_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    returns: str,
+    forget: Callable[[], None] | None = None,
 ) -> DataFrame:
     """The rows, any number of them, that ``function`` makes of each slice of ``rows``. Select its columns first."""
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(flat_bytes(batch["text"])[1], slice_bytes):
+            for part in row_slices(flat_bytes(batch["text"])[1], SLICE_BYTES):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), schema)
+        _end_task(forget)
 
+    _limit_batches(rows.sparkSession)
     return rows.withColumn("text", F.expr(TEXT)).mapInArrow(apply, returns)
 
 

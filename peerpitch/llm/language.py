@@ -156,6 +156,6 @@ def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: tuple[str, ...] | None = None, min_score: float = 0.4
 ) -> DataFrame:
     """The rows that are in one of ``languages``, by default any the model knows, with at least ``min_score``."""
-    prediction = per_text(model.predict, _PREDICTION)
+    prediction = per_text(docs, model.predict, _PREDICTION)
     wanted = model.languages if languages is None else languages
     return docs.where(prediction["lang_pred"].isin(*wanted) & (prediction["score"] >= F.lit(min_score)))

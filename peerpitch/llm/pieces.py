@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from peerpitch.llm.arrays import as_binary, flat_bytes, numbered, offsets_of
 from peerpitch.llm.frames import Columns, rows_from_texts
-from peerpitch.llm.segments import ID, SEGMENT_SLICE_BYTES, SegmentEncoder, word_openings
+from peerpitch.llm.segments import ID, SegmentEncoder, word_openings
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -47,6 +47,11 @@ class TextTokenizer:
         """The ids of all texts, and the texts' offsets among them."""
         return self._encode_whole(texts) if self._token_bytes is None else self._segment_encoder.encode(texts)
 
+    def forget(self) -> None:
+        """Let go of the loaded tokenizer and the segments encoded so far."""
+        for name in ("_tokenizer", "_segment_encoder"):
+            vars(self).pop(name, None)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -97,4 +102,4 @@ def cut_pieces(docs: DataFrame, tokenizer: TextTokenizer, capacity: int, end_id:
             "ids": as_binary(ids, offsets_of(end - start)),
         }
 
-    return rows_from_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut, PIECES, SEGMENT_SLICE_BYTES)
+    return rows_from_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut, PIECES, tokenizer.forget)

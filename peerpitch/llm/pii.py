@@ -131,7 +131,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array(list(tagger.spans(texts.to_pylist())), pa.list_(_SPAN))
 
-    return docs.withColumn("pii", per_text(spans, _SPANS))
+    return docs.withColumn("pii", per_text(docs, spans, _SPANS))
 
 
 def _redacted(text: str, spans: Sequence[Span]) -> str:
@@ -153,4 +153,4 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
         texts = batch.to_pylist()
         return pa.array(list(map(_redacted, texts, tagger.spans(texts))), pa.string())
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), per_text(redacted, "string")))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), per_text(docs, redacted, "string")))

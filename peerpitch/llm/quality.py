@@ -138,7 +138,7 @@ def train_quality_model(
     def gains_by_fold(batch: pa.Array) -> pa.Array:
         return matrix_as_lists(np.column_stack([dictionaries.gains(batch) for dictionaries in unseen]))
 
-    gain = per_text(gains_by_fold, "array<double>")[F.col("fold")]
+    gain = per_text(texts, gains_by_fold, "array<double>")[F.col("fold")]
     measured = sorted(texts.select(gain, F.octet_length("text"), "quality").collect())
     gains, n_bytes, quality = np.array(measured, float).reshape(-1, 3).T
     weights = _calibrate(_terms(gains, n_bytes), quality)
@@ -147,4 +147,4 @@ def train_quality_model(
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score`` to every row: the chance that its text is good. An empty text gets the share of good labels."""
-    return docs.withColumn("score", per_text(model.scores, "double"))
+    return docs.withColumn("score", per_text(docs, model.scores, "double"))

@@ -20,11 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Packed ids are little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
 
-# Larger slices have fewer distinct segments per byte.
-SEGMENT_SLICE_BYTES = 2 << 20
-
 # A task forgets the segments it has encoded when they take about this much memory.
-_MEMO_BYTES = 80 << 20
+_MEMO_BYTES = 64 << 20
 _BYTES_PER_MEMO_ENTRY = 130
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -71,9 +68,12 @@ class SegmentEncoder:
         packed, ends = flat_bytes(self._recall(segments.dictionary).take(segments.indices))
         return packed.view(ID), ends[np.searchsorted(bounds, offsets)] // ID.itemsize
 
+    def forget(self) -> None:
+        self._known, self._known_bytes = {}, 0
+
     def _recall(self, distinct: pa.Array) -> pa.Array:
         if self._known_bytes > _MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self.forget()
         known, wanted = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
         if new := [segment for segment in wanted if segment not in known]:
             segments = pa.array(new, pa.binary())
