@@ -55,7 +55,8 @@ def test_every_subsequence_lies_in_one_window_whose_centre_is_its_least_token(n_
 
 def test_planted_passages(cramped_spark):
     def host(doc_id, passage):
-        texts[doc_id] = f"é {prose(1000 + doc_id, 70)}\n{passage} {prose(2000 + doc_id, 70)}"
+        # The words on either side are the document's own, so that no passage grows by chance.
+        texts[doc_id] = f"é {prose(1000 + doc_id, 70)} {doc_id}\n{passage} {doc_id} {prose(2000 + doc_id, 70)}"
 
     texts, near, split = {}, prose(3, 200), prose(4, 52).split()
     for doc_id in (1, 2):
