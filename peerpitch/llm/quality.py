@@ -26,7 +26,9 @@ BLOCK_BYTES = 1024
 
 _DICTIONARY_BYTES = 1 << 14
 _LEVEL = 3
-_N_FOLDS = 2
+
+# Each pair of dictionaries sees all folds but one. With few labels, half of them would miss whole kinds of junk.
+_N_FOLDS = 4
 
 # A text of this many bytes is judged half by its gain and half by how common good texts are.
 _TRUSTED_BYTES = 64
