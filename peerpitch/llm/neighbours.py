@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from peerpitch.functions.sql import aliased
 from peerpitch.llm.arrays import flat_values, matrix_as_lists, numbered
-from peerpitch.llm.frames import having_key, lacking_key, sample, split_by_identity
+from peerpitch.llm.frames import having_key, lacking_key, split_by_identity
 from peerpitch.llm.polytopes import CrossPolytopes
 from peerpitch.settings import Limit
 from peerpitch.staging import lookup, share_out, spill
@@ -115,10 +115,10 @@ class _Index:
 
         return _ranked(self.vectors.mapInArrow(hits, _HITS), k)
 
-    def probes_needed(self, queries: DataFrame, k: int, settings: IndexSettings) -> int:
+    def probes_needed(self, queries: DataFrame, n_queries: int, k: int, settings: IndexSettings) -> int:
         """How many buckets of each table a query must visit for a sample of the queries to reach the target recall."""
-        drawn = sample(queries.withColumn("pool", F.lit(0)), "vec_id", "pool", settings.tuning_queries)
-        drawn = drawn.toArrow().sort_by("vec_id")
+        likely = queries.where(f"pmod(xxhash64(vec_id), {max(n_queries, 1)}) < {2 * settings.tuning_queries}")
+        drawn = likely.sort(F.xxhash64("vec_id")).limit(settings.tuning_queries).toArrow().sort_by("vec_id")
         truth = self.vectors.join(F.broadcast(self.exact_search(drawn, k)), "vec_id")
         homes = self.with_buckets(truth, 1).select("query_id", "vec_id", "bucket").toArrow()
         if not len(homes):
@@ -175,12 +175,13 @@ def nearest_neighbours(
     if their vector is null, zero or has a null or non-finite component, or if their id is null or has several vectors.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    sizes = vectors.selectExpr("size(embedding) AS size", "1 AS n").union(queries.selectExpr("size(embedding)", "0"))
-    dimension, n_vectors = sizes.selectExpr("coalesce(max(size), 1)", "coalesce(sum(n), 0)").first()
+    both = vectors.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
+    measures = "coalesce(max(size(embedding)), 1)", "count_if(NOT is_query)", "count_if(is_query)"
+    dimension, n_vectors, n_queries = both.selectExpr(*measures).first()
     tables = CrossPolytopes.sized_for(dimension, n_vectors / settings.bucket_rows, settings.n_tables)
     index = _Index(vectors, dimension, tables)
 
-    n_probes = index.probes_needed(queries, k, settings)
+    n_probes = index.probes_needed(queries, n_queries, k, settings)
     found = spill(index.search(queries, k, n_probes))
     while n_probes < tables.n_buckets:
         served = found.where(f"rank = {k}").select("query_id")
