@@ -13,7 +13,7 @@ from peerpitch.functions.sql import aliased, literals
 from peerpitch.keys import CLUB_SEASON, LEAGUE_SEASON, PLAYER_SEASON, SCOPE, TEAM_SEASON
 from peerpitch.operators import seasons
 from peerpitch.operators.groups import Groups
-from peerpitch.operators.stat_tables import cell_value, current_sheets
+from peerpitch.operators.stat_tables import current_sheets, named_cell
 from peerpitch.sources.sheets import parse_sheets
 from peerpitch.staging import lookup, materialize, run_together, share_out
 
@@ -98,6 +98,20 @@ def link_by_name(player_seasons: DataFrame, match_list: DataFrame, xg_players: D
     )
 
 
+def _with_clues(records: DataFrame) -> DataFrame:
+    """Store the records with the ``words`` of their names and the weighted ``hints`` that tell namesakes apart."""
+    weights = {"''": 1, "role": len(MINUTE_BANDS), "name": len(MINUTE_BANDS)}
+    weights |= {f"concat('{width}:', string(floor(minutes / {width})))": 1 for width in MINUTE_BANDS}
+    hints = ", ".join(f"struct({hint} AS hint, {weight} AS weight)" for hint, weight in weights.items())
+    return materialize(
+        records.withColumn("words", text.name_key("name")).selectExpr(
+            "* EXCEPT (words)",
+            f"{_WORDS} AS words",
+            f"array({hints}) AS hints",
+        )
+    )
+
+
 def _keys(records: DataFrame, seeking: bool) -> DataFrame:
     """One row per record and ``key``, with the ``tier`` of certainty that a match on it has; lower is surer.
 
@@ -181,16 +195,7 @@ def resolve(records: DataFrame) -> DataFrame:
     ``name``, the ``circles`` in which to look for it, and perhaps a ``role`` and ``minutes``. All records of one
     source get one identity, so a single recognised season carries the others.
     """
-    weights = {"''": 1, "role": len(MINUTE_BANDS), "name": len(MINUTE_BANDS)}
-    weights |= {f"concat('{width}:', string(floor(minutes / {width})))": 1 for width in MINUTE_BANDS}
-    hints = ", ".join(f"struct({hint} AS hint, {weight} AS weight)" for hint, weight in weights.items())
-    records = materialize(
-        records.withColumn("words", text.name_key("name")).selectExpr(
-            "* EXCEPT (words)",
-            f"{_WORDS} AS words",
-            f"array({hints}) AS hints",
-        )
-    )
+    records = _with_clues(records)
     assigned = (
         records.where(f"provider = '{EVENTS}'")
         .selectExpr(*_SOURCE, "xxhash64(provider, source_id) AS identity_id", "'own_id' AS method")
@@ -256,22 +261,35 @@ def _event_players(events: DataFrame, match_list: DataFrame) -> DataFrame:
 
 def _sheet_players(sheets: DataFrame) -> DataFrame:
     """The players of the stat sheets. These have no ids, so club, name and year of birth stand in for one."""
-
-    def cell(name: str, data_type: str) -> str:
-        return cell_value(f"get(line, int(array_position(names, '{name}')) - 1)", data_type)
-
     return (
         sheets.selectExpr(*CLUB_SEASON, "headers.flat_name AS names", "explode(players) AS line")
-        .groupBy(*CLUB_SEASON, *aliased(name="get(line, 0)", born=cell("born", "string")))
+        .groupBy(*CLUB_SEASON, *aliased(name="get(line, 0)", born=named_cell("born", "string")))
         .agg(
             *aliased(
-                role=f"min(left({cell('pos', 'string')}, 1))", minutes=f"max({cell('playing_time_min', 'double')})"
+                role=f"min(left({named_cell('pos', 'string')}, 1))",
+                minutes=f"max({named_cell('playing_time_min', 'double')})",
             )
         )
-        .selectExpr(f"'{STATS}' AS provider", "concat_ws('/', team, name, born) AS source_id", "* EXCEPT (born)")
+        .selectExpr(f"'{STATS}' AS provider", "concat_ws('/', team, name, born) AS source_id", "*")
     )
 
 
+def _xg_players(xg_players: DataFrame) -> DataFrame:
+    return xg_players.selectExpr(
+        f"'{XG}' AS provider",
+        "string(xg_player_id) AS source_id",
+        *CLUB_SEASON,
+        "player AS name",
+        "left(position, 1) AS role",
+        "double(minutes) AS minutes",
+    ).distinct()
+
+
+def _with_club_id(players: DataFrame, clubs: DataFrame) -> DataFrame:
+    club = ["provider", *CLUB_SEASON]
+    return players.join(clubs.selectExpr(*club, "identity_id AS club_id"), club)
+
+
 def resolve_identities(
     events: DataFrame, match_list: DataFrame, xg_players: DataFrame, stat_files: DataFrame
 ) -> DataFrame:
@@ -286,16 +304,40 @@ def resolve_identities(
         lambda: materialize(_event_players(events, match_list)),
         lambda: materialize(_sheet_players(current_sheets(parse_sheets(stat_files)))),
     )
-    from_xg = xg_players.selectExpr(
-        f"'{XG}' AS provider",
-        "string(xg_player_id) AS source_id",
-        *CLUB_SEASON,
-        "player AS name",
-        "left(position, 1) AS role",
-        "double(minutes) AS minutes",
-    ).distinct()
-    club_ids = clubs.selectExpr("provider", *CLUB_SEASON, "identity_id AS club_id")
-    outside = from_xg.unionByName(from_sheets).join(club_ids, ["provider", *CLUB_SEASON])
+    outside = _with_club_id(_xg_players(xg_players).unionByName(from_sheets.drop("born")), clubs)
     circles = "array(xxhash64(club_id, season), club_id, xxhash64(league, season)) AS circles"
     players = resolve(from_events.unionByName(outside).selectExpr("*", circles))
     return clubs.selectExpr("'club' AS entity", "*").unionByName(players.selectExpr("'player' AS entity", "*"))
+
+
+def sheet_partners(xg_players: DataFrame, current: DataFrame, clubs: DataFrame) -> DataFrame:
+    """The ``sheet_team`` and ``sheet_player`` of each expected-goals row that has a clear partner on the sheets.
+
+    A row is looked for in its own squad, by the rules of :func:`resolve` and without any events. Its partner is clear
+    if no other name fits as well, the name has only one year of birth, and no other row fits it by a surer method.
+    """
+    listed = (
+        _sheet_players(current)
+        .groupBy("provider", *CLUB_SEASON, "name")
+        .agg(*aliased(role="min(role)", minutes="max(minutes)", is_one_person="min(born) <=> max(born)"))
+    )
+    spells = _xg_players(xg_players).selectExpr("* EXCEPT (source_id)", "bigint(source_id) AS xg_player_id")
+    records = _with_clues(
+        _with_club_id(spells.unionByName(listed, allowMissingColumns=True), clubs).selectExpr(
+            "*",
+            "to_json(array(league, season, team, name, string(xg_player_id))) AS source_id",
+            # The squad is the outermost circle as well as the nearest.
+            "array_repeat(xxhash64(club_id, league, season), 2) AS circles",
+        )
+    )
+    seekers = records.where(f"provider = '{XG}'")
+    known = records.where(f"provider = '{STATS}'").selectExpr("*", "source_id AS identity_id")
+    doubt = f"array_position(array({literals(METHODS)}), method)"
+    claims = materialize(_match(seekers, known).selectExpr("source_id", "identity_id", f"{doubt} AS doubt"))
+    people = known.where("is_one_person").selectExpr("identity_id", "team AS sheet_team", "name AS sheet_player")
+    surest = claims.groupBy("identity_id").agg(*aliased(doubt="min(doubt)")).join(people, "identity_id")
+    return (
+        claims.join(surest, ["identity_id", "doubt"])
+        .join(seekers, "source_id")
+        .select(*CLUB_SEASON, "xg_player_id", "sheet_team", "sheet_player")
+    )

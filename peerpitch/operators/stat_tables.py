@@ -66,6 +66,11 @@ def cell_value(cell: str, data_type: str) -> str:
     return f"nullif({cell}, '')" if data_type == "string" else typed(f"replace({cell}, ',', '')", data_type)
 
 
+def named_cell(name: str, data_type: str) -> str:
+    """The value that a ``line`` has under the first of its sheet's ``names`` to equal ``name``, if there is one."""
+    return cell_value(f"get(line, int(array_position(names, {literal(name)})) - 1)", data_type)
+
+
 def sheet_status(sheets: DataFrame) -> DataFrame:
     """Each fetched sheet's ``error`` or size, and whether it is the current one of its kind."""
     status = materialize(

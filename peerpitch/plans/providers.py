@@ -71,3 +71,9 @@ def fuzzy_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """One identity for each club and player across the three providers, despite shortened and mistyped names."""
     tables = Tables(spark, folder)
     return identity.resolve_identities(tables.match_events, tables.match_list, tables.xg_players, tables.stat_files)
+
+
+def provider_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-90 rates and peer percentiles from the two outside providers alone, for players without event data."""
+    tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
+    return providers.profile_provider_players(tables.xg_players, tables.stat_files, tables.match_list, warehouse)
