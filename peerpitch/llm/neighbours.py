@@ -3,6 +3,9 @@
 Every vector goes into one bucket of each table, and a query visits the few buckets nearest to it. Whatever it meets
 there is scored exactly. How many buckets that takes depends on the data, so it is measured: a sample of the queries is
 answered by brute force, and the number of probes is raised until they reach the wanted recall.
+
+Consecutive buckets of a table form a *shard*. A query travels once to each shard, with the buckets that it probes there,
+and brings back one list of hits. So the shuffle follows the number of shards visited and not that of probes.
 """
 
 import logging
@@ -13,11 +16,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerpitch.functions.sql import aliased
-from peerpitch.llm.arrays import flat_values, matrix_as_lists, numbered
+from peerpitch.llm.arrays import flat_values, numbered, offsets_of
 from peerpitch.llm.frames import having_key, lacking_key, split_by_identity
 from peerpitch.llm.polytopes import CrossPolytopes
 from peerpitch.settings import Limit
@@ -25,12 +28,16 @@ from peerpitch.staging import lookup, share_out, spill
 
 log = logging.getLogger(__name__)
 
-# A bucket with more vectors or more queries than this is cut into cells, which different tasks search.
-CELL_VECTORS = Limit("spark.peerpitch.llm.cellVectors", 1024)
+# A shard with more vectors or more queries than this is cut into cells, which different tasks search.
+CELL_VECTORS = Limit("spark.peerpitch.llm.cellVectors", 32_768)
 
+_SHARDS_PER_CORE = 4
 _ROWS_AT_ONCE = 512
+_BLOCK_ROWS = 1024
 _PAIRS_AT_ONCE = 1 << 14
+_VISITS = "array<struct<shard: bigint, buckets: array<bigint>>>"
 _HITS = "query_id bigint, vec_id bigint, score double"
+_NO_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
 
 
 @dataclass(frozen=True)
@@ -60,6 +67,14 @@ def _ids_and_matrix(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndar
     return rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks(), dimension)
 
 
+def _by_shard(buckets: np.ndarray, shards: np.ndarray) -> pa.Array:
+    """For each row of sorted buckets, its runs that lie in one shard."""
+    opens = np.diff(shards, prepend=-1) != 0
+    runs = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), opens.size), buckets.ravel())
+    visits = pa.StructArray.from_arrays([pa.array(shards[opens]), runs], ["shard", "buckets"])
+    return pa.ListArray.from_arrays(offsets_of(opens.sum(axis=1)), visits)
+
+
 def _best_hits(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) -> pa.Table:
     """Each query's ``k`` best of these vectors.
 
@@ -81,6 +96,29 @@ def _best_hits(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) ->
     return pa.table({"query_id": query_ids[query[best]], "vec_id": vector_ids[vector[best]], "score": scores[best]})
 
 
+def _hits_in_buckets(queries: pa.Table, members: pa.Table, dimension: int, k: int) -> pa.Table:
+    """Each query's ``k`` best members of the ``buckets`` that it probes. Members are sorted by their ``home``."""
+    probed, offsets = flat_values(queries["buckets"].combine_chunks())
+    askers, homes = numbered(np.diff(offsets))[0], members["home"].to_numpy()
+    found = [_NO_HITS]
+    for bucket in np.intersect1d(probed, homes):
+        visitors, (start, end) = queries.take(askers[probed == bucket]), np.searchsorted(homes, [bucket, bucket + 1])
+        for first in range(start, end, _BLOCK_ROWS):
+            found.append(_best_hits(visitors, members[first : min(first + _BLOCK_ROWS, end)], dimension, k))
+    best_first = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    hits = pa.concat_tables(found).sort_by(best_first)
+    query_ids = hits["query_id"].to_numpy()
+    return hits.filter(np.arange(len(hits)) - np.searchsorted(query_ids, query_ids) < k)
+
+
+def _search_cell(cell: pa.Table, dimension: int, k: int) -> pa.Table:
+    """The hits of a cell's queries among its vectors, a block of queries at a time."""
+    queries, members = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"]))
+    members = members.append_column("home", pc.list_element(members["buckets"], 0)).sort_by("home")
+    blocks = (queries[first : first + _BLOCK_ROWS].combine_chunks() for first in range(0, len(queries), _BLOCK_ROWS))
+    return pa.concat_tables([_NO_HITS, *(_hits_in_buckets(block, members, dimension, k) for block in blocks)])
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Spark trims each query's hits to ``k`` ranks before the shuffle. Several tables may have found the same one."""
     rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
@@ -92,18 +130,20 @@ class _Index:
     vectors: DataFrame
     dimension: int
     tables: CrossPolytopes
+    shards_per_table: int
 
     def with_buckets(self, rows: DataFrame, n_probes: int) -> DataFrame:
-        """A row for each ``bucket`` that a row's vector is in, or probes."""
-        tables, dimension = self.tables, self.dimension
+        """A row for each ``shard`` with the ``buckets`` there that a row's vector is in, or probes."""
+        tables, dimension, shards_per_table = self.tables, self.dimension, self.shards_per_table
 
-        def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for embeddings in batches:
                 for first in range(0, len(embeddings), _ROWS_AT_ONCE):
                     found = tables.buckets(_matrix(embeddings[first : first + _ROWS_AT_ONCE], dimension), n_probes)
-                    yield matrix_as_lists(found.reshape(len(found), -1))
+                    buckets = np.sort(found.reshape(len(found), -1))
+                    yield _by_shard(buckets, buckets * shards_per_table // tables.n_buckets)
 
-        return rows.withColumn("bucket", F.explode(F.arrow_udf(buckets, "array<bigint>")("embedding")))
+        return rows.select("*", F.inline(F.arrow_udf(visits, _VISITS)("embedding")))
 
     def exact_search(self, queries: pa.Table, k: int) -> DataFrame:
         """A few queries against all vectors, a block at a time."""
@@ -120,7 +160,7 @@ class _Index:
         likely = queries.where(f"pmod(xxhash64(vec_id), {max(n_queries, 1)}) < {2 * settings.tuning_queries}")
         drawn = likely.sort(F.xxhash64("vec_id")).limit(settings.tuning_queries).toArrow().sort_by("vec_id")
         truth = self.vectors.join(F.broadcast(self.exact_search(drawn, k)), "vec_id")
-        homes = self.with_buckets(truth, 1).select("query_id", "vec_id", "bucket").toArrow()
+        homes = self.with_buckets(truth, 1).selectExpr("query_id", "vec_id", "buckets[0] AS bucket").toArrow()
         if not len(homes):
             return 1
         homes = homes.sort_by([(name, "ascending") for name in homes.column_names])
@@ -137,33 +177,40 @@ class _Index:
         return n_probes
 
     def search(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
-        """A crowded bucket becomes a grid: each vector is in one row of cells, and each query in one column."""
+        """A crowded shard becomes a grid: each vector is in one row of cells, and each query in one column."""
         dimension, most = self.dimension, CELL_VECTORS.of(queries.sparkSession)
         members = self.with_buckets(self.vectors, 1).withColumn("is_query", F.lit(False))
         visits = members.union(self.with_buckets(queries, n_probes).withColumn("is_query", F.lit(True)))
         grid = aliased(n_rows=f"1 + count_if(NOT is_query) div {most}", n_columns=f"1 + count_if(is_query) div {most}")
-        crowded = visits.groupBy("bucket").agg(*grid).where("n_rows * n_columns > 1")
+        crowded = visits.groupBy("shard").agg(*grid).where("n_rows * n_columns > 1")
         cells = (
-            visits.join(lookup(crowded), "bucket", "left")
+            visits.join(lookup(crowded), "shard", "left")
             .fillna(1, ["n_rows", "n_columns"])
             .selectExpr("*", "explode(sequence(0L, if(is_query, n_rows, n_columns) - 1)) AS copy")
             .selectExpr(
-                "bucket",
+                "shard",
                 "if(is_query, copy, pmod(xxhash64(vec_id), n_rows)) AS cell_row",
                 "if(is_query, pmod(xxhash64(vec_id), n_columns), copy) AS cell_column",
                 "is_query",
                 "vec_id",
                 "embedding",
+                "buckets",
             )
         )
 
         def hits(cell: pa.Table) -> pa.Table:
-            return _best_hits(cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])), dimension, k)
+            return _search_cell(cell, dimension, k)
 
-        cell = ["bucket", "cell_row", "cell_column"]
+        cell = ["shard", "cell_row", "cell_column"]
         return _ranked(share_out(cells, *cell).groupBy(*cell).applyInArrow(hits, _HITS), k)
 
 
+def _shards_per_table(spark: SparkSession, tables: CrossPolytopes, n_vectors: int) -> int:
+    """Enough that an average shard fills half a cell and every core has work. No result depends on it."""
+    for_cores = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism / tables.n_tables
+    return min(ceil(max(2 * n_vectors / CELL_VECTORS.of(spark), for_cores)), tables.n_buckets)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
@@ -179,7 +226,7 @@ def nearest_neighbours(
     measures = "coalesce(max(size(embedding)), 1)", "count_if(NOT is_query)", "count_if(is_query)"
     dimension, n_vectors, n_queries = both.selectExpr(*measures).first()
     tables = CrossPolytopes.sized_for(dimension, n_vectors / settings.bucket_rows, settings.n_tables)
-    index = _Index(vectors, dimension, tables)
+    index = _Index(vectors, dimension, tables, _shards_per_table(vectors.sparkSession, tables, n_vectors))
 
     n_probes = index.probes_needed(queries, n_queries, k, settings)
     found = spill(index.search(queries, k, n_probes))

@@ -47,6 +47,19 @@ def test_recall_with_uneven_norms_a_crowd_of_copies_and_queries_unseen_in_tuning
     assert [row.vec_id for row in sorted(rows) if row.query_id == 40] == list(range(1, 30, 3))
 
 
+def test_hits_do_not_depend_on_how_buckets_are_shared_out(spark, cramped_spark):
+    matrix = np.random.default_rng(2).normal(size=(3300, 8))
+    matrix[1::3] = matrix[1]
+
+    def hits(session):
+        vectors = table(session, enumerate(matrix.tolist()), VECTORS)
+        return sorted(nearest_neighbours(vectors, vectors.where("vec_id % 2 = 0"), 3, IndexSettings(2)).collect())
+
+    in_large_cells = hits(spark)
+    assert len(in_large_cells) == 3 * 1650
+    assert in_large_cells == hits(cramped_spark)
+
+
 def test_rotations_keep_lengths_and_probes_widen_from_the_own_bucket():
     assert hadamard(np.eye(16)) @ hadamard(np.eye(16)) == pytest.approx(np.eye(16))
     tables, vectors = CrossPolytopes.sized_for(20, 200, 3), np.random.default_rng(1).normal(size=(50, 20))
