@@ -1,13 +1,19 @@
-"""Profiles from the outside providers' tables, on an invented squad that is worked out by hand."""
+"""Profiles from the outside providers' tables, on an invented squad worked out by hand and on the samples."""
 
+from collections import defaultdict
 from datetime import timedelta
+from fractions import Fraction
+from math import isfinite
 
 import pytest
 
 from peerpitch.jobs.providers import profile_provider_players
+from peerpitch.operators.provider_profiles import ATTACKING, DEFENDING, POSITION_GROUPS
+from peerpitch.plans.providers import provider_table_profiles
 from peerpitch.sources import schemas
 from peerpitch.sources.warehouse import Warehouse
 from tests.builders import KICK_OFF, by, fixture, frame
+from tests.comparing import assert_same_rows
 
 XG_PLAYERS = """xg_player_id bigint, league string, season string, team string, player string, position string,
     minutes int, np_goals int, np_xg double, shots int, assists int, key_passes int"""
@@ -75,3 +81,42 @@ def test_rates_and_ranks(any_spark):
     assert standings("tackles_won_per90") == {1: (3, 50, 2), 2: (pytest.approx(10 / 3), 100, 2), **unranked}
     assert standings("interceptions_per90") == {1: (2, 50, 2), 2: (10, 100, 2), **unranked}
     assert by(warehouse.table("sheet_errors").read(), "sheet_id", "error") == {3: "no_body"}
+
+
+def exact_rate(spells, figure):
+    counted = [row for row in spells if None not in (row[figure], row["minutes"]) and isfinite(row[figure])]
+    minutes = sum(row["minutes"] for row in counted)
+    return 90 * sum(Fraction(str(row[figure])) for row in counted) / minutes if minutes > 0 else None
+
+
+def attacking_by_brute_force(xg_players):
+    players, pools = defaultdict(dict), defaultdict(list)
+    for row in xg_players:
+        players[row["league"], row["season"], row["xg_player_id"]][row["team"]] = row
+    for (league, season, player_id), by_team in players.items():
+        spells = by_team.values()
+        longest = min(spells, key=lambda row: (row["minutes"] is None, -(row["minutes"] or 0), row["team"]))
+        group = POSITION_GROUPS.get((longest["position"] or "")[:1])
+        minutes = sum(row["minutes"] or 0 for row in spells)
+        if group and minutes >= 900:
+            for metric, figure in ATTACKING.items():
+                pools[league, season, metric, group].append((player_id, minutes, exact_rate(spells, figure)))
+    for (league, season, metric, group), members in pools.items():
+        ranked = [rate for _, _, rate in members if rate is not None]
+        for player_id, minutes, rate in members:
+            value = percentile = None
+            if rate is not None:
+                rank = sum(other < rate for other in ranked) + (ranked.count(rate) + 1) / 2
+                value, percentile = float(rate), 100 * rank / len(ranked)
+            yield league, season, player_id, metric, group, minutes, value, percentile, len(ranked)
+
+
+def test_attacking_ranks_equal_brute_force(sample):
+    rows = [row for row in sample.rows(provider_table_profiles) if row.metric in ATTACKING]
+    assert rows
+    assert_same_rows(rows, list(attacking_by_brute_force(sample.table("xg_players"))))
+
+
+def test_most_regulars_are_found_on_the_sheets(plain_sample):
+    rates = [row.value for row in plain_sample.rows(provider_table_profiles) if row.metric in DEFENDING]
+    assert rates.count(None) < len(rates) / 4
