@@ -6,6 +6,9 @@ answered by brute force, and the number of probes is raised until they reach the
 
 Consecutive buckets of a table form a *shard*. A query travels once to each shard, with the buckets that it probes there,
 and brings back one list of hits. So the shuffle follows the number of shards visited and not that of probes.
+
+Tables are searched two at a time, so the disks never hold more than two copies of the vectors. A query takes the score of
+its last neighbour so far to the next tables as a *floor*, and what lies below it is neither scored again nor sent back.
 """
 
 import logging
@@ -31,11 +34,13 @@ log = logging.getLogger(__name__)
 # A shard with more vectors or more queries than this is cut into cells, which different tasks search.
 CELL_VECTORS = Limit("spark.peerpitch.llm.cellVectors", 32_768)
 
+_TABLES_AT_ONCE = 2
 _SHARDS_PER_CORE = 4
 _ROWS_AT_ONCE = 512
 _BLOCK_ROWS = 1024
 _PAIRS_AT_ONCE = 1 << 14
 _VISITS = "array<struct<shard: bigint, buckets: array<bigint>>>"
+_NO_FLOOR = "double(NULL) AS floor"
 _HITS = "query_id bigint, vec_id bigint, score double"
 _NO_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
 
@@ -76,17 +81,18 @@ def _by_shard(buckets: np.ndarray, shards: np.ndarray) -> pa.Array:
 
 
 def _best_hits(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) -> pa.Table:
-    """Each query's ``k`` best of these vectors.
+    """Each query's ``k`` best of these vectors, less those that are surely below its ``floor`` if it has one.
 
     A matrix product rounds differently from place to place, so it only picks the contenders. Those are scored again in
     one fixed order, which makes equal vectors tie and a pair score the same in every cell.
     """
     (query_ids, asked), (vector_ids, held) = _ids_and_matrix(queries, dimension), _ids_and_matrix(vectors, dimension)
-    contending = query_ids[:, None] != vector_ids
-    if len(held) > k:
-        rough = np.where(contending, asked @ held.T, -np.inf)
-        rounding = 4 * dimension * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(held).max()
-        contending &= ~(rough < (np.partition(rough, -k, axis=1)[:, -k] - rounding)[:, None])
+    rough = asked @ held.T
+    rounding = 4 * dimension * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(held).max()
+    contending = (query_ids[:, None] != vector_ids) & ~(rough < (queries["floor"].to_numpy() - rounding)[:, None])
+    if (too_many := contending.sum(axis=1) > k).any():
+        rough = np.where(contending[too_many], rough[too_many], -np.inf)
+        contending[too_many] &= ~(rough < (np.partition(rough, -k, axis=1)[:, -k] - rounding[too_many])[:, None])
     query, vector = np.nonzero(contending)
     scores = np.empty(len(query))
     for first in range(0, len(query), _PAIRS_AT_ONCE):
@@ -132,15 +138,15 @@ class _Index:
     tables: CrossPolytopes
     shards_per_table: int
 
-    def with_buckets(self, rows: DataFrame, n_probes: int) -> DataFrame:
-        """A row for each ``shard`` with the ``buckets`` there that a row's vector is in, or probes."""
+    def with_buckets(self, rows: DataFrame, n_probes: int, chosen: slice = slice(None)) -> DataFrame:
+        """A row for each ``shard`` of the chosen tables, with the ``buckets`` there that a vector is in, or probes."""
         tables, dimension, shards_per_table = self.tables, self.dimension, self.shards_per_table
 
         def visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for embeddings in batches:
                 for first in range(0, len(embeddings), _ROWS_AT_ONCE):
-                    found = tables.buckets(_matrix(embeddings[first : first + _ROWS_AT_ONCE], dimension), n_probes)
-                    buckets = np.sort(found.reshape(len(found), -1))
+                    vectors = _matrix(embeddings[first : first + _ROWS_AT_ONCE], dimension)
+                    buckets = np.sort(tables.buckets(vectors, n_probes, chosen).reshape(len(vectors), -1))
                     yield _by_shard(buckets, buckets * shards_per_table // tables.n_buckets)
 
         return rows.select("*", F.inline(F.arrow_udf(visits, _VISITS)("embedding")))
@@ -158,7 +164,8 @@ class _Index:
     def probes_needed(self, queries: DataFrame, n_queries: int, k: int, settings: IndexSettings) -> int:
         """How many buckets of each table a query must visit for a sample of the queries to reach the target recall."""
         likely = queries.where(f"pmod(xxhash64(vec_id), {max(n_queries, 1)}) < {2 * settings.tuning_queries}")
-        drawn = likely.sort(F.xxhash64("vec_id")).limit(settings.tuning_queries).toArrow().sort_by("vec_id")
+        chosen = likely.sort(F.xxhash64("vec_id")).limit(settings.tuning_queries)
+        drawn = chosen.selectExpr("*", _NO_FLOOR).toArrow().sort_by("vec_id")
         truth = self.vectors.join(F.broadcast(self.exact_search(drawn, k)), "vec_id")
         homes = self.with_buckets(truth, 1).selectExpr("query_id", "vec_id", "buckets[0] AS bucket").toArrow()
         if not len(homes):
@@ -177,14 +184,27 @@ class _Index:
         return n_probes
 
     def search(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
-        """A crowded shard becomes a grid: each vector is in one row of cells, and each query in one column."""
-        dimension, most = self.dimension, CELL_VECTORS.of(queries.sparkSession)
-        members = self.with_buckets(self.vectors, 1).withColumn("is_query", F.lit(False))
-        visits = members.union(self.with_buckets(queries, n_probes).withColumn("is_query", F.lit(True)))
+        """Each query's ``k`` best hits in all tables, as a written table."""
+        most = CELL_VECTORS.of(queries.sparkSession)
         grid = aliased(n_rows=f"1 + count_if(NOT is_query) div {most}", n_columns=f"1 + count_if(is_query) div {most}")
-        crowded = visits.groupBy("shard").agg(*grid).where("n_rows * n_columns > 1")
+        asking, found = queries.selectExpr("*", _NO_FLOOR), None
+        crowded = lookup(self._visits(asking, n_probes).groupBy("shard").agg(*grid).where("n_rows * n_columns > 1"))
+        for first in range(0, self.tables.n_tables, _TABLES_AT_ONCE):
+            hits = self._hits(self._visits(asking, n_probes, slice(first, first + _TABLES_AT_ONCE)), crowded, k)
+            found = spill(_ranked(hits if found is None else hits.union(found.drop("rank")), k))
+            floors = found.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+            asking = queries.join(floors, "vec_id", "left")
+        return found
+
+    def _visits(self, queries: DataFrame, n_probes: int, chosen: slice = slice(None)) -> DataFrame:
+        members = self.with_buckets(self.vectors, 1, chosen).selectExpr("*", _NO_FLOOR, "false AS is_query")
+        return members.unionByName(self.with_buckets(queries, n_probes, chosen).selectExpr("*", "true AS is_query"))
+
+    def _hits(self, visits: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+        """A crowded shard becomes a grid: each vector is in one row of cells, and each query in one column."""
+        dimension = self.dimension
         cells = (
-            visits.join(lookup(crowded), "shard", "left")
+            visits.join(crowded, "shard", "left")
             .fillna(1, ["n_rows", "n_columns"])
             .selectExpr("*", "explode(sequence(0L, if(is_query, n_rows, n_columns) - 1)) AS copy")
             .selectExpr(
@@ -195,6 +215,7 @@ class _Index:
                 "vec_id",
                 "embedding",
                 "buckets",
+                "floor",
             )
         )
 
@@ -202,12 +223,12 @@ class _Index:
             return _search_cell(cell, dimension, k)
 
         cell = ["shard", "cell_row", "cell_column"]
-        return _ranked(share_out(cells, *cell).groupBy(*cell).applyInArrow(hits, _HITS), k)
+        return share_out(cells, *cell).groupBy(*cell).applyInArrow(hits, _HITS)
 
 
 def _shards_per_table(spark: SparkSession, tables: CrossPolytopes, n_vectors: int) -> int:
     """Enough that an average shard fills half a cell and every core has work. No result depends on it."""
-    for_cores = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism / tables.n_tables
+    for_cores = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism / min(tables.n_tables, _TABLES_AT_ONCE)
     return min(ceil(max(2 * n_vectors / CELL_VECTORS.of(spark), for_cores)), tables.n_buckets)
 
 
@@ -229,7 +250,7 @@ def nearest_neighbours(
     index = _Index(vectors, dimension, tables, _shards_per_table(vectors.sparkSession, tables, n_vectors))
 
     n_probes = index.probes_needed(queries, n_queries, k, settings)
-    found = spill(index.search(queries, k, n_probes))
+    found = index.search(queries, k, n_probes)
     while n_probes < tables.n_buckets:
         served = found.where(f"rank = {k}").select("query_id")
         wanting = lacking_key(queries, served.toDF("vec_id"))

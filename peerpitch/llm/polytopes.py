@@ -54,12 +54,12 @@ class CrossPolytopes:
         """In each table."""
         return prod(2 * n for n in self.n_axes)
 
-    def buckets(self, vectors: np.ndarray, n_probes: int = 1) -> np.ndarray:
+    def buckets(self, vectors: np.ndarray, n_probes: int = 1, tables: slice = slice(None)) -> np.ndarray:
         """For each vector and table its ``n_probes`` nearest buckets, its own first. No two tables share a number."""
         directions = np.zeros((self.signs.shape[-1], len(vectors)))
         directions[: vectors.shape[1]] = vectors.T / np.abs(vectors).max(axis=1)
         directions /= np.linalg.norm(directions, axis=0)
-        return np.stack([self._probe(directions, table, n_probes) for table in range(self.n_tables)], axis=1)
+        return np.stack([self._probe(directions, table, n_probes) for table in range(self.n_tables)[tables]], axis=1)
 
     def _probe(self, directions: np.ndarray, table: int, n_probes: int) -> np.ndarray:
         n_vectors = directions.shape[1]

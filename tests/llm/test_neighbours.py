@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from peerpitch.llm import queries
+from peerpitch.llm import neighbours, queries
 from peerpitch.llm.neighbours import IndexSettings, nearest_neighbours
 from peerpitch.llm.polytopes import CrossPolytopes, hadamard
 from tests.llm.corpus import table, with_clashing_columns
@@ -60,6 +60,20 @@ def test_hits_do_not_depend_on_how_buckets_are_shared_out(spark, cramped_spark):
     assert in_large_cells == hits(cramped_spark)
 
 
+def test_floors_from_earlier_tables_lose_no_hit_among_ties_and_negative_scores(spark, monkeypatch):
+    matrix = np.random.default_rng(3).integers(1, 3, size=(600, 8)).astype(float)
+    matrix[::40] *= -1
+    vectors = table(spark, enumerate(matrix.tolist()), VECTORS)
+
+    def hits(tables_at_once):
+        monkeypatch.setattr(neighbours, "_TABLES_AT_ONCE", tables_at_once)
+        return sorted(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, IndexSettings(3)).collect())
+
+    in_one_pass = hits(3)
+    assert recall_of(in_one_pass, list(range(600)), matrix, 20) >= 0.9
+    assert hits(2) == in_one_pass
+
+
 def test_rotations_keep_lengths_and_probes_widen_from_the_own_bucket():
     assert hadamard(np.eye(16)) @ hadamard(np.eye(16)) == pytest.approx(np.eye(16))
     tables, vectors = CrossPolytopes.sized_for(20, 200, 3), np.random.default_rng(1).normal(size=(50, 20))
