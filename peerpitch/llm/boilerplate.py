@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerpitch.functions.sql import aliased, literal
-from peerpitch.staging import lookup
+from peerpitch.staging import lookup, spill
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 3
@@ -30,17 +30,26 @@ def url_host(url: str | Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, host: str | Column = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: str | Column = "source",
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Each ``host`` and ``line_key`` that is on more than ``ratio`` of the host's pages, and on ``min_pages`` at least.
 
     ``n_pages`` counts the pages with the line and ``host_pages`` all of them. Both are summed before any shuffle.
+    With ``count_copies_once``, pages of a host that have the same lines are one page in both counts.
     """
-    pages = pages.select(_host(host), F.col("text").cast("string"))
+    keys = f"array_distinct(transform(split(string(text), '\\n'), line -> {_key('line')}))"
+    pages = pages.select(_host(host), F.expr(keys).alias("line_keys"))
+    if count_copies_once:
+        line_set = f"sort_array(array_remove(line_keys, {_BLANK})) AS line_keys"
+        pages = spill(pages.selectExpr("host", line_set).distinct())
     totals = pages.groupBy("host").agg(*aliased(host_pages="count(1)")).where(f"host_pages >= {min_pages}")
-    keys = f"array_distinct(transform(split(text, '\\n'), line -> {_key('line')}))"
+    # A plain explode would have Spark filter out empty arrays first, and hash every line again to do so.
     return (
-        pages.selectExpr("host", f"explode({keys}) AS line_key")
+        pages.selectExpr("host", "explode_outer(line_keys) AS line_key")
         .where(f"line_key != {_BLANK}")
         .groupBy("host", "line_key")
         .agg(*aliased(n_pages="count(1)"))
@@ -51,13 +60,18 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: str | Column = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: str | Column = "source",
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Take its host's boilerplate lines out of each page's ``text``, and add ``n_lines`` and ``n_dropped_lines``.
 
     Every row is a page and is returned, repeated ones too. A page that loses all its lines has an empty text, a null
     text stays null with no lines, and blank lines always stay. Pages without a host form one host. A share that equals
-    ``ratio`` is not boilerplate.
+    ``ratio`` is not boilerplate. A text that is copied often enough is all boilerplate, unless ``count_copies_once``
+    is set, which suits pages that are still to be deduplicated.
 
     A host of any size has fewer boilerplate lines than its average page has lines, divided by ``ratio``. So they travel
     as one sorted array for each host, pages are never exploded and regrouped, and each line takes a binary search.
@@ -65,7 +79,7 @@ def drop_boilerplate(
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
     by_host = (
-        boilerplate_lines(pages, host, ratio, min_pages)
+        boilerplate_lines(pages, host, ratio, min_pages, count_copies_once)
         .groupBy("host")
         .agg(*aliased(banned="sort_array(collect_list(line_key))"))
         .selectExpr("*", "transform(sequence(int(log2(size(banned))), 0), power -> shiftleft(1, power)) AS strides")

@@ -37,6 +37,15 @@ def test_a_line_is_judged_by_its_share_of_its_own_host(cramped_spark):
     assert not re.search("Python|Arrow|Pandas|Window|Generate", plan_of(cleaned))
 
 
+def test_copies_that_count_once_keep_their_own_lines_and_do_not_hide_boilerplate(cramped_spark):
+    copies = [(number, "news", "Menu\nstory" + "\n" * (number % 5)) for number in range(30)]
+    others = [(30 + number, "news", f"Menu\npost {number}\nFooter") for number in range(3)]
+    pages = table(cramped_spark, [*copies, *others, (40, "news", None), (41, None, "")], PAGES)
+    cleaned = dict(drop_boilerplate(pages, ratio=0.5, count_copies_once=True).select("doc_id", "text").collect())
+    expected = {doc_id: text.removeprefix("Menu\n").removesuffix("\nFooter") for doc_id, _, text in copies + others}
+    assert cleaned == expected | {40: None, 41: ""}
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number}" for number in range(30_000))
     pages = [(None, None, "same\na"), (1, "", "same\nb"), (1, "", "same\nb"), (2, None, None), (3, None, "")]
