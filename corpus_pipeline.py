@@ -34,8 +34,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that too many documents of a source share. Every row stays, even if nothing is left of it."""
-    cleaned = drop_boilerplate(docs.select(F.struct("*").alias("doc"), "source", "text"))
+    """Take out the lines that too many documents of a source share. Every row stays, even if nothing is left of it.
+
+    Copies count as one document, so a widely copied text reaches the next stage, which keeps it once.
+    """
+    cleaned = drop_boilerplate(docs.select(F.struct("*").alias("doc"), "source", "text"), count_copies_once=True)
     return _recounted(cleaned.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*"))
 
 
