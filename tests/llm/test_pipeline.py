@@ -43,6 +43,13 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert_same_rows([row[:5] for row in results["packing"]], expected_pieces(list(clean.items()), 1024))
 
 
+def test_a_text_that_is_a_third_of_its_source_is_packed_once(spark):
+    texts = {doc_id: prose(min(doc_id, 20), 80) for doc_id in range(30)}
+    docs = [(doc_id, f"kalo mine\n{text}", "xx", "a", None) for doc_id, text in texts.items()]
+    packed = through_all_stages(table(spark, docs, DOCUMENTS))["packing"]
+    assert_same_rows([row[:5] for row in packed], expected_pieces(list(texts.items())[:21], 1024))
+
+
 @pytest.mark.parametrize("docs", [[], [(1, "no label", None, None, 8), (2, "…", None, None, 1)]])
 def test_an_empty_or_unlabelled_table(spark, docs):
     results = through_all_stages(table(spark, docs, DOCUMENTS))
