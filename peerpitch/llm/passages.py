@@ -1,29 +1,43 @@
 """Substring deduplication: passages that repeat an earlier document, exactly or nearly.
 
-Compact windows with the same signature are paired with the earliest of them and never with each other, so a passage
-that a third of the corpus shares takes linear work. An interval join over the hash functions finds the subsequences
+Compact windows with the same signature are first paired with the earliest of them alone, so that a passage
+which a third of the corpus shares takes linear work. An interval join over the hash functions finds the subsequences
 that collide with one source often enough, and those excerpts alone are fetched and verified.
 
 The earliest window of a signature may belong to a document that has only a part of the passage. So stretches whose
 min-hashes all recur, and that no verified passage accounts for, are also compared word for word. In the end no run of
 ``min_words`` words is left standing in two documents.
+
+What is still unexplained may nearly repeat any other holder of its signatures. Identical excerpts of those holders are
+collapsed, and each excerpt meets, in tiles of bounded size, every earlier one that could add a word to its passages.
+Documents that merely share a common line cannot, and so are not paired.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from peerpitch.functions.sql import aliased
 from peerpitch.llm.frames import TEXT, having_key, rows_from_texts, split_by_identity
+from peerpitch.llm.holders import PROBES, TOKENS, HolderSearch
 from peerpitch.llm.windows import PASSAGES, WINDOWS, PassageRule
 from peerpitch.operators.groups import first_rows, over
-from peerpitch.staging import lookup, spill
+from peerpitch.settings import Limit
+from peerpitch.staging import lookup, share_out, spill
+
+# About how much text one side of a tile holds. It may decide which source is named, but not which words are removed.
+TILE_BYTES = Limit("spark.peerpitch.llm.tileBytes", 1 << 21)
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 _PAIR = ["doc_id", "source_id"]
+_EXCERPT = ["doc_id", "start"]
+_BLOCK = ["family", "block"]
 _SOURCE_EXTENT = {"source_start": "min(source_start)", "source_end": "max(source_end)"}
 
 
@@ -42,7 +56,7 @@ def _with_source(windows: DataFrame) -> DataFrame:
     earliest = first_rows(windows, ["signature"], ["doc_id", "start"], 1, "place").selectExpr(
         "signature", "doc_id AS source_id", "start AS source_start", "end AS source_end"
     )
-    return windows.join(spill(earliest), "signature").where("source_id < doc_id").drop("signature")
+    return windows.join(spill(earliest), "signature").where("source_id < doc_id")
 
 
 def _swept(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,10 +80,10 @@ def _merged(spans: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFra
     )
 
 
-def _candidates(recurring: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches that collide with one source, somewhere under enough hash functions at once."""
-    openings = _swept(_with_source(recurring), _PAIR).where("step = 1")
-    return _merged(openings, _PAIR, depth="max(depth)", **_SOURCE_EXTENT).where(f"depth >= {rule.min_collisions}")
+def _colliding(windows: DataFrame, keys: Sequence[str], rule: PassageRule, **aggregates: str) -> DataFrame:
+    """The stretches that these windows cover, somewhere under enough hash functions at once."""
+    openings = _swept(windows, keys).where("step = 1")
+    return _merged(openings, keys, depth="max(depth)", **aggregates).where(f"depth >= {rule.min_collisions}")
 
 
 def _wholly_recurring(recurring: DataFrame, rule: PassageRule) -> DataFrame:
@@ -84,6 +98,10 @@ def _unexplained(stretches: DataFrame, passages: DataFrame) -> DataFrame:
     return stretches.alias("stretch").join(passages.alias("known"), F.expr(inside), "left_anti")
 
 
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id", f"binary({TEXT}) AS bytes")
+
+
 def _with_excerpt(stretches: DataFrame, texts: DataFrame, key: str = "doc_id", prefix: str = "") -> DataFrame:
     """Cut straight after the join, so that a long text is not copied into a shuffle for each of its stretches."""
     excerpt = f"string(substring(bytes, {prefix}start + 1, {prefix}end - {prefix}start)) AS {prefix}text"
@@ -96,6 +114,66 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
     return rows_from_texts(needed, rule.verified_passages, PASSAGES)
 
 
+def _contested(recurring: DataFrame, unexplained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The excerpts that hold a signature of an unexplained stretch. Of identical ones, the earliest document's."""
+    unsettled = _colliding(unexplained, ["doc_id"], rule, signatures="collect_set(signature)")
+    wanted = lookup(unsettled.selectExpr("explode(signatures) AS signature", "true AS wanted").distinct())
+    stretches = _colliding(recurring.join(wanted, "signature", "left"), ["doc_id"], rule, wanted="any(wanted)")
+    excerpts = _with_excerpt(lookup(stretches.where("wanted").select(*_EXCERPT, "end")), _as_bytes(docs))
+    copy_no = f"rank() {over(['sha2(text, 256)'], ['doc_id'])} AS copy_no"
+    return spill(excerpts.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no"))
+
+
+def _shared_tokens(excerpts: DataFrame, search: HolderSearch) -> DataFrame:
+    """The tokens that several documents have, with ``n_holders``, the ``earliest`` and a checksum of all, ``roll``."""
+    tokens = spill(rows_from_texts(excerpts, search.tokens, TOKENS))
+    holders = tokens.groupBy("token").agg(
+        *aliased(n_holders="count(1)", earliest="min(doc_id)", latest="max(doc_id)", roll="sum(hash(doc_id, start))")
+    )
+    return spill(tokens.join(spill(holders.where("earliest < latest").drop("latest")).hint("merge"), "token"))
+
+
+def _asking(excerpts: DataFrame, shared: DataFrame, passages: DataFrame, search: HolderSearch) -> DataFrame:
+    """The excerpts that may have more than their ``known`` passages, with the ``probes`` that lead to any source."""
+    seen = aliased(seen="sort_array(collect_list(struct(place, token, n_holders, earliest, roll)))")
+    seen = shared.where("earliest < doc_id").repartition(*_EXCERPT).groupBy(*_EXCERPT).agg(*seen)
+    spans = excerpts.join(passages.selectExpr("doc_id", "struct(start, end) AS span"), "doc_id")
+    overlapping = spans.where("span.start < end AND span.end > start")
+    excerpts = excerpts.join(overlapping.groupBy(*_EXCERPT).agg(*aliased(known="collect_set(span)")), _EXCERPT, "left")
+    probes = rows_from_texts(excerpts.join(seen.hint("merge"), _EXCERPT), search.probes, PROBES)
+    return spill(excerpts.join(probes, _EXCERPT))
+
+
+def _tiles(asking: DataFrame, excerpts: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of each tile: a ``block`` of a family's excerpts, and a ``part`` of all holders of their probes."""
+    n_pieces = f"ceil(sum(end - start) / {TILE_BYTES.of(asking.sparkSession)})"
+    asking = asking.join(lookup(asking.groupBy("family").agg(*aliased(n_blocks=n_pieces))), "family")
+    asking = asking.selectExpr("*", "pmod(xxhash64(doc_id, start), n_blocks) AS block")
+    wanted = asking.selectExpr(*_BLOCK, "doc_id", "explode(probes) AS token").groupBy(*_BLOCK, "token")
+    holders = shared.join(lookup(wanted.agg(*aliased(latest="max(doc_id)"))), "token").where("doc_id < latest")
+    holders = spill(holders.select(*_BLOCK, *_EXCERPT).distinct().join(excerpts.drop("text"), _EXCERPT))
+    parts = lookup(holders.groupBy(*_BLOCK).agg(*aliased(n_parts=n_pieces)))
+    own = asking.join(parts, _BLOCK).selectExpr(
+        *_BLOCK, "explode(sequence(0, n_parts - 1)) AS part", *_EXCERPT, "text", "known"
+    )
+    sources = holders.join(parts, _BLOCK).join(excerpts.drop("end"), _EXCERPT)
+    sources = sources.selectExpr(*_BLOCK, "pmod(xxhash64(doc_id, start), n_parts)", *_EXCERPT, "text")
+    return own.toDF(*own.columns), sources.toDF(*_BLOCK, "part", "source_id", "source_start", "source_text")
+
+
+def _from_any_holder(excerpts: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """What the excerpts repeat of earlier ones, beyond these passages."""
+    search, schema = HolderSearch(rule), to_arrow_schema(StructType.fromDDL(PASSAGES))
+
+    def compare(own: pa.Table, sources: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(search.passages(own, sources)), schema)
+
+    shared = _shared_tokens(excerpts, search)
+    sides = _tiles(_asking(excerpts, shared, passages, search), excerpts, shared)
+    own, sources = (share_out(side, *_BLOCK, "part").groupBy(*_BLOCK, "part") for side in sides)
+    return own.cogroup(sources).applyInArrow(compare, PASSAGES)
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out the passages that lie within another, and add how far those before each have ``reached``."""
     earlier = over(["doc_id"], ["start", "end DESC", "source_id", "source_start"], _BEFORE)
@@ -104,15 +182,20 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     recurring = _recurring(rows_from_texts(docs, rule.compact_windows, WINDOWS))
-    candidates, suspects = spill(_candidates(recurring, rule)), spill(_wholly_recurring(recurring, rule))
+    later = _with_source(recurring)
+    candidates = spill(_colliding(later, _PAIR, rule, **_SOURCE_EXTENT))
+    suspects = spill(_wholly_recurring(recurring, rule))
     involved = suspects.select("doc_id").union(candidates.selectExpr("explode(array(doc_id, source_id))")).distinct()
-    texts = spill(having_key(docs, lookup(involved)).selectExpr("doc_id", f"binary({TEXT}) AS bytes"))
+    texts = spill(_as_bytes(having_key(docs, lookup(involved))))
     near = spill(_verified(candidates, texts, rule))
 
     excerpts = _with_excerpt(_unexplained(suspects, near), texts)
     runs = _with_source(_recurring(rows_from_texts(excerpts, rule.exact_windows, WINDOWS)))
     repeats = _merged(runs.selectExpr("*", "source_start - start AS shift"), [*_PAIR, "shift"], **_SOURCE_EXTENT)
-    return _outermost(near.union(spill(_verified(_unexplained(repeats, near), texts, rule))))
+    found = near.union(spill(_verified(_unexplained(repeats, near), texts, rule)))
+
+    contested = _contested(recurring, _unexplained(later, found), docs, rule)
+    return _outermost(found.union(spill(_from_any_holder(contested, found, rule))))
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

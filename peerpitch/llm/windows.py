@@ -93,6 +93,11 @@ class PassageRule:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def max_gap(self) -> int:
+        """The most tokens in a row in which a passage may differ from its source."""
+        return self.min_words // 2
+
     def compact_windows(self, batch: pa.RecordBatch) -> Columns:
         """The compact windows of each ``doc_id`` and ``text``, under every hash function."""
         words = Words.of(batch["text"])
@@ -143,30 +148,35 @@ class PassageRule:
         own, source = Words.of(batch["text"]), Words.of(batch["source_text"])
         own_tokens, own_offsets = own.shingles(self.shingle_words)
         source_tokens, source_offsets = source.shingles(self.shingle_words)
-        reach, passages = self.shingle_words - 2, []
+        passages = []
         for row, pair in enumerate(batch.drop_columns(["text", "source_text"]).to_pylist()):
-            one = own_tokens[own_offsets[row] : own_offsets[row + 1]].tolist()
-            other = source_tokens[source_offsets[row] : source_offsets[row + 1]].tolist()
-            word, source_word = own.offsets[row], source.offsets[row]
-            for match, similarity in self._passages(one, other):
-                place = {
-                    "start": pair["start"] + own.starts[word + match.start],
-                    "end": pair["start"] + own.ends[word + match.end + reach],
-                    "source_start": pair["source_start"] + source.starts[source_word + match.source_start],
-                    "source_end": pair["source_start"] + source.ends[source_word + match.source_end + reach],
-                    "n_words": match.end - match.start + reach + 1,
-                    "similarity": similarity,
-                }
-                passages.append(pair | place)
+            one = own_tokens[own_offsets[row] : own_offsets[row + 1]]
+            other = source_tokens[source_offsets[row] : source_offsets[row + 1]]
+            passages.extend(self.passages_of_pair(pair, own.bounds(row), one, source.bounds(row), other))
         names = (field.split()[0] for field in PASSAGES.split(","))
         return {name: [passage[name] for passage in passages] for name in names}
 
+    def passages_of_pair(
+        self, pair: dict, bounds: tuple, tokens: np.ndarray, source_bounds: tuple, source_tokens: np.ndarray
+    ) -> Iterator[dict]:
+        """The passages between two excerpts, given the :meth:`Words.bounds` and the tokens of each."""
+        (starts, ends), (source_starts, source_ends), reach = bounds, source_bounds, self.shingle_words - 2
+        for match, similarity in self._passages(tokens.tolist(), source_tokens.tolist()):
+            yield pair | {
+                "start": pair["start"] + starts[match.start],
+                "end": pair["start"] + ends[match.end + reach],
+                "source_start": pair["source_start"] + source_starts[match.source_start],
+                "source_end": pair["source_start"] + source_ends[match.source_end + reach],
+                "n_words": match.end - match.start + reach + 1,
+                "similarity": similarity,
+            }
+
     def _passages(self, own: list[int], source: list[int]) -> Iterator[tuple[_Match, float]]:
         """Chain equal runs that follow each other closely in both texts, and verify the chains."""
         chain: list[_Match] = []
         for run in [_Match(0, len(own), 0, len(source))] if own == source else _equal_runs(own, source):
             gaps = (run.start - chain[-1].end, run.source_start - chain[-1].source_end) if chain else ()
-            if not all(0 <= gap <= self.min_words // 2 for gap in gaps):
+            if not all(0 <= gap <= self.max_gap for gap in gaps):
                 yield from self._similar_stretches(chain, own, source)
                 chain = []
             chain.append(run)

@@ -33,6 +33,11 @@ class Words:
         origins = np.repeat(bounds[:-1], np.diff(offsets))
         return cls(span_hashes(data, starts, ends), starts - origins, ends - origins, offsets)
 
+    def bounds(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of one text's words."""
+        own = slice(self.offsets[row], self.offsets[row + 1])
+        return self.starts[own], self.ends[own]
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every ``size`` consecutive words in order, and the texts' offsets among them.
 

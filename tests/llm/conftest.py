@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from peerpitch import settings
-from peerpitch.llm import near_dedup, neighbours, queries
+from peerpitch.llm import near_dedup, neighbours, passages, queries
 from tests.conftest import Sample
 
 QUERIES = [
@@ -43,6 +43,7 @@ def cramped_spark(spark) -> SparkSession:
         settings.BROADCAST_BYTES.key: 0,
         near_dedup.TILE_SHINGLES.key: 8000,
         neighbours.CELL_VECTORS.key: 40,
+        passages.TILE_BYTES.key: 1500,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": 3,

@@ -1,14 +1,17 @@
 """Repeated passages: compact windows against their definition, and results against brute force."""
 
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peerpitch.llm import queries
 from peerpitch.llm.arrays import mixed
+from peerpitch.llm.holders import HolderSearch
 from peerpitch.llm.passages import remove_repeated_passages, repeated_passages
-from peerpitch.llm.windows import cartesian_nodes
+from peerpitch.llm.windows import PassageRule, cartesian_nodes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import edited, prose, shingles_of, table, with_clashing_columns, words_of
 
@@ -77,6 +80,60 @@ def test_planted_passages(cramped_spark):
     assert found == {2: [(1, 50)], 6: [(5, 200)], 11: [(10, 52)]} | dict.fromkeys(range(101, 200), [(100, 60)])
 
 
+def nearly_repeated_words(words, earlier):
+    """By brute force, the places that lie in a passage, for versions of a text that differ only by replaced words."""
+    places = set()
+    for other in earlier:
+        equal = [at for at in range(len(words) - 4) if words[at : at + 5] == other[at : at + 5]]
+        for (n_before, first), (n_up_to, last) in combinations(enumerate(equal), 2):
+            n_equal, n_tokens = n_up_to - n_before + 1, last - first + 1
+            if n_tokens >= 46 and n_equal / (2 * n_tokens - n_equal) >= 0.8:
+                places.update(range(first, last + 5))
+    return places
+
+
+def test_near_repeats_are_found_behind_earlier_holders_of_their_phrases(cramped_spark):
+    fragments = [[*range(start), *range(start + 20, 60)] for start in range(0, 41, 5)]
+    distant_variants = [[14, 44], [20, 38], [8, 26, 51], [17, 41], [23, 35]]
+    texts, expected = {}, {}
+    for family in range(24):
+        earlier = []
+        decoys = [fragments, distant_variants, [range(52, 60), *distant_variants]][family % 3]
+        for changes in [*decoys, [], [30], [29], [31]]:
+            doc_id = len(texts)
+            texts[doc_id] = edited(prose(300 + family, 60), changes, f"x{doc_id}-")
+            words = texts[doc_id].split()
+            repeated = nearly_repeated_words(words, earlier)
+            expected[doc_id] = [word for place, word in enumerate(words) if place not in repeated]
+            earlier.append(words)
+
+    rows = remove_repeated_passages(table(cramped_spark, texts.items())).collect()
+    assert sum(not words for words in expected.values()) == 72
+    assert len([row.doc_id for row in rows if row.text.split() != expected[row.doc_id]]) == 0
+    check_against_brute_force(rows, texts)
+
+
+def test_a_tile_removes_the_same_words_as_verifying_all_its_pairs():
+    def variant(words):
+        words = list(words)
+        for at in chance.integers(150, size=chance.integers(9)):
+            words[at : at + chance.integers(3)] = words[chance.integers(150) :][: chance.choice([0, 1, 1, 7])]
+        return " ".join(words)
+
+    def solid_bytes(spans):
+        return {(doc_id, at) for doc_id, start, end in spans for at in range(start, end) if texts[doc_id][at] != " "}
+
+    chance, rule = np.random.default_rng(1), PassageRule()
+    texts = [variant(prose(400 + doc_id % 4, 180).split()) for doc_id in range(80)]
+    own = [{"doc_id": doc_id, "start": 0, "text": text} for doc_id, text in enumerate(texts)]
+    sources = [{"source_id": doc_id, "source_start": 0, "source_text": text} for doc_id, text in enumerate(texts)]
+    pairs = pa.RecordBatch.from_pylist([own[late] | sources[early] for early, late in combinations(range(80), 2)])
+    expected = rule.verified_passages(pairs)
+    tile = pa.Table.from_pylist([excerpt | {"known": None} for excerpt in own]), pa.Table.from_pylist(sources)
+    found = solid_bytes((one["doc_id"], one["start"], one["end"]) for one in HolderSearch(rule).passages(*tile))
+    assert found and found == solid_bytes(zip(expected["doc_id"], expected["start"], expected["end"]))
+
+
 def test_odd_rows(spark):
     long, short = prose(6, 200_000), prose(7, 60)
     docs = [(1, None), (2, ""), (3, long), (4, f"new {long}"), (5, "na " * 5000), (6, "na " * 5000), (7, short)]
