@@ -14,6 +14,7 @@ Documents that merely share a common line cannot, and so are not paired.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ from peerpitch.staging import lookup, share_out, spill
 # About how much text one side of a tile holds. It may decide which source is named, but not which words are removed.
 TILE_BYTES = Limit("spark.peerpitch.llm.tileBytes", 1 << 21)
 
+_HASHES_PER_PASS = 4
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -51,6 +54,13 @@ def _recurring(windows: DataFrame) -> DataFrame:
     return spill(windows.selectExpr("*", met).where("repeated OR met").drop("repeated", "leads", "met"))
 
 
+def _recurring_compact_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Hash functions share no signature, so they go a few at a time, and only those windows are on disk at once."""
+    passes = (slice(first, first + _HASHES_PER_PASS) for first in range(0, rule.n_hashes, _HASHES_PER_PASS))
+    windows = (rows_from_texts(docs, partial(rule.compact_windows, functions=some), WINDOWS) for some in passes)
+    return reduce(DataFrame.union, map(_recurring, windows))
+
+
 def _with_source(windows: DataFrame) -> DataFrame:
     """The windows whose signature an earlier document has, with the place of the earliest such window."""
     earliest = first_rows(windows, ["signature"], ["doc_id", "start"], 1, "place").selectExpr(
@@ -181,7 +191,7 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    recurring = _recurring(rows_from_texts(docs, rule.compact_windows, WINDOWS))
+    recurring = _recurring_compact_windows(docs, rule)
     later = _with_source(recurring)
     candidates = spill(_colliding(later, _PAIR, rule, **_SOURCE_EXTENT))
     suspects = spill(_wholly_recurring(recurring, rule))

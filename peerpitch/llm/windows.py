@@ -80,13 +80,13 @@ class PassageRule:
 
     A passage has at least ``min_words`` words, and its set of shingles has a Jaccard similarity of at least
     ``threshold`` with that of its source. Two subsequences are compared if ``min_collisions`` of their ``n_hashes``
-    min-hashes agree.
+    min-hashes agree. With the defaults, a pair exactly at the threshold fails that with a chance of 8 in 100,000.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    n_hashes: int = 5
+    n_hashes: int = 8
     min_collisions: int = 2
 
     @property
@@ -98,12 +98,12 @@ class PassageRule:
         """The most tokens in a row in which a passage may differ from its source."""
         return self.min_words // 2
 
-    def compact_windows(self, batch: pa.RecordBatch) -> Columns:
-        """The compact windows of each ``doc_id`` and ``text``, under every hash function."""
+    def compact_windows(self, batch: pa.RecordBatch, functions: slice = slice(None)) -> Columns:
+        """The compact windows of each ``doc_id`` and ``text``, under these hash ``functions``."""
         words = Words.of(batch["text"])
         tokens, offsets = words.shingles(self.shingle_words)
         parts = []
-        for factor in random_words(self.n_hashes, 4) | 1:
+        for factor in random_words(self.n_hashes, 4)[functions] | 1:
             low, centre, high = cartesian_nodes(tokens * factor, offsets, self.min_tokens)
             first, last = np.maximum(low, centre - self.min_tokens + 1), np.minimum(centre, high - self.min_tokens)
             parts.append((mixed(tokens[centre] + factor), first, last))

@@ -56,6 +56,17 @@ def test_every_subsequence_lies_in_one_window_whose_centre_is_its_least_token(n_
                 assert hashes[holder] == hashes[start:end].min()
 
 
+def test_the_shortest_passages_at_the_threshold_nearly_always_collide():
+    rule, originals = PassageRule(), [prose(seed, 50) for seed in range(5000)]
+    texts = [*originals, *(edited(text, [25], "x") for text in originals)]
+    windows = rule.compact_windows(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
+    signatures = defaultdict(set)
+    for doc_id, signature in zip(windows["doc_id"].to_pylist(), windows["signature"]):
+        signatures[doc_id].add(signature)
+    n_missed = sum(len(signatures[n] & signatures[n + 5000]) < rule.min_collisions for n in range(5000))
+    assert n_missed <= 3
+
+
 def test_planted_passages(cramped_spark):
     def host(doc_id, passage):
         # The words on either side are the document's own, so that no passage grows by chance.
