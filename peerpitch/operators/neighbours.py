@@ -4,6 +4,8 @@ A pool is split like a k-d tree until its cells fit a task. Each profile is firs
 distance to its last neighbour there is a radius within which all true neighbours must lie. It next visits the few
 cells whose bounding boxes are nearest, which is where an approximate search ends. An exact one goes on to the cells
 that the radius, shrunk by now, still reaches. A pool that fits a task is one cell.
+
+An approximate search first answers a sample exactly, to learn how many near cells it takes to reach :data:`RECALL`.
 """
 
 from collections.abc import Sequence
@@ -32,8 +34,11 @@ _PROBES_PER_BLOCK = 256
 # One copy of a cell answers as many probes as this many full cells have members.
 _SHARD_CELLS = 4
 
-# How many cells, its own included, a profile visits before an approximate search ends.
+# How many cells, its own included, a profile may visit at first.
 NEAR_CELLS = 8
+# The share of a sample's true neighbours that an approximate search must reach.
+RECALL = 0.95
+_SAMPLE_RECORDS = 500
 
 
 def _matrix(records: pa.Table) -> np.ndarray:
@@ -153,13 +158,39 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, pool: list[str], k:
     )
 
 
+def _cells_for_recall(
+    probes: DataFrame, candidates: DataFrame, levels: list[DataFrame], pool: list[str], k: int
+) -> int:
+    """Double :data:`NEAR_CELLS` until that many hold enough of the true neighbours of a sample of the probes."""
+    drawn = probes.selectExpr("*", f"xxhash64({', '.join(_RECORD)}) AS lot").orderBy("lot").limit(_SAMPLE_RECORDS)
+    sample = spill(drawn.drop("lot"))
+    found = _search_cells(spill(_cells_in_reach(sample, levels, pool)), candidates, pool, k)
+    cells = candidates.selectExpr(
+        *pool, "competition_id AS similar_competition_id", "player_id AS similar_player_id", "cell"
+    )
+    truth = spill(
+        first_rows(found.drop("place"), PLAYER_SEASON, _NEAREST_FIRST, k, "place")
+        .join(cells, [*pool, "similar_competition_id", "similar_player_id"])
+        .join(sample.select(*PLAYER_SEASON, "home"), PLAYER_SEASON)
+    )
+
+    def n_missed(most: int) -> int:
+        visits = _cells_in_reach(sample, levels, pool, most)
+        return truth.where("cell <> home").join(visits, [*PLAYER_SEASON, "cell"], "left_anti").count()
+
+    most, allowed = NEAR_CELLS, (1 - RECALL) * truth.count()
+    while n_missed(most) > allowed:
+        most *= 2
+    return most
+
+
 def nearest_profiles(
     profiles: DataFrame, pool: Sequence[str] = tuple(POOL), k: int = 5, exact: bool = True
 ) -> DataFrame:
     """For each row of ``percentile_profiles``, the ``k`` closest records of other players in its ``pool``.
 
     Distance is Euclidean, rounded to six decimals, and ties go to the lower player id. Unless ``exact``, a record is
-    compared with its :data:`NEAR_CELLS` nearest cells at any size of pool, so work grows in step with the records.
+    compared with only as many of its nearest cells as give a sample of all records the :data:`RECALL`.
     """
     pool = list(pool)
     pools = Groups.measure(profiles.selectExpr(*_RECORD, "profile"), pool, settings.CELL_ROWS)
@@ -182,7 +213,9 @@ def nearest_profiles(
         return first_rows(found.unionByName(more).drop("place"), PLAYER_SEASON, _NEAREST_FIRST, k, "place")
 
     probes = probes.withColumnRenamed("cell", "home")
-    routes = _cells_in_reach(_with_radius(probes, at_home, k), levels, pool, NEAR_CELLS)
+    reaching = _with_radius(probes, at_home, k)
+    most = NEAR_CELLS if exact else _cells_for_recall(reaching, candidates, levels, pool, k)
+    routes = _cells_in_reach(reaching, levels, pool, most)
     probes = spill(routes.groupBy(*probes.columns).agg(*aliased(near="collect_list(cell)")))
     nearby = improved(at_home, probes.selectExpr("*", "explode(near) AS cell"))
     if not exact:

@@ -19,8 +19,8 @@ class Limit:
 # The most rows of one group that a single task may sort or hold. Larger groups are split over many tasks.
 GROUP_ROWS = Limit("spark.peerpitch.groupRows", 100_000)
 
-# The most profiles that a single task compares with each other in a neighbour search. An approximate search visits a
-# fixed number of such cells, so smaller ones lower its recall.
+# The most profiles that a single task compares with each other in a neighbour search. An approximate search visits as
+# many such cells as its recall takes.
 CELL_ROWS = Limit("spark.peerpitch.cellRows", 4_096)
 
 # The largest measured lookup table that is broadcast. Larger ones are joined by a shuffle.

@@ -59,6 +59,16 @@ def test_a_few_cells_of_many_still_give_nine_in_ten_and_never_the_same_player(li
     assert np.mean([row.distance <= fifth[row[:2]] for row in rows]) > 0.95
 
 
+def test_a_pool_of_hundreds_of_cells_still_gives_nine_in_ten(limited):
+    points = np.random.default_rng(5).uniform(0, 100, (6000, 12))
+    records = [(1, 1, "Forward", player, point) for player, point in enumerate(points.tolist())]
+    rows = neighbours.nearest_profiles(frame(limited(10_000, 30), records, PROFILES), exact=False).collect()
+    fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5].round(6) for point in points]
+    recall = np.mean([row.distance <= fifth[row.player_id] for row in rows])
+    assert len(rows) == 5 * len(records)
+    assert recall >= 0.9
+
+
 def test_elo_in_stretches_equals_one_pass(limited):
     chance, matches = random.Random(4), []
     for week in range(4):
