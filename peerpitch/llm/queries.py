@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerpitch.llm import bpe
+from peerpitch.llm import bpe, word_bpe
 from peerpitch.llm.boilerplate import drop_boilerplate
 from peerpitch.llm.exact_dedup import exact_duplicate_groups
 from peerpitch.llm.language import identify_language, train_language_model
@@ -22,6 +22,7 @@ from peerpitch.staging import spread
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
@@ -113,3 +114,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that are boilerplate in its source, and how many those were."""
     return drop_boilerplate(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document its number of word-end BPE tokens, and digests of their ids and of the text they decode to."""
+    vocabulary = word_bpe.WordVocabulary.read(tokenizer_file(WORD_TOKENIZER))
+    return word_bpe.encode_and_decode(_documents(spark, folder), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

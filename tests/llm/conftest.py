@@ -20,6 +20,7 @@ QUERIES = [
     queries.deduplicated_passages,
     queries.personal_data,
     queries.quality_scores,
+    queries.word_bpe_round_trip,
 ]
 
 
