@@ -1,9 +1,8 @@
-"""Metrics beyond the standard thirteen, which credit a player for other events too. Repeated rows count once.
+"""Metrics beyond the standard thirteen, which credit a player for other people's events too.
 
-* ``xa`` is the expected goals of the shots that name one of the player's passes as their key pass.
-* ``touches`` counts the player's events on the ball.
-* ``aerials_lost`` counts the player's lost aerial duels, and ``aerials_won`` the opponents' that the provider's duel
-  record awards to the player. A duel has one winner at most, so a side never wins more than its opponents lose.
+* ``xa`` is the expected goals of the shots whose key pass is the player's: the match's first pass with the named id.
+* ``touches`` counts the player's events on the ball, whatever their outcome.
+* ``aerials_won`` counts the lost aerial duels that the provider's duel record awards to the player.
 """
 
 from functools import partial, reduce
@@ -14,56 +13,46 @@ from peerpitch import metrics
 from peerpitch.functions.clock import minutes
 from peerpitch.functions.sql import aliased, literals, summed
 from peerpitch.keys import EVENT, PLAYER_SEASON, SCOPE
-from peerpitch.operators.events import distinct_events
+from peerpitch.operators.events import distinct_events, totals_by
 from peerpitch.operators.playtime import appearances
 
-TOUCH_TYPES = ("Pass", "Carry", "Shot", "Dribble", "Interception", "Block", "Clearance", "Ball Recovery")
-
-_AERIAL_LOST = "(type = 'Duel' AND duel_type <=> 'Aerial Lost')"
-_TOUCH = f"(type IN ({literals(TOUCH_TYPES)}) OR {metrics.WON_TACKLE})"
+# The provider's event types in which the player has the ball.
+TOUCH_TYPES = ("Pass", "Carry", "Shot", "Dribble", "Interception", "Block", "Clearance", "Ball Recovery", "Goal Keeper")
 
 
 def _assisted_xg(events: DataFrame) -> DataFrame:
-    """The expected goals of each shot with a key pass, credited to the passer."""
-    shots = distinct_events(
-        events.where(f"{metrics.SHOT} AND shot_key_pass_id IS NOT NULL"),
-        *SCOPE,
-        "shot_key_pass_id AS event_id",
-        f"{metrics.XG} AS xa",
-    )
-    passes = events.where("type = 'Pass'").select("match_id", "event_id", "player_id").distinct()
-    linked = shots.join(passes, ["match_id", "event_id"])
-    return linked.groupBy(*EVENT, *SCOPE, "xa").agg(*aliased(player_id="min(player_id)"))
+    """The expected goals that followed each key pass, credited to the passer."""
+    shots = events.where(f"{metrics.SHOT} AND shot_key_pass_id IS NOT NULL")
+    created = shots.groupBy("match_id", *SCOPE, *aliased(event_id="shot_key_pass_id"))
+    passes = events.where("type = 'Pass'").groupBy("match_id", "event_id")
+    passers = passes.agg(*aliased(player_id="min_by(player_id, event_seq)"))
+    return created.agg(*aliased(xa=f"sum({metrics.XG})")).join(passers, ["match_id", "event_id"])
 
 
 def _aerial_wins(events: DataFrame, duels: DataFrame) -> DataFrame:
-    """The winner of each lost aerial duel. Records that point at no such event, or at the winner's side, are void."""
-    lost = distinct_events(events.where(_AERIAL_LOST), *SCOPE, "team_id")
-    decided = lost.join(duels.distinct(), EVENT).where("winner_team_id <> team_id")
-    return decided.selectExpr(*SCOPE, "winner_id AS player_id", "1L AS aerials_won")
+    """The winner of each lost aerial duel. Records that point at no such event are void."""
+    lost = totals_by(events.where("type = 'Duel' AND duel_type = 'Aerial Lost'"), [*EVENT, *SCOPE], {"n_rows": "1L"})
+    return lost.join(duels.distinct(), EVENT).selectExpr(*SCOPE, "winner_id AS player_id", "n_rows AS aerials_won")
 
 
 def further_metrics(events: DataFrame, duels: DataFrame | None) -> DataFrame:
-    """Each player's minutes, expected assists, touches and aerials won and lost in each scope, with per-90 rates.
+    """The minutes, expected assists, touches and aerials won of each player who has an event in a scope, with rates.
 
-    Events name only the loser of a duel, so without the record of ``duels`` aerials won are null.
+    Repeated shots, touches and duels count each time, as in the standard totals, but copies of a key pass or of a duel
+    record multiply nothing. Events name only the loser of a duel, so without ``duels`` aerials won are null.
     """
+    touches = metrics.one_if(f"type IN ({literals(TOUCH_TYPES)})")
+    own = appearances(events, touches=touches)
     credits = [
-        appearances(events).selectExpr(*PLAYER_SEASON, "played_ms", "0L AS aerials_won"),
-        distinct_events(
-            events.where(f"{_TOUCH} OR {_AERIAL_LOST}"),
-            *PLAYER_SEASON,
-            f"{metrics.one_if(_TOUCH)} AS touches",
-            f"{metrics.one_if(_AERIAL_LOST)} AS aerials_lost",
-        ),
+        own.selectExpr(*PLAYER_SEASON, "n_events", "played_ms", "touches", "0L AS aerials_won"),
         _assisted_xg(events),
         *([] if duels is None else [_aerial_wins(events, duels)]),
     ]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), credits)
-        .where("player_id IS NOT NULL")
         .groupBy(*PLAYER_SEASON)
-        .agg(*aliased(**summed(["played_ms", "xa", "touches", "aerials_won", "aerials_lost"])))
+        .agg(*aliased(**summed(["n_events", "played_ms", "xa", "touches", "aerials_won"])))
+        .where("n_events > 0")
         .selectExpr("* EXCEPT (aerials_won)", f"if({duels is None}, NULL, aerials_won) AS aerials_won")
         .selectExpr(
             *PLAYER_SEASON,
@@ -71,7 +60,6 @@ def further_metrics(events: DataFrame, duels: DataFrame | None) -> DataFrame:
             "double(xa) AS xa",
             "touches",
             "aerials_won",
-            "aerials_lost",
             f"{metrics.xg_per90('xa')} AS xa_per90",
             f"{metrics.per90('touches')} AS touches_per90",
             f"{metrics.per90('aerials_won')} AS aerials_won_per90",
@@ -82,7 +70,7 @@ def further_metrics(events: DataFrame, duels: DataFrame | None) -> DataFrame:
 def passes_received(events: DataFrame) -> DataFrame:
     """The completed and the progressive passes that reached each player in each scope, with per-90 rates.
 
-    A recipient without an event of their own has no minutes, and so no rates.
+    Repeated rows count once. A recipient without an event of their own has no minutes, and so no rates.
     """
     counted = ["passes_received", "progressive_passes_received"]
     received = distinct_events(

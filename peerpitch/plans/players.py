@@ -95,7 +95,7 @@ def progression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deferred_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Each player's expected assists, touches and aerial duels for a season."""
+    """Each player's expected assists, touches and aerial duels won for a season."""
     tables = Tables(spark, folder)
     return further_metrics(tables.match_events, tables.aerial_duels)
 

@@ -176,33 +176,33 @@ SELECT competition_id, season_id, player_id,
 FROM numbered GROUP BY competition_id, season_id, player_id, position, n - k"""
 
 DEFERRED_METRICS = f"""
-WITH once AS (SELECT DISTINCT * FROM ({MEASURED_EVENTS})),
+WITH events AS ({MEASURED_EVENTS}),
 played AS (
     SELECT competition_id, season_id, player_id, coalesce(sum(played_ms), 0) / 60000 AS minutes
     FROM ({APPEARANCES}) GROUP BY ALL),
+key_passes AS (
+    SELECT * FROM events WHERE type = 'Pass'
+    QUALIFY row_number() OVER (PARTITION BY match_id, event_id ORDER BY event_seq) = 1),
 assisted AS (
     SELECT p.competition_id, p.season_id, p.player_id, sum(s.xg) AS created
-    FROM once s JOIN once p ON s.match_id = p.match_id AND s.shot_key_pass_id = p.event_id
-    WHERE s.type = 'Shot' AND p.type = 'Pass' GROUP BY ALL),
+    FROM events s JOIN key_passes p ON s.match_id = p.match_id AND s.shot_key_pass_id = p.event_id
+    WHERE s.type = 'Shot' GROUP BY ALL),
 won AS (
-    SELECT competition_id, season_id, winner_id AS player_id, count(DISTINCT (match_id, event_seq)) AS n_won
-    FROM once JOIN aerial_duels USING (match_id, event_seq)
-    WHERE type = 'Duel' AND duel_type = 'Aerial Lost' AND winner_team_id <> team_id GROUP BY ALL),
+    SELECT competition_id, season_id, winner_id AS player_id, count(*) AS n_won
+    FROM events JOIN (SELECT DISTINCT * FROM aerial_duels) USING (match_id, event_seq)
+    WHERE type = 'Duel' AND duel_type = 'Aerial Lost' GROUP BY ALL),
 counted AS (
     SELECT competition_id, season_id, player_id,
-        count(*) FILTER (
-            type IN ('Pass', 'Carry', 'Shot', 'Dribble', 'Interception', 'Block', 'Clearance', 'Ball Recovery')
-            OR type = 'Duel' AND duel_type = 'Tackle' AND duel_outcome IN ('Won', 'Success In Play', 'Success Out')
-        ) AS touches,
-        count(*) FILTER (type = 'Duel' AND duel_type = 'Aerial Lost') AS aerials_lost
-    FROM once GROUP BY ALL),
+        count(*) FILTER (type IN ('Pass', 'Carry', 'Shot', 'Dribble', 'Interception', 'Block', 'Clearance',
+                                  'Ball Recovery', 'Goal Keeper')) AS touches
+    FROM events GROUP BY ALL),
 credited AS (
-    SELECT competition_id, season_id, player_id, coalesce(minutes, 0) AS minutes, coalesce(created, 0) AS xa,
-        coalesce(touches, 0) AS touches, coalesce(n_won, 0) AS aerials_won, coalesce(aerials_lost, 0) AS aerials_lost
+    SELECT competition_id, season_id, player_id, minutes, coalesce(created, 0) AS xa, touches,
+        coalesce(n_won, 0) AS aerials_won
     FROM played JOIN counted USING (competition_id, season_id, player_id)
         LEFT JOIN assisted USING (competition_id, season_id, player_id)
-        FULL JOIN won USING (competition_id, season_id, player_id))
-SELECT *, {_per90("xa, touches, aerials_won")} FROM credited WHERE player_id IS NOT NULL"""
+        LEFT JOIN won USING (competition_id, season_id, player_id))
+SELECT *, {_per90("xa, touches, aerials_won")} FROM credited"""
 
 PERIOD_LENGTHS = f"""
 SELECT DISTINCT match_id, h1 / 1000 AS first_half_seconds, h2 / 1000 AS second_half_seconds
