@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from peerpitch.chart import MIN_MINUTES
 from peerpitch.keys import CLUB_SEASON, EVENT
-from peerpitch.operators import identity, provider_profiles, quality, stat_tables
+from peerpitch.operators import provider_profiles, quality, stat_tables
 from peerpitch.sources.schemas import conform_events
 from peerpitch.sources.sheets import parse_sheets
 from peerpitch.sources.warehouse import Warehouse
@@ -48,11 +48,7 @@ def merge_stat_sheets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def profile_provider_players(
-    xg_players: DataFrame,
-    files: DataFrame,
-    match_list: DataFrame,
-    warehouse: Warehouse,
-    min_minutes: float = MIN_MINUTES,
+    xg_players: DataFrame, files: DataFrame, warehouse: Warehouse, min_minutes: float = MIN_MINUTES
 ) -> DataFrame:
     """Rank the expected-goals provider's regulars among their peers, in the table ``provider_percentiles``.
 
@@ -60,14 +56,11 @@ def profile_provider_players(
     sheets are recorded in ``sheet_errors`` and stop nothing.
     """
     sheets = materialize(parse_sheets(files))
-    current, clubs, _ = run_together(
+    seasons, _ = run_together(
         warehouse.spark,
-        lambda: materialize(stat_tables.current_sheets(sheets)),
-        lambda: materialize(identity.resolve_clubs(match_list, xg_players, sheets)),
+        lambda: provider_profiles.provider_seasons(xg_players, stat_tables.current_sheets(sheets)),
         lambda: _save_sheet_errors(sheets, warehouse),
     )
-    partners = identity.sheet_partners(xg_players, current, clubs)
-    seasons = provider_profiles.provider_seasons(xg_players, current, partners)
     return warehouse.save("provider_percentiles", provider_profiles.provider_percentiles(seasons, min_minutes))
 
 

@@ -308,36 +308,3 @@ def resolve_identities(
     circles = "array(xxhash64(club_id, season), club_id, xxhash64(league, season)) AS circles"
     players = resolve(from_events.unionByName(outside).selectExpr("*", circles))
     return clubs.selectExpr("'club' AS entity", "*").unionByName(players.selectExpr("'player' AS entity", "*"))
-
-
-def sheet_partners(xg_players: DataFrame, current: DataFrame, clubs: DataFrame) -> DataFrame:
-    """The ``sheet_team`` and ``sheet_player`` of each expected-goals row that has a clear partner on the sheets.
-
-    A row is looked for in its own squad, by the rules of :func:`resolve` and without any events. Its partner is clear
-    if no other name fits as well, the name has only one year of birth, and no other row fits it by a surer method.
-    """
-    listed = (
-        _sheet_players(current)
-        .groupBy("provider", *CLUB_SEASON, "name")
-        .agg(*aliased(role="min(role)", minutes="max(minutes)", is_one_person="min(born) <=> max(born)"))
-    )
-    spells = _xg_players(xg_players).selectExpr("* EXCEPT (source_id)", "bigint(source_id) AS xg_player_id")
-    records = _with_clues(
-        _with_club_id(spells.unionByName(listed, allowMissingColumns=True), clubs).selectExpr(
-            "*",
-            "to_json(array(league, season, team, name, string(xg_player_id))) AS source_id",
-            # The squad is the outermost circle as well as the nearest.
-            "array_repeat(xxhash64(club_id, league, season), 2) AS circles",
-        )
-    )
-    seekers = records.where(f"provider = '{XG}'")
-    known = records.where(f"provider = '{STATS}'").selectExpr("*", "source_id AS identity_id")
-    doubt = f"array_position(array({literals(METHODS)}), method)"
-    claims = materialize(_match(seekers, known).selectExpr("source_id", "identity_id", f"{doubt} AS doubt"))
-    people = known.where("is_one_person").selectExpr("identity_id", "team AS sheet_team", "name AS sheet_player")
-    surest = claims.groupBy("identity_id").agg(*aliased(doubt="min(doubt)")).join(people, "identity_id")
-    return (
-        claims.join(surest, ["identity_id", "doubt"])
-        .join(seekers, "source_id")
-        .select(*CLUB_SEASON, "xg_player_id", "sheet_team", "sheet_player")
-    )

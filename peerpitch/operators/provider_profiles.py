@@ -8,7 +8,9 @@ from peerpitch.functions.sql import aliased, mapped
 from peerpitch.keys import CLUB_SEASON, LEAGUE_SEASON
 from peerpitch.operators import ranking
 from peerpitch.operators.groups import Groups
+from peerpitch.operators.sheet_partners import SHEET_PLAYER, SPELL, sheet_partners
 from peerpitch.operators.stat_tables import named_cell
+from peerpitch.staging import materialize
 
 # Each rate with its figure: a column of the expected-goals table, or a flat column of the misc sheet.
 ATTACKING = {
@@ -24,8 +26,6 @@ DEFENDING = {"tackles_won_per90": "performance_tklw", "interceptions_per90": "pe
 POSITION_GROUPS = {"F": "Forward", "M": "Midfielder", "D": "Defender", "G": "Goalkeeper"}
 
 _POOL = [*LEAGUE_SEASON, "position_group"]
-_SPELL = [*CLUB_SEASON, "xg_player_id"]
-_SHEET_PLAYER = [*LEAGUE_SEASON, "sheet_team", "sheet_player"]
 
 # Makes whole numbers of both sides of a rate, so that equal rates are equal doubles and tie.
 _SCALE = 10**9
@@ -41,27 +41,37 @@ def _per90(figure: str, minutes: str) -> str:
 
 
 def _defending_lines(current: DataFrame) -> DataFrame:
-    """The defending counts and ``sheet_minutes`` on each player's first line of a misc sheet."""
+    """The defending counts and ``sheet_minutes`` on each name's first line of a misc sheet.
+
+    A name ``is_shared`` if its lines give different years of birth.
+    """
     cells = {name: named_cell(name, "double") for name in DEFENDING.values()}
     cells["sheet_minutes"] = f"90 * {exact(named_cell('90s', 'double'))}"
+    born = named_cell("born", "int")
     return (
         current.where("stat_type = 'misc'")
         .selectExpr(*CLUB_SEASON, "headers.flat_name AS names", "posexplode(players) AS (line_no, line)")
         .groupBy(*LEAGUE_SEASON, *aliased(sheet_team="team", sheet_player="get(line, 0)"))
-        .agg(*aliased(**{name: f"min_by({cell}, line_no)" for name, cell in cells.items()}))
+        .agg(
+            *aliased(**{name: f"min_by({cell}, line_no)" for name, cell in cells.items()}),
+            *aliased(is_shared=f"coalesce(min({born}) < max({born}), false)"),
+        )
     )
 
 
-def provider_seasons(xg_players: DataFrame, current: DataFrame, partners: DataFrame) -> DataFrame:
+def provider_seasons(xg_players: DataFrame, current: DataFrame) -> DataFrame:
     """Each player's minutes, position group and rates in a league season, across their teams.
 
-    ``partners`` are those of :func:`peerpitch.operators.identity.sheet_partners`. Defending rates go by the sheet's
-    own minutes, and are null for a player without a partner. The position is that of the longest spell.
+    Defending rates come from each spell's partner on the ``current`` sheets and go by the sheet's own minutes. A spell
+    without a partner, or whose partner's name two people share, adds nothing to them. The position is that of the
+    longest spell.
     """
-    spells = xg_players.selectExpr(*_SPELL, "position", "bigint(minutes) AS minutes", *ATTACKING.values()).distinct()
+    own = ["player", "position", "bigint(minutes) AS minutes", *ATTACKING.values()]
+    spells, lines = xg_players.selectExpr(*SPELL, *own).distinct(), materialize(_defending_lines(current))
+    defending = sheet_partners(spells, lines).join(lines.where("NOT is_shared"), SHEET_PLAYER)
     usual_position = "min_by(position, struct(minutes IS NULL, -minutes, team))"
     return (
-        spells.join(partners.join(_defending_lines(current), _SHEET_PLAYER), _SPELL, "left")
+        spells.join(defending, SPELL, "left")
         .groupBy(*LEAGUE_SEASON, "xg_player_id")
         .agg(
             *aliased(

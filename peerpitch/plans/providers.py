@@ -76,4 +76,4 @@ def fuzzy_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def provider_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-90 rates and peer percentiles from the two outside providers alone, for players without event data."""
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
-    return providers.profile_provider_players(tables.xg_players, tables.stat_files, tables.match_list, warehouse)
+    return providers.profile_provider_players(tables.xg_players, tables.stat_files, warehouse)

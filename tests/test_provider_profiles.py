@@ -12,7 +12,8 @@ from peerpitch.operators.provider_profiles import ATTACKING, DEFENDING, POSITION
 from peerpitch.plans.providers import provider_table_profiles
 from peerpitch.sources import schemas
 from peerpitch.sources.warehouse import Warehouse
-from tests.builders import KICK_OFF, by, fixture, frame
+from tests.brute_force import current_sheets, flat_names, folded, pick, sheet_lines
+from tests.builders import KICK_OFF, by, frame
 from tests.comparing import assert_same_rows
 
 XG_PLAYERS = """xg_player_id bigint, league string, season string, team string, player string, position string,
@@ -55,13 +56,8 @@ SHEETS = [
 
 def test_rates_and_ranks(any_spark):
     warehouse = Warehouse.scratch(any_spark)
-    fixtures = [fixture(1, home_team="Lomanega United", away_team="Todoruto Rovers")]
-    profiles = profile_provider_players(
-        frame(any_spark, SPELLS, XG_PLAYERS),
-        frame(any_spark, SHEETS, schemas.STAT_FILES),
-        frame(any_spark, fixtures, schemas.MATCH_LIST),
-        warehouse,
-    ).collect()
+    spells, sheets = frame(any_spark, SPELLS, XG_PLAYERS), frame(any_spark, SHEETS, schemas.STAT_FILES)
+    profiles = profile_provider_players(spells, sheets, warehouse).collect()
 
     def standings(metric):
         return {row.xg_player_id: (row.value, row.percentile, row.n_ranked) for row in profiles if row.metric == metric}
@@ -84,12 +80,48 @@ def test_rates_and_ranks(any_spark):
 
 
 def exact_rate(spells, figure):
-    counted = [row for row in spells if None not in (row[figure], row["minutes"]) and isfinite(row[figure])]
-    minutes = sum(row["minutes"] for row in counted)
+    time = "sheet_minutes" if figure in DEFENDING.values() else "minutes"
+    counted = [row for row in spells if None not in (row.get(figure), row.get(time)) and isfinite(row[figure])]
+    minutes = sum(row[time] for row in counted)
     return 90 * sum(Fraction(str(row[figure])) for row in counted) / minutes if minutes > 0 else None
 
 
-def attacking_by_brute_force(xg_players):
+def fit(one, other):
+    """2 for equal keys, 1 if one shortens the other, and otherwise 0."""
+    keys = [" ".join(folded(text or "").split()) for text in (one, other)]
+    if not all(keys) or keys[0] == keys[1]:
+        return 2 * all(keys)
+    for short, full in (keys, keys[::-1]):
+        is_initial = " " in full and short == f"{full[0]}. {full.split()[-1]}"
+        if full.startswith(f"{short} ") or is_initial or short in (full[:n] + full[n + 1 :] for n in range(len(full))):
+            return 1
+    return 0
+
+
+def with_sheet_figures(sample):
+    """Each spell, with the figures of its partner as found by comparing it with every name on a fitting sheet."""
+    spells = {pick(row, "league season team xg_player_id"): dict(row) for row in sample.table("xg_players")}
+    lines, fits = defaultdict(list), defaultdict(dict)
+    for (*club, kind), current in current_sheets(sample).items():
+        cells = sheet_lines(current)
+        for line in cells[2:] if kind == "misc" else []:
+            lines[(*club, line[0])].append(dict(reversed(list(zip(flat_names(cells), line)))))
+    for spell_key, row in spells.items():
+        for name in lines:
+            if name[:2] == spell_key[:2] and fit(name[2], row["team"]) and (quality := fit(name[3], row["player"])):
+                fits[spell_key][name] = fits[name][spell_key] = quality
+    best = {key: [other for other in found if found[other] == max(found.values())] for key, found in fits.items()}
+    for spell_key in spells.keys() & best.keys():
+        name, *rivals = best[spell_key]
+        if not rivals and best[name] == [spell_key] and len({line.get("born") for line in lines[name]} - {""}) < 2:
+            for column in ("90s", *DEFENDING.values()):
+                if cell := lines[name][0].get(column):
+                    figure = {"sheet_minutes": 90 * Fraction(cell)} if column == "90s" else {column: int(cell)}
+                    spells[spell_key] |= figure
+    return spells.values()
+
+
+def ranks_by_brute_force(xg_players):
     players, pools = defaultdict(dict), defaultdict(list)
     for row in xg_players:
         players[row["league"], row["season"], row["xg_player_id"]][row["team"]] = row
@@ -99,7 +131,7 @@ def attacking_by_brute_force(xg_players):
         group = POSITION_GROUPS.get((longest["position"] or "")[:1])
         minutes = sum(row["minutes"] or 0 for row in spells)
         if group and minutes >= 900:
-            for metric, figure in ATTACKING.items():
+            for metric, figure in (ATTACKING | DEFENDING).items():
                 pools[league, season, metric, group].append((player_id, minutes, exact_rate(spells, figure)))
     for (league, season, metric, group), members in pools.items():
         ranked = [rate for _, _, rate in members if rate is not None]
@@ -111,10 +143,10 @@ def attacking_by_brute_force(xg_players):
             yield league, season, player_id, metric, group, minutes, value, percentile, len(ranked)
 
 
-def test_attacking_ranks_equal_brute_force(sample):
-    rows = [row for row in sample.rows(provider_table_profiles) if row.metric in ATTACKING]
+def test_ranks_equal_brute_force(sample):
+    rows = sample.rows(provider_table_profiles)
     assert rows
-    assert_same_rows(rows, list(attacking_by_brute_force(sample.table("xg_players"))))
+    assert_same_rows(rows, list(ranks_by_brute_force(with_sheet_figures(sample))))
 
 
 def test_most_regulars_are_found_on_the_sheets(plain_sample):
