@@ -26,11 +26,17 @@ def ratio(numerator: str, denominator: str) -> str:
 
 
 def whole_number(text: str, data_type: str = "bigint") -> str:
-    """Text such as ``12`` or ``12.0`` as an integer; null for fractions, overflow and anything else."""
+    """Text such as ``12``, ``12.0`` or ``1.2e1`` as an integer; null for fractions, overflow and anything else.
+
+    A cast rounds, so the integer counts only if it has the very digits of the text.
+    """
     number = f"try_cast({text} AS DECIMAL(38, 12))"
+    digits, rounded_digits = (
+        f"btrim(regexp_replace({spelt}, '[eE].*|[^0-9]', ''), '0')" for spelt in (text, f"string({number})")
+    )
     return (
-        f"CASE WHEN {text} RLIKE r'\\A[0-9]+\\z' THEN try_cast({text} AS {data_type})"
-        f" WHEN {number} % 1 = 0 THEN try_cast({number} AS {data_type}) END"
+        f"CASE WHEN {text} RLIKE r'\\A[0-9]+(\\.0)?\\z' THEN try_cast(substring_index({text}, '.', 1) AS {data_type})"
+        f" WHEN {number} % 1 = 0 AND {digits} = {rounded_digits} THEN try_cast({number} AS {data_type}) END"
     )
 
 
@@ -53,5 +59,5 @@ def typed(text: str, data_type: str) -> str:
         case "array<string>":
             return f"from_json({text}, 'array<string>')"
         case "array<double>":
-            return f"try_cast(from_json({text}, 'array<string>') AS array<double>)"
+            return f"transform(from_json({text}, 'array<string>'), item -> {real_number('item')})"
     raise ValueError(f"text cannot be read as {data_type}")

@@ -71,6 +71,17 @@ def test_a_value_that_does_not_fit_is_null_and_spoils_nothing_else(any_spark):
     }
 
 
+def test_items_of_a_point_and_ids_follow_the_strict_number_rules(any_spark):
+    body = """[
+        {"location": ["NaN", "1d", "2.5", 3, true], "player_id": 12.0000000000001, "team_id": "120e-1"},
+        {"location": [1e2, "Infinity"], "player_id": 1e-30, "team_id": -1200.00}]"""
+    shown = ["location", "player_id", "team_id"]
+    assert by(deliveries.parse_deliveries(files(any_spark, body)), "element_no", *shown) == {
+        1: ([None, None, 2.5, 3, None], None, 12),
+        2: ([100, None], None, -1200),
+    }
+
+
 def test_only_objects_and_lists_of_objects_are_nested(spark):
     first = {"object": {}, "objects": [{"a": 1}], "late": [1, {}], "text": '{"a": 1}', "lists": [[{}]], "unset": None}
     found = quality.delivered_columns(
