@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerpitch.chart import DEFAULT_GROUP, MIN_MINUTES
 from peerpitch.errors import PeerpitchError
-from peerpitch.jobs import build, compare, corrections, export, ingest, providers, refresh, star, train
+from peerpitch.jobs import (
+    build,
+    compare,
+    corrections,
+    export,
+    holdings,
+    ingest,
+    lineups,
+    providers,
+    refresh,
+    star,
+    train,
+)
 from peerpitch.metrics import PROGRESSION_YARDS
 from peerpitch.models.actions import EXPECTED_GOALS, PASS_COMPLETION
 from peerpitch.operators.profiles import DataSource, Edition
@@ -19,7 +31,7 @@ from peerpitch.plans import providers as provider_plans
 from peerpitch.session import build_session
 from peerpitch.sources import schemas
 from peerpitch.sources.tables import Tables
-from peerpitch.sources.warehouse import Warehouse
+from peerpitch.sources.warehouse import EVENTS_TABLE, Warehouse
 from peerpitch.streaming import feed
 from peerpitch.streaming import players as live_players
 from peerpitch.streaming.runner import read_feed
@@ -53,7 +65,7 @@ _OPTIONS = {
     "--every": {"metavar": "INTERVAL", "help": "keep polling, such as '30 seconds'; by default stop once caught up"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch reads"},
     "player": {"help": "the player's exact name"},
-    "table": {"help": "a warehouse table, such as player_seasons or failed_matches"},
+    "table": {"help": "a warehouse table, such as player_seasons, match_ledger or failed_matches"},
     "model": {"choices": MODELS},
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of %(choices)s"},
@@ -85,7 +97,7 @@ class Commands:
         return Edition(given.group, given.min_minutes, data_source=DataSource(given.provider))
 
     def _events(self) -> DataFrame:
-        return ingest.known_events(self.tables, self.warehouse)
+        return holdings.known_events(self.tables, self.warehouse, getattr(self.arguments, "scope", None))
 
     @command(*_FOLDERS, "--scope", *_EDITION, "--strict")
     def refresh(self) -> DataFrame:
@@ -103,18 +115,28 @@ class Commands:
         """Bring every listed match into the event table."""
         return ingest.ingest(self.tables, self.warehouse, self.arguments.scope)
 
+    @command(*_FOLDERS)
+    def store(self) -> DataFrame:
+        """Store the whole cache and every listed match that loads, and show the match ledger."""
+        return ingest.store_everything(self.tables, self.warehouse)
+
+    @command(*_FOLDERS)
+    def lineups(self) -> DataFrame:
+        """Save the starting line-ups, and check the minutes inferred from events against them."""
+        return lineups.audit_lineups(self.tables.match_files, self.warehouse)
+
     @command(*_FOLDERS)
     def correct(self) -> DataFrame:
         """Replace stored matches by their newest deliveries."""
-        corrections.adopt_cache(self.tables.match_events_or_empty, self.warehouse)
+        cached = holdings.cached_matches(self.tables, self.warehouse)
+        corrections.adopt_cache(self.tables.match_events_or_empty, self.warehouse, cached)
         return corrections.merge_corrections(self.tables.match_files, self.warehouse)
 
     @command(*_FOLDERS, "--scope", "--strict", "--threshold")
     def build(self) -> DataFrame:
         """Rebuild the player-season table from the events on hand."""
         given = self.arguments
-        events = ingest.within(self._events(), given.scope)
-        return build.build_player_seasons(events, self.warehouse, given.strict, given.threshold)
+        return build.build_player_seasons(self._events(), self.warehouse, given.strict, given.threshold)
 
     @command(*_FOLDERS)
     def upsert(self) -> DataFrame:
@@ -124,8 +146,7 @@ class Commands:
     @command(*_FOLDERS, "--scope", *_EDITION)
     def export(self) -> DataFrame:
         """Publish profiles and manifests from the stored player-season table."""
-        scopes = ingest.within(self.tables.match_list, self.arguments.scope)
-        return export.export_profiles(self.tables, self.warehouse, self._edition(), scopes)
+        return export.export_profiles(self.tables, self.warehouse, self._edition(), self.arguments.scope)
 
     @command(*_FOLDERS, "--scope")
     def star(self) -> DataFrame:
@@ -207,12 +228,13 @@ class Commands:
     @command("table", "--warehouse")
     def show(self) -> DataFrame:
         """Read a warehouse table."""
-        return self.warehouse.table(self.arguments.table).read()
+        return self.warehouse.read(self.arguments.table)
 
     @command("table", "--warehouse")
     def compact(self) -> None:
-        """Rewrite a warehouse table as a single batch."""
-        self.warehouse.table(self.arguments.table).compact()
+        """Rewrite the events, a report or a live table as a single batch. Player tables never need it."""
+        name = self.arguments.table
+        (self.warehouse.events if name == EVENTS_TABLE else self.warehouse.table(name)).compact()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -7,6 +7,7 @@ from peerpitch.errors import PlayerNotInPoolError
 from peerpitch.functions.sql import aliased, literal
 from peerpitch.keys import LEAGUE_SEASON, SCOPE
 from peerpitch.operators import comparisons, profiles, ranking
+from peerpitch.operators.filters import scopes_of, within
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import lookup, materialize
@@ -18,10 +19,9 @@ def _compare(
     """The answers to the requests, and the requests that have none. Only the pools asked about are ranked."""
     asked = requests.select(*LEAGUE_SEASON).distinct()
     scopes = lookup(profiles.named_scopes(tables.match_list).join(asked, LEAGUE_SEASON))
-    members = ranking.pool_members(warehouse.player_seasons.read(), tables.position_map, min_minutes, group)
-    pools = ranking.measure_pools(
-        members.join(scopes, SCOPE, "left_semi"), tables.metrics, "player_id", "player", "minutes"
-    )
+    stored = within(warehouse.player_seasons.read(), scopes_of(scopes))
+    members = ranking.pool_members(stored, tables.position_map, min_minutes, group)
+    pools = ranking.measure_pools(members, tables.metrics, "player_id", "player", "minutes")
     resolved = materialize(comparisons.resolve_requests(requests, scopes, pools.rows))
     answers = comparisons.answer_requests(resolved, ranking.percentiles(pools, tables.metrics), tables.chart)
     return answers, resolved.where("error IS NOT NULL").select(*requests.columns, "error")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
-from peerpitch.jobs.ingest import match_ids
+from peerpitch.jobs.ingest import decide_columns
 from peerpitch.keys import EVENT, SCOPE
 from peerpitch.operators.events import events_per_match
-from peerpitch.operators.filters import only, without
+from peerpitch.operators.filters import only, scopes_of, within
 from peerpitch.operators.groups import first_rows
 from peerpitch.sources.deliveries import as_stored_events, one_row_per_file, parse_deliveries
 from peerpitch.sources.schemas import in_stored_layout
@@ -18,11 +18,16 @@ from peerpitch.staging import lookup, materialize, materialize_measuring, spill,
 _COMPARED = f"struct(period, timestamp, type, player_id, pass_outcome, shot_outcome, {not_nan('shot_xg')} AS shot_xg)"
 
 
-def adopt_cache(cache: DataFrame, warehouse: Warehouse) -> None:
-    """Copy the cached matches that the event table lacks into it. The cache itself is never written to."""
-    if warehouse.events.exists():
-        cache = without(cache, match_ids(warehouse.events.read()))
-    warehouse.events.append(gathered_by_scope(in_stored_layout(cache)))
+def adopt_cache(cache: DataFrame, warehouse: Warehouse, matches: DataFrame | None = None) -> None:
+    """Copy the cached matches that the ledger lacks into the event table. The cache itself is never written to.
+
+    A caller who has the cache's ``matches`` spares the scan that lists them.
+    """
+    matches = materialize(events_per_match(cache)) if matches is None else matches
+    new, counts = materialize_measuring(matches.join(warehouse.events.ledger(), "match_id", "left_anti"), n="count(1)")
+    if counts["n"] or not warehouse.events.exists():
+        copied = only(in_stored_layout(cache), new.select("match_id"), present=matches)
+        warehouse.events.append(gathered_by_scope(copied), new)
 
 
 def _newest_files(parsed: DataFrame) -> DataFrame:
@@ -59,23 +64,21 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     All matches are replaced in one commit, and only their own events are written; merging the same deliveries
     again writes nothing. An event is known by its ``event_seq`` and is stored once.
     """
-    stored = warehouse.events.read()
-    offered = stored.select("match_id", *SCOPE).distinct().join(files.select("match_id", "file_id"), "match_id")
+    offered = warehouse.events.ledger().select("match_id", *SCOPE).join(files.select("match_id", "file_id"), "match_id")
     parsed = spill(parse_deliveries(spread(files).join(lookup(offered.drop("match_id")), "file_id")))
     newest = _newest_files(parsed)
     elements = parsed.join(newest, "file_id", "left_semi").where("event_seq IS NOT NULL")
-    delivered = materialize(as_stored_events(first_rows(elements, EVENT, ["element_no"], 1, "copy_no")))
+    delivered = materialize(first_rows(elements, EVENT, ["element_no"], 1, "copy_no"))
+    stored = within(warehouse.events.read(), scopes_of(newest)).join(newest, "match_id", "left_semi")
     changes, counts = materialize_measuring(
-        _compare(stored.join(newest, ["match_id", *SCOPE], "left_semi"), delivered), n_due="count_if(NOT is_merged)"
+        _compare(stored, as_stored_events(delivered)), n_due="count_if(NOT is_merged)"
     )
     if counts["n_due"]:
         due = changes.where("NOT is_merged").select("match_id")
-        warehouse.events.replace(in_scope_order(only(delivered, due)), due)
+        revised = only(delivered, due, present=changes)
+        columns = decide_columns(revised, warehouse)
+        entries = due.join(newest, "match_id").join(columns.by_file(), "file_id", "left")
+        warehouse.events.replace(in_scope_order(as_stored_events(columns.without_dropped(revised))), entries)
 
-    merged = events_per_match(warehouse.events.read()).drop(*SCOPE)
-    return (
-        newest.drop(*SCOPE)
-        .join(changes.drop("is_merged"), "match_id")
-        .join(merged, "match_id", "left")
-        .fillna(0, ["n_events"])
-    )
+    sizes = warehouse.events.ledger().select("match_id", "n_events")
+    return newest.drop(*SCOPE).join(changes.drop("is_merged"), "match_id").join(sizes, "match_id")

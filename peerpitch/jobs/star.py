@@ -7,10 +7,11 @@ from peerpitch.functions import pitch
 from peerpitch.functions.clock import minutes
 from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased, summed
-from peerpitch.jobs.ingest import Scopes, known_events, within
+from peerpitch.jobs.holdings import known_events
 from peerpitch.keys import LEAGUE_SEASON, SCOPE
 from peerpitch.operators import playtime
 from peerpitch.operators.events import distinct_events, totals_by
+from peerpitch.operators.filters import Scopes, within
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
 from peerpitch.staging import lookup, materialize, run_together
@@ -69,7 +70,7 @@ def build_star_schema(tables: Tables, warehouse: Warehouse, scopes: Scopes = Non
 
     Events of unlisted matches, or of a team that is neither listed side, enter no fact and go to ``stray_events``.
     """
-    catalogue, events = tables.match_list, within(known_events(tables, warehouse), scopes)
+    catalogue, events = tables.match_list, known_events(tables, warehouse, scopes)
     all_sides = catalogue.selectExpr("match_id", *SCOPE, "kick_off", _SIDES)
     sides = within(all_sides, scopes).drop("kick_off", "team")
     totals, played = run_together(

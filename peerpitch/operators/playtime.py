@@ -62,8 +62,9 @@ def with_match_clock(rows: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def unreadable_clocks(events: DataFrame) -> DataFrame:
-    """The event rows that give no time, because their clock is not ``HH:MM:SS.mmm``."""
-    return events.where(f"NOT {is_clock('timestamp')}").selectExpr(*SCOPE, *EVENT, "type", "timestamp")
+    """The events that give no time, because their clock is not ``HH:MM:SS.mmm``, each with its ``n_rows``."""
+    faulty = events.where(f"NOT {is_clock('timestamp')}")
+    return faulty.groupBy(*SCOPE, *EVENT, "type", "timestamp").agg(*aliased(n_rows="count(1)"))
 
 
 def sending_offs(events: DataFrame) -> DataFrame:
@@ -122,8 +123,8 @@ def tally_events(events: DataFrame, *keys: str, **totals: str) -> DataFrame:
     )
 
 
-def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
-    """One row per match and player who has an event of their own in it.
+def people_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
+    """One row per match and player whom a tally names, with the ``n_events`` of their own.
 
     A player is on from the earliest substitution that names them, or else from the start. They are off at their
     own earliest substitution, or else at the end of the match, unless they were sent off before that.
@@ -154,7 +155,6 @@ def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
                 **summed(["n_events", *totals], where="own"),
             )
         )
-        .where("n_events > 0")
         .selectExpr(
             "* EXCEPT (due_off_ms, card_ms)",
             "least(due_off_ms, card_ms) AS off_ms",
@@ -164,6 +164,11 @@ def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
     )
 
 
+def appearances_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
+    """The :func:`people_from_tallies` who have an event of their own in the match."""
+    return people_from_tallies(tallies, *totals).where("n_events > 0")
+
+
 def appearances(events: DataFrame, **totals: str) -> DataFrame:
     """Playing time and any ``totals`` for each player in each match; see :func:`appearances_from_tallies`."""
     return appearances_from_tallies(tally_events(events, **totals), *totals)

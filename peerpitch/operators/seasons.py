@@ -8,9 +8,10 @@ The two read nearly disjoint columns, and parts of separate matches can simply b
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerpitch import metrics
-from peerpitch.functions.clock import minutes
+from peerpitch.functions.clock import is_clock, minutes
 from peerpitch.functions.sql import aliased, summed
 from peerpitch.keys import PLAYER_SEASON, SCOPE
 from peerpitch.operators.events import totals_by
@@ -97,10 +98,43 @@ def with_rates(totals: DataFrame, *leading: str) -> DataFrame:
     return totals.selectExpr(*identity, *metrics.reported(FIGURES))
 
 
+def _all_totals(threshold: float) -> dict[str, str]:
+    return {**metrics.COUNTING_TOTALS, **metrics.progression_totals(threshold)}
+
+
 def player_seasons(events: DataFrame, threshold: float = metrics.PROGRESSION_YARDS) -> DataFrame:
     """The player-season table: minutes, usual position, thirteen totals and their rates."""
-    totals = {**metrics.COUNTING_TOTALS, **metrics.progression_totals(threshold)}
-    return with_rates(season_totals(events, totals))
+    return with_rates(season_totals(events, _all_totals(threshold)))
+
+
+def audited_parts(events: DataFrame, threshold: float = metrics.PROGRESSION_YARDS) -> DataFrame:
+    """Season parts that account for every event row, so that sizes and clock faults take no scan of their own.
+
+    Events without a player have parts too. An event whose clock cannot be read is a part by itself, ``unreadable``.
+    """
+    fault = f"if({is_clock('timestamp')}, NULL, struct(match_id, event_seq, type, timestamp)) AS unreadable"
+    marked = events.selectExpr("* EXCEPT (position)", f"{_FIELD_POSITION} AS position")
+    counted = marked.groupBy(*PLAYER_SEASON, "position", F.expr(fault)).agg(
+        *aliased(position_events="count(1)", **metrics.over_events(_all_totals(threshold)))
+    )
+    return counted.unionByName(_playing_time(appearances(events), PLAYER_SEASON), allowMissingColumns=True)
+
+
+def scope_sizes(audited: DataFrame, *keys: str) -> DataFrame:
+    """The ``n_events``, repeats included, and the ``n_player_rows`` of each scope of :func:`audited_parts`."""
+    sizes = aliased(n_events="sum(position_events)", n_player_rows="count(DISTINCT player_id)")
+    return audited.groupBy(*SCOPE, *keys).agg(*sizes)
+
+
+def unreadable_clocks(audited: DataFrame) -> DataFrame:
+    """The events of :func:`audited_parts` that give no time, because their clock is not ``HH:MM:SS.mmm``."""
+    return audited.where("unreadable IS NOT NULL").selectExpr(*SCOPE, "unreadable.*", "position_events AS n_rows")
+
+
+def seasons_from_parts(parts: DataFrame) -> DataFrame:
+    """Rows of the player-season table from parts with the standard totals, however finely those are split."""
+    own = parts.where("player_id IS NOT NULL")
+    return with_rates(combine_parts(merge_parts(own, PLAYER_SEASON), PLAYER_SEASON))
 
 
 def match_log(played: DataFrame, match_list: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerpitch.jobs import corrections, ingest, providers
+from peerpitch.jobs import corrections, ingest, lineups, providers
 from peerpitch.keys import SCOPE
 from peerpitch.operators import quality
+from peerpitch.operators.load_columns import extra_column_usage
 from peerpitch.sources.deliveries import screen_deliveries
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse
@@ -27,6 +28,24 @@ def season_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest(Tables(spark, folder), Warehouse.scratch(spark))
 
 
+def stored_match_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cache and every listed match that loads, and show each match's size and extra columns."""
+    return ingest.store_everything(Tables(spark, folder), Warehouse.scratch(spark))
+
+
+def stored_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the missing matches, and count by season the values that the event table holds under each extra column."""
+    warehouse = Warehouse.scratch(spark)
+    load = ingest.load_missing(Tables(spark, folder), warehouse)
+    events = warehouse.events.read() if load.n_loaded else load.events
+    return extra_column_usage(events, warehouse.events.extra_types(), SCOPE)
+
+
+def lineup_minutes_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's role and minutes by the starting line-ups, beside the minutes that the events alone give."""
+    return lineups.audit_lineups(Tables(spark, folder).match_files, Warehouse.scratch(spark))
+
+
 def match_file_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all readable deliveries as one typed, flat table."""
     return ingest.flatten_deliveries(Tables(spark, folder).match_files, Warehouse.scratch(spark)).selectExpr(

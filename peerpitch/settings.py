@@ -26,5 +26,8 @@ CELL_ROWS = Limit("spark.peerpitch.cellRows", 4_096)
 # The largest measured lookup table that is broadcast. Larger ones are joined by a shuffle.
 BROADCAST_BYTES = Limit("spark.peerpitch.broadcastBytes", 64 * 1024 * 1024)
 
+# The most scopes that are spelt out in a filter, where they prune the scan. More are matched by a join.
+LISTED_SCOPES = Limit("spark.peerpitch.listedScopes", 2_000)
+
 # Into how many parts a stream's state is cut when it first starts, and for good. 0 means one for each core.
 STATE_PARTITIONS = Limit("spark.peerpitch.statePartitions", 0)

@@ -49,7 +49,7 @@ EVENT_TYPES = {
     "received_at": "timestamp_ntz",
 }
 
-# Stored events keep whatever else the provider sent that is flat as one JSON object, such as {"duration":1.5}.
+# Stored events keep whatever else the provider sent that is flat as one VARIANT object, such as {"duration":1.5}.
 EXTRAS = "extras"
 STORED_COLUMNS = (*EVENT_TYPES, EXTRAS)
 
@@ -92,6 +92,7 @@ REQUIRED_COLUMNS = ("match_id", "competition_id", "season_id", "event_seq", *REQ
 ESSENTIAL_COLUMNS = ("type", "player_id", "team_id", "period", "timestamp")
 
 MATCH_EVENTS = ", ".join(f"{name} {data_type}" for name, data_type in EVENT_TYPES.items())
+STORED_EVENTS = f"{MATCH_EVENTS}, {EXTRAS} variant"
 MATCH_LIST = """match_id bigint, competition_id bigint, season_id bigint, league string, season string, stage string,
     match_week int, kick_off timestamp_ntz, home_team_id bigint, home_team string, away_team_id bigint,
     away_team string, home_score int, away_score int, stadium string"""
@@ -137,11 +138,17 @@ def conform_events(events: DataFrame) -> DataFrame:
     return events.selectExpr(*standard, *(quoted(name) for name in found if name not in EVENT_TYPES))
 
 
+def as_extras(values: str) -> str:
+    """A map from keys to variants as the object that ``extras`` holds, or null if it is empty."""
+    return f"if(size({values}) > 0, to_variant_object({values}), NULL)"
+
+
 def in_stored_layout(events: DataFrame) -> DataFrame:
-    """Conformed events with their unknown columns gathered in ``extras``, unless that is their only one."""
+    """Conformed events with the values of their unknown columns gathered in ``extras``, unless that is the only one."""
     unknown = {name: data_type for name, data_type in events.dtypes if name not in EVENT_TYPES}
-    if unknown == {EXTRAS: "string"}:
+    if unknown == {EXTRAS: "variant"}:
         return events.selectExpr(*STORED_COLUMNS)
     fields = ", ".join(f"{literal(name)}, {quoted(name)}" for name in unknown)
-    gathered = f"nullif(to_json(named_struct({fields}), map('ignoreNullFields', 'true')), '{{}}')"
-    return events.selectExpr(*EVENT_TYPES, f"string({gathered if unknown else 'NULL'}) AS {EXTRAS}")
+    values = f"CAST(to_variant_object(named_struct({fields})) AS map<string, variant>)"
+    filled = as_extras(f"map_filter({values}, (key, value) -> value IS NOT NULL AND NOT is_variant_null(value))")
+    return events.selectExpr(*EVENT_TYPES, f"{filled if unknown else 'CAST(NULL AS variant)'} AS {EXTRAS}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -54,6 +55,17 @@ class Tables:
             return self.match_events
         return self.spark.createDataFrame([], schemas.MATCH_EVENTS).limit(0)
 
+    @cached_property
+    def cache_fingerprint(self) -> int:
+        """A number that changes whenever a file of the event cache comes, goes or is rewritten. No file is opened."""
+        if not self.has("match_events"):
+            return 0
+        files = self.spark.read.load(self.path("match_events"), "binaryFile", recursiveFileLookup=True)
+        (stamps,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        # A file may have landed since the cache was listed for reading, so that listing counts too.
+        listed = sorted(self.raw_match_events.inputFiles())
+        return int.from_bytes(sha256(repr((stamps, listed)).encode()).digest()[:8])
+
     @cached_property
     def match_list(self) -> DataFrame:
         return self._table_or_files("match_list", schemas.MATCH_LIST, landing.read_match_list)

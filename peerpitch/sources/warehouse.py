@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from peerpitch.chart import DEFAULT_GROUP
 from peerpitch.functions.sql import aliased
 from peerpitch.keys import SCOPE
+from peerpitch.sources.event_store import EventStore
+from peerpitch.sources.scoped import ScopedTable
 from peerpitch.sources.site import Site
 from peerpitch.sources.stored import StoredTable
 from peerpitch.staging import scratch_folder
 
 EVENTS_TABLE = "events"
+LEDGER_TABLE = "match_ledger"
 LIVE_EVENTS_TABLE = "live_events"
 TYPED_VALUES_TABLE = "typed_values"
 
@@ -42,8 +45,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.events = self.table(EVENTS_TABLE)
-        self.player_seasons = self.table("player_seasons")
+        self.events = EventStore(spark, f"{self.folder}/{EVENTS_TABLE}")
+        self.player_seasons = self.player_table("player_seasons")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -51,12 +54,25 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> StoredTable:
-        """Event tables have one folder per scope. Every write of events or their values is read back and counted."""
+        """Live events have one folder per scope. Every write of events or their values is read back and counted."""
         path = f"{self.folder}/tables/{name}"
-        if name in (EVENTS_TABLE, LIVE_EVENTS_TABLE):
+        if name == LIVE_EVENTS_TABLE:
             return StoredTable(self.spark, path, partition_by=SCOPE, verify=True)
         return StoredTable(self.spark, path, verify=name == TYPED_VALUES_TABLE)
 
+    def player_table(self, name: str) -> ScopedTable:
+        """A table of players that is replaced a scope at a time."""
+        return ScopedTable(self.spark, f"{self.folder}/players/{name}", "player_id")
+
+    def read(self, name: str) -> DataFrame:
+        """The table of this name, of whatever kind it is."""
+        if name == EVENTS_TABLE:
+            return self.events.read()
+        if name == LEDGER_TABLE:
+            return self.events.ledger()
+        by_scope = self.player_table(name)
+        return by_scope.read() if by_scope.exists() else self.table(name).read()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` and return them as read back from it."""
         table = self.table(name)

@@ -79,16 +79,29 @@ def spill(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _as_join_side(staged: DataFrame, n_bytes: int) -> DataFrame:
+    return F.broadcast(staged) if n_bytes <= settings.BROADCAST_BYTES.of(staged.sparkSession) else staged.hint("merge")
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose other side is large and may have hot keys.
 
     The rows are stored and measured. Within the broadcast limit they go to every executor and the large side
     does not move. Beyond it both sides are shuffled afresh, which lets adaptive execution split hot keys.
     """
+    return lookup_measuring(rows)[0]
+
+
+def lookup_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`lookup`, and take the given aggregates of the rows in the same pass."""
     row_bytes = f"{_BYTES_PER_FIELD * (len(rows.columns) + 1)} + octet_length(string(struct(*)))"
-    staged, measured = materialize_measuring(rows, n_bytes=f"coalesce(sum({row_bytes}), 0)")
-    fits = measured["n_bytes"] <= settings.BROADCAST_BYTES.of(rows.sparkSession)
-    return F.broadcast(staged) if fits else staged.hint("merge")
+    staged, measured = materialize_measuring(rows, n_bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
+    return _as_join_side(staged, measured["n_bytes"]), measured
+
+
+def counted_lookup(staged: DataFrame, n_rows: int) -> DataFrame:
+    """A :func:`lookup` without a pass of its own, for stored rows of numbers of which there are at most ``n_rows``."""
+    return _as_join_side(staged, n_rows * 2 * _BYTES_PER_FIELD * (len(staged.columns) + 1))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -97,14 +110,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def share_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, for work that is costly per row. Spark would size its tasks by bytes.
+def full_width(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy.
 
     A cluster may not have all its executors yet, so there the number of shuffle partitions is the least it gets.
     """
-    spark = rows.sparkSession
     at_least = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, at_least), *keys)
+    return max(spark.sparkContext.defaultParallelism, at_least)
+
+
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for work that is costly per row. Spark would size its tasks by bytes."""
+    return rows.repartition(full_width(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

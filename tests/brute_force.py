@@ -74,33 +74,42 @@ def match_file_events(sample):
             yield file["file_id"], number, *pick(event, shown)
 
 
+def is_nested(value) -> bool:
+    return isinstance(value[0] if isinstance(value, list) and value else value, dict)
+
+
 def dropped_columns_ledger(sample):
     seen = defaultdict(list)
     for file in sample.table("match_files"):
         for key, value in (pair for element in elements(file) or [] for pair in element.items() if pair[1] is not None):
-            first = value[0] if isinstance(value, list) and value else value
-            seen[key].append((file["file_id"], isinstance(first, dict)))
+            seen[key].append((file["file_id"], is_nested(value)))
     for key, values in seen.items():
         n_nested = sum(nested for _, nested in values)
         yield key, len({file for file, _ in values}), len(values), n_nested, n_nested > 0
 
 
-def typed_event_store(sample):
-    def type_of(items):
-        if items and all(isinstance(item, bool) for item in items):
-            return "boolean"
-        if not items or any(type(item) not in (int, float) for item in items):
-            return "string"
-        return "bigint" if all(item % 1 == 0 and -(2**63) <= item < 2**63 for item in items) else "double"
+def item_type(items: list) -> str:
+    if items and all(isinstance(item, bool) for item in items):
+        return "boolean"
+    if not items or any(type(item) not in (int, float) for item in items):
+        return "string"
+    return "bigint" if all(item % 1 == 0 and -(2**63) <= item < 2**63 for item in items) else "double"
+
+
+def type_and_items(values: list) -> tuple[str, list]:
+    if all(isinstance(value, list) and not any(isinstance(x, list | dict) for x in value) for value in values):
+        items = [item for value in values for item in value if item is not None]
+        return f"array<{item_type(items)}>", items
+    return item_type(values), values
+
 
+def typed_event_store(sample):
     delivered = [element for file in sample.table("match_files") for element in elements(file) or []]
     for key, *_, dropped in dropped_columns_ledger(sample):
-        items = values = [element[key] for element in delivered if element.get(key) is not None]
-        if all(isinstance(value, list) and not any(isinstance(x, list | dict) for x in value) for value in values):
-            items = [item for value in values for item in value if item is not None]
-        extremes = (float(min(items)), float(max(items))) if type_of(items) in ("bigint", "double") else (None, None)
+        values = [element[key] for element in delivered if element.get(key) is not None]
+        data_type, items = type_and_items(values)
+        extremes = (float(min(items)), float(max(items))) if item_type(items) in ("bigint", "double") else (None, None)
         if not dropped:
-            data_type = type_of(items) if items is values else f"array<{type_of(items)}>"
             yield key, data_type, len(values), len(items), *extremes
 
 
@@ -165,6 +174,83 @@ def ingest_ledger(sample):
             yield match_id, competition, season, status, attempts, file_id, reason if status == "failed" else None
 
 
+def loaded_extras(sample) -> tuple[dict[int, dict[str, list]], dict[str, str | None]]:
+    """The values of each loaded match under each extra key, and each key's type over the load or None if dropped."""
+    files, extras, everywhere = grouped(sample.table("match_files"), "file_id"), {}, defaultdict(list)
+    for match_id, (status, _, file_id, _) in loads(sample).items():
+        extras[match_id] = defaultdict(list)
+        for element in elements(files[file_id,][0]) if status == "loaded" else []:
+            for key in (key for key, value in element.items() if value is not None and key not in EVENT_TYPES):
+                extras[match_id][key].append(element[key])
+                everywhere[key].append(element[key])
+    return extras, {key: None if any(map(is_nested, v)) else type_and_items(v)[0] for key, v in everywhere.items()}
+
+
+def stored_match_ledger(sample):
+    (extras, types), changed = loaded_extras(sample), set(map(scope, loaded_events(sample)))
+    for (match_id,), events in grouped(sample.table("match_events"), "match_id").items():
+        yield match_id, *scope(events[0]), None, len(events), scope(events[0]) in changed, [], [], []
+    for match_id, (status, _, file_id, events) in loads(sample).items():
+        if status == "loaded":
+            kept = sorted(filter(types.get, extras[match_id]))
+            lists = kept, [types[key] for key in kept], sorted(extras[match_id].keys() - kept)
+            yield match_id, *scope(events[0]), file_id, len(events), True, *lists
+
+
+def stored_extra_columns(sample):
+    extras, types = loaded_extras(sample)
+    for key, matches in grouped(sample.table("match_list"), "competition_id season_id").items():
+        for name in filter(types.get, types):
+            if sizes := [len(values) for match in matches if (values := extras[match["match_id"]].get(name))]:
+                yield *key, name, types[name], len(sizes), sum(sizes)
+
+
+def _playing_times(events: list[dict], player_id: int) -> tuple[float, float | None]:
+    """The minutes at which a player comes on and goes off."""
+
+    def clocks(chosen):
+        for event in filter(chosen, events):
+            if re.fullmatch(r"\d\d:\d\d:\d\d\.\d\d\d", event["timestamp"], re.ASCII):
+                hours, minutes, seconds = map(float, event["timestamp"].split(":"))
+                yield event["period"], 60 * hours + minutes + seconds / 60
+
+    def earliest(chosen, default):
+        times = (at if period == 1 else first + at for period, at in clocks(chosen) if period == 1 or first is not None)
+        return min(times, default=default)
+
+    def is_sent_off(event):
+        return {"Red Card", "Second Yellow"} & set(pick(event, "foul_committed_card bad_behaviour_card"))
+
+    whistles = list(clocks(lambda event: event["type"] == "Half End"))
+    first, second = (max((at for period, at in whistles if period == half), default=None) for half in (1, 2))
+    end = None if None in (first, second) else first + second
+    on = earliest(lambda event: pick(event, "type substitution_replacement_id") == ("Substitution", player_id), 0.0)
+    off = earliest(lambda event: pick(event, "type player_id") == ("Substitution", player_id), end)
+    card = earliest(lambda event: event["player_id"] == player_id and is_sent_off(event), None)
+    return on, min({off, card} - {None}, default=None)
+
+
+def lineup_minutes_audit(sample):
+    for (match_id,), files in files_by_match(sample).items():
+        if not (file := next(filter(elements, reversed(files)), None)):
+            continue
+        events, claims = file_events(file), []
+        for event, element in zip(events, elements(file)):
+            tactics = element.get("tactics", {}) if event["type"] == "Starting XI" else {}
+            for entry in tactics.get("lineup", []):
+                claims.append((0, event, entry["player"]["id"], tactics["formation"], entry["position"]["name"]))
+            if event["type"] == "Substitution":
+                claims.append((1, event, event["substitution_replacement_id"], None, None))
+            claims.append((2, event, event["player_id"], None, None))
+        claims.sort(key=lambda claim: (claim[0], claim[1]["event_seq"]))
+        for role, event, player_id, *placed in {c[2]: c for c in reversed(claims) if c[2] is not None}.values():
+            on, off = _playing_times(events, player_id)
+            played = None if off is None else max(off - on, 0.0)
+            inferred = played if any(other["player_id"] == player_id for other in events) else 0.0
+            described = event["team_id"], ("starter", "substitute", "other")[role], *placed
+            yield match_id, int(player_id), file["file_id"], *described, (off, played, None)[role], inferred
+
+
 def stream_match_ingest(sample):
     listed = {match["match_id"] for match in sample.table("match_list")}
     for (match_id,), files in files_by_match(sample).items():

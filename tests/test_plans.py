@@ -5,9 +5,8 @@ import re
 import pytest
 
 from peerpitch import metrics
-from peerpitch.jobs.ingest import within
 from peerpitch.operators import events, quality, ranking, seasons, site_review, stat_tables
-from peerpitch.operators.filters import only, without
+from peerpitch.operators.filters import only, within, without
 from peerpitch.operators.substrings import join_containing
 from peerpitch.sources import deliveries
 from peerpitch.sources.sheets import parse_sheets

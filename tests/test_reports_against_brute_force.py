@@ -23,6 +23,9 @@ COMPARED = [
     publishing.search_and_view,
     ingestion.season_ingest,
     ingestion.ingest_ledger,
+    ingestion.stored_match_ledger,
+    ingestion.stored_extra_columns,
+    ingestion.lineup_minutes_audit,
     ingestion.match_file_events,
     ingestion.typed_event_store,
     ingestion.dropped_columns_ledger,

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from peerpitch.jobs import corrections, ingest
+from peerpitch.jobs import corrections, holdings, ingest
 from peerpitch.sources import schemas
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, TYPED_VALUES_TABLE, Warehouse
@@ -31,12 +31,13 @@ def tables(spark, tmp_path):
 
 
 def extras_of(events):
-    return [json.loads(row.extras) for row in events.select("extras").collect()]
+    assert dict(events.dtypes)["extras"] == "variant"
+    return [json.loads(text) for (text,) in events.selectExpr("to_json(extras)").collect()]
 
 
 def test_a_batch_load_keeps_them(tables, warehouse):
     ingest.ingest(tables, warehouse)
-    assert extras_of(ingest.known_events(tables, warehouse)) == [UNKNOWN]
+    assert extras_of(holdings.known_events(tables, warehouse)) == [UNKNOWN]
     assert extras_of(ingest.flatten_deliveries(tables.match_files, warehouse)) == [UNKNOWN]
 
 
@@ -80,3 +81,13 @@ def test_each_key_gets_the_type_that_all_its_values_share(spark, warehouse):
     assert warehouse.table("typed_elements").read().count() == 3
     assert warehouse.table("dropped_columns").read().collect() == [("late",)]
     assert by(warehouse.table("unreadable_deliveries").read(), "file_id", "fault") == {2: "malformed"}
+
+
+def test_a_number_is_judged_by_its_value_and_not_by_its_spelling(spark, warehouse):
+    spelt = {"1e2": "bigint", "1200.0": "bigint", "-9223372036854775808": "bigint", "[2E0, 3]": "array<bigint>"}
+    spelt |= {"1e400": "double", "1e19": "double", "12.0000000000001": "double", '"Infinity"': "string"}
+    body = "[{" + ", ".join(f"{json.dumps(text)}: {text}" for text in spelt) + "}]"
+    profile = ingest.store_typed_values(frame(spark, [delivery(1, 1, body)], schemas.MATCH_FILES), warehouse)
+    found = by(profile, "column_name", "data_type", "max_number")
+    assert {text: data_type for text, (data_type, _) in found.items()} == spelt
+    assert (found["1e2"][1], found["1e400"][1]) == (100, float("inf"))
