@@ -48,6 +48,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_columns(batch: pa.RecordBatch, keys: Sequence[str]) -> dict[str, np.ndarray]:
+    """The columns of a batch of numbers, with the rows in the order of ``keys``."""
+    order = np.lexsort([batch[key].to_numpy() for key in reversed(keys)])
+    return {name: batch[name].to_numpy()[order] for name in batch.column_names}
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary array without nulls. The bytes are not copied."""
     if not len(strings):

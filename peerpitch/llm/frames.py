@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,10 @@ SLICE_BYTES = 1 << 20
 # Spark's own limit of 64 MB a batch suits narrow rows. Batches of texts fill it, in both the JVM and the Python worker.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
+# A join splits at most this many keys. Any other key has less than that share of the rows.
+_MAX_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 128
+
 Columns = dict[str, np.ndarray | pa.Array]
 
 
@@ -82,6 +86,24 @@ def rows_from_texts(
     return rows.withColumn("text", F.expr(TEXT)).mapInArrow(apply, returns)
 
 
+def rows_from_documents(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], returns: str) -> DataFrame:
+    """The rows that ``function`` makes of slices of narrow ``rows``. A slice has all rows of its ``doc_id`` values."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            ids = batch["doc_id"].to_numpy()
+            if n_whole := int(np.searchsorted(ids, ids[-1])):
+                yield pa.RecordBatch.from_pydict(function(pa.concat_batches([*waiting, batch[:n_whole]])), schema)
+                waiting = []
+            waiting.append(batch[n_whole:])
+        if waiting:
+            yield pa.RecordBatch.from_pydict(function(pa.concat_batches(waiting)), schema)
+
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(apply, returns)
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that several rows have."""
     return rows.groupBy(key).count().where("count > 1").select(key)
@@ -118,6 +140,28 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filtered(rows, keys, "left_anti")
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], by: str, how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to ``others``, which has each key once.
+
+    The rows of a hot key are dealt out by a hash of the columns ``by``, and its other row goes to each of those tasks.
+    If ``others`` has the ``size`` of each key, the rows need not be counted. Both sides should be cheap to read twice.
+    """
+    key, most = f"xxhash64({', '.join(keys)}) AS _key", int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = others.selectExpr(key, f"{size} AS count") if size else rows.groupBy(F.expr(key)).count()
+    hottest = sizes.where(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    n_salts = aliased(_n_salts=f"least(ceil(max(count) / {_ROWS_PER_SALT}), {8 * most})")
+    hot = F.broadcast(materialize(hottest.groupBy("_key").agg(*n_salts)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.selectExpr("*", key).join(hot, "_key", "left").selectExpr("* EXCEPT (_key, _n_salts)", salt)
+
+    dealt = salted(rows, f"pmod(xxhash64({by}), coalesce(_n_salts, 1)) AS _salt")
+    copied = salted(others, "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def sample(rows: DataFrame, key: str, label: str, n: int) -> DataFrame:
     """At most ``n`` distinct rows for each non-null ``label``, to fit a model on.
 

@@ -6,21 +6,26 @@ counting shows that no passage from it can take in such a word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 
-from peerpitch.llm.arrays import numbered, run_starts
+from peerpitch.llm.arrays import as_binary, numbered, run_starts, sorted_columns
 from peerpitch.llm.frames import Columns
-from peerpitch.llm.windows import PassageRule
+from peerpitch.llm.windows import PassageRule, recurrence_marks
 from peerpitch.llm.words import Words
 
 # The token at each ``place`` of the excerpt that begins at byte ``start``.
-TOKENS = "token bigint, doc_id bigint, start int, place int"
-PROBES = "doc_id bigint, start int, family bigint, probes array<bigint>"
+TOKENS = "signature bigint, doc_id bigint, start int, place int"
+MARKED_TOKENS = f"{TOKENS}, repeated boolean, leads boolean"
+SEEN = "doc_id bigint, start int, seen binary"
+PROBES = "family bigint, probes array<bigint>, until bigint"
 
-# An excerpt takes its sources in turns of at most about this many equal tokens.
-_MATCHES_PER_TURN = 1 << 18
+_SEEN_FIELDS = ("place", "signature", "n_holders", "earliest", "roll")
+
+# An excerpt takes its sources in turns that double from a few, up to about this many equal tokens.
+_FIRST_TURN, _MATCHES_PER_TURN = 8, 1 << 16
 # Balances are whole numbers of these parts of a token.
 _PARTS = 1000
 
@@ -47,16 +52,26 @@ class _Index:
         """Which of the first ``n_sources`` have the token at which place, and how many they skip before it at least."""
         numbers = np.searchsorted(self._tokens, tokens) % len(self._tokens)
         places = np.flatnonzero(self._tokens[numbers] == tokens)
-        keys, step = numbers[places] * self._n_sources, 1 + _MATCHES_PER_TURN // len(tokens)
-        for first in range(0, n_sources, step):
-            low, high = (np.searchsorted(self._keys, keys + min(at, n_sources)) for at in (first, first + step))
+        keys, first = numbers[places] * self._n_sources, 0
+        while first < n_sources:
+            stop = min(first + min(first + _FIRST_TURN, 1 + _MATCHES_PER_TURN // len(tokens)), n_sources)
+            low, high = np.searchsorted(self._keys, keys + first), np.searchsorted(self._keys, keys + stop)
             own, nth = numbered(high - low)
             order = np.argsort(self._source[low[own] + nth], kind="stable")
             entries = (low[own] + nth)[order]
-            source, is_single = self._source[entries], self._is_single[entries]
-            gaps = np.where(is_single & np.roll(is_single, 1), np.diff(self._place[entries], prepend=0) - 1, 0)
-            gaps[run_starts(source)] = -1
-            yield source, places[own[order]], gaps
+            source, gaps = self._source[entries], np.diff(self._place[entries], prepend=0) - 1
+            opens = run_starts(source)
+            # Where a source has the tokens twice or in another order, any of them may fill a gap.
+            is_tangled = np.zeros(stop - first, bool)
+            is_tangled[source[(gaps < 0) & ~opens | ~self._is_single[entries]] - first] = True
+            yield source, places[own[order]], np.where(opens, -1, np.where(is_tangled[source - first], 0, gaps))
+            first = stop
+
+    def places_held(self, tokens: np.ndarray, n_sources: int) -> np.ndarray:
+        """The places of the tokens that any of the first ``n_sources`` has."""
+        numbers = np.searchsorted(self._tokens, tokens) % len(self._tokens)
+        first_holders = self._source[np.searchsorted(self._keys, numbers * self._n_sources)]
+        return np.flatnonzero((self._tokens[numbers] == tokens) & (first_holders < n_sources))
 
 
 @dataclass(frozen=True)
@@ -70,20 +85,46 @@ class HolderSearch:
         tokens, offsets = Words.of(batch["text"]).shingles(self.rule.shingle_words)
         text, place = numbered(np.diff(offsets))
         owners = {name: batch[name].take(text) for name in ("doc_id", "start")}
-        return {"token": tokens.view(np.int64), **owners, "place": place}
+        return {**recurrence_marks(tokens), **owners, "place": place}
+
+    def dense_tokens(self, recurring: pa.RecordBatch) -> Columns:
+        """Of all recurring tokens of some excerpts, those of the excerpts that could hold a passage or its source.
 
-    def probes(self, batch: pa.RecordBatch) -> Columns:
-        """For each excerpt that may have a further passage, tokens of which its source must have one.
+        Either has at least n equal tokens, and a bounded share of others. Cut into groups of n equal ones, with fewer
+        than n to spare, it has a group that takes no more than the share of 2n.
+        """
+        rows, threshold = sorted_columns(recurring, ["doc_id", "start", "place"]), self.rule.threshold
+        n_equal = ceil(round(threshold * self.rule.min_tokens, 6))
+        excerpt = np.cumsum(run_starts(rows["doc_id"], rows["start"]))
+        places = (excerpt << 32) + rows["place"]
+        lasts = places[n_equal - 1 :]
+        is_close = lasts - places[: len(lasts)] < n_equal + 2 * n_equal * (1 - threshold) / threshold
+        is_dense = np.isin(excerpt, excerpt[: len(lasts)][is_close])
+        return {name: values[is_dense] for name, values in rows.items()}
+
+    @staticmethod
+    def packed(tokens: pa.RecordBatch) -> Columns:
+        """Each excerpt's tokens in order, with what is known of their holders, as the one value ``seen``."""
+        rows = sorted_columns(tokens, ["doc_id", "start", "place"])
+        firsts = np.flatnonzero(run_starts(rows["doc_id"], rows["start"]))
+        values = np.column_stack([rows[name] for name in _SEEN_FIELDS])
+        seen = as_binary(values.ravel(), np.append(firsts, len(values)) * len(_SEEN_FIELDS))
+        return {"doc_id": rows["doc_id"][firsts], "start": rows["start"][firsts], "seen": seen}
+
+    def probes(self, batch: pa.RecordBatch, reach: int) -> Columns:
+        """The excerpts that may have a further passage, each with ``probes``, tokens of which its source has one.
 
         ``seen`` lists, in order, the tokens that earlier documents have. A passage's rarest equal token is enough to
         find its source, so a token is a probe only if those about as common or more could make a passage with it.
-        Tokens with one ``roll`` have the same holders. So, mostly, have the excerpts of a ``family``.
+        Tokens with one ``roll`` have the same holders. So, mostly, have the excerpts of a ``family``. About
+        ``reach`` holders at most have an id below ``until``, which is the excerpt's own once that takes in all of them.
         """
         words, found = Words.of(batch["text"]), []
         for row, excerpt in enumerate(batch.select(["doc_id", "start", "known"]).to_pylist()):
             starts = excerpt["start"] + words.starts[words.offsets[row] : words.offsets[row + 1]]
             left = _words_left(starts, excerpt["known"])
-            place, token, n_holders, earliest, roll = (part.to_numpy() for part in batch["seen"][row].values.flatten())
+            seen = np.frombuffer(batch["seen"][row].as_py(), np.int64).reshape(-1, len(_SEEN_FIELDS))
+            place, token, n_holders, earliest, roll = seen.T
             levels, is_probe = np.log2(n_holders).astype(np.int64), np.zeros(len(place), bool)
             common = np.arange(len(place))
             while len(common := common[self._promising(place[common], np.zeros_like(common), left)]):
@@ -91,11 +132,20 @@ class HolderSearch:
                 is_probe[common[rarest]], common = True, common[~rarest]
             if len(chosen := np.flatnonzero(is_probe)):
                 probes = token[chosen[np.unique(roll[chosen], return_index=True)[1]]]
-                found.append(excerpt | {"family": earliest[chosen[n_holders[chosen].argmax()]], "probes": probes})
-        return {name: [excerpt[name] for excerpt in found] for name in ("doc_id", "start", "family", "probes")}
+                commonest = chosen[n_holders[chosen].argmax()]
+                family, own_id = int(earliest[commonest]), excerpt["doc_id"]
+                until = min(own_id, family + 1 + (own_id - family) * reach // int(n_holders[commonest]))
+                found.append({"row": row, "family": family, "probes": probes, "until": until})
+        asking = batch.take(np.array([excerpt["row"] for excerpt in found], np.int64))
+        added = {name: [excerpt[name] for excerpt in found] for name in ("family", "probes", "until")}
+        return dict(zip(asking.column_names, asking.columns)) | added
 
     def passages(self, excerpts: pa.Table, sources: pa.Table) -> Iterator[dict]:
-        """The passages that take in a word that is left of an excerpt, from the earliest of these sources on."""
+        """The passages that take in words that are left of an excerpt, from the earliest of these sources on.
+
+        ``taken`` has the starts of those words. An excerpt stops at the id ``until``, if it has one, or as soon as not
+        even all the sources together could add a word.
+        """
         if not (excerpts.num_rows and sources.num_rows):
             return
         sources = sources.sort_by([("source_id", "ascending"), ("source_start", "ascending")])
@@ -103,21 +153,25 @@ class HolderSearch:
         (own_tokens, own_offsets), (tokens, offsets) = (side.shingles(self.rule.shingle_words) for side in (own, held))
         index, ids = _Index(tokens, offsets), sources["source_id"].to_numpy()
         origins = sources.select(["source_id", "source_start"]).to_pylist()
-        for row, excerpt in enumerate(excerpts.select(["doc_id", "start", "known"]).to_pylist()):
+        for row, excerpt in enumerate(excerpts.drop_columns("text").to_pylist()):
             starts = excerpt["start"] + own.starts[own.offsets[row] : own.offsets[row + 1]]
             left, one = _words_left(starts, excerpt.pop("known")), own_tokens[own_offsets[row] : own_offsets[row + 1]]
-            for holders, places, gaps in index.matches(one, int(np.searchsorted(ids, excerpt["doc_id"]))):
+            n_sources = int(np.searchsorted(ids, excerpt.get("until", excerpt["doc_id"])))
+            anywhere = index.places_held(one, n_sources)
+            for holders, places, gaps in index.matches(one, n_sources):
                 for source in np.unique(holders[self._promising(places, gaps, left)]).tolist():
                     # The sources before this one may have taken the words that it could add.
-                    its = holders == source
+                    its = slice(*np.searchsorted(holders, [source, source + 1]))
                     if not self._promising(places[its], gaps[its], left).any():
                         continue
                     pair, other = excerpt | origins[source], tokens[offsets[source] : offsets[source + 1]]
                     for passage in self.rule.passages_of_pair(pair, own.bounds(row), one, held.bounds(source), other):
                         taken = (starts[left] >= passage["start"]) & (starts[left] < passage["end"])
                         if taken.any():
+                            yield passage | {"taken": starts[left[taken]]}
                             left = left[~taken]
-                            yield passage
+                if not self._promising(anywhere, np.zeros_like(anywhere), left).any():
+                    break
 
     def _promising(self, places: np.ndarray, source_gaps: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Whether each equal token's chain has a stretch that is long and similar enough, and has a word that is left.

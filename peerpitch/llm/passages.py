@@ -1,16 +1,16 @@
 """Substring deduplication: passages that repeat an earlier document, exactly or nearly.
 
-Compact windows with the same signature are first paired with the earliest of them alone, so that a passage
-which a third of the corpus shares takes linear work. An interval join over the hash functions finds the subsequences
-that collide with one source often enough, and those excerpts alone are fetched and verified.
+An interval join over the hash functions finds the subsequences whose compact windows recur often enough. Only those
+*excerpts* are cut from the texts. Identical ones are settled at once, and those that share too few tokens with anything
+to hold a passage, such as the surroundings of a common line, are set aside.
 
-The earliest window of a signature may belong to a document that has only a part of the passage. So stretches whose
-min-hashes all recur, and that no verified passage accounts for, are also compared word for word. In the end no run of
-``min_words`` words is left standing in two documents.
+The windows of the rest are first paired with the earliest window of their signature alone, so that a passage which a
+third of the corpus shares takes linear work. A second interval join finds the subsequences that collide with one source
+often enough, and those pairs are verified.
 
-What is still unexplained may nearly repeat any other holder of its signatures. Identical excerpts of those holders are
-collapsed, and each excerpt meets, in tiles of bounded size, every earlier one that could add a word to its passages.
-Documents that merely share a common line cannot, and so are not paired.
+The earliest window may belong to a document that has only a part or a distant variant of the passage. So an excerpt
+that could still gain a word meets the further holders of its tokens, in tiles of bounded size: the first few, and then
+ever more for as long as it is not settled. In the end no run of ``min_words`` words is left standing in two documents.
 """
 
 from collections.abc import Sequence
@@ -18,170 +18,174 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerpitch.functions.sql import aliased
-from peerpitch.llm.frames import TEXT, having_key, rows_from_texts, split_by_identity
-from peerpitch.llm.holders import PROBES, TOKENS, HolderSearch
+from peerpitch.llm.frames import TEXT, rows_from_documents, rows_from_texts, salted_join, split_by_identity
+from peerpitch.llm.holders import MARKED_TOKENS, PROBES, SEEN, TOKENS, HolderSearch
 from peerpitch.llm.windows import PASSAGES, WINDOWS, PassageRule
 from peerpitch.operators.groups import first_rows, over
 from peerpitch.settings import Limit
 from peerpitch.staging import lookup, share_out, spill
 
-# About how much text one side of a tile holds. It may decide which source is named, but not which words are removed.
+# About how much text one side of a tile holds. No result depends on it.
 TILE_BYTES = Limit("spark.peerpitch.llm.tileBytes", 1 << 21)
 
 _HASHES_PER_PASS = 4
 
+# An unsettled excerpt meets about this many holders, and in each further pass this many times more.
+_REACH_FACTOR = 64
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-_PAIR = ["doc_id", "source_id"]
 _EXCERPT = ["doc_id", "start"]
+_SOURCE = ["source_id", "source_origin"]
 _BLOCK = ["family", "block"]
-_SOURCE_EXTENT = {"source_start": "min(source_start)", "source_end": "max(source_end)"}
 
 
-def _recurring(windows: DataFrame) -> DataFrame:
-    """The windows whose signature occurs more than once.
+def _recurring(rows: DataFrame) -> DataFrame:
+    """The windows, or tokens, whose signature occurs more than once.
 
     Of those that share a signature within a slice of texts, only one goes to that signature's partition. The others are
     known to recur, and are salted by their document.
     """
     met = "count(1) OVER (PARTITION BY signature, if(leads, NULL, doc_id)) > 1 AS met"
-    return spill(windows.selectExpr("*", met).where("repeated OR met").drop("repeated", "leads", "met"))
+    return rows.selectExpr("*", met).where("repeated OR met").drop("repeated", "leads", "met")
 
 
 def _recurring_compact_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Hash functions share no signature, so they go a few at a time, and only those windows are on disk at once."""
     passes = (slice(first, first + _HASHES_PER_PASS) for first in range(0, rule.n_hashes, _HASHES_PER_PASS))
     windows = (rows_from_texts(docs, partial(rule.compact_windows, functions=some), WINDOWS) for some in passes)
-    return reduce(DataFrame.union, map(_recurring, windows))
-
-
-def _with_source(windows: DataFrame) -> DataFrame:
-    """The windows whose signature an earlier document has, with the place of the earliest such window."""
-    earliest = first_rows(windows, ["signature"], ["doc_id", "start"], 1, "place").selectExpr(
-        "signature", "doc_id AS source_id", "start AS source_start", "end AS source_end"
+    return reduce(DataFrame.union, (spill(_recurring(some)) for some in windows))
+
+
+def _colliding(windows: DataFrame, keys: Sequence[str], rule: PassageRule) -> DataFrame:
+    """The stretches of each document, or pair of excerpts, that collide under enough hash functions."""
+    stretches = windows.drop("last_start").schema.toDDL()
+    return spill(rows_from_documents(windows, partial(rule.colliding_stretches, keys=keys), stretches))
+
+
+def _cut(prefix: str, origin: str) -> str:
+    """Cut straight after a join, so that a long text is not copied into a shuffle for each of its stretches."""
+    start, end, text = (prefix + name for name in ("start", "end", "text"))
+    return f"string(substring(binary({text}), {start} - {origin} + 1, {end} - {start})) AS {text}"
+
+
+def _excerpts(recurring: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``text`` and ``digest`` of each stretch that may repeat something or be repeated."""
+    stretches = lookup(_colliding(recurring.drop("signature"), ["doc_id"], rule))
+    cut = stretches.join(docs.selectExpr("doc_id", f"{TEXT} AS text"), "doc_id")
+    return spill(cut.selectExpr(*_EXCERPT, "end", _cut("", "0")).selectExpr("*", "unhex(sha2(text, 256)) AS digest"))
+
+
+def _split_off_copies(excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The excerpts that no earlier document has byte for byte, and the others as passages from the earliest."""
+    firsts = excerpts.groupBy("digest").agg(*aliased(first="min(struct(doc_id, start))", n_equal="count(1)"))
+    places, firsts = excerpts.select("digest", *_EXCERPT), spill(firsts.where("n_equal > 1"))
+    later = salted_join(places, firsts, ["digest"], "doc_id", size="n_equal").where("first.doc_id < doc_id")
+    marked = excerpts.join(lookup(later.select(*_EXCERPT, "first")), _EXCERPT, "left")
+    copies = marked.where("first IS NOT NULL").selectExpr(
+        *_EXCERPT,
+        "end",
+        r"regexp_count(text, r'[^\x20\x09-\x0D]+') AS n_words",
+        "first.doc_id AS source_id",
+        "first.start AS source_start",
+        "first.start + end - start AS source_end",
+        "1D AS similarity",
     )
-    return windows.join(spill(earliest), "signature").where("source_id < doc_id")
-
-
-def _swept(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The interval join as a sweep: a row where each window opens and closes, and how many are open after it.
-
-    The windows of one hash function never overlap, so that ``depth`` is a number of hash functions.
-    """
-    edges = windows.repartition(*keys).selectExpr("*", "stack(2, start, 1, last_start, -1) AS (at, step)")
-    return edges.selectExpr("*", f"sum(step) {over(keys, ['at', 'step DESC'], _SO_FAR)} AS depth")
-
-
-def _merged(spans: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row for each set of overlapping spans of a document."""
-    order = ["start", "end"]
-    return (
-        spans.selectExpr("*", f"start > max(end) {over(keys, order, _BEFORE)} AS apart")
-        .selectExpr("*", f"count_if(apart) {over(keys, order)} AS stretch")
-        .groupBy(*keys, "stretch")
-        .agg(*aliased(start="min(start)", end="max(end)", **aggregates))
-        .drop("stretch")
+    return marked.where("first IS NULL").select(*_EXCERPT, "end", "text"), copies
+
+
+def _dense_tokens(excerpts: DataFrame, search: HolderSearch) -> DataFrame:
+    """The recurring tokens of the excerpts in which enough of them lie close together for a passage."""
+    recurring = _recurring(rows_from_texts(excerpts, search.tokens, MARKED_TOKENS))
+    return spill(rows_from_documents(recurring, search.dense_tokens, TOKENS))
+
+
+def _from_earliest_holders(recurring: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages whose source has the earliest window of enough of their signatures."""
+    spans = lookup(excerpts.selectExpr("doc_id", "start AS origin", "end AS bound"))
+    windows = recurring.join(spans, "doc_id").where("start >= origin AND start < bound").drop("bound")
+    first = "min(struct(doc_id AS source_id, origin AS source_origin, start AS source_start, end AS source_end))"
+    earliest = windows.groupBy("signature").agg(*aliased(first=first, n_windows="count(1)"))
+    earliest = spill(earliest.where("n_windows > 1").select("signature", "first.*", "n_windows"))
+    later = salted_join(windows, earliest, ["signature"], "doc_id", size="n_windows").where("source_id < doc_id")
+    candidates = _colliding(later.drop("signature", "n_windows"), ["doc_id", "origin", *_SOURCE], rule)
+
+    texts = excerpts.selectExpr("doc_id", "start AS origin", "text")
+    pairs = (
+        salted_join(candidates, texts.toDF(*_SOURCE, "source_text"), _SOURCE, "doc_id")
+        .selectExpr("* EXCEPT (source_text)", _cut("source_", "source_origin"))
+        .join(texts, ["doc_id", "origin"])
+        .selectExpr(*_EXCERPT, _cut("", "origin"), "source_id", "source_start", "source_text")
     )
+    return spill(rows_from_texts(pairs, rule.verified_passages, PASSAGES))
 
 
-def _colliding(windows: DataFrame, keys: Sequence[str], rule: PassageRule, **aggregates: str) -> DataFrame:
-    """The stretches that these windows cover, somewhere under enough hash functions at once."""
-    openings = _swept(windows, keys).where("step = 1")
-    return _merged(openings, keys, depth="max(depth)", **aggregates).where(f"depth >= {rule.min_collisions}")
-
-
-def _wholly_recurring(recurring: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches whose min-hashes recur under all hash functions. Every exact repeat lies in one."""
-    since = f"lag(at) {over(['doc_id'], ['at', 'step DESC'])} AS start"
-    edges = _swept(recurring, ["doc_id"]).selectExpr("doc_id", since, "end", "step", "depth")
-    return _merged(edges.where(f"step = -1 AND depth = {rule.n_hashes - 1}"), ["doc_id"])
-
-
-def _unexplained(stretches: DataFrame, passages: DataFrame) -> DataFrame:
-    inside = "stretch.doc_id = known.doc_id AND stretch.start >= known.start AND stretch.end <= known.end"
-    return stretches.alias("stretch").join(passages.alias("known"), F.expr(inside), "left_anti")
-
-
-def _as_bytes(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("doc_id", f"binary({TEXT}) AS bytes")
-
-
-def _with_excerpt(stretches: DataFrame, texts: DataFrame, key: str = "doc_id", prefix: str = "") -> DataFrame:
-    """Cut straight after the join, so that a long text is not copied into a shuffle for each of its stretches."""
-    excerpt = f"string(substring(bytes, {prefix}start + 1, {prefix}end - {prefix}start)) AS {prefix}text"
-    return stretches.join(texts.toDF(key, "bytes"), key).selectExpr("* EXCEPT (bytes)", excerpt)
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    pairs = _with_excerpt(_with_excerpt(candidates, texts), texts, "source_id", "source_")
-    needed = pairs.select("doc_id", "start", "text", "source_id", "source_start", "source_text")
-    return rows_from_texts(needed, rule.verified_passages, PASSAGES)
-
-
-def _contested(recurring: DataFrame, unexplained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The excerpts that hold a signature of an unexplained stretch. Of identical ones, the earliest document's."""
-    unsettled = _colliding(unexplained, ["doc_id"], rule, signatures="collect_set(signature)")
-    wanted = lookup(unsettled.selectExpr("explode(signatures) AS signature", "true AS wanted").distinct())
-    stretches = _colliding(recurring.join(wanted, "signature", "left"), ["doc_id"], rule, wanted="any(wanted)")
-    excerpts = _with_excerpt(lookup(stretches.where("wanted").select(*_EXCERPT, "end")), _as_bytes(docs))
-    copy_no = f"rank() {over(['sha2(text, 256)'], ['doc_id'])} AS copy_no"
-    return spill(excerpts.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no"))
-
-
-def _shared_tokens(excerpts: DataFrame, search: HolderSearch) -> DataFrame:
-    """The tokens that several documents have, with ``n_holders``, the ``earliest`` and a checksum of all, ``roll``."""
-    tokens = spill(rows_from_texts(excerpts, search.tokens, TOKENS))
-    holders = tokens.groupBy("token").agg(
-        *aliased(n_holders="count(1)", earliest="min(doc_id)", latest="max(doc_id)", roll="sum(hash(doc_id, start))")
+def _with_seen(excerpts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add the tokens that earlier documents have, with ``n_holders``, the ``earliest`` and a checksum of all."""
+    holders = tokens.groupBy("signature").agg(
+        *aliased(n_holders="count(1)", earliest="min(doc_id)", roll="sum(hash(doc_id, start))")
     )
-    return spill(tokens.join(spill(holders.where("earliest < latest").drop("latest")).hint("merge"), "token"))
+    own = tokens.join(lookup(excerpts.select(*_EXCERPT)), _EXCERPT, "left_semi")
+    shared = salted_join(own, spill(holders.where("n_holders > 1")), ["signature"], "doc_id", size="n_holders")
+    seen = rows_from_documents(shared.where("earliest < doc_id"), HolderSearch.packed, SEEN)
+    return excerpts.join(seen.hint("merge"), _EXCERPT)
 
 
-def _asking(excerpts: DataFrame, shared: DataFrame, passages: DataFrame, search: HolderSearch) -> DataFrame:
+def _asking(excerpts: DataFrame, passages: DataFrame, search: HolderSearch, reach: int) -> DataFrame:
     """The excerpts that may have more than their ``known`` passages, with the ``probes`` that lead to any source."""
-    seen = aliased(seen="sort_array(collect_list(struct(place, token, n_holders, earliest, roll)))")
-    seen = shared.where("earliest < doc_id").repartition(*_EXCERPT).groupBy(*_EXCERPT).agg(*seen)
     spans = excerpts.join(passages.selectExpr("doc_id", "struct(start, end) AS span"), "doc_id")
     overlapping = spans.where("span.start < end AND span.end > start")
     excerpts = excerpts.join(overlapping.groupBy(*_EXCERPT).agg(*aliased(known="collect_set(span)")), _EXCERPT, "left")
-    probes = rows_from_texts(excerpts.join(seen.hint("merge"), _EXCERPT), search.probes, PROBES)
-    return spill(excerpts.join(probes, _EXCERPT))
+    columns = f"{SEEN}, end int, text string, known array<struct<start: int, end: int>>, {PROBES}"
+    return spill(rows_from_texts(excerpts, partial(search.probes, reach=reach), columns))
 
 
-def _tiles(asking: DataFrame, excerpts: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides of each tile: a ``block`` of a family's excerpts, and a ``part`` of all holders of their probes."""
+def _tiles(asking: DataFrame, excerpts: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of each tile: a ``block`` of a family's excerpts, and a ``part`` of the holders of their probes."""
     n_pieces = f"ceil(sum(end - start) / {TILE_BYTES.of(asking.sparkSession)})"
     asking = asking.join(lookup(asking.groupBy("family").agg(*aliased(n_blocks=n_pieces))), "family")
     asking = asking.selectExpr("*", "pmod(xxhash64(doc_id, start), n_blocks) AS block")
-    wanted = asking.selectExpr(*_BLOCK, "doc_id", "explode(probes) AS token").groupBy(*_BLOCK, "token")
-    holders = shared.join(lookup(wanted.agg(*aliased(latest="max(doc_id)"))), "token").where("doc_id < latest")
-    holders = spill(holders.select(*_BLOCK, *_EXCERPT).distinct().join(excerpts.drop("text"), _EXCERPT))
+    probes = asking.selectExpr("struct(family, block) AS block", "until", "explode(probes) AS signature")
+    wanted = lookup(probes.groupBy("signature").agg(*aliased(until="max(until)", blocks="collect_set(block)")))
+    holders = tokens.join(wanted, "signature").where("doc_id < until").selectExpr("inline(blocks)", *_EXCERPT)
+    holders = spill(holders.distinct().join(excerpts.drop("text"), _EXCERPT))
     parts = lookup(holders.groupBy(*_BLOCK).agg(*aliased(n_parts=n_pieces)))
     own = asking.join(parts, _BLOCK).selectExpr(
-        *_BLOCK, "explode(sequence(0, n_parts - 1)) AS part", *_EXCERPT, "text", "known"
+        *_BLOCK, "explode(sequence(0, n_parts - 1)) AS part", *_EXCERPT, "text", "known", "until"
     )
     sources = holders.join(parts, _BLOCK).join(excerpts.drop("end"), _EXCERPT)
     sources = sources.selectExpr(*_BLOCK, "pmod(xxhash64(doc_id, start), n_parts)", *_EXCERPT, "text")
     return own.toDF(*own.columns), sources.toDF(*_BLOCK, "part", "source_id", "source_start", "source_text")
 
 
-def _from_any_holder(excerpts: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
-    """What the excerpts repeat of earlier ones, beyond these passages."""
-    search, schema = HolderSearch(rule), to_arrow_schema(StructType.fromDDL(PASSAGES))
+def _from_tiles(sides: tuple[DataFrame, DataFrame], search: HolderSearch) -> DataFrame:
+    """Each word goes to the earliest source that any tile has for it, as if there were one tile."""
+    columns = f"{PASSAGES}, taken array<bigint>"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def compare(own: pa.Table, sources: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(search.passages(own, sources)), schema)
 
-    shared = _shared_tokens(excerpts, search)
-    sides = _tiles(_asking(excerpts, shared, passages, search), excerpts, shared)
     own, sources = (share_out(side, *_BLOCK, "part").groupBy(*_BLOCK, "part") for side in sides)
-    return own.cogroup(sources).applyInArrow(compare, PASSAGES)
+    words = own.cogroup(sources).applyInArrow(compare, columns).selectExpr("* EXCEPT (taken)", "explode(taken) AS word")
+    winners = first_rows(words, ["doc_id", "word"], ["source_id", "source_start"], 1, "place")
+    return spill(winners.drop("word", "place").distinct())
+
+
+def _with_further_holders(found: DataFrame, excerpts: DataFrame, tokens: DataFrame, search: HolderSearch) -> DataFrame:
+    """Add what the excerpts repeat of earlier ones beyond the passages ``found``."""
+    unsettled, reach = _with_seen(excerpts.join(found, [*_EXCERPT, "end"], "left_anti"), tokens), _REACH_FACTOR
+    while True:
+        asking = _asking(unsettled, found, search, reach)
+        if not asking.isEmpty():
+            found = found.union(_from_tiles(_tiles(asking, excerpts, tokens), search))
+        unsettled, reach = asking.where("until < doc_id").select(*unsettled.columns), reach * _REACH_FACTOR
+        if unsettled.isEmpty():
+            return found
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -191,21 +195,12 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    recurring = _recurring_compact_windows(docs, rule)
-    later = _with_source(recurring)
-    candidates = spill(_colliding(later, _PAIR, rule, **_SOURCE_EXTENT))
-    suspects = spill(_wholly_recurring(recurring, rule))
-    involved = suspects.select("doc_id").union(candidates.selectExpr("explode(array(doc_id, source_id))")).distinct()
-    texts = spill(_as_bytes(having_key(docs, lookup(involved))))
-    near = spill(_verified(candidates, texts, rule))
-
-    excerpts = _with_excerpt(_unexplained(suspects, near), texts)
-    runs = _with_source(_recurring(rows_from_texts(excerpts, rule.exact_windows, WINDOWS)))
-    repeats = _merged(runs.selectExpr("*", "source_start - start AS shift"), [*_PAIR, "shift"], **_SOURCE_EXTENT)
-    found = near.union(spill(_verified(_unexplained(repeats, near), texts, rule)))
-
-    contested = _contested(recurring, _unexplained(later, found), docs, rule)
-    return _outermost(found.union(spill(_from_any_holder(contested, found, rule))))
+    recurring, search = _recurring_compact_windows(docs, rule), HolderSearch(rule)
+    distinct, copies = _split_off_copies(_excerpts(recurring, docs, rule))
+    tokens = _dense_tokens(distinct, search)
+    excerpts = spill(distinct.join(lookup(tokens.select(*_EXCERPT).distinct()), _EXCERPT, "left_semi"))
+    found = _with_further_holders(_from_earliest_holders(recurring, excerpts, rule), excerpts, tokens, search)
+    return _outermost(found.union(copies))
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -214,6 +209,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     ``start`` and ``end``, and the same for the source, count UTF-8 bytes, end excluded. Passages with different sources
     may overlap. White space and the case of A-Z do not matter, and repeats within one document do not count. A repeated
     row is one document, and rows whose id is null or has several texts take no part.
+
+    Where several sources would do, the earliest identical excerpt is named, else the earliest holders of the passage's
+    min-hashes, and for each word beyond those the smallest id. Partitioning and table size play no part in that.
     """
     identified, _ = split_by_identity(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     return _passages(identified, rule).drop("reached")

@@ -7,15 +7,15 @@ text of n words has about 2n / t nodes wide enough for t words (Peng, Wang and D
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from peerpitch.llm.arrays import mixed, random_words, run_starts
+from peerpitch.llm.arrays import mixed, random_words, run_starts, sorted_columns
 from peerpitch.llm.frames import Columns
 from peerpitch.llm.words import Words
 
@@ -48,6 +48,15 @@ def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return nodes[np.argsort(nodes[:, 1])].T
 
 
+def recurrence_marks(signatures: np.ndarray) -> Columns:
+    """The signatures of a slice of texts, whether each is ``repeated`` there, and which one of equals ``leads``."""
+    order = np.argsort(signatures)
+    opens = run_starts(signatures[order])
+    repeated, leads = np.empty((2, len(order)), bool)
+    repeated[order], leads[order] = ~(opens & np.roll(opens, -1)), opens
+    return {"signature": signatures.view(np.int64), "repeated": repeated, "leads": leads}
+
+
 class _Match(NamedTuple):
     """Ranges of tokens in a text and in its source."""
 
@@ -56,6 +65,10 @@ class _Match(NamedTuple):
     source_start: int
     source_end: int
 
+    def similarity(self, own: Sequence[int], source: Sequence[int]) -> float:
+        one, other = set(own[self.start : self.end]), set(source[self.source_start : self.source_end])
+        return len(one & other) / len(one | other)
+
 
 def _equal_runs(own: Sequence[int], source: Sequence[int]) -> Iterator[_Match]:
     """Cover ``own`` from left to right with runs that ``source`` has too, each if possible after the one before."""
@@ -74,13 +87,21 @@ def _equal_runs(own: Sequence[int], source: Sequence[int]) -> Iterator[_Match]:
         yield _Match(start, at, source_start, source_at)
 
 
+def _chains(runs: list[_Match], are_linked: Callable[[_Match, _Match], bool]) -> Iterator[list[_Match]]:
+    breaks = (at for at, pair in enumerate(pairwise(runs), 1) if not are_linked(*pair))
+    return (runs[first:stop] for first, stop in pairwise([0, *breaks, len(runs)]))
+
+
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage, and the hashing that finds it.
 
     A passage has at least ``min_words`` words, and its set of shingles has a Jaccard similarity of at least
-    ``threshold`` with that of its source. Two subsequences are compared if ``min_collisions`` of their ``n_hashes``
-    min-hashes agree. With the defaults, a pair exactly at the threshold fails that with a chance of 8 in 100,000.
+    ``threshold`` with that of its source, in whatever order they come. So that it takes no new text with it, it begins
+    and ends with shingles of the source and has no more than ``max_gap`` others in a row.
+
+    Two subsequences are compared if ``min_collisions`` of their ``n_hashes`` min-hashes agree. With the defaults, a
+    pair exactly at the threshold fails that with a chance of 8 in 100,000.
     """
 
     min_words: int = 50
@@ -108,41 +129,35 @@ class PassageRule:
             first, last = np.maximum(low, centre - self.min_tokens + 1), np.minimum(centre, high - self.min_tokens)
             parts.append((mixed(tokens[centre] + factor), first, last))
         signatures, first, last = map(np.concatenate, zip(*parts))
-        return self._window_rows(batch, words, offsets, signatures, first, last, np.zeros(len(batch), np.int64))
-
-    def exact_windows(self, batch: pa.RecordBatch) -> Columns:
-        """A window for every ``min_words`` words of excerpts that begin at ``start``, signed by all those words."""
-        words = Words.of(batch["text"])
-        signatures, offsets = words.shingles(self.min_words)
-        places = np.arange(len(signatures))
-        return self._window_rows(batch, words, offsets, signatures, places, places, batch["start"].to_numpy())
-
-    def _window_rows(
-        self,
-        batch: pa.RecordBatch,
-        words: Words,
-        offsets: np.ndarray,
-        signatures: np.ndarray,
-        first: np.ndarray,
-        last: np.ndarray,
-        origins: np.ndarray,
-    ) -> Columns:
-        """Join neighbours with one signature, and mark whether it is ``repeated`` in the slice and which ``leads``."""
         text = np.searchsorted(offsets, first, "right") - 1
+        # Neighbouring windows with one signature, as a repetitive text has, become one.
         opens = run_starts(signatures, text)
         signatures, text, first, last = signatures[opens], text[opens], first[opens], last[np.roll(opens, -1)]
-        _, leader, group, n_equal = np.unique(signatures, return_index=True, return_inverse=True, return_counts=True)
         to_word = (words.offsets - offsets)[text]
         return {
-            "signature": signatures.view(np.int64),
+            **recurrence_marks(signatures),
             "doc_id": batch["doc_id"].take(text),
-            "start": origins[text] + words.starts[first + to_word],
-            "last_start": origins[text] + words.starts[last + to_word],
-            "end": origins[text] + words.ends[last + to_word + self.min_words - 1],
-            "repeated": n_equal[group] > 1,
-            "leads": leader[group] == np.arange(len(group)),
+            "start": words.starts[first + to_word],
+            "last_start": words.starts[last + to_word],
+            "end": words.ends[last + to_word + self.min_words - 1],
         }
 
+    def colliding_stretches(self, windows: pa.RecordBatch, keys: Sequence[str]) -> Columns:
+        """The interval join: the stretches that each key's windows cover, somewhere under enough hashes at once.
+
+        The windows of one hash function never overlap, so the number that are open where one opens is a number of hash
+        functions. Windows that have a ``source_start`` and ``source_end`` give their stretch the hull of those.
+        """
+        rows = sorted_columns(windows, [*keys, "start"])
+        # The places of each key are moved beyond those of the one before, so that one sweep serves all keys.
+        shift = np.cumsum(run_starts(*(rows[key] for key in keys))) << 32
+        openings, closings, ends = (shift + rows[name] for name in ("start", "last_start", "end"))
+        n_open = np.arange(1, len(openings) + 1) - np.searchsorted(np.sort(closings), openings)
+        firsts = np.flatnonzero(openings > np.append(-1, np.maximum.accumulate(ends)[:-1]))
+        is_deep = np.maximum.reduceat(n_open, firsts) >= self.min_collisions
+        outermost = {name: np.maximum if name in ("end", "source_end") else np.minimum for name in rows}
+        return {name: outermost[name].reduceat(values, firsts)[is_deep] for name, values in rows.items()}
+
     def verified_passages(self, batch: pa.RecordBatch) -> Columns:
         """The passages that each excerpt ``text``, from byte ``start``, repeats from the excerpt ``source_text``."""
         own, source = Words.of(batch["text"]), Words.of(batch["source_text"])
@@ -172,15 +187,44 @@ class PassageRule:
             }
 
     def _passages(self, own: list[int], source: list[int]) -> Iterator[tuple[_Match, float]]:
-        """Chain equal runs that follow each other closely in both texts, and verify the chains."""
-        chain: list[_Match] = []
-        for run in [_Match(0, len(own), 0, len(source))] if own == source else _equal_runs(own, source):
-            gaps = (run.start - chain[-1].end, run.source_start - chain[-1].source_end) if chain else ()
-            if not all(0 <= gap <= self.max_gap for gap in gaps):
-                yield from self._similar_stretches(chain, own, source)
-                chain = []
-            chain.append(run)
-        yield from self._similar_stretches(chain, own, source)
+        """Chain equal runs that follow each other closely, and verify the chains."""
+
+        def are_close(run: _Match, after: _Match) -> bool:
+            return after.start - run.end <= self.max_gap
+
+        def are_in_step(run: _Match, after: _Match) -> bool:
+            return 0 <= after.source_start - run.source_end <= self.max_gap
+
+        runs = [_Match(0, len(own), 0, len(source))] if own == source else list(_equal_runs(own, source))
+        for chain in _chains(runs, are_close):
+            if any(after.source_start < run.source_end for run, after in pairwise(chain)):
+                yield from self._rearranged_stretches(chain, own, source)
+            for aligned in _chains(chain, are_in_step):
+                yield from self._similar_stretches(aligned, own, source)
+
+    def _rearranged_stretches(
+        self, runs: list[_Match], own: list[int], source: list[int]
+    ) -> Iterator[tuple[_Match, float]]:
+        """From each run on, the longest stretch that is similar enough to all of the source that its runs span.
+
+        Only a token's first place in the chain counts as equal, so the sets are at least as similar as the counts say.
+        """
+        met: set[int] = set()
+        n_equal = np.zeros(len(runs) + 1, np.int64)
+        for at, run in enumerate(runs, 1):
+            met.update(own[run.start : run.end])
+            n_equal[at] = len(met)
+        starts, ends, source_starts, source_ends = np.array(runs).T
+        at = 0
+        while n_equal[-1] - n_equal[at] >= self.threshold * self.min_tokens:
+            low, high = np.minimum.accumulate(source_starts[at:]), np.maximum.accumulate(source_ends[at:])
+            n_shared, lengths = n_equal[at + 1 :] - n_equal[at], ends[at:] - starts[at]
+            is_similar = n_shared / (lengths + high - low - n_shared) >= self.threshold
+            for last in np.flatnonzero(is_similar & (lengths >= self.min_tokens))[-1:].tolist():
+                match = _Match(runs[at].start, runs[at + last].end, int(low[last]), int(high[last]))
+                yield match, match.similarity(own, source)
+                at += last
+            at += 1
 
     def _similar_stretches(
         self, runs: list[_Match], own: list[int], source: list[int]
@@ -203,8 +247,7 @@ class PassageRule:
             farthest = bisect_right(least_ahead, -balance(n_equal[at], first.start, first.source_start)) - 1
             for last in (max(farthest, at), at):
                 match = first._replace(end=runs[last].end, source_end=runs[last].source_end)
-                one, other = set(own[match.start : match.end]), set(source[match.source_start : match.source_end])
-                similarity = len(one & other) / len(one | other)
+                similarity = match.similarity(own, source)
                 if match.end - match.start >= self.min_tokens and similarity >= self.threshold:
                     yield match, similarity
                     at = last

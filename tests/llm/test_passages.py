@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from peerpitch.llm import queries
+from peerpitch.llm import holders, queries
 from peerpitch.llm.arrays import mixed
 from peerpitch.llm.holders import HolderSearch
 from peerpitch.llm.passages import remove_repeated_passages, repeated_passages
@@ -19,7 +19,7 @@ from tests.llm.corpus import edited, prose, shingles_of, table, with_clashing_co
 def check_against_brute_force(rows, texts):
     """Every passage is a true near copy of an earlier one, just those are cut out, and no fifty words stay twice."""
     assert sorted(row.doc_id for row in rows) == sorted(texts)
-    holders = defaultdict(set)
+    held_by = defaultdict(set)
     for row in rows:
         text = texts[row.doc_id].encode()
         left = bytearray(text)
@@ -33,8 +33,8 @@ def check_against_brute_force(rows, texts):
         assert row.text.encode() == left.replace(b"\xff", b"") and row.n_removed_bytes == left.count(b"\xff")
         for words in map(words_of, bytes(left).split(b"\xff")):
             for at in range(len(words) - 49):
-                holders[hash(tuple(words[at : at + 50]))].add(row.doc_id)
-    assert max(map(len, holders.values())) == 1
+                held_by[hash(tuple(words[at : at + 50]))].add(row.doc_id)
+    assert max(map(len, held_by.values())) == 1
 
 
 def test_the_sample(corpus, texts):
@@ -145,6 +145,73 @@ def test_a_tile_removes_the_same_words_as_verifying_all_its_pairs():
     assert found and found == solid_bytes(zip(expected["doc_id"], expected["start"], expected["end"]))
 
 
+def nearly_repeating(texts):
+    """By brute force, the documents with a stretch of 50, 75 or 100 words that nearly repeats one of an earlier one.
+
+    Every pair of stretches of one length that begin with the same shingle is compared on its sets.
+    """
+    places, shingles = defaultdict(list), {}
+    for doc_id in sorted(texts):
+        words = words_of(texts[doc_id])
+        own = shingles[doc_id] = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        stretches = (
+            (own[at : at + n], set(shingles[source_id][source_at : source_at + n]))
+            for at, shingle in enumerate(own)
+            for source_id, source_at in places[shingle]
+            for n in (46, 71, 96)
+            if at + n <= len(own)
+        )
+        if any(one[-1] in other and len(other & set(one)) >= 0.8 * len(other | set(one)) for one, other in stretches):
+            yield doc_id
+        for at, shingle in enumerate(own):
+            places[shingle].append((doc_id, at))
+
+
+def test_recall_on_the_sample(corpus, texts):
+    expected = set(nearly_repeating(texts))
+    found = {row.doc_id for row in corpus.rows(queries.deduplicated_passages) if row.passages}
+    assert len(expected) > 50 and len(expected & found) >= 0.99 * len(expected)
+
+
+def rearranged(text, n_blocks):
+    words = text.split()
+    return " ".join(word for block in reversed(np.array_split(words, n_blocks)) for word in block)
+
+
+def test_rearranged_passages_are_found_and_tiles_decide_nothing(spark, cramped_spark):
+    chance, short, long = np.random.default_rng(2), prose(8, 90), prose(9, 270)
+    # Fragments come first and claim the min-hashes of the longer text, so only a tile can find its copy.
+    parts = (" ".join(long.split()[at : at + 30]) for at in range(0, 270, 20))
+    fragments = [f"{prose(500 + n, 30)} {part} {prose(600 + n, 30)}" for n, part in enumerate(parts)]
+    variants = [edited(prose(10, 150), chance.integers(150, size=3), f"x{n}-") for n in range(24)]
+    texts = dict(enumerate([*fragments, *variants], 10)) | {1: short, 2: rearranged(short, 2)}
+    texts |= {100: long, 101: rearranged(long, 6)}
+    rows, cramped = (remove_repeated_passages(table(one, texts.items())).collect() for one in (spark, cramped_spark))
+    check_against_brute_force(rows, texts)
+    found = {row.doc_id: [(one.source_id, one.n_words) for one in row.passages] for row in rows}
+    assert (found[2], found[101]) == ([(1, 90)], [(100, 270)])
+    assert_same_rows(rows, cramped)
+
+
+@pytest.mark.parametrize(("n_changes", "n_originals"), [(1, 0), (3, 1)])
+def test_doubling_a_group_of_near_copies_about_doubles_the_matches_of_a_tile(monkeypatch, n_changes, n_originals):
+    def counting(index, *arguments):
+        for turn in matches(index, *arguments):
+            n_matches[-1] += len(turn[0])
+            yield turn
+
+    chance, matches, n_matches = np.random.default_rng(3), holders._Index.matches, [0]
+    monkeypatch.setattr(holders._Index, "matches", counting)
+    changes = [*[[]] * n_originals, *chance.integers(150, size=(1000, n_changes))]
+    texts = [edited(prose(11, 150), places, f"x{doc_id}-") for doc_id, places in enumerate(changes)]
+    for n in (500, 1000):
+        own = pa.table({"doc_id": range(n), "start": [0] * n, "text": texts[:n], "known": [None] * n})
+        sources = own.drop_columns("known").rename_columns(["source_id", "source_start", "source_text"])
+        assert len({passage["doc_id"] for passage in HolderSearch(PassageRule()).passages(own, sources)}) == n - 1
+        n_matches.append(0)
+    assert n_matches[1] < 2.3 * n_matches[0]
+
+
 def test_odd_rows(spark):
     long, short = prose(6, 200_000), prose(7, 60)
     docs = [(1, None), (2, ""), (3, long), (4, f"new {long}"), (5, "na " * 5000), (6, "na " * 5000), (7, short)]
