@@ -67,22 +67,6 @@ COUNTING_TOTALS = {
 PROGRESSION_TOTALS = progression_totals()
 TOTALS = {**COUNTING_TOTALS, **PROGRESSION_TOTALS}
 
-# The event columns that the totals read, apart from the type.
-INPUT_COLUMNS = (
-    "location",
-    "pass_end_location",
-    "pass_outcome",
-    "pass_shot_assist",
-    "pass_goal_assist",
-    "carry_end_location",
-    "dribble_outcome",
-    "shot_outcome",
-    "shot_type",
-    "shot_xg",
-    "duel_type",
-    "duel_outcome",
-)
-
 
 def over_events(totals: Mapping[str, str] = TOTALS) -> dict[str, str]:
     """The aggregates that turn event rows into the given totals."""

@@ -33,6 +33,10 @@ TIMING_COLUMNS = (
 
 _HALF_END = "type = 'Half End'"
 _SUBSTITUTION = "type = 'Substitution'"
+_TIMED_DETAILS = (
+    *("type", "period", "timestamp"),
+    *("substitution_replacement_id", "foul_committed_card", "bad_behaviour_card"),
+)
 
 
 def half_ends(clock: str = clock_ms("timestamp")) -> dict[str, str]:
@@ -123,6 +127,16 @@ def tally_events(events: DataFrame, *keys: str, **totals: str) -> DataFrame:
     )
 
 
+def timing_facts(events: DataFrame) -> DataFrame:
+    """One row per match with the ``facts`` that its minutes depend on: who has an event, and what stops their clocks.
+
+    They are a set, so copies add nothing, and a stream can keep them as a match's whole state.
+    """
+    is_timed = f"{_HALF_END} OR {_SUBSTITUTION} OR {metrics.SENDING_OFF}"
+    details = ", ".join(f"if({is_timed}, {name}, NULL) AS {name}" for name in _TIMED_DETAILS)
+    return events.groupBy("match_id", *SCOPE).agg(*aliased(facts=f"collect_set(struct(player_id, {details}))"))
+
+
 def people_from_tallies(tallies: DataFrame, *totals: str) -> DataFrame:
     """One row per match and player whom a tally names, with the ``n_events`` of their own.
 
@@ -174,6 +188,12 @@ def appearances(events: DataFrame, **totals: str) -> DataFrame:
     return appearances_from_tallies(tally_events(events, **totals), *totals)
 
 
+def appearances_from_facts(matches: DataFrame) -> DataFrame:
+    """The :func:`appearances` of rows of :func:`timing_facts`, without names and teams."""
+    unknown = "bigint(NULL) AS event_seq", "bigint(NULL) AS team_id", "string(NULL) AS player"
+    return appearances(matches.selectExpr("match_id", *SCOPE, "inline(facts)", *unknown))
+
+
 def appearances_with_team(events: DataFrame) -> DataFrame:
     """:func:`appearances` with the ``team`` name of the player's first event, which season totals need not read."""
     return appearances_from_tallies(tally_events(events, "team"))

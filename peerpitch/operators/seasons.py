@@ -16,7 +16,7 @@ from peerpitch.functions.sql import aliased, summed
 from peerpitch.keys import PLAYER_SEASON, SCOPE
 from peerpitch.operators.events import totals_by
 from peerpitch.operators.groups import Groups
-from peerpitch.operators.playtime import appearances, appearances_from_tallies
+from peerpitch.operators.playtime import appearances
 
 # The columns of the player-season table that follow its identity and minutes, in stored order.
 FIGURES = [
@@ -28,7 +28,7 @@ FIGURES = [
 ]
 
 # Where a player stood. The provider's label for the bench is not a position.
-_FIELD_POSITION = "nullif(position, 'Substitute')"
+FIELD_POSITION = "nullif(position, 'Substitute')"
 # Over rows of a position and its position_events: the most frequent position, and the first by name on a tie.
 _MODAL_POSITION = "min(if(position IS NULL, NULL, struct(-position_events, position))).position"
 # Over appearances: the earliest one that names the player.
@@ -38,7 +38,7 @@ _FIRST_NAMED = "min(if(player IS NULL, NULL, struct(match_id, player)))"
 def modal_positions(events: DataFrame, keys: Sequence[str] = tuple(PLAYER_SEASON)) -> DataFrame:
     """The position with the most event rows for each player key, with that count and the number of positions."""
     return (
-        events.where(f"player_id IS NOT NULL AND {_FIELD_POSITION} IS NOT NULL")
+        events.where(f"player_id IS NOT NULL AND {FIELD_POSITION} IS NOT NULL")
         .groupBy(*keys, "position")
         .agg(*aliased(position_events="count(1)"))
         .groupBy(*keys)
@@ -51,7 +51,7 @@ def _playing_time(played: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _parts(rows: DataFrame, counted: Mapping[str, str], played: DataFrame, keys: Sequence[str]) -> DataFrame:
-    own = rows.where("player_id IS NOT NULL").selectExpr("* EXCEPT (position)", f"{_FIELD_POSITION} AS position")
+    own = rows.where("player_id IS NOT NULL").selectExpr("* EXCEPT (position)", f"{FIELD_POSITION} AS position")
     by_position = totals_by(own, [*keys, "position"], counted)
     return by_position.unionByName(_playing_time(played, keys), allowMissingColumns=True)
 
@@ -86,12 +86,6 @@ def season_totals(
     return combine_parts(season_parts(events, keys, totals), keys, totals)
 
 
-def match_parts_from_tallies(tallies: DataFrame) -> DataFrame:
-    """The :func:`season_parts` of each player and match, from tallies split by position with the standard totals."""
-    counted = {"position_events": "n_events", **{name: name for name in metrics.TOTALS}}
-    return _parts(tallies, counted, appearances_from_tallies(tallies), ["match_id", *PLAYER_SEASON])
-
-
 def with_rates(totals: DataFrame, *leading: str) -> DataFrame:
     """Rows of :func:`season_totals` in the layout of the player-season table, after any ``leading`` columns."""
     identity = [*leading, *SCOPE, "player", "player_id", "position", f"{minutes('played_ms')} AS minutes"]
@@ -113,7 +107,7 @@ def audited_parts(events: DataFrame, threshold: float = metrics.PROGRESSION_YARD
     Events without a player have parts too. An event whose clock cannot be read is a part by itself, ``unreadable``.
     """
     fault = f"if({is_clock('timestamp')}, NULL, struct(match_id, event_seq, type, timestamp)) AS unreadable"
-    marked = events.selectExpr("* EXCEPT (position)", f"{_FIELD_POSITION} AS position")
+    marked = events.selectExpr("* EXCEPT (position)", f"{FIELD_POSITION} AS position")
     counted = marked.groupBy(*PLAYER_SEASON, "position", F.expr(fault)).agg(
         *aliased(position_events="count(1)", **metrics.over_events(_all_totals(threshold)))
     )

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from peerpitch import metrics
 from peerpitch.functions.numbers import not_nan
 from peerpitch.functions.sql import aliased
-from peerpitch.keys import SCOPE
-from peerpitch.sources.deliveries import as_stored_events, one_row_per_file, parse_deliveries
+from peerpitch.keys import EVENT, SCOPE
+from peerpitch.sources.deliveries import as_stored_events, parse_deliveries, screen_deliveries
 from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, Warehouse, in_scope_order
-from peerpitch.staging import lookup, materialize, run_together, spread
-from peerpitch.streaming.runner import apply_once, log_once, rows_for, start, start_stateful, touched_by
+from peerpitch.staging import lookup, run_together, spill, spread
+from peerpitch.streaming.runner import apply_once, follow
 
 DELIVERIES_TABLE = "live_deliveries"
 QUARANTINE_TABLE = "live_quarantined_deliveries"
@@ -38,39 +38,40 @@ def follow_deliveries(
     """Store each listed match once in ``live_events``, from its earliest fetched readable file.
 
     If that file lands after a later one, it replaces the match. Every file is logged in ``live_deliveries``, and
-    those that are unreadable or unlisted are kept whole in ``live_quarantined_deliveries``.
+    those that are unreadable or unlisted are kept whole in ``live_quarantined_deliveries``. The state has each match's
+    verdicts on its files, and only a file that wins is turned into events.
     """
     deliveries, quarantine = warehouse.table(DELIVERIES_TABLE), warehouse.table(QUARANTINE_TABLE)
     events = warehouse.table(LIVE_EVENTS_TABLE)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_deliveries(spread(batch)))
-        screened = materialize(
-            one_row_per_file(parsed)
-            .join(match_list.select("match_id", *SCOPE), "match_id", "left")
-            .selectExpr("file_id", "match_id", *SCOPE, "fetched_at", "fault", "competition_id IS NOT NULL AS listed")
-        )
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        landed = changes.where("file_id IS NOT NULL").select(*files.columns)
+        rivals = changes.selectExpr("match_id", "inline(verdicts)")
+        screened = rivals.join(landed, "file_id", "left_semi")
 
         def rejected() -> tuple[DataFrame, None]:
             reasons = screened.where("fault IS NOT NULL OR NOT listed").selectExpr(
                 "file_id", "coalesce(fault, 'unlisted') AS reason"
             )
-            return batch.join(lookup(reasons), "file_id"), None
+            return landed.join(lookup(reasons), "file_id"), None
 
         def accepted() -> tuple[DataFrame, DataFrame]:
-            rivals = rows_for(deliveries, screened.select("match_id").distinct())
             chosen = rivals.groupBy("match_id").agg(*aliased(file_id=_CHOSEN_FILE))
             winners = lookup(screened.join(chosen, ["match_id", "file_id"]).select("file_id", "match_id", *SCOPE))
-            chosen = as_stored_events(parsed.drop("match_id").join(winners, "file_id"))
-            return in_scope_order(chosen), winners.select("match_id")
-
-        def store() -> None:
-            apply_once(deliveries, batch_id, lambda: (screened, None))
-            apply_once(events, batch_id, accepted)
-
-        run_together(warehouse.spark, store, lambda: apply_once(quarantine, batch_id, rejected))
+            parsed = parse_deliveries(spread(landed).drop("match_id").join(winners, "file_id"))
+            return in_scope_order(spill(as_stored_events(parsed))), winners.select("match_id")
+
+        run_together(
+            warehouse.spark,
+            lambda: apply_once(deliveries, batch_id, lambda: (screened, None)),
+            lambda: apply_once(quarantine, batch_id, rejected),
+            lambda: apply_once(events, batch_id, accepted),
+        )
 
-    return start(files.writeStream.foreachBatch(apply), warehouse, LIVE_EVENTS_TABLE, every)
+    verdict = f"struct(file_id, {', '.join(SCOPE)}, fetched_at, fault, competition_id IS NOT NULL AS listed)"
+    judged = screen_deliveries(files).join(match_list.select("match_id", *SCOPE), "match_id", "left")
+    verdicts = judged.groupBy("match_id").agg(*aliased(verdicts=f"collect_set({verdict})"))
+    return follow(verdicts.unionByName(files, allowMissingColumns=True), apply, warehouse, LIVE_EVENTS_TABLE, every)
 
 
 def delivery_status(warehouse: Warehouse) -> DataFrame:
@@ -117,21 +118,31 @@ def follow_volume(
     )
     table = warehouse.table(VOLUME_TABLE)
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        # Spark must see a replayed batch run again to rebuild its state, even if the table has it already.
-        changed = materialize(updates)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
         apply_once(table, batch_id, lambda: (changed, changed.select("competition_id", "window_start")))
 
-    return start_stateful(hourly.writeStream.outputMode("update").foreachBatch(upsert), warehouse, VOLUME_TABLE, every)
+    return follow(hourly, upsert, warehouse, VOLUME_TABLE, every)
 
 
-def _completed_pairs(seen: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs of a shot and its key pass of which the later one was first seen in this batch."""
-    once = seen.groupBy(*seen.drop("micro_batch").columns).agg(*aliased(first_batch="min(micro_batch)"))
-    shots, passes = once.where("is_shot").alias("shot"), once.where("NOT is_shot").alias("pass")
-    return (
-        shots.join(passes, ["match_id", "pass_id"])
-        .where(f"greatest(shot.first_batch, pass.first_batch) = {batch_id}")
+def follow_assisted_shots(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append each shot and its key pass to ``live_assisted_shots`` once, if they were received close together.
+
+    This is a join of two streams without their copies. Files may be read in any order, and a watermark would drop the
+    rows of those read late, so the state keeps a few numbers for every pass and assisted shot.
+    """
+    table = warehouse.table(ASSISTS_TABLE)
+
+    def side(condition: str, name: str, *columns: str) -> DataFrame:
+        chosen = events.where(condition).selectExpr(*EVENT, "player_id", "received_at", *columns)
+        return chosen.dropDuplicates(EVENT).alias(name)
+
+    def append(pairs: DataFrame, batch_id: int) -> None:
+        apply_once(table, batch_id, lambda: (pairs, None))
+
+    outcome = f"{not_nan('shot_xg')} AS xg", f"{metrics.GOAL} AS is_goal"
+    pairs = (
+        side(f"{metrics.SHOT} AND shot_key_pass_id IS NOT NULL", "shot", "shot_key_pass_id AS pass_id", *outcome)
+        .join(side("type = 'Pass'", "pass", "event_id AS pass_id"), ["match_id", "pass_id"])
         .where(f"abs(shot.received_at - pass.received_at) <= INTERVAL {PAIRING_WINDOW}")
         .selectExpr(
             "match_id",
@@ -144,31 +155,4 @@ def _completed_pairs(seen: DataFrame, batch_id: int) -> DataFrame:
             "greatest(shot.received_at, pass.received_at) AS paired_at",
         )
     )
-
-
-def follow_assisted_shots(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each shot and its key pass to ``live_assisted_shots`` once, if they were received close together.
-
-    Files may be read in any order, and a watermark would drop the rows of those read late. So the query keeps no state.
-    Each batch adds the keys of its shots and passes to a table, without copies, and reads back only its own matches.
-    """
-    table, seen = warehouse.table(ASSISTS_TABLE), warehouse.table(f"{ASSISTS_TABLE}_seen")
-
-    def completed(batch_id: int) -> tuple[DataFrame, None]:
-        return _completed_pairs(rows_for(seen, touched_by(batch_id, seen, ["match_id"])), batch_id), None
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log_once(seen, batch_id, batch.distinct())
-        apply_once(table, batch_id, lambda: completed(batch_id))
-
-    halves = events.where(f"type = 'Pass' OR {metrics.SHOT} AND shot_key_pass_id IS NOT NULL").selectExpr(
-        "match_id",
-        f"if({metrics.SHOT}, shot_key_pass_id, event_id) AS pass_id",
-        f"{metrics.SHOT} AS is_shot",
-        "event_seq",
-        "player_id",
-        f"{not_nan('shot_xg')} AS xg",
-        f"{metrics.GOAL} AS is_goal",
-        "received_at",
-    )
-    return start(halves.writeStream.foreachBatch(apply), warehouse, ASSISTS_TABLE, every)
+    return follow(pairs, append, warehouse, ASSISTS_TABLE, every, "append")

@@ -11,16 +11,14 @@ from peerpitch.functions.clock import minutes
 from peerpitch.functions.sql import aliased, summed
 from peerpitch.keys import EVENT, PLAYER_SEASON, SCOPE
 from peerpitch.operators import playtime, ranking, seasons
-from peerpitch.sources.stored import StoredTable
+from peerpitch.operators.filters import scopes_of, within
 from peerpitch.sources.warehouse import Warehouse
-from peerpitch.staging import lookup, materialize
-from peerpitch.streaming.runner import apply_once, log_once, rows_for, start, touched_by
+from peerpitch.streaming.runner import apply_once, follow
 
 TOTALS_TABLE = "live_player_totals"
 MINUTES_TABLE = "live_match_minutes"
 PERCENTILES_TABLE = "live_percentiles"
 
-_WORD = ["match_id", "word"]
 _MERGED_TOTALS = {
     **summed(["n_events"]),
     "last_received_at": "max(last_received_at)",
@@ -28,66 +26,24 @@ _MERGED_TOTALS = {
 }
 
 
-def _unseen_totals(batch: DataFrame, seen: StoredTable) -> DataFrame:
-    """The totals of a batch's new events by player and ``word``, with the ``bits`` of all its events.
-
-    A word stands for 64 consecutive events of a match. Each count is gathered as the bits of the events that it
-    counts, so copies vanish before the shuffle, and events seen earlier are masked out. Shots stay apart for their xG.
-    """
-    bit = "shiftleft(1L, int(event_seq & 63))"
-    counts = [name for name in ["n_events", *definitions.TOTALS] if name != "npxg"]
-    places = aliased(word="shiftright(event_seq, 6)", shot_seq="if(npxg IS NULL, NULL, event_seq)")
-    words = batch.groupBy("match_id", *PLAYER_SEASON, *places).agg(
-        *aliased(
-            **{name: f"bit_or(if({name} > 0, {bit}, 0))" for name in counts},
-            npxg="max(npxg)",
-            last_received_at="max(last_received_at)",
-        )
-    )
-    if seen.exists():
-        earlier = rows_for(seen, lookup(batch.select("match_id").distinct()))
-        words = words.join(earlier.groupBy(*_WORD).agg(*aliased(known="bit_or(bits)")), _WORD, "left")
-    else:
-        words = words.selectExpr("*", "0L AS known")
-    return words.selectExpr("*", "~coalesce(known, 0) AS unseen").selectExpr(
-        *_WORD,
-        *PLAYER_SEASON,
-        "n_events AS bits",
-        "last_received_at",
-        "if(n_events & unseen = 0, NULL, npxg) AS npxg",
-        *(f"bigint(bit_count({name} & unseen)) AS {name}" for name in counts),
-    )
+def _contributions(events: DataFrame, *columns: str) -> DataFrame:
+    totals = (f"{sql} AS {name}" for name, sql in definitions.TOTALS.items())
+    return events.where("player_id IS NOT NULL").selectExpr(*PLAYER_SEASON, *columns, *totals)
 
 
 def follow_player_totals(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each player's thirteen season totals in ``live_player_totals``, counting every event once.
 
-    A copy may come at any time, so no watermark can bound what must be remembered. Each event therefore costs just
-    one bit, in a table of 64-bit words by match, instead of a key in the state store.
+    A copy may come at any time, so no watermark can bound what must be remembered. The state has the key of each event
+    and the totals of each player, and a batch writes just the players whom it changed.
     """
-    table, seen = warehouse.table(TOTALS_TABLE), warehouse.table(f"{TOTALS_TABLE}_seen")
-
-    def added_up(new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        players = new.select(*PLAYER_SEASON).distinct()
-        if table.exists():
-            players = lookup(players)
-            new = new.unionByName(rows_for(table, players), allowMissingColumns=True)
-        return new.groupBy(*PLAYER_SEASON).agg(*aliased(**_MERGED_TOTALS)), players
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(_unseen_totals(batch, seen))
-        # Events are marked as seen last, so that a replay of this batch finds the same ones new.
-        apply_once(table, batch_id, lambda: added_up(new))
-        apply_once(seen, batch_id, lambda: (new.groupBy(*_WORD).agg(*aliased(bits="bit_or(bits)")), None))
-
-    contributions = events.where("player_id IS NOT NULL").selectExpr(
-        *EVENT,
-        *PLAYER_SEASON,
-        "1L AS n_events",
-        "received_at AS last_received_at",
-        *(f"{sql} AS {name}" for name, sql in definitions.TOTALS.items()),
-    )
-    return start(contributions.writeStream.foreachBatch(apply), warehouse, TOTALS_TABLE, every)
+    table = warehouse.table(TOTALS_TABLE)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        apply_once(table, batch_id, lambda: (changed, changed.select(*PLAYER_SEASON)))
+
+    once = _contributions(events, *EVENT, "1L AS n_events", "received_at AS last_received_at").dropDuplicates(EVENT)
+    return follow(once.groupBy(*PLAYER_SEASON).agg(*aliased(**_MERGED_TOTALS)), upsert, warehouse, TOTALS_TABLE, every)
 
 
 def live_totals(warehouse: Warehouse) -> DataFrame:
@@ -98,26 +54,21 @@ def live_totals(warehouse: Warehouse) -> DataFrame:
 def follow_match_minutes(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep players' minutes in ``live_match_minutes``: ``open`` until both halves have ended, then ``final``.
 
-    A substitution, card or whistle that arrives after that still revises the match.
+    A substitution, card or whistle that arrives after that still revises the match. The state has one row a match.
     """
-    tallies, table = warehouse.table(f"{MINUTES_TABLE}_tallies"), warehouse.table(MINUTES_TABLE)
+    table = warehouse.table(MINUTES_TABLE)
 
-    def derive(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows = playtime.appearances_from_tallies(rows_for(tallies, matches)).selectExpr(
+    def upsert(matches: DataFrame, batch_id: int) -> None:
+        rows = playtime.appearances_from_facts(matches).selectExpr(
             "match_id",
             "player_id",
             "if(match_end_ms IS NULL, 'open', 'final') AS status",
             f"if(match_end_ms IS NULL, NULL, {minutes('played_ms')}) AS minutes",
             "if(match_end_ms IS NULL, NULL, sent_off) AS sent_off",
         )
-        return rows, matches
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log_once(tallies, batch_id, playtime.tally_events(batch))
-        apply_once(table, batch_id, lambda: derive(touched_by(batch_id, tallies, ["match_id"])))
+        apply_once(table, batch_id, lambda: (rows, matches.select("match_id")))
 
-    needed = events.select(*playtime.TIMING_COLUMNS)
-    return start(needed.writeStream.foreachBatch(apply), warehouse, MINUTES_TABLE, every)
+    return follow(playtime.timing_facts(events), upsert, warehouse, MINUTES_TABLE, every)
 
 
 def follow_percentiles(
@@ -131,30 +82,35 @@ def follow_percentiles(
 ) -> StreamingQuery:
     """Keep a position group's percentiles in ``live_percentiles`` equal to a batch run over the events so far.
 
-    A batch is reduced to tallies. Only its own matches are derived again from those, and only the people in them are
-    added up again. A touched pool is then ranked and replaced whole, so players enter it, leave it, and move when only
-    their peers have played.
+    Totals simply add up, and minutes are derived again for the matches whose state changed. A touched pool is then
+    ranked and replaced whole, so players enter it, leave it, and move when only their peers have played. No other
+    scope is read or written.
     """
-    tallies, parts, players, table = (
-        warehouse.table(PERCENTILES_TABLE + suffix) for suffix in ("_tallies", "_parts", "_players", "")
-    )
-
-    def added_up(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-        people = lookup(rows_for(parts, matches).select(*PLAYER_SEASON).distinct())
-        merged = seasons.merge_parts(rows_for(parts, people), PLAYER_SEASON)
-        return seasons.with_rates(seasons.combine_parts(merged, PLAYER_SEASON)), people
-
-    def ranked(scopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        members = ranking.pool_members(rows_for(players, scopes), position_map, min_minutes, group)
-        standing = ranking.peer_percentiles(members, metrics)
-        return standing.selectExpr(*PLAYER_SEASON, "metric", "value", "percentile", "n_ranked"), scopes
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log_once(tallies, batch_id, playtime.tally_events(batch, "position", **definitions.TOTALS))
-        matches = touched_by(batch_id, tallies, ["match_id"])
-        apply_once(parts, batch_id, lambda: (seasons.match_parts_from_tallies(rows_for(tallies, matches)), matches))
-        apply_once(players, batch_id, lambda: added_up(matches))
-        apply_once(table, batch_id, lambda: ranked(touched_by(batch_id, tallies, SCOPE)))
-
-    needed = events.select(*playtime.TIMING_COLUMNS, "position", *definitions.INPUT_COLUMNS)
-    return start(needed.writeStream.foreachBatch(apply), warehouse, PERCENTILES_TABLE, every)
+    parts, table = (warehouse.player_table(PERCENTILES_TABLE + suffix) for suffix in ("_parts", ""))
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        matches, counted = changes.where("match_id IS NOT NULL"), changes.where("match_id IS NULL").drop("facts")
+        scopes = scopes_of(matches)
+
+        def added_up() -> tuple[DataFrame, DataFrame]:
+            played = playtime.appearances_from_facts(matches).select("match_id", *PLAYER_SEASON, "played_ms")
+            rows = counted.unionByName(played, allowMissingColumns=True)
+            if parts.exists():
+                earlier = within(parts.read(), scopes)
+                unchanged = earlier.where("match_id IS NOT NULL").join(matches, "match_id", "left_anti")
+                rows = rows.unionByName(earlier.where("match_id IS NULL")).unionByName(unchanged)
+            sums = summed(["position_events", "played_ms", *definitions.TOTALS])
+            return rows.groupBy(*PLAYER_SEASON, "position", "match_id").agg(*aliased(**sums)), matches
+
+        def ranked() -> tuple[DataFrame, DataFrame]:
+            unnamed = within(parts.read(), scopes).selectExpr("*", "CAST(NULL AS struct<player: string>) AS named")
+            members = ranking.pool_members(seasons.seasons_from_parts(unnamed), position_map, min_minutes, group)
+            standing = ranking.peer_percentiles(members, metrics)
+            return standing.selectExpr(*PLAYER_SEASON, "metric", "value", "percentile", "n_ranked"), matches
+
+        apply_once(parts, batch_id, added_up)
+        apply_once(table, batch_id, ranked)
+
+    counts = _contributions(events, f"{seasons.FIELD_POSITION} AS position", "1L AS position_events")
+    changes = playtime.timing_facts(events).unionByName(counts, allowMissingColumns=True)
+    return follow(changes, apply, warehouse, PERCENTILES_TABLE, every)

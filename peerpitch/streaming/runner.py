@@ -1,20 +1,24 @@
-"""Reading feeds, starting queries, and writing their micro-batches exactly once."""
+"""Reading feeds, starting queries, and writing their micro-batches exactly once.
 
+What a query must remember is in Spark's state store. A batch therefore reads and writes only what it changes, however
+long the feed has run.
+"""
+
+import logging
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from peerpitch import settings
-from peerpitch.functions.sql import aliased
 from peerpitch.sources.paths import SharedPath
+from peerpitch.sources.scoped import ScopedTable
 from peerpitch.sources.stored import StoredTable
 from peerpitch.sources.warehouse import Warehouse
-from peerpitch.staging import lookup
+from peerpitch.staging import materialize
 
-# A table that a stream updates is rewritten as one batch once it has this many, to keep reads quick.
-COMPACT_AFTER = 64
+log = logging.getLogger(__name__)
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
@@ -37,18 +41,26 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that polls ``every`` so often, such as ``"30 seconds"``, or else stops once it has caught up."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.stream_folder(name)).start()
+def follow(
+    changes: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+    mode: str = "update",
+) -> StreamingQuery:
+    """Start a stateful query that hands each batch of ``changes`` to ``apply``, with its id.
 
+    It polls ``every`` so often, such as ``"30 seconds"``, or else stops once it has caught up. The settings above hold
+    unless the session has its own. Spark takes them as the query starts, so they are set for that moment only.
+    """
 
-def start_stateful(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """:func:`start` a query that keeps state, with the settings above unless the session has its own.
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Spark must see a replayed batch run again to rebuild its state, even if the tables have it already.
+        apply(materialize(batch), batch_id)
 
-    Spark takes them from the session as the query starts, so they are set for that moment only.
-    """
-    spark = warehouse.spark
+    spark, writer = warehouse.spark, changes.writeStream.outputMode(mode).foreachBatch(run)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     n_partitions = settings.STATE_PARTITIONS.of(spark) or spark.sparkContext.defaultParallelism
     with _starting:
         wanted = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
@@ -56,7 +68,7 @@ def start_stateful(writer: DataStreamWriter, warehouse: Warehouse, name: str, ev
         before = {key: spark.conf.get(key, None) for key in wanted}
         try:
             _configure(spark, wanted)
-            return start(writer, warehouse, name, every)
+            return writer.option("checkpointLocation", warehouse.stream_folder(name)).start()
         finally:
             _configure(spark, before)
 
@@ -69,7 +81,9 @@ def _configure(spark: SparkSession, values: Mapping[str, str | None]) -> None:
             spark.conf.set(key, value)
 
 
-def apply_once(table: StoredTable, batch_id: int, change: Callable[[], tuple[DataFrame, DataFrame | None]]) -> None:
+def apply_once(
+    table: StoredTable | ScopedTable, batch_id: int, change: Callable[[], tuple[DataFrame, DataFrame | None]]
+) -> None:
     """Write a micro-batch's rows, retiring the given keys if any, unless the table has taken that batch already."""
     if table.progress() >= batch_id:
         return
@@ -78,22 +92,4 @@ def apply_once(table: StoredTable, batch_id: int, change: Callable[[], tuple[Dat
         table.append(rows, batch_id)
     else:
         table.replace(rows, keys, batch_id)
-    table.compact(COMPACT_AFTER)
-
-
-def log_once(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
-    """Append rows marked with their ``micro_batch``, unless the table has taken that batch already."""
-    apply_once(table, batch_id, lambda: (rows.selectExpr("*", f"{batch_id}L AS micro_batch"), None))
-
-
-def touched_by(batch_id: int, table: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` of what :func:`log_once` added for a batch."""
-    return lookup(table.read().where(f"micro_batch = {batch_id}").select(*keys).distinct())
-
-
-def rows_for(table: StoredTable, keys: DataFrame) -> DataFrame:
-    """The stored rows with one of these integer keys. Files outside the range of the keys are skipped unread."""
-    ranges = {name: f"array(coalesce(min({name}), 1), coalesce(max({name}), 0))" for name in keys.columns}
-    bounds = keys.agg(*aliased(**ranges)).first().asDict()
-    in_range = " AND ".join(f"{name} >= {low} AND {name} <= {high}" for name, (low, high) in bounds.items())
-    return table.read().where(in_range).join(keys, keys.columns, "left_semi")
+    log.info("%s has taken batch %d", table.path, batch_id)

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from peerpitch import settings
 from peerpitch.plans import live_sql
 from peerpitch.sources import schemas
 from peerpitch.sources.stored import StoredTable
@@ -14,6 +15,7 @@ from peerpitch.sources.warehouse import Warehouse
 from peerpitch.streaming import feed, players, runner
 from tests.builders import KICK_OFF, add_file, by, delivery, event, fixture, frame, halves, match, stop_at
 from tests.comparing import assert_same_rows
+from tests.test_ledger import spoil
 
 STREAMS = {
     players.TOTALS_TABLE: (live_sql.STREAM_PLAYER_TOTALS, lambda rows, _, out: players.follow_player_totals(rows, out)),
@@ -50,14 +52,14 @@ def test_shuffled_batches_and_a_replayed_one_change_nothing(
 ):
     (statement, follow), tables = STREAMS[name], Tables(spark, plain_sample.folder)
     events = random.Random(1).sample(plain_sample.table("match_events"), len(plain_sample.table("match_events")))
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     # The second batch reaches the table, but the query stops before Spark records that.
-    stop_at(monkeypatch, StoredTable, "compact", lambda table, *_: table.path.endswith(name), call=2)
+    stop_at(monkeypatch, runner.log, "info", lambda _, path, __: path.endswith(name), call=2)
     stream = arrive(spark, tmp_path, "match_events", events[0::3], events[1::3])
     with pytest.raises(StreamingQueryException, match="builders.Stop"):
         follow(stream, tables, warehouse).awaitTermination()
+    warehouse.table(name).compact()
     follow(arrive(spark, tmp_path, "match_events", events[2::3]), tables, warehouse).awaitTermination()
-    stored = players.live_totals(warehouse) if name == players.TOTALS_TABLE else warehouse.table(name).read()
+    stored = players.live_totals(warehouse) if name == players.TOTALS_TABLE else warehouse.read(name)
     assert_same_rows(stored.collect(), [row.values() for row in plain_sample.query(statement)])
 
 
@@ -80,7 +82,7 @@ def test_late_events_take_players_out_of_a_live_pool(spark, warehouse, tmp_path)
         stream = arrive(spark, tmp_path, "match_events", arriving)
         query = players.follow_percentiles(stream, tables.position_map, tables.metrics, warehouse, min_minutes=90)
         query.awaitTermination()
-        stored = warehouse.table(players.PERCENTILES_TABLE).read()
+        stored = warehouse.read(players.PERCENTILES_TABLE)
         assert by(stored.where("metric = 'shots_per90'"), "player_id", "percentile") == percentiles
 
 
@@ -122,3 +124,26 @@ def test_a_shot_meets_its_pass_once_across_restarts_and_files_out_of_order(spark
     for arriving in (next_week + rows[:2] * 2, rows[2:], rows[2:]):
         feed.follow_assisted_shots(arrive(spark, tmp_path, "match_events", arriving), warehouse).awaitTermination()
     assert by(warehouse.table(feed.ASSISTS_TABLE).read(), "shooter_id", "passer_id") == {2: 5, 3: 1, 7: 6}
+
+
+@pytest.mark.parametrize("name", [*STREAMS, feed.ASSISTS_TABLE, feed.DELIVERIES_TABLE])
+def test_a_batch_neither_reads_nor_rewrites_what_earlier_seasons_left(spark, tmp_path, name):
+    session, written = spark.newSession(), [set()]
+    session.conf.set(settings.STATE_PARTITIONS.key, "1")
+    add_file(tmp_path, "match_list", [fixture(1, 1), fixture(2, 2)])
+    tables, warehouse = Tables(session, tmp_path), Warehouse(session, tmp_path / "out")
+    events = [*halves(600, 600), event("Pass", 1), event("Shot", 2, shot_key_pass_id="e3")]
+    for number in (1, 2):
+        if name == feed.DELIVERIES_TABLE:
+            files = arrive(session, tmp_path, "match_files", [delivery(number, number, events)])
+            query = feed.follow_deliveries(files, tables.match_list, warehouse)
+        else:
+            rows = arrive(session, tmp_path, "match_events", match(number, events, competition_id=number))
+            _, follow = STREAMS.get(name, (None, lambda rows, _, out: feed.follow_assisted_shots(rows, out)))
+            query = follow(rows, tables, warehouse)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators
+        written.append(set(tmp_path.glob("out/**/*.parquet")) - written[-1])
+        spoil(tmp_path, "out/**/*.parquet")
+    first, second = (sum(file.stat().st_size for file in files) for files in written[1:])
+    assert second < 1.5 * first
