@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerpitch.functions.sql import aliased
-from peerpitch.llm.arrays import flat_bytes, row_slices
+from peerpitch.llm.arrays import flat_bytes, numbered, row_slices
 from peerpitch.operators.groups import first_rows
 from peerpitch.staging import lookup, materialize
 
@@ -25,7 +26,7 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <
 
 # A join splits at most this many keys. Any other key has less than that share of the rows.
 _MAX_HOT_KEYS = 10_000
-_ROWS_PER_SALT = 128
+_ROWS_PER_SALT, _SALTS_PER_TASK = 128, 8
 
 Columns = dict[str, np.ndarray | pa.Array]
 
@@ -140,26 +141,39 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filtered(rows, keys, "left_anti")
 
 
-def salted_join(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], by: str, how: str = "inner", size: str | None = None
-) -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to ``others``, which has each key once.
-
-    The rows of a hot key are dealt out by a hash of the columns ``by``, and its other row goes to each of those tasks.
-    If ``others`` has the ``size`` of each key, the rows need not be counted. Both sides should be cheap to read twice.
-    """
-    key, most = f"xxhash64({', '.join(keys)}) AS _key", int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = others.selectExpr(key, f"{size} AS count") if size else rows.groupBy(F.expr(key)).count()
-    hottest = sizes.where(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    n_salts = aliased(_n_salts=f"least(ceil(max(count) / {_ROWS_PER_SALT}), {8 * most})")
-    hot = F.broadcast(materialize(hottest.groupBy("_key").agg(*n_salts)))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.selectExpr("*", key).join(hot, "_key", "left").selectExpr("* EXCEPT (_key, _n_salts)", salt)
-
-    dealt = salted(rows, f"pmod(xxhash64({by}), coalesce(_n_salts, 1)) AS _salt")
-    copied = salted(others, "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``hashes`` of the values of ``keys`` that too many rows have for one task, and their numbers of salts."""
+
+    keys: Sequence[str]
+    hashes: np.ndarray
+    n_salts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], size: str | None = None) -> "HotKeys":
+        """By counting ``rows``, or from one row a key that has its ``size``. The keys share a few salts a task."""
+        sizes = rows.selectExpr(*keys, f"{size} AS count") if size else rows.groupBy(*keys).count()
+        hot = sizes.where(f"count > {_ROWS_PER_SALT}").groupBy(F.xxhash64(*keys)).agg(*aliased(count="sum(count)"))
+        hashes, counts = np.array(hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS), np.int64).reshape(-1, 2).T
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(keys, hashes, -(-counts // max(_ROWS_PER_SALT, counts.sum() // (_SALTS_PER_TASK * n_tasks))))
+
+    def join(self, rows: DataFrame, others: DataFrame, by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to ``others``, which has each key once.
+
+        The rows of a hot key are dealt out by a hash of ``by``, and its other row goes to each of those tasks.
+        """
+        if not len(self.hashes):
+            return rows.join(others, list(self.keys), how)
+        key, salt = numbered(self.n_salts)
+        dealt = self._salted(rows, self.hashes, self.n_salts, f"pmod(xxhash64({by}), _number)")
+        copied = self._salted(others, self.hashes[key], salt, "_number")
+        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, hashes: np.ndarray, numbers: np.ndarray, salt: str) -> DataFrame:
+        hot = F.broadcast(side.sparkSession.createDataFrame(pa.table({"_key": hashes, "_number": numbers})))
+        marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(hot, "_key", "left")
+        return marked.selectExpr("* EXCEPT (_key, _number)", f"coalesce({salt}, 0) AS _salt")
 
 
 def sample(rows: DataFrame, key: str, label: str, n: int) -> DataFrame:

@@ -6,25 +6,20 @@ counting shows that no passage from it can take in such a word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 
-from peerpitch.llm.arrays import as_binary, numbered, run_starts, sorted_columns
+from peerpitch.llm.arrays import numbered, run_starts
+from peerpitch.llm.census import SEEN_TOKEN
 from peerpitch.llm.frames import Columns
-from peerpitch.llm.windows import PassageRule, recurrence_marks
+from peerpitch.llm.parcels import unpacked
+from peerpitch.llm.windows import PassageRule
 from peerpitch.llm.words import Words
 
-# The token at each ``place`` of the excerpt that begins at byte ``start``.
-TOKENS = "signature bigint, doc_id bigint, start int, place int"
-MARKED_TOKENS = f"{TOKENS}, repeated boolean, leads boolean"
-SEEN = "doc_id bigint, start int, seen binary"
 PROBES = "family bigint, probes array<bigint>, until bigint"
 
-_SEEN_FIELDS = ("place", "signature", "n_holders", "earliest", "roll")
-
-# An excerpt takes its sources in turns that double from a few, up to about this many equal tokens.
+# An excerpt takes its sources in turns that grow from a few, up to about this many equal tokens.
 _FIRST_TURN, _MATCHES_PER_TURN = 8, 1 << 16
 # Balances are whole numbers of these parts of a token.
 _PARTS = 1000
@@ -38,40 +33,57 @@ def _words_left(starts: np.ndarray, known: list[dict] | None) -> np.ndarray:
 
 
 class _Index:
-    """Where each of some sources has each token."""
+    """Where each of some sources has each of the ``wanted`` tokens. Fewer than ``n_needed`` equal ones are no match.
+
+    A place counts only the tokens before it that are sure to be no match elsewhere: those that are not repeated.
+    """
 
-    def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
-        self._n_sources = len(offsets) - 1
-        self._tokens, numbers = np.unique(tokens, return_inverse=True)
-        source, place = numbered(np.diff(offsets))
-        self._keys, first, count = np.unique(numbers * self._n_sources + source, return_index=True, return_counts=True)
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, n_needed: int):
+        self._n_sources, self._tokens, self._n_needed = len(offsets) - 1, np.unique(wanted), n_needed
+        numbers = np.searchsorted(self._tokens, tokens) % len(self._tokens)
+        places = np.flatnonzero(self._tokens[numbers] == tokens)
+        source = np.searchsorted(offsets, places, "right") - 1
+        has_enough = np.bincount(source)[source] >= n_needed
+        places, source = places[has_enough], source[has_enough]
+        self._keys, first, entry, self._count = np.unique_all(numbers[places] * self._n_sources + source)
+        is_counted = np.ones(len(tokens), bool)
+        is_counted[places[self._count[entry] > 1]] = False
         self._source = source[first].astype(np.min_scalar_type(self._n_sources))
-        self._place, self._is_single = place[first], count == 1
+        self._place = np.cumsum(is_counted)[places[first]]
+
+    def _entries(self, tokens: np.ndarray, *sources: int) -> list[np.ndarray]:
+        """Where each token's entries for these sources are, or would be."""
+        keys = np.searchsorted(self._tokens, tokens) * self._n_sources
+        return [np.searchsorted(self._keys, keys + source) for source in sources]
 
     def matches(self, tokens: np.ndarray, n_sources: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Which of the first ``n_sources`` have the token at which place, and how many they skip before it at least."""
-        numbers = np.searchsorted(self._tokens, tokens) % len(self._tokens)
-        places = np.flatnonzero(self._tokens[numbers] == tokens)
-        keys, first = numbers[places] * self._n_sources, 0
+        _, distinct, own_count = np.unique(tokens, return_inverse=True, return_counts=True)
+        first = 0
         while first < n_sources:
-            stop = min(first + min(first + _FIRST_TURN, 1 + _MATCHES_PER_TURN // len(tokens)), n_sources)
-            low, high = np.searchsorted(self._keys, keys + first), np.searchsorted(self._keys, keys + stop)
+            stop = min(first + min(3 * first + _FIRST_TURN, 1 + _MATCHES_PER_TURN // len(tokens)), n_sources)
+            low, high, last = self._entries(tokens, first, stop, n_sources)
+            if (last - low).sum() <= _FIRST_TURN * len(tokens):
+                high, stop = last, n_sources
             own, nth = numbered(high - low)
-            order = np.argsort(self._source[low[own] + nth], kind="stable")
-            entries = (low[own] + nth)[order]
-            source, gaps = self._source[entries], np.diff(self._place[entries], prepend=0) - 1
-            opens = run_starts(source)
-            # Where a source has the tokens twice or in another order, any of them may fill a gap.
-            is_tangled = np.zeros(stop - first, bool)
-            is_tangled[source[(gaps < 0) & ~opens | ~self._is_single[entries]] - first] = True
-            yield source, places[own[order]], np.where(opens, -1, np.where(is_tangled[source - first], 0, gaps))
-            first = stop
+            entries = low[own] + nth
+            # A token that the excerpt has more often than a source counts only as often as the source has it.
+            source, weights = self._source[entries], np.minimum(self._count[entries] / own_count[distinct[own]], 1)
+            order, first = np.flatnonzero(np.bincount(source, weights).round()[source] >= self._n_needed), stop
+            if not len(order):
+                continue
+            order = order[np.argsort(source[order], kind="stable")]
+            source, place, is_single = source[order], self._place[entries[order]], self._count[entries[order]] == 1
+            # Where a source has the tokens in another order, any of them may fill a gap.
+            goes_back = ~run_starts(source[is_single]) & (np.diff(place[is_single], prepend=0) <= 0)
+            is_sure = is_single & np.roll(is_single, 1) & ~np.isin(source, source[is_single][goes_back])
+            gaps = np.where(is_sure, np.diff(place, prepend=0) - 1, 0)
+            gaps[run_starts(source)] = -1
+            yield source, own[order], gaps
 
     def places_held(self, tokens: np.ndarray, n_sources: int) -> np.ndarray:
         """The places of the tokens that any of the first ``n_sources`` has."""
-        numbers = np.searchsorted(self._tokens, tokens) % len(self._tokens)
-        first_holders = self._source[np.searchsorted(self._keys, numbers * self._n_sources)]
-        return np.flatnonzero((self._tokens[numbers] == tokens) & (first_holders < n_sources))
+        return np.flatnonzero(np.less(*self._entries(tokens, 0, n_sources)))
 
 
 @dataclass(frozen=True)
@@ -80,58 +92,29 @@ class HolderSearch:
 
     rule: PassageRule
 
-    def tokens(self, batch: pa.RecordBatch) -> Columns:
-        """Every token of excerpts that begin at ``start``."""
-        tokens, offsets = Words.of(batch["text"]).shingles(self.rule.shingle_words)
-        text, place = numbered(np.diff(offsets))
-        owners = {name: batch[name].take(text) for name in ("doc_id", "start")}
-        return {**recurrence_marks(tokens), **owners, "place": place}
-
-    def dense_tokens(self, recurring: pa.RecordBatch) -> Columns:
-        """Of all recurring tokens of some excerpts, those of the excerpts that could hold a passage or its source.
-
-        Either has at least n equal tokens, and a bounded share of others. Cut into groups of n equal ones, with fewer
-        than n to spare, it has a group that takes no more than the share of 2n.
-        """
-        rows, threshold = sorted_columns(recurring, ["doc_id", "start", "place"]), self.rule.threshold
-        n_equal = ceil(round(threshold * self.rule.min_tokens, 6))
-        excerpt = np.cumsum(run_starts(rows["doc_id"], rows["start"]))
-        places = (excerpt << 32) + rows["place"]
-        lasts = places[n_equal - 1 :]
-        is_close = lasts - places[: len(lasts)] < n_equal + 2 * n_equal * (1 - threshold) / threshold
-        is_dense = np.isin(excerpt, excerpt[: len(lasts)][is_close])
-        return {name: values[is_dense] for name, values in rows.items()}
-
-    @staticmethod
-    def packed(tokens: pa.RecordBatch) -> Columns:
-        """Each excerpt's tokens in order, with what is known of their holders, as the one value ``seen``."""
-        rows = sorted_columns(tokens, ["doc_id", "start", "place"])
-        firsts = np.flatnonzero(run_starts(rows["doc_id"], rows["start"]))
-        values = np.column_stack([rows[name] for name in _SEEN_FIELDS])
-        seen = as_binary(values.ravel(), np.append(firsts, len(values)) * len(_SEEN_FIELDS))
-        return {"doc_id": rows["doc_id"][firsts], "start": rows["start"][firsts], "seen": seen}
-
     def probes(self, batch: pa.RecordBatch, reach: int) -> Columns:
         """The excerpts that may have a further passage, each with ``probes``, tokens of which its source has one.
 
-        ``seen`` lists, in order, the tokens that earlier documents have. A passage's rarest equal token is enough to
+        ``seen`` describes the tokens that earlier documents have. A passage's rarest equal token is enough to
         find its source, so a token is a probe only if those about as common or more could make a passage with it.
         Tokens with one ``roll`` have the same holders. So, mostly, have the excerpts of a ``family``. About
         ``reach`` holders at most have an id below ``until``, which is the excerpt's own once that takes in all of them.
         """
         words, found = Words.of(batch["text"]), []
-        for row, excerpt in enumerate(batch.select(["doc_id", "start", "known"]).to_pylist()):
-            starts = excerpt["start"] + words.starts[words.offsets[row] : words.offsets[row + 1]]
-            left = _words_left(starts, excerpt["known"])
-            seen = np.frombuffer(batch["seen"][row].as_py(), np.int64).reshape(-1, len(_SEEN_FIELDS))
-            place, token, n_holders, earliest, roll = seen.T
+        tokens, offsets = words.shingles(self.rule.shingle_words)
+        for row, excerpt in enumerate(batch.select(["doc_id", "start", "known", "seen"]).to_pylist()):
+            left = _words_left(excerpt["start"] + words.bounds(row)[0], excerpt["known"])
+            if not len(left):
+                continue
+            place, n_holders, earliest, roll = unpacked([excerpt["seen"]], SEEN_TOKEN, "place").values()
             levels, is_probe = np.log2(n_holders).astype(np.int64), np.zeros(len(place), bool)
             common = np.arange(len(place))
             while len(common := common[self._promising(place[common], np.zeros_like(common), left)]):
                 rarest = levels[common] == levels[common].min()
                 is_probe[common[rarest]], common = True, common[~rarest]
             if len(chosen := np.flatnonzero(is_probe)):
-                probes = token[chosen[np.unique(roll[chosen], return_index=True)[1]]]
+                distinct = chosen[np.unique(roll[chosen], return_index=True)[1]]
+                probes = tokens[offsets[row] + place[distinct]].view(np.int64)
                 commonest = chosen[n_holders[chosen].argmax()]
                 family, own_id = int(earliest[commonest]), excerpt["doc_id"]
                 until = min(own_id, family + 1 + (own_id - family) * reach // int(n_holders[commonest]))
@@ -151,14 +134,15 @@ class HolderSearch:
         sources = sources.sort_by([("source_id", "ascending"), ("source_start", "ascending")])
         own, held = Words.of(excerpts["text"].combine_chunks()), Words.of(sources["source_text"].combine_chunks())
         (own_tokens, own_offsets), (tokens, offsets) = (side.shingles(self.rule.shingle_words) for side in (own, held))
-        index, ids = _Index(tokens, offsets), sources["source_id"].to_numpy()
+        index, ids = _Index(tokens, offsets, own_tokens, self.rule.min_equal), sources["source_id"].to_numpy()
         origins = sources.select(["source_id", "source_start"]).to_pylist()
         for row, excerpt in enumerate(excerpts.drop_columns("text").to_pylist()):
             starts = excerpt["start"] + own.starts[own.offsets[row] : own.offsets[row + 1]]
             left, one = _words_left(starts, excerpt.pop("known")), own_tokens[own_offsets[row] : own_offsets[row + 1]]
             n_sources = int(np.searchsorted(ids, excerpt.get("until", excerpt["doc_id"])))
-            anywhere = index.places_held(one, n_sources)
-            for holders, places, gaps in index.matches(one, n_sources):
+            hopeful = self._hopeful(index.places_held(one, n_sources), left)
+            for holders, matched, gaps in index.matches(one[hopeful], n_sources) if len(hopeful) else ():
+                places, n_left = hopeful[matched], len(left)
                 for source in np.unique(holders[self._promising(places, gaps, left)]).tolist():
                     # The sources before this one may have taken the words that it could add.
                     its = slice(*np.searchsorted(holders, [source, source + 1]))
@@ -170,9 +154,13 @@ class HolderSearch:
                         if taken.any():
                             yield passage | {"taken": starts[left[taken]]}
                             left = left[~taken]
-                if not self._promising(anywhere, np.zeros_like(anywhere), left).any():
+                if len(left) < n_left and not len(self._hopeful(hopeful, left)):
                     break
 
+    def _hopeful(self, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Those of these tokens whose chain would be promising for a source that had just them."""
+        return places[self._promising(places, np.zeros_like(places), left)]
+
     def _promising(self, places: np.ndarray, source_gaps: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Whether each equal token's chain has a stretch that is long and similar enough, and has a word that is left.
 
@@ -181,7 +169,7 @@ class HolderSearch:
         if not (len(places) and len(left)):
             return np.zeros(len(places), bool)
         rule, gaps = self.rule, np.diff(places, prepend=places[0]) - 1
-        breaks = (np.minimum(gaps, source_gaps) < 0) | (np.maximum(gaps, source_gaps) > rule.max_gap)
+        breaks = (source_gaps < 0) | (gaps < 0) | (gaps > rule.max_gap)
         chain, beyond, cost = np.cumsum(breaks), int(places.max()) + rule.min_words, int(rule.threshold * _PARTS)
         balance = np.cumsum(np.where(breaks, -2 * beyond * _PARTS, _PARTS - cost * (1 + gaps + source_gaps)))
         firsts = np.arange(places.max() + 1)

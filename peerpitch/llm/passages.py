@@ -14,17 +14,21 @@ ever more for as long as it is not settled. In the end no run of ``min_words`` w
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerpitch.functions.sql import aliased
-from peerpitch.llm.frames import TEXT, rows_from_documents, rows_from_texts, salted_join, split_by_identity
-from peerpitch.llm.holders import MARKED_TOKENS, PROBES, SEEN, TOKENS, HolderSearch
-from peerpitch.llm.windows import PASSAGES, WINDOWS, PassageRule
+from peerpitch.llm.census import dense_excerpts
+from peerpitch.llm.frames import TEXT, HotKeys, per_text, rows_from_documents, rows_from_texts, split_by_identity
+from peerpitch.llm.holders import PROBES, HolderSearch
+from peerpitch.llm.parcels import PARCELS, bucket_count
+from peerpitch.llm.windows import PASSAGES, WINDOWS, PassageRule, recurring_windows, window_parcels
+from peerpitch.llm.words import Words
 from peerpitch.operators.groups import first_rows, over
 from peerpitch.settings import Limit
 from peerpitch.staging import lookup, share_out, spill
@@ -32,7 +36,7 @@ from peerpitch.staging import lookup, share_out, spill
 # About how much text one side of a tile holds. No result depends on it.
 TILE_BYTES = Limit("spark.peerpitch.llm.tileBytes", 1 << 21)
 
-_HASHES_PER_PASS = 4
+_EXCERPTS_PER_SHARD = 256
 
 # An unsettled excerpt meets about this many holders, and in each further pass this many times more.
 _REACH_FACTOR = 64
@@ -44,21 +48,11 @@ _SOURCE = ["source_id", "source_origin"]
 _BLOCK = ["family", "block"]
 
 
-def _recurring(rows: DataFrame) -> DataFrame:
-    """The windows, or tokens, whose signature occurs more than once.
-
-    Of those that share a signature within a slice of texts, only one goes to that signature's partition. The others are
-    known to recur, and are salted by their document.
-    """
-    met = "count(1) OVER (PARTITION BY signature, if(leads, NULL, doc_id)) > 1 AS met"
-    return rows.selectExpr("*", met).where("repeated OR met").drop("repeated", "leads", "met")
-
-
 def _recurring_compact_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Hash functions share no signature, so they go a few at a time, and only those windows are on disk at once."""
-    passes = (slice(first, first + _HASHES_PER_PASS) for first in range(0, rule.n_hashes, _HASHES_PER_PASS))
-    windows = (rows_from_texts(docs, partial(rule.compact_windows, functions=some), WINDOWS) for some in passes)
-    return reduce(DataFrame.union, (spill(_recurring(some)) for some in windows))
+    """The windows whose signature occurs more than once."""
+    n_buckets = bucket_count(docs.sparkSession, docs.selectExpr("sum(octet_length(text))").first()[0])
+    windows = rows_from_texts(docs, lambda batch: window_parcels(rule.compact_windows(batch), n_buckets), PARCELS)
+    return spill(windows.groupBy("address").applyInArrow(recurring_windows, WINDOWS))
 
 
 def _colliding(windows: DataFrame, keys: Sequence[str], rule: PassageRule) -> DataFrame:
@@ -74,34 +68,31 @@ def _cut(prefix: str, origin: str) -> str:
 
 
 def _excerpts(recurring: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``text`` and ``digest`` of each stretch that may repeat something or be repeated."""
+    """The ``text``, ``digest`` and ``shard`` of each stretch that may repeat something or be repeated."""
     stretches = lookup(_colliding(recurring.drop("signature"), ["doc_id"], rule))
     cut = stretches.join(docs.selectExpr("doc_id", f"{TEXT} AS text"), "doc_id")
-    return spill(cut.selectExpr(*_EXCERPT, "end", _cut("", "0")).selectExpr("*", "unhex(sha2(text, 256)) AS digest"))
+    labels = "unhex(sha2(text, 256)) AS digest", f"monotonically_increasing_id() div {_EXCERPTS_PER_SHARD} AS shard"
+    return spill(cut.selectExpr(*_EXCERPT, "end", _cut("", "0")).selectExpr("*", *labels))
 
 
 def _split_off_copies(excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The excerpts that no earlier document has byte for byte, and the others as passages from the earliest."""
     firsts = excerpts.groupBy("digest").agg(*aliased(first="min(struct(doc_id, start))", n_equal="count(1)"))
     places, firsts = excerpts.select("digest", *_EXCERPT), spill(firsts.where("n_equal > 1"))
-    later = salted_join(places, firsts, ["digest"], "doc_id", size="n_equal").where("first.doc_id < doc_id")
+    later = HotKeys.of(firsts, ["digest"], "n_equal").join(places, firsts, "doc_id").where("first.doc_id < doc_id")
     marked = excerpts.join(lookup(later.select(*_EXCERPT, "first")), _EXCERPT, "left")
-    copies = marked.where("first IS NOT NULL").selectExpr(
+    n_words = per_text(excerpts, lambda texts: pa.array(np.diff(Words.of(texts).offsets), pa.int32()), "int")
+    copies = marked.where("first IS NOT NULL").withColumn("n_words", n_words)
+    copies = copies.selectExpr(
         *_EXCERPT,
         "end",
-        r"regexp_count(text, r'[^\x20\x09-\x0D]+') AS n_words",
+        "n_words",
         "first.doc_id AS source_id",
         "first.start AS source_start",
         "first.start + end - start AS source_end",
         "1D AS similarity",
     )
-    return marked.where("first IS NULL").select(*_EXCERPT, "end", "text"), copies
-
-
-def _dense_tokens(excerpts: DataFrame, search: HolderSearch) -> DataFrame:
-    """The recurring tokens of the excerpts in which enough of them lie close together for a passage."""
-    recurring = _recurring(rows_from_texts(excerpts, search.tokens, MARKED_TOKENS))
-    return spill(rows_from_documents(recurring, search.dense_tokens, TOKENS))
+    return marked.where("first IS NULL").select(*_EXCERPT, "end", "text", "shard"), copies
 
 
 def _from_earliest_holders(recurring: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -111,12 +102,14 @@ def _from_earliest_holders(recurring: DataFrame, excerpts: DataFrame, rule: Pass
     first = "min(struct(doc_id AS source_id, origin AS source_origin, start AS source_start, end AS source_end))"
     earliest = windows.groupBy("signature").agg(*aliased(first=first, n_windows="count(1)"))
     earliest = spill(earliest.where("n_windows > 1").select("signature", "first.*", "n_windows"))
-    later = salted_join(windows, earliest, ["signature"], "doc_id", size="n_windows").where("source_id < doc_id")
-    candidates = _colliding(later.drop("signature", "n_windows"), ["doc_id", "origin", *_SOURCE], rule)
+    paired = HotKeys.of(earliest, ["signature"], "n_windows").join(windows, earliest, "doc_id")
+    later = paired.where("source_id < doc_id").drop("signature", "n_windows")
+    candidates = _colliding(later, ["doc_id", "origin", *_SOURCE], rule)
 
     texts = excerpts.selectExpr("doc_id", "start AS origin", "text")
     pairs = (
-        salted_join(candidates, texts.toDF(*_SOURCE, "source_text"), _SOURCE, "doc_id")
+        HotKeys.of(candidates, _SOURCE)
+        .join(candidates, texts.toDF(*_SOURCE, "source_text"), "doc_id")
         .selectExpr("* EXCEPT (source_text)", _cut("source_", "source_origin"))
         .join(texts, ["doc_id", "origin"])
         .selectExpr(*_EXCERPT, _cut("", "origin"), "source_id", "source_start", "source_text")
@@ -124,40 +117,29 @@ def _from_earliest_holders(recurring: DataFrame, excerpts: DataFrame, rule: Pass
     return spill(rows_from_texts(pairs, rule.verified_passages, PASSAGES))
 
 
-def _with_seen(excerpts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Add the tokens that earlier documents have, with ``n_holders``, the ``earliest`` and a checksum of all."""
-    holders = tokens.groupBy("signature").agg(
-        *aliased(n_holders="count(1)", earliest="min(doc_id)", roll="sum(hash(doc_id, start))")
-    )
-    own = tokens.join(lookup(excerpts.select(*_EXCERPT)), _EXCERPT, "left_semi")
-    shared = salted_join(own, spill(holders.where("n_holders > 1")), ["signature"], "doc_id", size="n_holders")
-    seen = rows_from_documents(shared.where("earliest < doc_id"), HolderSearch.packed, SEEN)
-    return excerpts.join(seen.hint("merge"), _EXCERPT)
-
-
 def _asking(excerpts: DataFrame, passages: DataFrame, search: HolderSearch, reach: int) -> DataFrame:
     """The excerpts that may have more than their ``known`` passages, with the ``probes`` that lead to any source."""
     spans = excerpts.join(passages.selectExpr("doc_id", "struct(start, end) AS span"), "doc_id")
     overlapping = spans.where("span.start < end AND span.end > start")
     excerpts = excerpts.join(overlapping.groupBy(*_EXCERPT).agg(*aliased(known="collect_set(span)")), _EXCERPT, "left")
-    columns = f"{SEEN}, end int, text string, known array<struct<start: int, end: int>>, {PROBES}"
+    columns = f"{excerpts.schema.toNullable().toDDL()}, {PROBES}"
     return spill(rows_from_texts(excerpts, partial(search.probes, reach=reach), columns))
 
 
-def _tiles(asking: DataFrame, excerpts: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _tiles(asking: DataFrame, excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides of each tile: a ``block`` of a family's excerpts, and a ``part`` of the holders of their probes."""
     n_pieces = f"ceil(sum(end - start) / {TILE_BYTES.of(asking.sparkSession)})"
     asking = asking.join(lookup(asking.groupBy("family").agg(*aliased(n_blocks=n_pieces))), "family")
     asking = asking.selectExpr("*", "pmod(xxhash64(doc_id, start), n_blocks) AS block")
-    probes = asking.selectExpr("struct(family, block) AS block", "until", "explode(probes) AS signature")
-    wanted = lookup(probes.groupBy("signature").agg(*aliased(until="max(until)", blocks="collect_set(block)")))
-    holders = tokens.join(wanted, "signature").where("doc_id < until").selectExpr("inline(blocks)", *_EXCERPT)
-    holders = spill(holders.distinct().join(excerpts.drop("text"), _EXCERPT))
+    probes = asking.selectExpr("struct(family, block) AS block", "until", "explode(probes) AS token")
+    wanted = lookup(probes.groupBy("token").agg(*aliased(until="max(until)", blocks="collect_set(block)")))
+    holders = excerpts.selectExpr(*_EXCERPT, "end", "explode_outer(shared) AS token").join(wanted, "token")
+    holders = spill(holders.where("doc_id < until").selectExpr("inline(blocks)", *_EXCERPT, "end").distinct())
     parts = lookup(holders.groupBy(*_BLOCK).agg(*aliased(n_parts=n_pieces)))
     own = asking.join(parts, _BLOCK).selectExpr(
         *_BLOCK, "explode(sequence(0, n_parts - 1)) AS part", *_EXCERPT, "text", "known", "until"
     )
-    sources = holders.join(parts, _BLOCK).join(excerpts.drop("end"), _EXCERPT)
+    sources = holders.join(parts, _BLOCK).join(excerpts.select(*_EXCERPT, "text"), _EXCERPT)
     sources = sources.selectExpr(*_BLOCK, "pmod(xxhash64(doc_id, start), n_parts)", *_EXCERPT, "text")
     return own.toDF(*own.columns), sources.toDF(*_BLOCK, "part", "source_id", "source_start", "source_text")
 
@@ -176,13 +158,13 @@ def _from_tiles(sides: tuple[DataFrame, DataFrame], search: HolderSearch) -> Dat
     return spill(winners.drop("word", "place").distinct())
 
 
-def _with_further_holders(found: DataFrame, excerpts: DataFrame, tokens: DataFrame, search: HolderSearch) -> DataFrame:
+def _with_further_holders(found: DataFrame, excerpts: DataFrame, search: HolderSearch) -> DataFrame:
     """Add what the excerpts repeat of earlier ones beyond the passages ``found``."""
-    unsettled, reach = _with_seen(excerpts.join(found, [*_EXCERPT, "end"], "left_anti"), tokens), _REACH_FACTOR
+    unsettled, reach = excerpts.where("seen IS NOT NULL").drop("shared"), _REACH_FACTOR
     while True:
         asking = _asking(unsettled, found, search, reach)
         if not asking.isEmpty():
-            found = found.union(_from_tiles(_tiles(asking, excerpts, tokens), search))
+            found = found.union(_from_tiles(_tiles(asking, excerpts), search))
         unsettled, reach = asking.where("until < doc_id").select(*unsettled.columns), reach * _REACH_FACTOR
         if unsettled.isEmpty():
             return found
@@ -195,11 +177,10 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    recurring, search = _recurring_compact_windows(docs, rule), HolderSearch(rule)
+    recurring = _recurring_compact_windows(docs, rule)
     distinct, copies = _split_off_copies(_excerpts(recurring, docs, rule))
-    tokens = _dense_tokens(distinct, search)
-    excerpts = spill(distinct.join(lookup(tokens.select(*_EXCERPT).distinct()), _EXCERPT, "left_semi"))
-    found = _with_further_holders(_from_earliest_holders(recurring, excerpts, rule), excerpts, tokens, search)
+    excerpts = spill(dense_excerpts(distinct, rule))
+    found = _with_further_holders(_from_earliest_holders(recurring, excerpts, rule), excerpts, HolderSearch(rule))
     return _outermost(found.union(copies))
 
 

@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +18,20 @@ import pyarrow as pa
 
 from peerpitch.llm.arrays import mixed, random_words, run_starts, sorted_columns
 from peerpitch.llm.frames import Columns
+from peerpitch.llm.parcels import parcels, unpacked
 from peerpitch.llm.words import Words
 
 # Subsequences start at the bytes ``start`` to ``last_start`` of the text, and the last of them stops at ``end``.
-WINDOWS = "signature bigint, doc_id bigint, start int, last_start int, end int, repeated boolean, leads boolean"
+WINDOWS = "signature bigint, doc_id bigint, start int, last_start int, end int"
 PASSAGES = (
     "doc_id bigint, start int, end int, n_words int, "
     "source_id bigint, source_start int, source_end int, similarity double"
 )
 
+_WINDOW = np.dtype(
+    [("signature", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("last_start", "<i4"), ("end", "<i4"), ("recurs", "?")]
+)
+
 # Equal tokens are ranked by a scrambled position, which keeps the tree of a repetitive text shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
@@ -48,13 +54,27 @@ def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return nodes[np.argsort(nodes[:, 1])].T
 
 
-def recurrence_marks(signatures: np.ndarray) -> Columns:
-    """The signatures of a slice of texts, whether each is ``repeated`` there, and which one of equals ``leads``."""
-    order = np.argsort(signatures)
-    opens = run_starts(signatures[order])
-    repeated, leads = np.empty((2, len(order)), bool)
-    repeated[order], leads[order] = ~(opens & np.roll(opens, -1)), opens
-    return {"signature": signatures.view(np.int64), "repeated": repeated, "leads": leads}
+def window_parcels(windows: Columns, n_buckets: int) -> Columns:
+    """Address a slice's windows to the buckets of their signatures.
+
+    Of those that share a signature within the slice, only one goes there. The others are known to recur, and are salted
+    by their document, so that no bucket gets more than one window a slice from any signature.
+    """
+    fields = {name: np.asarray(values) for name, values in windows.items()}
+    order = np.argsort(fields["signature"])
+    opens = run_starts(fields["signature"][order])
+    recurs, leads = np.empty((2, len(order)), bool)
+    recurs[order], leads[order] = ~(opens & np.roll(opens, -1)), opens
+    keys = np.where(leads, fields["signature"], fields["signature"] ^ fields["doc_id"])
+    return parcels(mixed(keys.view(np.uint64)) % n_buckets, _WINDOW, recurs=recurs, **fields)
+
+
+def recurring_windows(bucket: pa.Table) -> pa.Table:
+    """The windows of a bucket of :func:`window_parcels` whose signature occurs more than once."""
+    windows = unpacked(bucket["records"].to_pylist(), _WINDOW, "signature")
+    opens = run_starts(windows["signature"])
+    recurs = windows.pop("recurs") | ~(opens & np.roll(opens, -1))
+    return pa.table({name: values[recurs] for name, values in windows.items()})
 
 
 class _Match(NamedTuple):
@@ -87,6 +107,14 @@ def _equal_runs(own: Sequence[int], source: Sequence[int]) -> Iterator[_Match]:
         yield _Match(start, at, source_start, source_at)
 
 
+def _rolling_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive tokens, by doubling."""
+    reach = 1
+    while step := min(reach, width - reach):
+        tokens, reach = mixed(tokens[:-step]) + tokens[step:], reach + step
+    return tokens
+
+
 def _chains(runs: list[_Match], are_linked: Callable[[_Match, _Match], bool]) -> Iterator[list[_Match]]:
     breaks = (at for at, pair in enumerate(pairwise(runs), 1) if not are_linked(*pair))
     return (runs[first:stop] for first, stop in pairwise([0, *breaks, len(runs)]))
@@ -114,17 +142,22 @@ class PassageRule:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_equal(self) -> int:
+        """The fewest tokens that a passage has in common with its source."""
+        return ceil(round(self.threshold * self.min_tokens, 6))
+
     @property
     def max_gap(self) -> int:
         """The most tokens in a row in which a passage may differ from its source."""
         return self.min_words // 2
 
-    def compact_windows(self, batch: pa.RecordBatch, functions: slice = slice(None)) -> Columns:
-        """The compact windows of each ``doc_id`` and ``text``, under these hash ``functions``."""
+    def compact_windows(self, batch: pa.RecordBatch) -> Columns:
+        """The compact windows of each ``doc_id`` and ``text``, under every hash function."""
         words = Words.of(batch["text"])
         tokens, offsets = words.shingles(self.shingle_words)
         parts = []
-        for factor in random_words(self.n_hashes, 4)[functions] | 1:
+        for factor in random_words(self.n_hashes, 4) | 1:
             low, centre, high = cartesian_nodes(tokens * factor, offsets, self.min_tokens)
             first, last = np.maximum(low, centre - self.min_tokens + 1), np.minimum(centre, high - self.min_tokens)
             parts.append((mixed(tokens[centre] + factor), first, last))
@@ -135,7 +168,7 @@ class PassageRule:
         signatures, text, first, last = signatures[opens], text[opens], first[opens], last[np.roll(opens, -1)]
         to_word = (words.offsets - offsets)[text]
         return {
-            **recurrence_marks(signatures),
+            "signature": signatures.view(np.int64),
             "doc_id": batch["doc_id"].take(text),
             "start": words.starts[first + to_word],
             "last_start": words.starts[last + to_word],
@@ -176,7 +209,8 @@ class PassageRule:
     ) -> Iterator[dict]:
         """The passages between two excerpts, given the :meth:`Words.bounds` and the tokens of each."""
         (starts, ends), (source_starts, source_ends), reach = bounds, source_bounds, self.shingle_words - 2
-        for match, similarity in self._passages(tokens.tolist(), source_tokens.tolist()):
+        aligned = self._passages(tokens.tolist(), source_tokens.tolist())
+        for match, similarity in (*aligned, *self._ambiguous_repeats(tokens, source_tokens)):
             yield pair | {
                 "start": pair["start"] + starts[match.start],
                 "end": pair["start"] + ends[match.end + reach],
@@ -186,6 +220,23 @@ class PassageRule:
                 "similarity": similarity,
             }
 
+    def _ambiguous_repeats(self, own: np.ndarray, source: np.ndarray) -> Iterator[tuple[_Match, float]]:
+        """Few exact repeats that cover all of them, for a source whose repeated tokens can mislead an alignment."""
+        width = self.min_tokens
+        if min(len(own), len(source)) < width or run_starts(np.sort(source)).all():
+            return
+        keys, places = np.unique(_rolling_hashes(source, width), return_index=True)
+        wanted = _rolling_hashes(own, width)
+        entries = np.searchsorted(keys, wanted) % len(keys)
+        starts, at = np.flatnonzero(keys[entries] == wanted).tolist(), 0
+        while at < len(starts):
+            start, source_start = starts[at], int(places[entries[starts[at]]])
+            most = min(len(own) - start, len(source) - source_start)
+            length = int(np.append(own[start:][:most] != source[source_start:][:most], True).argmax())
+            if length >= width:
+                yield _Match(start, start + length, source_start, source_start + length), 1.0
+            at = max(at + 1, bisect_right(starts, start + length) - 1)
+
     def _passages(self, own: list[int], source: list[int]) -> Iterator[tuple[_Match, float]]:
         """Chain equal runs that follow each other closely, and verify the chains."""
 
@@ -197,6 +248,8 @@ class PassageRule:
 
         runs = [_Match(0, len(own), 0, len(source))] if own == source else list(_equal_runs(own, source))
         for chain in _chains(runs, are_close):
+            if sum(run.end - run.start for run in chain) < self.min_equal:
+                continue
             if any(after.source_start < run.source_end for run, after in pairwise(chain)):
                 yield from self._rearranged_stretches(chain, own, source)
             for aligned in _chains(chain, are_in_step):
@@ -216,7 +269,7 @@ class PassageRule:
             n_equal[at] = len(met)
         starts, ends, source_starts, source_ends = np.array(runs).T
         at = 0
-        while n_equal[-1] - n_equal[at] >= self.threshold * self.min_tokens:
+        while n_equal[-1] - n_equal[at] >= self.min_equal:
             low, high = np.minimum.accumulate(source_starts[at:]), np.maximum.accumulate(source_ends[at:])
             n_shared, lengths = n_equal[at + 1 :] - n_equal[at], ends[at:] - starts[at]
             is_similar = n_shared / (lengths + high - low - n_shared) >= self.threshold
@@ -247,8 +300,8 @@ class PassageRule:
             farthest = bisect_right(least_ahead, -balance(n_equal[at], first.start, first.source_start)) - 1
             for last in (max(farthest, at), at):
                 match = first._replace(end=runs[last].end, source_end=runs[last].source_end)
-                similarity = match.similarity(own, source)
-                if match.end - match.start >= self.min_tokens and similarity >= self.threshold:
+                is_long = match.end - match.start >= self.min_tokens
+                if is_long and (similarity := match.similarity(own, source)) >= self.threshold:
                     yield match, similarity
                     at = last
                     break
