@@ -5,7 +5,7 @@ for each language. The AND of an n-gram's slots is then the mask of all language
 language that has most of its n-grams, after allowing for the hits that each filter gives by chance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerpitch.errors import PeerpitchError
-from peerpitch.functions.sql import aliased, mapped
-from peerpitch.llm.arrays import GOLDEN, as_structs, mixed, offsets_of, per_character
+from peerpitch.functions.sql import aliased, literals, mapped
+from peerpitch.llm.arrays import GOLDEN, as_structs, flat_bytes, mixed, offsets_of, per_character
 from peerpitch.llm.frames import TEXT, Columns, per_text, rows_from_texts, sample, with_text_results
 from peerpitch.staging import materialize, share_out
 
 UNDETERMINED = "und"
+
+# Every worker holds the filters. Training refuses to go beyond these limits, and never crowds a filter to stay within.
 MAX_LANGUAGES = 1024
+MAX_MODEL_BYTES = 512 << 20
 
 _LONGEST_GRAM = 4
 _SPACE = ord(" ")
@@ -29,8 +32,10 @@ _PREDICTION = "lang_pred string, score double"
 # An n-gram belongs to a language unless another uses it this many times as often, as is so for quoted foreign lines.
 _FOREIGN_FACTOR = 5
 
-# The slots of an n-gram are three slices of its hash. The fullest filter gets at least 16 slots for each n-gram.
-_N_PROBES, _SLICE_BITS, _SLOTS_PER_GRAM = 3, 21, 16
+# Eight filters share a plane, which has 16 slots for each n-gram of the largest. No filter then errs by over 0.5%.
+_N_PROBES, _SLOTS_PER_GRAM = 3, 16
+_PAGE_SLOTS = 1 << 12
+_LOW_HALF = (1 << 32) - 1
 
 _POSITIONS_AT_ONCE = 1 << 15
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -59,6 +64,11 @@ def _n_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield text[:n][whole], mixed(hashes[whole])
 
 
+def _probes(hashes: np.ndarray) -> list[np.ndarray]:
+    """By double hashing, each n-gram's places as 32-bit fractions of a plane of any size."""
+    return [hashes + probe * (hashes >> 32) & _LOW_HALF for probe in range(_N_PROBES)]
+
+
 def _counted_n_grams(batch: pa.RecordBatch) -> Columns:
     languages = batch["lang"].dictionary_encode()
     language_of = languages.indices.to_numpy()
@@ -75,26 +85,30 @@ def _counted_n_grams(batch: pa.RecordBatch) -> Columns:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``planes[i // 8]`` has the filter of language ``i`` in bit ``i % 8``, which errs at ``false_hit_rates[i]``."""
+    """``planes[i // 8]`` has the filter of language ``i`` in bit ``i % 8``, which errs at ``false_hit_rates[i]``.
+
+    ``usual_scores[i]`` is the score to expect of an unseen text in that language. It is low for a large alphabet.
+    """
 
     languages: tuple[str, ...]
-    planes: np.ndarray
+    planes: Sequence[np.ndarray]
     false_hit_rates: np.ndarray
+    usual_scores: Sequence[float]
 
     @classmethod
-    def of(cls, languages: tuple[str, ...], planes: np.ndarray) -> "LanguageModel":
-        filled = [(planes[number // 8] >> number % 8 & 1).mean() for number in range(len(languages))]
-        return cls(languages, planes, np.array(filled) ** _N_PROBES)
+    def of(cls, usual_scores: dict[str, float], planes: Sequence[np.ndarray]) -> "LanguageModel":
+        filters = (planes[number // 8] & 1 << number % 8 for number in range(len(usual_scores)))
+        filled = np.array([np.count_nonzero(bits) / len(bits) for bits in filters])
+        return cls(tuple(usual_scores), planes, filled**_N_PROBES, tuple(usual_scores.values()))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         hits, n_grams = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts))
-        last_slot = self.planes.shape[1] - 1
         for text, hashes in _n_grams(texts):
             if not len(text):
                 continue
-            rows, cells = slice(text[0], text[-1] + 1), (text - text[0]).astype(np.int64) << 8
-            slots = [(hashes >> _SLICE_BITS * probe & last_slot).view(np.int64) for probe in range(_N_PROBES)]
+            rows, cells, probes = slice(text[0], text[-1] + 1), (text - text[0]).astype(np.int64) << 8, _probes(hashes)
             for number, plane in enumerate(self.planes):
+                slots = ((probe * len(plane) >> 32).view(np.int64) for probe in probes)
                 masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
                 tally = np.bincount(cells + masks, minlength=cells[-1] + 256).reshape(-1, 256)
                 hits[rows, number] += tally @ _BITS_OF_BYTE
@@ -107,11 +121,37 @@ class LanguageModel:
         return as_structs(lang_pred=names.take(scores.argmax(axis=1)), score=scores.max(axis=1))
 
 
+def _filled_planes(grams: DataFrame, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Planes of these sizes that hold each ``gram`` for its language ``number``. Tasks fill them page by page."""
+
+    def fill(key: tuple, bits: pa.Table) -> pa.Table:
+        page = np.zeros(_PAGE_SLOTS, np.uint8)
+        np.bitwise_or.at(page, bits["slot"].to_numpy(), 1 << bits["bit"].to_numpy().astype(np.uint8))
+        return pa.table({"page": [key[0].as_py()], "masks": [page.tobytes()]})
+
+    origins = offsets_of(sizes)
+    origin, size = (f"array({literals(values)})[int(number div 8)]" for values in (origins, sizes))
+    probes = (f"((gram & {_LOW_HALF}) + {n} * shiftrightunsigned(gram, 32)) & {_LOW_HALF}" for n in range(_N_PROBES))
+    pages = (
+        grams.selectExpr("number", f"explode(array({', '.join(probes)})) AS probe")
+        .selectExpr("number % 8 AS bit", f"{origin} + shiftright(probe * {size}, 32) AS slot")
+        .selectExpr(f"slot div {_PAGE_SLOTS} AS page", f"slot % {_PAGE_SLOTS} AS slot", "bit")
+        .groupBy("page")
+        .applyInArrow(fill, "page bigint, masks binary")
+        .toArrow()
+    )
+    slots = np.zeros((origins[-1] // _PAGE_SLOTS, _PAGE_SLOTS), np.uint8)
+    for some in pages.to_batches():
+        slots[some["page"].to_numpy()] = flat_bytes(some["masks"])[0].reshape(-1, _PAGE_SLOTS)
+    return np.split(slots.ravel(), origins[1:-1])
+
+
 def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on at most ``texts_per_language`` distinct texts of each language.
 
     Rows with no letter, or whose language is null or ``und``, teach nothing. N-grams are counted and the filters set by
-    Spark, and only the set slots are collected.
+    Spark, and each plane is sized by the n-grams that it must hold. A language's usual score is estimated by leaving
+    out one occurrence of an n-gram at a time: it is the share of them that the filter would still know.
     """
     rows = labelled.selectExpr("string(lang) AS lang", f"{TEXT} AS text").where(f"lang != '{UNDETERMINED}'")
     drawn = share_out(sample(rows, "text", "lang", texts_per_language), "text")
@@ -122,25 +162,27 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) ->
     if len(totals) > MAX_LANGUAGES:
         raise PeerpitchError(f"the labels name more than {MAX_LANGUAGES} languages")
 
-    n_wanted = _SLOTS_PER_GRAM * max((total.n_distinct for total in totals), default=1)
-    planes = np.zeros((max(1, -(-len(totals) // 8)), 1 << min(n_wanted.bit_length(), _SLICE_BITS)), np.uint8)
-    if totals:
-        slots = (f"shiftrightunsigned(gram, {_SLICE_BITS * n}) & {planes.shape[1] - 1}" for n in range(_N_PROBES))
-        bits = (
-            counts.selectExpr(
-                "gram",
-                f"{mapped('lang', {total.lang: number for number, total in enumerate(totals)})} AS number",
-                f"n / {mapped('lang', {total.lang: total.n for total in totals})} AS rate",
-            )
-            .selectExpr("*", "max(rate) OVER (PARTITION BY gram) AS top_rate")
-            .where(f"rate * {_FOREIGN_FACTOR} >= top_rate")
-            .selectExpr("number", "number div 8 AS plane", f"explode(array({', '.join(slots)})) AS slot")
-            .groupBy("plane", "slot")
-            .agg(*aliased(mask="bit_or(shiftleft(1, number % 8))"))
-            .toArrow()
+    if not totals:
+        return LanguageModel.of({}, [np.zeros(1, np.uint8)])
+    largest = (max(total.n_distinct for total in totals[first : first + 8]) for first in range(0, len(totals), 8))
+    sizes = [-(-_SLOTS_PER_GRAM * n_distinct // _PAGE_SLOTS) * _PAGE_SLOTS for n_distinct in largest]
+    if sum(sizes) > MAX_MODEL_BYTES:
+        raise PeerpitchError(f"the filters would take {sum(sizes) >> 20} MiB; lower texts_per_language")
+
+    native = materialize(
+        counts.selectExpr(
+            "gram",
+            "n",
+            f"{mapped('lang', {total.lang: number for number, total in enumerate(totals)})} AS number",
+            f"n / {mapped('lang', {total.lang: total.n for total in totals})} AS rate",
         )
-        planes[bits["plane"].to_numpy(), bits["slot"].to_numpy()] = bits["mask"].to_numpy()
-    return LanguageModel.of(tuple(total.lang for total in totals), planes)
+        .selectExpr("*", "max(rate) OVER (PARTITION BY gram) AS top_rate")
+        .where(f"rate * {_FOREIGN_FACTOR} >= top_rate")
+        .select("number", "gram", "n")
+    )
+    n_known = dict(native.groupBy("number").agg(*aliased(n_known="sum(if(n > 1, n, 0))")).collect())
+    usual_scores = {total.lang: n_known.get(number, 0) / total.n for number, total in enumerate(totals)}
+    return LanguageModel.of(usual_scores, _filled_planes(native, sizes))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,9 +195,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: tuple[str, ...] | None = None, min_score: float = 0.4
+    docs: DataFrame, model: LanguageModel, languages: tuple[str, ...] | None = None, min_share: float = 0.4
 ) -> DataFrame:
-    """The rows that are in one of ``languages``, by default any the model knows, with at least ``min_score``."""
-    prediction = per_text(docs, model.predict, _PREDICTION)
-    wanted = model.languages if languages is None else languages
-    return docs.where(prediction["lang_pred"].isin(*wanted) & (prediction["score"] >= F.lit(min_score)))
+    """The rows that are in one of ``languages``, by default any the model knows.
+
+    A text must score more than ``min_share`` of what is usual in its language, so that languages whose n-grams no
+    sample exhausts are not held to the scores of small alphabets.
+    """
+    prediction, usual = per_text(docs, model.predict, _PREDICTION), zip(model.languages, model.usual_scores)
+    cuts = {name: min_share * score for name, score in usual if languages is None or name in languages}
+    by_language = F.expr(f"map({literals(part for cut in cuts.items() for part in cut)})").cast("map<string, double>")
+    return docs.where(prediction["score"] > F.try_element_at(by_language, prediction["lang_pred"]))

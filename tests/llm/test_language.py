@@ -1,12 +1,16 @@
 """Language identification, judged on held-out documents."""
 
 import zlib
+from collections import Counter
+from dataclasses import replace
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from peerpitch.llm import queries
+from peerpitch.errors import PeerpitchError
+from peerpitch.llm import language, queries
 from peerpitch.llm.language import LanguageModel, identify_language, keep_languages, train_language_model
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.test_plans import plan_of
@@ -43,16 +47,56 @@ def test_every_language_is_told_apart(model):
 
 
 def test_a_crowded_filter_does_not_win_by_chance_hits(model):
-    planes = model.planes.copy()
-    planes[0] |= np.random.default_rng(0).random(planes.shape[1]) < 0.93
-    crowded = LanguageModel.of(model.languages, planes)
+    planes = [plane.copy() for plane in model.planes]
+    planes[0] |= np.random.default_rng(0).random(len(planes[0])) < 0.93
+    crowded = LanguageModel.of(dict(zip(model.languages, model.usual_scores)), planes)
     strange = " ".join(chr(0x4E00 + number) for number in range(500))
     text = pa.array([f"{prose(5, 400, SYLLABLES['l1'])} {prose(6, 600, strange)}"])
     assert crowded.predict(text)[0]["lang_pred"].as_py() == "l1"
-    uncorrected = LanguageModel(model.languages, planes, np.zeros(len(model.languages)))
+    uncorrected = replace(crowded, false_hit_rates=np.zeros(len(model.languages)))
     assert uncorrected.predict(text)[0]["lang_pred"].as_py() == "l0"
 
 
+def n_grams_of(text):
+    spaced = f" {' '.join(''.join(c.lower()[0] if c.isalpha() else ' ' for c in text).split())} "
+    return [gram for n in (1, 2, 3, 4) for at in range(len(spaced) - n + 1) if (gram := spaced[at : at + n]) != " "]
+
+
+def test_scores_are_those_of_exact_n_gram_sets(spark, corpus):
+    docs = list({doc["text"]: (doc["text"], doc["lang"]) for doc in corpus.table("documents")}.values())
+    counts = {lang: Counter() for _, lang in docs}
+    for text, lang in docs[:200]:
+        counts[lang].update(n_grams_of(text))
+    totals = {lang: counts[lang].total() for lang in counts}
+
+    def rate(lang, gram):
+        return counts[lang][gram] / totals[lang]
+
+    sets = {lang: {g for g in counts[lang] if all(5 * rate(lang, g) >= rate(o, g) for o in counts)} for lang in counts}
+    unseen = [text for text, _ in docs[200:300] if len(n_grams_of(text)) > 500]
+    predictions = train_language_model(table(spark, docs[:200], LABELLED)).predict(pa.array(unseen))
+    for grams, predicted in zip(map(n_grams_of, unseen), predictions.to_pylist()):
+        exact = {lang: np.mean([gram in sets[lang] for gram in grams]) for lang in sets}
+        assert predicted["score"] == pytest.approx(exact[predicted["lang_pred"]], abs=0.01)
+        assert predicted["score"] == pytest.approx(max(exact.values()), abs=0.01)
+
+
+def test_a_large_alphabet_neither_takes_other_texts_nor_loses_its_own(spark, corpus, monkeypatch):
+    random, letters = Random(0), [chr(0x4E00 + number) for number in range(3000)]
+    invented = [("".join(random.choices(letters, k=500)), "zz") for _ in range(1300)]
+    docs = [(doc["text"], doc["lang"]) for doc in corpus.table("documents")]
+    labelled, unseen = table(spark, docs[:700] + invented[:1000], LABELLED), docs[700:] + invented[1000:]
+    wide = train_language_model(labelled)
+    assert wide.false_hit_rates.max() < 0.006
+    kept = identify_language(keep_languages(table(spark, unseen, LABELLED), wide), wide).collect()
+    assert len(kept) == len(unseen)
+    assert np.mean([row.lang_pred == row.lang for row in kept if row.lang != "zz"]) >= 0.98
+    assert all(row.lang_pred == "zz" and row.score < 0.4 for row in kept if row.lang == "zz")
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 1 << 16)
+    with pytest.raises(PeerpitchError, match="texts_per_language"):
+        train_language_model(table(spark, invented[:20], LABELLED))
+
+
 def test_odd_rows(spark, model):
     docs = [(None, None), (1, ""), (1, ""), (2, "12 + 3 …"), (3, "東京"), (4, prose(7, 300_000, SYLLABLES["l9"]))]
     given = with_clashing_columns(table(spark, docs))
