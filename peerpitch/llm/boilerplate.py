@@ -7,8 +7,10 @@ another host. Lines are compared by a 64-bit hash, without the white space aroun
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerpitch import settings
 from peerpitch.functions.sql import aliased, literal
-from peerpitch.staging import lookup, spill
+from peerpitch.llm.frames import HotKeys
+from peerpitch.staging import lookup_measuring, spill
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 3
@@ -24,6 +26,14 @@ def _host(host: str | Column) -> Column:
     return F.coalesce((F.col(host) if isinstance(host, str) else host).cast("string"), F.lit("")).alias("host")
 
 
+def _join_by_host(rows: DataFrame, by_host: DataFrame, spread_by: str, how: str) -> DataFrame:
+    """The hosts' rows are broadcast if they fit the limit. Beyond it, the rows of a large host are salted."""
+    by_host, measured = lookup_measuring(by_host)
+    if measured["n_bytes"] <= settings.BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(by_host, "host", how)
+    return HotKeys.of(rows, ["host"]).join(rows, by_host, spread_by, how)
+
+
 def url_host(url: str | Column) -> Column:
     """The host of a URL in lower case, or null if it has none."""
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
@@ -48,15 +58,14 @@ def boilerplate_lines(
         pages = spill(pages.selectExpr("host", line_set).distinct())
     totals = pages.groupBy("host").agg(*aliased(host_pages="count(1)")).where(f"host_pages >= {min_pages}")
     # A plain explode would have Spark filter out empty arrays first, and hash every line again to do so.
-    return (
+    repeated = (
         pages.selectExpr("host", "explode_outer(line_keys) AS line_key")
         .where(f"line_key != {_BLANK}")
         .groupBy("host", "line_key")
         .agg(*aliased(n_pages="count(1)"))
         .where(f"n_pages >= {min_pages}")
-        .join(lookup(totals), "host")
-        .where(f"n_pages / host_pages > {literal(float(ratio))}")
     )
+    return _join_by_host(repeated, totals, "line_key", "inner").where(f"n_pages / host_pages > {literal(float(ratio))}")
 
 
 def drop_boilerplate(
@@ -95,9 +104,9 @@ def drop_boilerplate(
     page = F.col("page")
     for name, sql in results.items():
         page = page.withField(name, F.expr(sql))
+    split = pages.select(F.struct("*").alias("page"), _host(host), F.expr("split(string(text), '\\n') AS lines"))
     return (
-        pages.select(F.struct("*").alias("page"), _host(host), F.expr("split(string(text), '\\n') AS lines"))
-        .join(lookup(by_host), "host", "left")
+        _join_by_host(split, by_host, "string(page)", "left")
         .selectExpr("page", "lines", f"if(banned IS NULL, lines, {allowed}) AS kept")
         .select(page.alias("page"))
         .select("page.*")

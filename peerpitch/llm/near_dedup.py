@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peerpitch.functions.sql import aliased
 from peerpitch.llm.components import connected_components
-from peerpitch.llm.frames import having_key, lacking_key, split_by_identity, with_text_results
+from peerpitch.llm.frames import HotKeys, having_key, lacking_key, split_by_identity, with_text_results
 from peerpitch.llm.minhash import MinHash
 from peerpitch.settings import Limit
 from peerpitch.staging import lookup, spill
@@ -40,16 +40,19 @@ def _followers(sketches: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(followers: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
+    candidates = followers.select("doc_id", "pivot").distinct()
+    hot = HotKeys.of(candidates, ["pivot"])
+
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         # The pivot's side joins last, so that it is not copied into a shuffle for each of its followers.
         own, pivots = evidence.selectExpr("doc_id", f"{column} AS own"), evidence.select("doc_id", column)
-        return pairs.select("doc_id", "pivot").join(own, "doc_id").join(pivots.toDF("pivot", "other"), "pivot")
+        return hot.join(pairs.select("doc_id", "pivot").join(own, "doc_id"), pivots.toDF("pivot", "other"), "doc_id")
 
     def confirm(own: pa.Array, other: pa.Array) -> pa.Array:
         return minhash.confirm(own, other)
 
     agreement = "size(filter(own, (minimum, place) -> minimum = other[place]))"
-    pairs = with_both(followers.select("doc_id", "pivot").distinct(), "signature")
+    pairs = with_both(candidates, "signature")
     pairs = with_both(pairs.where(f"{agreement} >= {minhash.min_agreement}"), "shingles")
     return pairs.where(F.arrow_udf(confirm, "boolean")("own", "other")).select("doc_id", "pivot")
 

@@ -1,6 +1,7 @@
 """Line deduplication by a line's share of its host's pages."""
 
 import re
+from collections import Counter
 
 from peerpitch.llm import queries, queries_sql
 from peerpitch.llm.boilerplate import drop_boilerplate, url_host
@@ -17,6 +18,26 @@ def test_the_sample_equals_its_sql(corpus):
     assert 0 < sum(row.n_dropped_lines for row in rows) < sum(row.n_lines for row in rows) / 10
 
 
+def test_the_sample_equals_plain_counting(corpus):
+    pages = [(doc["doc_id"], doc["source"], doc["text"].encode().split(b"\n")) for doc in corpus.table("documents")]
+    host_pages = Counter(host for _, host, _ in pages)
+    n_pages = Counter((host, line) for _, host, lines in pages for line in {line.strip() for line in lines} - {b""})
+    banned = {key for key, count in n_pages.items() if count >= 3 and count / host_pages[key[0]] > 0.02}
+    expected = []
+    for doc_id, host, lines in pages:
+        kept = [line for line in lines if (host, line.strip()) not in banned]
+        expected.append((doc_id, host, b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
+    assert_same_rows(corpus.rows(queries.deduplicated_lines), expected)
+
+
+def test_without_broadcasts_a_host_with_most_pages_is_spread_over_all_tasks(cramped_spark):
+    host = "if(id < 6000, NULL, string(id % 99)) AS source"
+    pages = cramped_spark.range(9000).selectExpr("id", host, "'Menu' AS text")
+    cleaned = drop_boilerplate(pages).selectExpr("spark_partition_id() AS task", "n_dropped_lines").collect()
+    assert sum(row.n_dropped_lines for row in cleaned) == len(cleaned) == 9000
+    assert max(Counter(row.task for row in cleaned).values()) < 4500
+
+
 def test_a_line_is_judged_by_its_share_of_its_own_host(cramped_spark):
     pages = [
         (1, "shop", "Menu\none\n\nhalf"),
