@@ -7,6 +7,7 @@ The labelled texts are split into folds, with a pair of dictionaries for each fo
 fitted to those unseen gains, and a text is scored by its mean gain under the same pairs.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from peerpitch.llm.frames import TEXT, having_key, per_text, sample
 from peerpitch.operators.groups import first_rows
 from peerpitch.staging import materialize
 
+log = logging.getLogger(__name__)
+
 # Text is compressed in blocks, since a dictionary only helps at the start of a stream and gain would fade with length.
 BLOCK_BYTES = 1024
 
@@ -35,11 +38,11 @@ _TRUSTED_BYTES = 64
 
 
 def _dictionary(blocks: Sequence[bytes]) -> bytes:
-    """A trained dictionary, or the blocks themselves where they are too few to train on."""
-    try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, list(blocks), k=64, d=6, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(blocks)[:_DICTIONARY_BYTES]
+    """A trained dictionary, or the blocks themselves if all of them fit one."""
+    if sum(map(len, blocks)) <= _DICTIONARY_BYTES:
+        log.warning("%d labelled blocks are too few to train a dictionary on, and serve as one whole", len(blocks))
+        return b"".join(blocks)
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, list(blocks), k=64, d=6, level=_LEVEL).as_bytes()
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,8 @@ def train_quality_model(
     """Learn from at most ``docs_per_label`` documents of each ``quality``, 0 or 1, that ``labels`` gives a ``doc_id``.
 
     The dictionaries are built from at most ``blocks_per_label`` blocks each. Labels that are null or name no document
-    teach nothing, copies of a text count once, and without any label every text scores one half.
+    teach nothing, copies of a text count once, and without any label every text scores one half. A document with both
+    labels counts once on each side, as two annotators who disagree would.
     """
     labels = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS quality")
     labels = materialize(having_key(labels, docs.select("doc_id")).distinct())

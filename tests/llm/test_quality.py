@@ -1,7 +1,9 @@
 """The compression classifier, judged on held-out documents."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from peerpitch.llm import queries
 from peerpitch.llm.frames import sample
@@ -27,6 +29,28 @@ def test_held_out_documents_are_scored_well_and_honestly(corpus, texts):
     assert ((score - truth) ** 2).mean() < truth.var() / 4
 
 
+def test_scores_are_those_of_compressing_block_by_block(spark, corpus, texts):
+    labels = [(label["doc_id"], label["quality"]) for label in corpus.table("labels")]
+    model = train_quality_model(table(spark, texts.items()), table(spark, labels, LABELS))
+    bad, good = (
+        [zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(content), write_dict_id=False) for content in side]
+        for side in zip(*((fold.bad, fold.good) for fold in model.folds))
+    )
+    for row in score_quality(table(spark, texts.items()), model).collect():
+        data = row.text.encode()
+        blocks = [data[at : at + 1024] for at in range(0, len(data), 1024)]
+        sizes = [sum(len(one.compress(block)) for one in side for block in blocks) / len(side) for side in (bad, good)]
+        evidence = model.weights[0] * 100 * (sizes[0] - sizes[1]) / len(data) + model.weights[1]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.prior - evidence * len(data) / (len(data) + 64))))
+
+
+def test_documents_with_both_labels_decide_nothing(spark):
+    docs = [(number, (junk if number % 2 else prose)(number, 150)) for number in range(12)]
+    labels = [(number, quality) for number, _ in docs for quality in (0, 1)]
+    model = train_quality_model(table(spark, docs), table(spark, labels, LABELS))
+    assert model.scores(pa.array([prose(50, 100), junk(51, 100)])).to_pylist() == pytest.approx([0.5, 0.5])
+
+
 def test_odd_rows(cramped_spark):
     docs = [(number, (junk if number % 4 == 0 else prose)(number, 150)) for number in range(80)]
     labels = [(number, int(number % 4 > 0)) for number in range(80)]
