@@ -18,13 +18,13 @@ LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bi
 _FORMS = {
     "email": (
         "{word}@{word}.{word}",
-        "{word}.{word}@{word}.{word}",
+        "{word}.{word}@{word}.{domain}",
         "{word}.{number}@{word}#.{word}.{word}",
         "{word}_{word}##@{word}-{word}.{word}",
         "{Word}.{Word}@{word}.{word}",
-        "{word} {at} {word} {dot} {word}",
-        "{word}.{word} [{at}] {word} [{dot}] {word}",
-        "{word}({at}){word}.{word}",
+        "{word} {at} {word} {dot} {domain}",
+        "{word}.{word} [{at}] {word} [{dot}] {domain}",
+        "{word}({at}){word}.{domain}",
     ),
     "ip": (
         *["{octet}.{octet}.{octet}.{octet}"] * 3,
@@ -52,7 +52,13 @@ _FORMS = {
         "{phone}: «0### ######»",
         "{phone} «##########»",
     ),
-    "name": ("{title}. «{Word} {Word}»", "{title} «{Word} {Word}»", "{title}. «{Word}»", "{name}: «{Word} {Word}»"),
+    "name": (
+        "{title}. «{Word} {Word}»",
+        "{title} «{Word} {Word}»",
+        "{title}. «{Word}»",
+        "{name}: «{Word} {Word}»",
+        "name is «{Word} {Word}»",
+    ),
     "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
     "id_number": ("###-##-####", "{identity}: «#########»", "{identity} «X########»", "DE####################"),
 }
@@ -63,8 +69,9 @@ _HARMLESS = (
     *("#.#", "#.#.", "#.", "#.##.#", "{code} #.#", "{code} #.", "{code} ########", "{code} 978-#-###-#####-#", "v#.#"),
     *("${number}.##", "{number}%", "#,###,###", "{number} {word}", "({number})", "{number}-{number}", "# + # = ##"),
     *("{Word} {Word}", "{Word} {Word} {Word}", "{WORD} {WORD}-{WORD} #.#.", "{WORD} {Word}", "{word}#"),
-    *('{word} = "{digest}"', "{digest}", "https://{word}.{word}/{word}", "{word}.{word}", "@{word}", "{word}'{word}"),
+    *('{word} = "{digest}"', "{digest}", "https://{word}.{domain}/{word}", "{word}.{word}", "@{word}", "{word}'{word}"),
     *("{name}", "{street}", "{phone}", "{card}", "{dot}", "{word} {at} {word} {word} {word}", "{word}-{word}"),
+    *("{word} {at} {word} {dot} {word}", "{domain}", "{word}.{domain}", "{year} {year} {year} {year}"),
 )
 
 _CLUTTER = (" |", "!!", "###", "$$$", "%%%", "&&&", "***", " *", ";")

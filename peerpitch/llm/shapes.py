@@ -26,6 +26,8 @@ CUES = {
     "code": ("version", "order", "isbn", "invoice", "page", "section", "serial"),
     "at": ("at",),
     "dot": ("dot",),
+    "domain": ("com", "org", "net", "edu", "gov", "info", "io", "uk"),
+    "year": tuple(map(str, range(1900, 2100))),
 }
 
 # What a character is. A word's characters are flags that add up, and any other is a multiple of _MARK.

@@ -107,6 +107,26 @@ def test_the_model_finds_what_no_pattern_does(spark, tagger):
     assert [row.text for row in redacted.collect()] == list(sentences.values())
 
 
+def test_the_model_tags_nothing_in_harmless_hand_written_prose(tagger):
+    harmless = [
+        "Look at the dot product of the two vectors before you normalise them.",
+        "Harvests were poor in 2015 2016 2017 2018 and again in 2021.",
+        "The train leaves at 10:45 from platform 3, and a return ticket costs $24.50.",
+        "Version 2.14.1 fixes the crash that was reported on 2023-05-17.",
+        "She took the road north, past the old square, and did not call home for a week.",
+        "The name of the rose is a phrase that turns up in many poems.",
+        "Between 1914-1918 the town lost 1,204,000 visitors, or about 37% of its trade.",
+        "See section 4.2 on page 118 for a proof that 3 + 4 = 7.",
+        "Each player draws a card, looks at it, and passes it to the left.",
+        "New York and San Francisco are about 2900 miles apart.",
+        "Add 250 g of flour, 2 eggs and 125 ml of milk, then bake at 180 degrees.",
+        "The net result is posted at example.org every Monday.",
+    ]
+    assert [text for text, spans in zip(harmless, tagger.model_spans(harmless)) if spans] == []
+    ((named,),) = tagger.spans(["Good morning. My name is Jorvan Ulmsted and I teach music."])
+    assert named[:3] == ("name", 25, 39)
+
+
 def test_odd_rows(cramped_spark, tagger):
     long = prose(0, 200_000)
     docs = [(None, None), (1, "a@b.co"), (1, "a@b.co"), (2, f"{long} a@b.co"), *enumerate(AWKWARD_TEXTS[:7])]
