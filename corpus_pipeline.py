@@ -4,9 +4,12 @@ Each stage takes the session, what the stage before it kept, and the input folde
 they were given, extra ones included, and give an empty table for an empty one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from peerpitch.functions.sql import aliased
 from peerpitch.llm.boilerplate import drop_boilerplate
 from peerpitch.llm.language import keep_languages, train_language_model
 from peerpitch.llm.near_dedup import drop_near_duplicates
@@ -19,6 +22,8 @@ from peerpitch.llm.segments import tokenizer_file
 from peerpitch.sources.tables import Tables
 from peerpitch.staging import spill, spread
 
+log = logging.getLogger("peerpitch.corpus_pipeline")
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
@@ -27,7 +32,9 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them or have no letter.
 
-    Each row is judged by its text alone, whatever its own label. Without any label, every text with a letter stays.
+    Each row is judged by its text alone, whatever its own label, so repeated rows stay or go together. A text stays if
+    it scores over 40% of what is usual in its best language, which on a tie is the first by name. Without any label
+    there is no language to hold a text to, and every text with a letter stays.
     """
     model = train_language_model(docs)
     return keep_languages(spread(docs), model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
@@ -56,7 +63,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of every row, with its token ``ids`` and its place in a sequence. An empty text is one end token."""
+    """Each piece of every row, with its token ``ids`` and its place in a sequence. An empty text is one end token.
+
+    Repeated rows and rows without an id are each packed. Pieces of equal length are interchangeable, so a tie between
+    them changes neither the number of sequences nor how full they are.
+    """
     pieces = cut_pieces(spread(docs), TextTokenizer(tokenizer_file(TOKENIZER)), SEQUENCE_TOKENS, END_ID)
     return best_fit(pieces, SEQUENCE_TOKENS)
 
@@ -71,8 +82,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply every stage to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    The log says how many rows each stage took and gave, and how many of those are left with an empty text.
+    """
     docs = spark.read.parquet(Tables(spark, sf_dir).path("documents"))
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+    n_rows = docs.count()
+    for name, stage in STAGES:
+        n_given, result, counts = n_rows, stage(spark, docs, sf_dir), Observation()
+        is_empty = "octet_length(text) = 0" if "text" in result.columns else "false"
+        docs = spill(result.observe(counts, *aliased(n_rows="count(1)", n_empty=f"count_if({is_empty})")))
+        n_rows = counts.get["n_rows"]
+        log.info("%s: %d rows in, %d out, of which %d have an empty text", name, n_given, n_rows, counts.get["n_empty"])
     return docs
