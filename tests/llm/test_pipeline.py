@@ -54,3 +54,11 @@ def test_a_text_that_is_a_third_of_its_source_is_packed_once(spark):
 def test_an_empty_or_unlabelled_table(spark, docs):
     results = through_all_stages(table(spark, docs, DOCUMENTS))
     assert [len(rows) for rows in results.values()] == [len(docs) // 2] * 5
+
+
+def test_the_log_says_what_each_stage_dropped(spark, tmp_path, caplog):
+    docs = [(1, prose(1, 80), "xx"), (2, prose(1, 80), "xx"), (3, "12 34", "xx"), (4, prose(2, 80), "xx")]
+    table(spark, docs, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    with caplog.at_level("INFO", corpus_pipeline.log.name):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert "language_id: 4 rows in, 3 out" in caplog.text and "near_dedup: 3 rows in, 2 out" in caplog.text
