@@ -50,7 +50,7 @@ def sheet_partners(spells: DataFrame, sheet_players: DataFrame) -> DataFrame:
     """The pairs of a spell and a name on the sheet of a fitting team, where each is the other's one best fit."""
     sheet_teams = sheet_players.select(*LEAGUE_SEASON, "sheet_team").distinct()
     clubs = lookup(_fits(spells.select(*CLUB_SEASON).distinct(), "team", sheet_teams, "sheet_team", LEAGUE_SEASON))
-    seeking = spells.select(*SPELL, "player").join(clubs, CLUB_SEASON)
+    seeking = spells.select(*SPELL, "player").join(clubs.drop("is_equal"), CLUB_SEASON)
     names = sheet_players.select(*SHEET_PLAYER)
     fits = materialize(_fits(seeking, "player", names, "sheet_player", sheet_teams.columns))
     by_spell, by_name = _sole_best(fits, SPELL, SHEET_PLAYER), _sole_best(fits, SHEET_PLAYER, SPELL)
