@@ -104,12 +104,15 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, which does not depend on where the span lies."""
-    lengths = ends - starts
-    n_blocks = np.maximum((lengths + 7) >> 3, 1)
-    span, place = numbered(n_blocks)
-    at = starts[span] + 8 * place
-    blocks = eight_bytes_at(data)[at] & _LOW_BYTES[np.minimum(ends[span] - at, 8)]
-    sums = np.add.reduceat(mixed(blocks + (place + 1).astype(np.uint64) * GOLDEN), offsets_of(n_blocks)[:-1])
+    lengths, blocks_at = ends - starts, eight_bytes_at(data)
+    sums = mixed((blocks_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) + GOLDEN)
+    # Most words fit that first block.
+    longer = np.flatnonzero(lengths > 8)
+    n_further = lengths[longer] - 1 >> 3
+    span, place = numbered(n_further)
+    at = starts[longer][span] + 8 * (place + 1)
+    blocks = blocks_at[at] & _LOW_BYTES.take(ends[longer][span] - at, mode="clip")
+    sums[longer] += np.add.reduceat(mixed(blocks + (place + 2).astype(np.uint64) * GOLDEN), offsets_of(n_further)[:-1])
     return mixed(sums + lengths.astype(np.uint64))
 
 

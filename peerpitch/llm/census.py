@@ -106,7 +106,7 @@ def dense_excerpts(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
         found = [pa.RecordBatch.from_pydict(_with_holders(some, totals, rule), schema) for some in slices]
         return pa.Table.from_batches(found, schema)
 
-    n_buckets = bucket_count(excerpts.sparkSession, excerpts.selectExpr("sum(end - start)").first()[0])
+    n_buckets = bucket_count(excerpts)
     counts = rows_from_texts(excerpts, partial(_own_counts, rule=rule, n_buckets=n_buckets), PARCELS)
     replies = counts.groupBy("address").applyInArrow(_totals, PARCELS)
     return excerpts.groupBy("shard").cogroup(replies.groupBy("address")).applyInArrow(sift, _DENSE_EXCERPTS)

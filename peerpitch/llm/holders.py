@@ -20,7 +20,7 @@ from peerpitch.llm.words import Words
 PROBES = "family bigint, probes array<bigint>, until bigint"
 
 # An excerpt takes its sources in turns that grow from a few, up to about this many equal tokens.
-_FIRST_TURN, _MATCHES_PER_TURN = 8, 1 << 16
+_FIRST_TURN, _MATCHES_PER_TURN = 8, 1 << 15
 # Balances are whole numbers of these parts of a token.
 _PARTS = 1000
 
@@ -32,6 +32,15 @@ def _words_left(starts: np.ndarray, known: list[dict] | None) -> np.ndarray:
     return np.flatnonzero(is_left)
 
 
+def _sure_gaps(places: np.ndarray, is_single: np.ndarray) -> np.ndarray:
+    """How many source tokens lie between each match and the one before, where no match in any order can fill them."""
+    gaps, ordered = np.zeros(len(places), np.int64), np.sort(places)
+    after = 1 + np.flatnonzero((np.diff(places) > 1) & is_single[1:] & is_single[:-1])
+    after = after[ordered[np.searchsorted(ordered, places[after]) - 1] == places[after - 1]]
+    gaps[after] = places[after] - places[after - 1] - 1
+    return gaps
+
+
 class _Index:
     """Where each of some sources has each of the ``wanted`` tokens. Fewer than ``n_needed`` equal ones are no match.
 
@@ -59,27 +68,22 @@ class _Index:
     def matches(self, tokens: np.ndarray, n_sources: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Which of the first ``n_sources`` have the token at which place, and how many they skip before it at least."""
         _, distinct, own_count = np.unique(tokens, return_inverse=True, return_counts=True)
-        first = 0
+        own_count, first = own_count[distinct], 0
         while first < n_sources:
             stop = min(first + min(3 * first + _FIRST_TURN, 1 + _MATCHES_PER_TURN // len(tokens)), n_sources)
             low, high, last = self._entries(tokens, first, stop, n_sources)
-            if (last - low).sum() <= _FIRST_TURN * len(tokens):
-                high, stop = last, n_sources
+            high, first = (last, n_sources) if (last - low).sum() <= _FIRST_TURN * len(tokens) else (high, stop)
             own, nth = numbered(high - low)
             entries = low[own] + nth
+            source, count, n_own = self._source[entries], self._count[entries], own_count[own]
             # A token that the excerpt has more often than a source counts only as often as the source has it.
-            source, weights = self._source[entries], np.minimum(self._count[entries] / own_count[distinct[own]], 1)
-            order, first = np.flatnonzero(np.bincount(source, weights).round()[source] >= self._n_needed), stop
-            if not len(order):
-                continue
-            order = order[np.argsort(source[order], kind="stable")]
-            source, place, is_single = source[order], self._place[entries[order]], self._count[entries[order]] == 1
-            # Where a source has the tokens in another order, any of them may fill a gap.
-            goes_back = ~run_starts(source[is_single]) & (np.diff(place[is_single], prepend=0) <= 0)
-            is_sure = is_single & np.roll(is_single, 1) & ~np.isin(source, source[is_single][goes_back])
-            gaps = np.where(is_sure, np.diff(place, prepend=0) - 1, 0)
-            gaps[run_starts(source)] = -1
-            yield source, own[order], gaps
+            has_enough = np.bincount(source, np.minimum(count / n_own, 1)).round() >= self._n_needed
+            if has_enough.any():
+                order = np.argsort(source, kind="stable")
+                order = order[has_enough.take(source[order])]
+                gaps = _sure_gaps(self._place[entries[order]], (count * n_own == 1)[order])
+                gaps[run_starts(source[order])] = -1
+                yield source[order], own[order], gaps
 
     def places_held(self, tokens: np.ndarray, n_sources: int) -> np.ndarray:
         """The places of the tokens that any of the first ``n_sources`` has."""
@@ -172,11 +176,12 @@ class HolderSearch:
         breaks = (source_gaps < 0) | (gaps < 0) | (gaps > rule.max_gap)
         chain, beyond, cost = np.cumsum(breaks), int(places.max()) + rule.min_words, int(rule.threshold * _PARTS)
         balance = np.cumsum(np.where(breaks, -2 * beyond * _PARTS, _PARTS - cost * (1 + gaps + source_gaps)))
-        firsts = np.arange(places.max() + 1)
-        next_left = np.append(left, beyond)[np.searchsorted(left, firsts)]
-        lasts = np.clip(next_left, firsts + rule.min_words - 1, beyond) - rule.shingle_words + 1
-        nearest_end = np.searchsorted(chain * beyond + places, chain * beyond + lasts[places])
+        # A stretch only gains by beginning where its first run of equal tokens does.
+        firsts = np.flatnonzero(gaps | source_gaps)
+        next_left = np.append(left, beyond)[np.searchsorted(left, places[firsts])]
+        lasts = np.clip(next_left, places[firsts] + rule.min_words - 1, beyond) - rule.shingle_words + 1
+        nearest_end = np.searchsorted(chain * beyond + places, chain[firsts] * beyond + lasts)
         most_ahead = np.append(np.maximum.accumulate(balance[::-1])[::-1], np.iinfo(np.int64).min)
         is_promising = np.zeros(chain[-1] + 1, bool)
-        is_promising[chain[most_ahead[nearest_end] >= balance - (_PARTS - cost)]] = True
+        is_promising[chain[firsts[most_ahead[nearest_end] >= balance[firsts] - (_PARTS - cost)]]] = True
         return is_promising[chain]

@@ -4,9 +4,11 @@ Spark's cost is mostly by the row. So the records that a slice sends to one ``ad
 travel together as a *parcel*, and are grouped by that address.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from peerpitch.llm.arrays import run_starts
 from peerpitch.llm.frames import Columns
@@ -14,29 +16,29 @@ from peerpitch.staging import full_width
 
 PARCELS = "address bigint, records binary"
 
-# A bucket takes the records of about this much text, so what a task holds at once does not grow with the corpus.
-_BUCKET_TEXT_BYTES = 4 << 20
-_BUCKETS_PER_TASK = 3
+_BUCKETS_PER_PARTITION = 6
 
 
-def bucket_count(spark: SparkSession, n_text_bytes: int | None) -> int:
-    return max(_BUCKETS_PER_TASK * full_width(spark), (n_text_bytes or 0) // _BUCKET_TEXT_BYTES)
+def bucket_count(senders: DataFrame) -> int:
+    """A bucket takes a fraction of what one partition sends, so what a task holds does not grow with the corpus."""
+    return _BUCKETS_PER_PARTITION * max(senders.rdd.getNumPartitions(), full_width(senders.sparkSession) // 2, 1)
 
 
 def parcels(addresses: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> Columns:
     """One parcel for each distinct address. It lists all first bytes, then all second ones, which compresses well."""
-    order, records = np.argsort(addresses), np.empty(len(addresses), layout)
-    for name in layout.names:
-        records[name] = fields[name][order]
-    firsts = np.flatnonzero(run_starts(addresses[order]))
-    parts = np.split(records.view(np.uint8).reshape(-1, layout.itemsize), firsts)[1:]
-    packed = pa.array([part.T.tobytes() for part in parts], pa.binary())
-    return {"address": addresses[order[firsts]].astype(np.int64), "records": packed}
+    order, planes = np.argsort(addresses), np.empty((layout.itemsize, len(addresses)), np.uint8)
+    for name, (kind, offset) in layout.fields.items():
+        values = fields[name].take(order).astype(kind, copy=False)
+        planes[offset : offset + kind.itemsize] = values.view(np.uint8).reshape(-1, kind.itemsize).T
+    firsts = np.flatnonzero(run_starts(addresses.take(order)))
+    # NumPy turns a slice into bytes one element at a time unless it is made contiguous first.
+    packed = [planes[:, first:stop].copy().tobytes() for first, stop in pairwise([*firsts.tolist(), len(order)])]
+    return {"address": addresses[order[firsts]].astype(np.int64), "records": pa.array(packed, pa.binary())}
 
 
 def unpacked(packed: list[bytes], layout: np.dtype, by: str) -> dict[str, np.ndarray]:
     """The fields of the records in some parcels, in the order of the field ``by``."""
-    parts = (np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1).T.tobytes() for parcel in packed)
-    records = np.frombuffer(b"".join(parts), layout)
-    order = np.argsort(records[by])
-    return {name: records[name].take(order) for name in layout.names}
+    parts = [np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1) for parcel in packed or [b""]]
+    records = np.concatenate(parts, axis=1).T.copy().view(layout).ravel()
+    order = np.argsort(records[by].copy())
+    return {name: records[name].copy().take(order) for name in layout.names}

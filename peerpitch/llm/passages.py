@@ -50,7 +50,7 @@ _BLOCK = ["family", "block"]
 
 def _recurring_compact_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows whose signature occurs more than once."""
-    n_buckets = bucket_count(docs.sparkSession, docs.selectExpr("sum(octet_length(text))").first()[0])
+    n_buckets = bucket_count(docs)
     windows = rows_from_texts(docs, lambda batch: window_parcels(rule.compact_windows(batch), n_buckets), PARCELS)
     return spill(windows.groupBy("address").applyInArrow(recurring_windows, WINDOWS))
 

@@ -9,6 +9,7 @@ text of n words has about 2n / t nodes wide enough for t words (Peng, Wang and D
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import accumulate, pairwise
 from math import ceil
 from typing import NamedTuple
@@ -282,7 +283,7 @@ class PassageRule:
     def _similar_stretches(
         self, runs: list[_Match], own: list[int], source: list[int]
     ) -> Iterator[tuple[_Match, float]]:
-        """From each run on, the longest stretch of runs that is long and similar enough, confirmed on its two sets.
+        """Few stretches of runs that cover all which are long and similar enough, each confirmed on its two sets.
 
         With m equal tokens in lengths a and b, m / (a + b - m) reaches the threshold t where (1 + t) m - t (a + b) is
         not negative. That is a difference of running balances, so the farthest end takes a binary search.
@@ -294,15 +295,20 @@ class PassageRule:
         n_equal = [0, *accumulate(run.end - run.start for run in runs)]
         deficits = [-balance(n, run.end, run.source_end) for n, run in zip(n_equal[1:], runs)]
         least_ahead = list(accumulate(reversed(deficits), min))[::-1]
-        at = 0
-        while at < len(runs):
-            first = runs[at]
-            farthest = bisect_right(least_ahead, -balance(n_equal[at], first.start, first.source_start)) - 1
-            for last in (max(farthest, at), at):
-                match = first._replace(end=runs[last].end, source_end=runs[last].source_end)
-                is_long = match.end - match.start >= self.min_tokens
-                if is_long and (similarity := match.similarity(own, source)) >= self.threshold:
-                    yield match, similarity
-                    at = last
-                    break
-            at += 1
+        stretches = []
+        for at, first in enumerate(runs):
+            last = runs[max(bisect_right(least_ahead, -balance(n_equal[at], first.start, first.source_start)) - 1, at)]
+            longest = _Match(first.start, last.end, first.source_start, last.source_end)
+            stretches += (match for match in (longest, first) if match.end - match.start >= self.min_tokens)
+
+        # Of the stretches that begin within what is covered, or else of the next ones, take the one that goes farthest.
+        reached, at, begun = 0, 0, []
+        while at < len(stretches) or begun:
+            limit = reached if begun else max(reached, stretches[at].start)
+            while at < len(stretches) and stretches[at].start <= limit:
+                heappush(begun, (-stretches[at].end, stretches[at]))
+                at += 1
+            _, match = heappop(begun)
+            if match.end > reached and (similarity := match.similarity(own, source)) >= self.threshold:
+                reached = match.end
+                yield match, similarity
