@@ -101,6 +101,7 @@ def rows_from_documents(rows: DataFrame, function: Callable[[pa.RecordBatch], Co
             waiting.append(batch[n_whole:])
         if waiting:
             yield pa.RecordBatch.from_pydict(function(pa.concat_batches(waiting)), schema)
+        _end_task(None)
 
     return rows.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(apply, returns)
 
