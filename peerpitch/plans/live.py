@@ -39,7 +39,7 @@ def stream_percentile_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The forwards' percentiles, with each pool ranked again as its events arrive."""
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
     players.follow_percentiles(_event_feed(tables), tables.position_map, tables.metrics, warehouse).awaitTermination()
-    return warehouse.table(players.PERCENTILES_TABLE).read()
+    return warehouse.read(players.PERCENTILES_TABLE)
 
 
 def stream_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
