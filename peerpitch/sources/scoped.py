@@ -12,7 +12,11 @@ from pyspark.sql.types import StructType
 from peerpitch.keys import SCOPE
 from peerpitch.sources.runs import RunFolders
 from peerpitch.sources.stored import write_parquet
-from peerpitch.staging import full_width
+from peerpitch.staging import full_width, run_together
+
+
+def _scope_folders(stored: DataFrame) -> list[str]:
+    return sorted({"/".join(file.split("/")[-1 - len(SCOPE) : -1]) for file in stored.inputFiles()})
 
 
 class ScopedTable(RunFolders):
@@ -37,15 +41,19 @@ class ScopedTable(RunFolders):
     def replace(self, rows: DataFrame, scopes: DataFrame, progress: int | None = None) -> None:
         """In one step, make ``rows`` all that ``scopes`` hold, and leave the other scopes as they are.
 
-        A scope without rows is stored as one row without a key, so that it has a folder too. ``progress`` says how far
-        the source of the rows has been applied.
+        Every row must lie in one of ``scopes``. A scope without rows is stored as one row without a key, so that it has
+        a folder too. ``progress`` says how far the source of the rows has been applied.
         """
         note = self._last_note() if self.exists() else {"runs": {}, "progress": -1}
-        emptied = scopes.select(*SCOPE).distinct().join(rows.select(*SCOPE).distinct(), SCOPE, "left_anti")
-        padded, run = rows.unionByName(emptied, allowMissingColumns=True), self._next_run()
-        write_parquet(padded.repartitionByRange(full_width(self.spark), *SCOPE, self._key), self._folder(run), SCOPE)
-        files = self._scan(rows.schema, [self._folder(run)]).inputFiles()
-        written = {"/".join(file.split("/")[-1 - len(SCOPE) : -1]): run for file in files}
+        scopes, run = scopes.select(*SCOPE).distinct(), self._next_run()
+        folder, ranged = self._folder(run), rows.repartitionByRange(full_width(self.spark), *SCOPE, self._key)
+        n_scopes, _ = run_together(self.spark, scopes.count, lambda: write_parquet(ranged, folder, SCOPE))
+        stored = self._scan(rows.schema, [folder]).drop("run")
+        if len(_scope_folders(stored)) < n_scopes:
+            emptied = scopes.join(stored.select(*SCOPE).distinct(), SCOPE, "left_anti")
+            stored.limit(0).unionByName(emptied, allowMissingColumns=True).write.parquet(folder, "append", SCOPE)
+            stored = self._scan(rows.schema, [folder])
+        written = dict.fromkeys(_scope_folders(stored), run)
         progress = note["progress"] if progress is None else progress
         self._finish(run, {"schema": rows.schema.jsonValue(), "runs": note["runs"] | written, "progress": progress})
 
