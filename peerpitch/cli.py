@@ -20,6 +20,7 @@ from peerpitch.jobs import (
     lineups,
     providers,
     refresh,
+    repair,
     star,
     train,
 )
@@ -120,6 +121,16 @@ class Commands:
         """Store the whole cache and every listed match that loads, and show the match ledger."""
         return ingest.store_everything(self.tables, self.warehouse)
 
+    @command("--warehouse", "--scope")
+    def audit(self) -> DataFrame:
+        """Count the stored events against the match ledger, and list the matches that differ."""
+        return repair.audit_store(self.warehouse, self.arguments.scope).where("state <> 'intact'")
+
+    @command(*_FOLDERS, "--scope")
+    def repair(self) -> DataFrame:
+        """Restore the stored matches whose rows were lost or doubled, from their files or the cache."""
+        return repair.repair_store(self.tables, self.warehouse, self.arguments.scope)
+
     @command(*_FOLDERS)
     def lineups(self) -> DataFrame:
         """Save the starting line-ups, and check the minutes inferred from events against them."""

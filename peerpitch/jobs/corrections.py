@@ -40,6 +40,11 @@ def _newest_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def each_event_once(elements: DataFrame) -> DataFrame:
+    """The parsed rows that a correction stores: the first copy of each event that has an ``event_seq``."""
+    return first_rows(elements.where("event_seq IS NOT NULL"), EVENT, ["element_no"], 1, "copy_no").drop("copy_no")
+
+
 def _compare(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Count each match's changes. It ``is_merged`` if its stored rows are already those of this very delivery."""
     before = stored.groupBy(*EVENT, *aliased(before=_COMPARED, stored_at="received_at")).count()
@@ -67,8 +72,7 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     offered = warehouse.events.ledger().select("match_id", *SCOPE).join(files.select("match_id", "file_id"), "match_id")
     parsed = spill(parse_deliveries(spread(files).join(lookup(offered.drop("match_id")), "file_id")))
     newest = _newest_files(parsed)
-    elements = parsed.join(newest, "file_id", "left_semi").where("event_seq IS NOT NULL")
-    delivered = materialize(first_rows(elements, EVENT, ["element_no"], 1, "copy_no"))
+    delivered = materialize(each_event_once(parsed.join(newest, "file_id", "left_semi")))
     stored = within(warehouse.events.read(), scopes_of(newest)).join(newest, "match_id", "left_semi")
     changes, counts = materialize_measuring(
         _compare(stored, as_stored_events(delivered)), n_due="count_if(NOT is_merged)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerpitch.jobs import corrections, ingest, lineups, providers
+from peerpitch.jobs import corrections, ingest, lineups, providers, repair
 from peerpitch.keys import SCOPE
 from peerpitch.operators import quality
 from peerpitch.operators.load_columns import extra_column_usage
@@ -41,6 +41,13 @@ def stored_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
     return extra_column_usage(events, warehouse.events.extra_types(), SCOPE)
 
 
+def stored_events_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the event cache, and set each match's rows as they are read back beside what the ledger records."""
+    warehouse = Warehouse.scratch(spark)
+    corrections.adopt_cache(Tables(spark, folder).match_events, warehouse)
+    return repair.audit_store(warehouse)
+
+
 def lineup_minutes_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's role and minutes by the starting line-ups, beside the minutes that the events alone give."""
     return lineups.audit_lineups(Tables(spark, folder).match_files, Warehouse.scratch(spark))

@@ -77,3 +77,8 @@ FROM match_list m"""
 EXAMPLE_EVENTS = """
 SELECT row_number() OVER (PARTITION BY type ORDER BY match_id, event_seq)::INT AS example_no, *
 FROM (SELECT DISTINCT * FROM match_events) QUALIFY example_no <= 5"""
+
+STORED_EVENTS_AUDIT = """
+SELECT match_id, competition_id, season_id, count(*) AS n_events, count(*) AS n_found, 'intact' AS state
+FROM match_events GROUP BY match_id, competition_id, season_id
+"""
