@@ -1,4 +1,4 @@
-"""Check the event table against its ledger, and restore the matches whose files were lost or doubled.
+"""Check the event table against its ledger, and restore the matches whose files were lost, corrupted or doubled.
 
 Other jobs take the ledger's word for what is stored, which makes them cheap. A file that goes missing afterwards would
 therefore shrink a season unnoticed, and no ingest would load its matches again.
@@ -14,7 +14,7 @@ from peerpitch.operators.events import events_per_match
 from peerpitch.operators.filters import Scopes, fetch, only, scopes_of, within
 from peerpitch.operators.load_columns import without_keys
 from peerpitch.sources.deliveries import as_stored_events, parse_deliveries
-from peerpitch.sources.event_store import COLUMN_LISTS
+from peerpitch.sources.event_store import COLUMN_LISTS, EventStore
 from peerpitch.sources.schemas import in_stored_layout
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse, in_scope_order
@@ -29,7 +29,7 @@ _STATE = """CASE WHEN n_events IS NULL THEN 'unrecorded' WHEN n_found = n_events
 
 
 def _compared(warehouse: Warehouse, scopes: Scopes) -> DataFrame:
-    found = events_per_match(within(warehouse.events.read(), scopes)).withColumnRenamed("n_events", "n_found")
+    found = events_per_match(within(warehouse.events.salvage(), scopes)).withColumnRenamed("n_events", "n_found")
     entries = within(warehouse.events.ledger(), scopes).join(found, _MATCH, "full")
     return entries.fillna(0, ["n_found"]).selectExpr("*", f"{_STATE} AS state")
 
@@ -38,7 +38,7 @@ def audit_store(warehouse: Warehouse, scopes: Scopes = None) -> DataFrame:
     """One row per match, with the ledger's ``n_events`` and the ``n_found`` by one scan of the stored match ids.
 
     Its ``state`` is ``intact``, ``lost``, ``partial``, ``surplus`` or, if the ledger lacks the match, ``unrecorded``.
-    A file that cannot be read at all fails the scan, and the error names it.
+    The rows of a file that cannot be opened, or of a load whose folder is gone, count as not found.
     """
     return _compared(warehouse, scopes).select(*_REPORTED)
 
@@ -54,18 +54,13 @@ def _from_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     return as_stored_events(without_keys(parsed.join(whole, "match_id", "left_semi").unionByName(corrected), entries))
 
 
-def repair_store(tables: Tables, warehouse: Warehouse, scopes: Scopes = None) -> DataFrame:
-    """Store each damaged match anew from where it first came, be that its file or the cache, in one commit.
-
-    Returns the rows of :func:`audit_store` that were not intact, and whether each is now ``restored``. A match stays as
-    it is if the ledger lacks it, or if its source is gone or no longer gives the recorded number of events. Restored
-    matches count as changed, so the next weekly run or upsert takes them in again. An intact table is not written to.
-    """
+def _restore(tables: Tables, warehouse: Warehouse, scopes: Scopes) -> DataFrame:
+    """Store the damaged matches anew in one commit, and return their earlier entries with ``restored``."""
     damaged, counts = materialize_measuring(
         _compared(warehouse, scopes).where("state <> 'intact'"), n_matches="count(1)", n_files="count(file_id)"
     )
     if not counts["n_matches"]:
-        return damaged.selectExpr(*_REPORTED, "false AS restored")
+        return damaged.selectExpr("*", "false AS restored")
 
     cached = damaged.where("file_id IS NULL AND n_events IS NOT NULL")
     cache = within(in_stored_layout(tables.match_events_or_empty), scopes_of(cached))
@@ -79,4 +74,29 @@ def repair_store(tables: Tables, warehouse: Warehouse, scopes: Scopes = None) ->
         entries = outcome.where("restored").select(*_MATCH, "file_id", *COLUMN_LISTS)
         warehouse.events.replace(in_scope_order(only(events, entries.select("match_id"), present=outcome)), entries)
     log.warning("%d stored matches were damaged, and %d of them are restored", counts["n_matches"], done["n"])
+    return outcome
+
+
+def _write_off(unrestored: DataFrame, store: EventStore, scopes: Scopes) -> None:
+    """Give up only what no match can still need, so that a passing fault of the storage costs no event."""
+    spare = within(store.unreadable_files(), scopes).join(unrestored, ["run", *SCOPE], "left_anti")
+    places = sorted(row.place for row in spare.select("place").collect())
+    loads = [run for run in store.vanished_loads() if store.ledger().where(f"run = {run} AND n_events > 0").isEmpty()]
+    if loads or places:
+        store.write_off(loads, places)
+        log.warning("%d vanished loads and %d unreadable files are no longer read", len(loads), len(places))
+
+
+def repair_store(tables: Tables, warehouse: Warehouse, scopes: Scopes = None) -> DataFrame:
+    """Store each damaged match anew from where it first came, be that its file or the cache.
+
+    Returns the rows of :func:`audit_store` that were not intact, and whether each is now ``restored``. A match stays as
+    it is if the ledger lacks it, or if its source is gone or no longer gives the recorded number of events. Restored
+    matches count as changed, so the next weekly run or upsert takes them in again. An intact table is not written to.
+
+    A corrupt file or a vanished load is written off once every match that it may have held is restored. Until then
+    reading the table keeps failing on it, rather than giving a season with matches missing.
+    """
+    outcome = _restore(tables, warehouse, scopes)
+    _write_off(outcome.where("NOT restored"), warehouse.events, scopes)
     return outcome.select(*_REPORTED, "restored")

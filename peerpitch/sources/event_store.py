@@ -8,12 +8,15 @@ Events and ledger come into force together, so they agree however a job is stopp
 a season is and which seasons have changed are all read from the ledger, which is hundreds of times smaller.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from peerpitch.errors import RoundTripError
 from peerpitch.functions.sql import aliased, literal, literals, quoted
 from peerpitch.keys import SCOPE
+from peerpitch.sources.paths import SharedPath
 from peerpitch.sources.runs import RunFolders
 from peerpitch.sources.schemas import EXTRAS, STORED_COLUMNS, STORED_EVENTS
 from peerpitch.sources.stored import write_parquet
@@ -23,7 +26,12 @@ COLUMN_LISTS = ("extra_columns", "extra_types", "dropped_columns")
 _LEDGER = """match_id bigint, competition_id bigint, season_id bigint, file_id bigint, n_events bigint,
     extra_columns array<string>, extra_types array<string>, dropped_columns array<string>, replaced_run bigint"""
 
-_NO_LOADS = {"loads": [], "corrections": []}
+_NO_LOADS = {"loads": [], "corrections": [], "lost_loads": [], "lost_files": []}
+
+# What Spark's ``binaryFile`` source gives, and a file's place under ``rows``: its load, its scope and its name.
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_SCOPE_COLUMNS = "competition_id bigint, season_id bigint"
+_PLACE = f"substring_index(_metadata.file_path, '/', -{len(SCOPE) + 2})"
 
 # Over the types that several loads gave one column: the narrowest that holds the values of all.
 _WIDEST_TYPE = """CASE WHEN min(data_type) = max(data_type) THEN min(data_type)
@@ -32,6 +40,10 @@ _WIDEST_TYPE = """CASE WHEN min(data_type) = max(data_type) THEN min(data_type)
     WHEN bool_and(startswith(data_type, 'array')) THEN 'array<string>' ELSE 'string' END"""
 
 
+def _loads_with_events(note: dict) -> list[int]:
+    return [run for run in note["loads"] if run not in note["lost_loads"]]
+
+
 class EventStore(RunFolders):
     """Whole matches of flat events, in one folder per load and scope.
 
@@ -42,11 +54,40 @@ class EventStore(RunFolders):
     def ledger(self, after: int = -1) -> DataFrame:
         """One row per stored match, or per match stored since version ``after``, with its ``n_events`` and ``run``."""
         note = self._last_note() if self.exists() else _NO_LOADS
-        return self._current("ledger", _LEDGER, note, after).drop("replaced_run")
+        entries = self._loads("ledger", _LEDGER, [run for run in note["loads"] if run > after])
+        return self._current(entries, note, after).drop("replaced_run")
 
     def read(self, after: int = -1) -> DataFrame:
         """The events, or those stored since version ``after``. A filter on the scope prunes folders."""
-        return self._current("rows", STORED_EVENTS, self._last_note(), after).selectExpr(*STORED_COLUMNS)
+        note = self._last_note()
+        events = self._events(note, [run for run in _loads_with_events(note) if run > after])
+        return self._current(events, note, after).selectExpr(*STORED_COLUMNS)
+
+    def salvage(self) -> DataFrame:
+        """The events that can still be read. :meth:`read` fails on a corrupt file or a vanished load; this does not."""
+        note = self._last_note()
+        events = self._events(note, self._loads_in_place(note), ignoreCorruptFiles=True)
+        return self._current(events, note).selectExpr(*STORED_COLUMNS)
+
+    def vanished_loads(self) -> list[int]:
+        """The loads whose folder of events is gone."""
+        note = self._last_note()
+        return sorted({*_loads_with_events(note)} - {*self._loads_in_place(note)})
+
+    def unreadable_files(self) -> DataFrame:
+        """The ``run``, scope and ``place`` of each file that yields no row. No load writes an empty file."""
+        note, located = self._last_note(), ["run", *SCOPE, f"{_PLACE} AS place"]
+        if not (runs := self._loads_in_place(note)):
+            return self._loads("rows", f"{_SCOPE_COLUMNS}, place string", [])
+        listed = self._events(note, runs, f"{_LISTING}, {_SCOPE_COLUMNS}", format="binaryFile").selectExpr(*located)
+        opened = self._events(note, runs, ignoreCorruptFiles=True).selectExpr(*located).distinct()
+        return listed.join(opened, listed.columns, "left_anti")
+
+    def write_off(self, loads: Sequence[int], places: Sequence[str]) -> None:
+        """Have every later read pass over these vanished loads and unreadable files. The files stay where they are."""
+        note = self._last_note()
+        lost = {"lost_loads": [*note["lost_loads"], *loads], "lost_files": [*note["lost_files"], *places]}
+        self._finish(self._next_run(), note | lost)
 
     def extra_types(self) -> DataFrame:
         """From the ledger, each extra ``column_name`` with the ``data_type`` that holds all its stored values."""
@@ -76,15 +117,24 @@ class EventStore(RunFolders):
         if len(self._last_note()["loads"]) > 1:
             self._write(self.read().hint("rebalance", *SCOPE), self.ledger().drop("run"), _NO_LOADS)
 
-    def _loads(self, part: str, columns: str, runs: list[int]) -> DataFrame:
+    def _last_note(self) -> dict:
+        return _NO_LOADS | super()._last_note()
+
+    def _loads_in_place(self, note: dict) -> list[int]:
+        return [run for run in _loads_with_events(note) if SharedPath(self.spark, self._folder(run)).exists()]
+
+    def _loads(self, part: str, columns: str, runs: list[int], **options: str | bool) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], f"{columns}, run bigint").limit(0)
-        return self._scan(StructType.fromDDL(columns), (self._folder(run, part) for run in runs), part)
+        return self._scan(StructType.fromDDL(columns), (self._folder(run, part) for run in runs), part, **options)
+
+    def _events(self, note: dict, runs: list[int], columns: str = STORED_EVENTS, **options: str | bool) -> DataFrame:
+        """Spark applies a filter on file paths as it lists them, so a file that is written off is never opened."""
+        rows = self._loads("rows", columns, runs, **options)
+        return rows.where(f"{_PLACE} NOT IN ({literals(note['lost_files'])})") if runs and note["lost_files"] else rows
 
-    def _current(self, part: str, columns: str, note: dict, after: int) -> DataFrame:
-        loads, corrections = ([run for run in note[kind] if run > after] for kind in ("loads", "corrections"))
-        rows = self._loads(part, columns, loads)
-        if not corrections:
+    def _current(self, rows: DataFrame, note: dict, after: int = -1) -> DataFrame:
+        if not (corrections := [run for run in note["corrections"] if run > after]):
             return rows
         replaced = self._loads("ledger", _LEDGER, corrections).selectExpr("match_id", "replaced_run AS run")
         return rows.join(lookup(replaced), ["match_id", "run"], "left_anti").select(*rows.columns)
@@ -112,4 +162,5 @@ class EventStore(RunFolders):
         n_written, n_listed = written.get["n_rows"], listed.get["n_rows"]
         if n_listed != n_written:
             raise RoundTripError(f"{self._folder(run)} holds {n_listed} listed rows after {n_written} were written")
-        self._finish(run, {"loads": [*note["loads"], run], "corrections": note["corrections"] + [run] * is_correction})
+        corrections = note["corrections"] + [run] * is_correction
+        self._finish(run, note | {"loads": [*note["loads"], run], "corrections": corrections})

@@ -31,8 +31,9 @@ class RunFolders:
         return json.loads(self._note_file(version).read_text())
 
     def _next_run(self) -> int:
+        """A stopped run has a folder but no note, and a finished one may have lost its folder."""
         last_begun = SharedPath(self.spark, f"{self.path}/rows/run=*").last_match()
-        return int(last_begun.removeprefix("run=")) + 1 if last_begun else 0
+        return max(int(last_begun.removeprefix("run=")) if last_begun else -1, self.version()) + 1
 
     def _finish(self, run: int, note: dict) -> None:
         self._note_file(run).create_text(json.dumps(note))
@@ -43,7 +44,7 @@ class RunFolders:
     def _folder(self, run: int, part: str = "rows") -> str:
         return f"{self.path}/{part}/run={run:010d}"
 
-    def _scan(self, schema: StructType, folders: Iterable[str], part: str = "rows") -> DataFrame:
-        """The rows in some folders, each with the number of its ``run``."""
-        reader = self.spark.read.schema(StructType(list(schema)).add("run", "long"))
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
+    def _scan(self, schema: StructType, folders: Iterable[str], part: str = "rows", **options: str | bool) -> DataFrame:
+        """The rows in some folders, each with the number of its ``run``. ``options`` go to Spark's reader."""
+        reader = self.spark.read.format("parquet").schema(StructType(list(schema)).add("run", "long"))
+        return reader.load(list(folders), basePath=f"{self.path}/{part}", **options)
