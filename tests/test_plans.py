@@ -80,3 +80,8 @@ def test_bodies_are_parsed_once(tables):
     for rows in (deliveries.parse_deliveries(tables.match_files), site_review.report_lines(tables.published_files)):
         assert plan_of(rows).count('{"_values":') == 1
     assert plan_of(stat_tables.current_sheets(parse_sheets(tables.stat_files))).count("split(body") == 1
+
+
+def test_the_delivery_parser_has_no_method_too_long_for_the_jvm_to_compile(tables, capsys):
+    deliveries.parse_deliveries(tables.match_files).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -1,5 +1,6 @@
 """Intermediate results live on shared storage, and never on an executor."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,6 +42,19 @@ def test_staged_rows_are_files_in_the_shared_folder_and_not_cached_blocks(spark,
     assert sorted(staged.collect()) == sorted(staged.where("drawn IS NOT NULL").collect())
 
 
+@pytest.mark.parametrize("own, narrowed", [(None, "16777216"), ("1g", "16777216"), ("2m", "2m")])
+def test_scans_stay_narrow_until_the_last_of_overlapping_steps_ends(spark, own, narrowed):
+    session, key = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if own:
+        session.conf.set(key, own)
+    with ExitStack() as first:
+        first.enter_context(staging.narrow_scans(session))
+        with staging.narrow_scans(session):
+            first.close()
+            assert session.conf.get(key) == narrowed
+    assert session.conf.get(key, None) == own
+
+
 def test_steps_run_together_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

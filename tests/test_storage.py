@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from peerpitch.errors import MissingTableError, RoundTripError, UnwritableColumnError
 from peerpitch.sources.paths import SharedPath
+from peerpitch.sources.scoped import ScopedTable
 from peerpitch.sources.site import Site
 from peerpitch.sources.stored import StoredTable
 from peerpitch.sources.tables import Tables
@@ -97,6 +98,16 @@ def test_rows_lost_on_the_way_to_storage_are_not_committed(spark, table, tmp_pat
     assert not table.exists()
 
 
+def test_the_folders_of_a_scoped_table_are_listed_once_for_each_version(spark, tmp_path, monkeypatch):
+    reader, writer = (ScopedTable(spark, str(tmp_path), "key") for _ in range(2))
+    for key in (1, 2):
+        rows = frame(spark, [(7, 8, key)], "competition_id bigint, season_id bigint, key bigint")
+        writer.replace(rows, rows)
+        assert contents(reader.read()) == [(7, 8, key)]
+    stop_at(monkeypatch, DataFrameReader, "load")
+    assert (contents(reader.read()), contents(reader.scopes())) == ([(7, 8, 2)], [(7, 8)])
+
+
 def test_events_are_shuffled_for_a_write_only_if_their_scopes_are_scattered(spark):
     together, scattered = (
         spark.range(0, 1600, 1, 16).selectExpr(f"{scope} AS competition_id", "1 AS season_id")
