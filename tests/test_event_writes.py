@@ -56,6 +56,13 @@ def test_a_split_with_too_many_rows_is_divided_for_the_write(spark, scope):
     assert max(Counter(row.task for row in rows).values()) <= 2000
 
 
+def test_corrections_are_merged_into_a_cache_that_was_copied_in_small_tasks(tables, warehouse, tmp_path):
+    corrections.adopt_cache(tables.match_events, warehouse)
+    report = corrections.merge_corrections(tables.match_files, warehouse)
+    assert by(report, "match_id", "n_deleted", "n_events") == {1: (N_EVENTS - 1, 1)}
+    assert most_rows_of_a_task(tmp_path) == N_EVENTS
+
+
 def test_a_cache_that_was_copied_in_small_tasks_is_intact(tables, warehouse, tmp_path, match_ids):
     corrections.adopt_cache(tables.match_events, warehouse)
     report = repair.audit_store(warehouse)
