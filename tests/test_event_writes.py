@@ -63,6 +63,12 @@ def test_corrections_are_merged_into_a_cache_that_was_copied_in_small_tasks(tabl
     assert most_rows_of_a_task(tmp_path) == N_EVENTS
 
 
+def test_an_ingest_copies_the_listed_matches_in_small_tasks(tables, warehouse, tmp_path, match_ids):
+    report = ingest.ingest(tables, warehouse)
+    assert by(report, "match_id", "n_events") == {0: 1} | dict.fromkeys(match_ids[:-1], N_EVENTS)
+    assert most_rows_of_a_task(tmp_path) == N_EVENTS
+
+
 def test_a_cache_that_was_copied_in_small_tasks_is_intact(tables, warehouse, tmp_path, match_ids):
     corrections.adopt_cache(tables.match_events, warehouse)
     report = repair.audit_store(warehouse)
