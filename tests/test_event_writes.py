@@ -74,3 +74,9 @@ def test_a_cache_that_was_copied_in_small_tasks_is_intact(tables, warehouse, tmp
     report = repair.audit_store(warehouse)
     assert by(report, "match_id", "n_found", "state") == dict.fromkeys(match_ids, (N_EVENTS, "intact"))
     assert most_rows_of_a_task(tmp_path) == N_EVENTS
+
+
+def test_the_ledger_lists_a_whole_cache_that_was_copied_in_small_tasks(tables, warehouse, tmp_path, match_ids):
+    ledger = ingest.store_everything(tables, warehouse)
+    assert by(ledger, "match_id", "n_events") == {0: 1} | dict.fromkeys(match_ids, N_EVENTS)
+    assert most_rows_of_a_task(tmp_path) == N_EVENTS
