@@ -12,7 +12,7 @@ from peerpitch.operators.groups import first_rows
 from peerpitch.sources.deliveries import as_stored_events, one_row_per_file, parse_deliveries
 from peerpitch.sources.schemas import in_stored_layout
 from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order
-from peerpitch.staging import lookup, materialize, materialize_measuring, spill, spread
+from peerpitch.staging import lookup, materialize, materialize_measuring, narrow_scans, spill, spread
 
 # An event counts as revised if any of these differs.
 _COMPARED = f"struct(period, timestamp, type, player_id, pass_outcome, shot_outcome, {not_nan('shot_xg')} AS shot_xg)"
@@ -70,13 +70,15 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     again writes nothing. An event is known by its ``event_seq`` and is stored once.
     """
     offered = warehouse.events.ledger().select("match_id", *SCOPE).join(files.select("match_id", "file_id"), "match_id")
-    parsed = spill(parse_deliveries(spread(files).join(lookup(offered.drop("match_id")), "file_id")))
-    newest = _newest_files(parsed)
-    delivered = materialize(each_event_once(parsed.join(newest, "file_id", "left_semi")))
-    stored = within(warehouse.events.read(), scopes_of(newest)).join(newest, "match_id", "left_semi")
-    changes, counts = materialize_measuring(
-        _compare(stored, as_stored_events(delivered)), n_due="count_if(NOT is_merged)"
-    )
+    # Before each shuffle, a task sorts all the delivered events of its split, or groups all the stored ones.
+    with narrow_scans(warehouse.spark):
+        parsed = spill(parse_deliveries(spread(files).join(lookup(offered.drop("match_id")), "file_id")))
+        newest = _newest_files(parsed)
+        delivered = materialize(each_event_once(parsed.join(newest, "file_id", "left_semi")))
+        stored = within(warehouse.events.read(), scopes_of(newest)).join(newest, "match_id", "left_semi")
+        changes, counts = materialize_measuring(
+            _compare(stored, as_stored_events(delivered)), n_due="count_if(NOT is_merged)"
+        )
     if counts["n_due"]:
         due = changes.where("NOT is_merged").select("match_id")
         revised = only(delivered, due, present=changes)

@@ -18,7 +18,7 @@ from peerpitch.sources.event_store import COLUMN_LISTS, EventStore
 from peerpitch.sources.schemas import in_stored_layout
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import Warehouse, in_scope_order
-from peerpitch.staging import lookup, materialize_measuring, spill, spread
+from peerpitch.staging import lookup, materialize_measuring, narrow_scans, spill, spread
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,8 @@ def _restore(tables: Tables, warehouse: Warehouse, scopes: Scopes) -> DataFrame:
     cached = damaged.where("file_id IS NULL AND n_events IS NOT NULL")
     cache = within(in_stored_layout(tables.match_events_or_empty), scopes_of(cached))
     events = fetch(cache, cached.select("match_id"), "match_id", "left_semi")
-    events = spill(events.unionByName(_from_files(damaged, tables.match_files)) if counts["n_files"] else events)
+    with narrow_scans(warehouse.spark):
+        events = spill(events.unionByName(_from_files(damaged, tables.match_files)) if counts["n_files"] else events)
     offered = events_per_match(events).selectExpr("*", "true AS restored")
     outcome, done = materialize_measuring(
         damaged.join(offered, [*_MATCH, "n_events"], "left").fillna(False, ["restored"]), n="count_if(restored)"

@@ -1,4 +1,4 @@
-"""No task that copies the event cache sorts more than a bounded share of it."""
+"""No task that copies, loads or corrects events holds more than a bounded share of them."""
 
 from collections import Counter
 
@@ -80,3 +80,20 @@ def test_the_ledger_lists_a_whole_cache_that_was_copied_in_small_tasks(tables, w
     ledger = ingest.store_everything(tables, warehouse)
     assert by(ledger, "match_id", "n_events") == {0: 1} | dict.fromkeys(match_ids, N_EVENTS)
     assert most_rows_of_a_task(tmp_path) == N_EVENTS
+
+
+@pytest.mark.parametrize("step", ["each_event_once", "_compare"])
+def test_corrections_are_sorted_and_compared_in_small_tasks(tables, warehouse, tmp_path, match_ids, monkeypatch, step):
+    shares, original = Counter(), getattr(corrections, step)
+
+    def recording(events, *others):
+        shares.update(row.task for row in events.selectExpr("spark_partition_id() AS task").collect())
+        return original(events, *others)
+
+    for number in match_ids:
+        add_file(tmp_path, "match_files", [delivery(number + 1, number, [event(player_id=2)] * N_EVENTS)])
+    corrections.adopt_cache(tables.match_events, warehouse)
+    monkeypatch.setattr(corrections, step, recording)
+    report = corrections.merge_corrections(tables.match_files, warehouse)
+    assert by(report, "match_id", "n_updated", "n_events") == dict.fromkeys(match_ids, (N_EVENTS, N_EVENTS))
+    assert max(shares.values()) == N_EVENTS
