@@ -77,14 +77,17 @@ def merge_corrections(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         delivered = materialize(each_event_once(parsed.join(newest, "file_id", "left_semi")))
         stored = within(warehouse.events.read(), scopes_of(newest)).join(newest, "match_id", "left_semi")
         changes, counts = materialize_measuring(
-            _compare(stored, as_stored_events(delivered)), n_due="count_if(NOT is_merged)"
+            _compare(stored, as_stored_events(delivered)),
+            n_due="count_if(NOT is_merged)",
+            n_events="sum(if(is_merged, 0, n_inserted + n_updated + n_unchanged))",
         )
     if counts["n_due"]:
         due = changes.where("NOT is_merged").select("match_id")
         revised = only(delivered, due, present=changes)
         columns = decide_columns(revised, warehouse)
         entries = due.join(newest, "match_id").join(columns.by_file(), "file_id", "left")
-        warehouse.events.replace(in_scope_order(as_stored_events(columns.without_dropped(revised))), entries)
+        events = as_stored_events(columns.without_dropped(revised))
+        warehouse.events.replace(in_scope_order(events, counts["n_events"]), entries)
 
     sizes = warehouse.events.ledger().select("match_id", "n_events")
     return newest.drop(*SCOPE).join(changes.drop("is_merged"), "match_id").join(sizes, "match_id")

@@ -69,11 +69,14 @@ def _restore(tables: Tables, warehouse: Warehouse, scopes: Scopes) -> DataFrame:
         events = spill(events.unionByName(_from_files(damaged, tables.match_files)) if counts["n_files"] else events)
     offered = events_per_match(events).selectExpr("*", "true AS restored")
     outcome, done = materialize_measuring(
-        damaged.join(offered, [*_MATCH, "n_events"], "left").fillna(False, ["restored"]), n="count_if(restored)"
+        damaged.join(offered, [*_MATCH, "n_events"], "left").fillna(False, ["restored"]),
+        n="count_if(restored)",
+        n_events="sum(if(restored, n_events, 0))",
     )
     if done["n"]:
         entries = outcome.where("restored").select(*_MATCH, "file_id", *COLUMN_LISTS)
-        warehouse.events.replace(in_scope_order(only(events, entries.select("match_id"), present=outcome)), entries)
+        restored = only(events, entries.select("match_id"), present=outcome)
+        warehouse.events.replace(in_scope_order(restored, done["n_events"]), entries)
     log.warning("%d stored matches were damaged, and %d of them are restored", counts["n_matches"], done["n"])
     return outcome
 

@@ -59,7 +59,8 @@ def follow_deliveries(
             chosen = rivals.groupBy("match_id").agg(*aliased(file_id=_CHOSEN_FILE))
             winners = lookup(screened.join(chosen, ["match_id", "file_id"]).select("file_id", "match_id", *SCOPE))
             parsed = parse_deliveries(spread(landed).drop("match_id").join(winners, "file_id"))
-            return in_scope_order(spill(as_stored_events(parsed))), winners.select("match_id")
+            staged = spill(as_stored_events(parsed))
+            return in_scope_order(staged, staged.count()), winners.select("match_id")
 
         run_together(
             warehouse.spark,

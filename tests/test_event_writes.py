@@ -35,9 +35,20 @@ def warehouse(tables, tmp_path):
     return Warehouse(tables.spark, tmp_path / "out")
 
 
-def most_rows_of_a_task(tmp_path):
+@pytest.fixture
+def new_ids(tables, tmp_path):
+    """Listed matches that only files have. They outnumber the shuffle partitions, and the range limit allows one."""
+    tables.spark.conf.set("spark.sql.shuffle.partitions", 2)
+    tables.spark.conf.set("spark.peerpitch.rangeRows", N_EVENTS // 2)
+    ids = range(9001, 9009)
+    add_file(tmp_path, "match_list", [fixture(number) for number in ids])
+    add_file(tmp_path, "match_files", [delivery(number, number, [event(player_id=1)] * N_EVENTS) for number in ids])
+    return ids
+
+
+def most_rows_of_a_task(tmp_path, run=0):
     written = Counter()
-    for file in (tmp_path / "out/events/rows/run=0000000000").rglob("part-*.parquet"):
+    for file in (tmp_path / f"out/events/rows/run={run:010d}").rglob("part-*.parquet"):
         written[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
     return max(written.values())
 
@@ -97,3 +108,17 @@ def test_corrections_are_sorted_and_compared_in_small_tasks(tables, warehouse, t
     report = corrections.merge_corrections(tables.match_files, warehouse)
     assert by(report, "match_id", "n_updated", "n_events") == dict.fromkeys(match_ids, (N_EVENTS, N_EVENTS))
     assert max(shares.values()) == N_EVENTS
+
+
+def test_a_large_load_is_written_in_small_tasks(tables, warehouse, tmp_path, new_ids):
+    loaded = ingest.ingest(tables, warehouse).where("status = 'loaded'")
+    assert by(loaded, "match_id", "n_events") == {0: 1} | dict.fromkeys(new_ids, N_EVENTS)
+    assert most_rows_of_a_task(tmp_path) <= N_EVENTS + 1
+
+
+def test_many_corrections_are_written_in_small_tasks(tables, warehouse, tmp_path, new_ids):
+    add_file(tmp_path, "match_events", [row for number in new_ids for row in match(number, [event(player_id=1)])])
+    corrections.adopt_cache(tables.match_events, warehouse)
+    report = corrections.merge_corrections(tables.match_files, warehouse)
+    assert by(report, "match_id", "n_events") == {1: 1} | dict.fromkeys(new_ids, N_EVENTS)
+    assert most_rows_of_a_task(tmp_path, run=1) <= N_EVENTS + 1
