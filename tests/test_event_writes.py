@@ -122,3 +122,9 @@ def test_many_corrections_are_written_in_small_tasks(tables, warehouse, tmp_path
     report = corrections.merge_corrections(tables.match_files, warehouse)
     assert by(report, "match_id", "n_events") == {1: 1} | dict.fromkeys(new_ids, N_EVENTS)
     assert most_rows_of_a_task(tmp_path, run=1) <= N_EVENTS + 1
+
+
+def test_the_ledger_lists_a_large_load_that_was_written_in_small_tasks(tables, warehouse, tmp_path, match_ids, new_ids):
+    ledger = ingest.store_everything(tables, warehouse)
+    assert by(ledger, "match_id", "n_events") == {0: 1} | dict.fromkeys([*match_ids, *new_ids], N_EVENTS)
+    assert most_rows_of_a_task(tmp_path) <= N_EVENTS + 1
