@@ -11,7 +11,7 @@ from peerpitch.operators.filters import only, scopes_of, within
 from peerpitch.operators.groups import first_rows
 from peerpitch.sources.deliveries import as_stored_events, one_row_per_file, parse_deliveries
 from peerpitch.sources.schemas import in_stored_layout
-from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order
+from peerpitch.sources.warehouse import Warehouse, gathered_by_scope, in_scope_order, with_file_places
 from peerpitch.staging import lookup, materialize, materialize_measuring, narrow_scans, spill, spread
 
 # An event counts as revised if any of these differs.
@@ -26,7 +26,7 @@ def adopt_cache(cache: DataFrame, warehouse: Warehouse, matches: DataFrame | Non
     matches = materialize(events_per_match(cache)) if matches is None else matches
     new, counts = materialize_measuring(matches.join(warehouse.events.ledger(), "match_id", "left_anti"), n="count(1)")
     if counts["n"] or not warehouse.events.exists():
-        copied = only(in_stored_layout(cache), new.select("match_id"), present=matches)
+        copied = only(with_file_places(in_stored_layout(cache)), new.select("match_id"), present=matches)
         warehouse.events.append(gathered_by_scope(copied), new)
 
 

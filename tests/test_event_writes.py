@@ -128,3 +128,15 @@ def test_the_ledger_lists_a_large_load_that_was_written_in_small_tasks(tables, w
     ledger = ingest.store_everything(tables, warehouse)
     assert by(ledger, "match_id", "n_events") == {0: 1} | dict.fromkeys([*match_ids, *new_ids], N_EVENTS)
     assert most_rows_of_a_task(tmp_path) <= N_EVENTS + 1
+
+
+@pytest.mark.parametrize("job", [ingest.store_everything, ingest.ingest], ids=["whole cache", "listed matches"])
+def test_the_copies_of_one_event_are_divided_for_the_write(tables, warehouse, tmp_path, match_ids, job):
+    n_copies, most = 2000, 400
+    tables.spark.conf.set("spark.peerpitch.writeRows", most)
+    add_file(tmp_path, "match_list", [fixture(9001)])
+    add_file(tmp_path, "match_events", match(9001, [event(player_id=1)]) * n_copies)
+    copied = match_ids if job is ingest.store_everything else match_ids[:-1]
+    sizes = {0: 1, 9001: n_copies} | dict.fromkeys(copied, N_EVENTS)
+    assert by(job(tables, warehouse), "match_id", "n_events") == sizes
+    assert most_rows_of_a_task(tmp_path) <= most
