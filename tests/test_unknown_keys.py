@@ -5,7 +5,9 @@ import json
 import pytest
 
 from peerpitch.jobs import corrections, holdings, ingest
+from peerpitch.operators import value_types
 from peerpitch.sources import schemas
+from peerpitch.sources.deliveries import delivered_values
 from peerpitch.sources.tables import Tables
 from peerpitch.sources.warehouse import LIVE_EVENTS_TABLE, TYPED_VALUES_TABLE, Warehouse
 from peerpitch.streaming import feed, runner
@@ -91,3 +93,55 @@ def test_a_number_is_judged_by_its_value_and_not_by_its_spelling(spark, warehous
     found = by(profile, "column_name", "data_type", "max_number")
     assert {text: data_type for text, (data_type, _) in found.items()} == spelt
     assert (found["1e2"][1], found["1e400"][1]) == (100, float("inf"))
+
+
+def stored_values(spark, *bodies):
+    """Each key's type and stored values, for files that all have the same id."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.store_typed_values(frame(spark, [delivery(1, 1, body) for body in bodies], schemas.MATCH_FILES), warehouse)
+    found = {}
+    for _, _, _, key, data_type, *held in warehouse.read(TYPED_VALUES_TABLE).orderBy("element_no").collect():
+        found.setdefault(key, [data_type]).extend(value for value in held if value is not None)
+    return found
+
+
+def test_plainly_spelt_values_are_stored_without_being_parsed_again(spark):
+    session = spark.newSession()
+    session.udf.register("parse_json", lambda text: None, "variant")
+    element = {"flag": False, "id": -12.0, "xg": 0.05, "name": "Tavé", "point": [60, 38.5]}
+    assert stored_values(session, json.dumps([element])) == {
+        "flag": ["boolean", False],
+        "id": ["bigint", -12],
+        "xg": ["double", 0.05],
+        "name": ["string", "Tavé"],
+        "point": ["array<double>", [60, 38.5]],
+    }
+
+
+def test_nested_values_are_not_written_out_as_json(spark):
+    files = frame(spark, [delivery(1, 1, '[{"a": {"b": 1}, "c": [{}], "d": [1]}]')], schemas.MATCH_FILES)
+    described = value_types.described(delivered_values(files))
+    assert by(described, "column_name", "json") == {"a": None, "c": None, "d": "[1]"}
+
+
+def test_oddly_spelt_values_are_stored_by_what_they_mean(any_spark):
+    infinity = float("inf")
+    values = {
+        "escaped": (r'"a\"b\\"', r'"\n"', ["string", 'a"b\\', "\n"]),
+        "blank": ('""', '" "', ["string", "", " "]),
+        "mixed": ('"1.50"', "1e2", ["string", "1.50", "100"]),
+        "whole": ("1e2", "9223372036854775807", ["bigint", 100, 2**63 - 1]),
+        "extreme": ("-0e0", "-1e400", ["double", 0.0, -infinity]),
+        "points": ("[1.5, null, 1e400]", "[]", ["array<double>", [1.5, None, infinity], []]),
+        "far": ("[1e400]", "[-0e0]", ["array<double>", [infinity], [0.0]]),
+        "labels": ('["a,b", "]"]', r'["\""]', ["array<string>", ["a,b", "]"], ['"']]),
+        "deep": ('["a", ["b"]]', '["c"]', ["string", '["a",["b"]]', '["c"]']),
+    }
+    first, second = (", ".join(f'"{key}": {given[number]}' for key, given in values.items()) for number in (0, 1))
+    found = stored_values(any_spark, f"[{{{first}}}, {{{second}}}]")
+    assert {key: repr(held) for key, held in found.items()} == {key: repr(given[2]) for key, given in values.items()}
+
+
+def test_null_and_empty_deliveries_store_no_value_and_repeated_ones_store_each(spark):
+    assert stored_values(spark) == stored_values(spark, None, "", "[]", '[{}, {"a": null}]') == {}
+    assert stored_values(spark, '[{"": 1}]', '[{"": 1}]') == {"": ["bigint", 1, 1]}
