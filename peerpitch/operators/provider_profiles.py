provider_table_profiles: match player names sheet by sheet

Symptom: provider_table_profiles wrote and read 119 MB of shuffle for 4 MB of input.
Evidence: Every name was multiplied into about twenty short forms before the join (1.66 million rows, 70 MB), and the matches were shuffled again to deduplicate them, pick the best and fetch their figures.
Fix: A sheet's lines are grouped where they lie, and its names meet the club's players once, in one task that compares them in pairs and carries the figures along. Sheets with more than spark.peerpitch.groupRows pairs still join on short forms, which are never broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 357 -> 248 s, shuffle 1.87 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 104 MB; at 6 GB of input CPU 916 -> 503 s, shuffle 11.33 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.37 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 218 MB; with hot keys, at 1 GB of input CPU 362 -> 252 s, shuffle 1.87 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 104 MB.

@@ -8,7 +8,7 @@ from peerpitch.functions.sql import aliased, mapped
 from peerpitch.keys import CLUB_SEASON, LEAGUE_SEASON
 from peerpitch.operators import ranking
 from peerpitch.operators.groups import Groups
-from peerpitch.operators.sheet_partners import SHEET_PLAYER, SPELL, sheet_partners
+from peerpitch.operators.sheet_partners import SPELL, sheet_partners
 from peerpitch.operators.stat_tables import named_cell
 from peerpitch.staging import materialize
 
@@ -48,14 +48,16 @@ def _defending_lines(current: DataFrame) -> DataFrame:
     cells = {name: named_cell(name, "double") for name in DEFENDING.values()}
     cells["sheet_minutes"] = f"90 * {exact(named_cell('90s', 'double'))}"
     born = named_cell("born", "int")
+    # Grouped by the whole key of their sheet, the lines stay in the task that chose it.
     return (
         current.where("stat_type = 'misc'")
-        .selectExpr(*CLUB_SEASON, "headers.flat_name AS names", "posexplode(players) AS (line_no, line)")
-        .groupBy(*LEAGUE_SEASON, *aliased(sheet_team="team", sheet_player="get(line, 0)"))
+        .selectExpr(*CLUB_SEASON, "stat_type", "headers.flat_name AS names", "posexplode(players) AS (line_no, line)")
+        .groupBy(*LEAGUE_SEASON, "stat_type", *aliased(sheet_team="team", sheet_player="get(line, 0)"))
         .agg(
             *aliased(**{name: f"min_by({cell}, line_no)" for name, cell in cells.items()}),
             *aliased(is_shared=f"coalesce(min({born}) < max({born}), false)"),
         )
+        .drop("stat_type")
     )
 
 
@@ -68,7 +70,7 @@ def provider_seasons(xg_players: DataFrame, current: DataFrame) -> DataFrame:
     """
     own = ["player", "position", "bigint(minutes) AS minutes", *ATTACKING.values()]
     spells, lines = xg_players.selectExpr(*SPELL, *own).distinct(), materialize(_defending_lines(current))
-    defending = sheet_partners(spells, lines).join(lines.where("NOT is_shared"), SHEET_PLAYER)
+    defending = sheet_partners(xg_players, lines).where("NOT is_shared")
     usual_position = "min_by(position, struct(minutes IS NULL, -minutes, team))"
     return (
         spells.join(defending, SPELL, "left")

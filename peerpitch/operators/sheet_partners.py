@@ -1,20 +1,24 @@
 """Which name on a club's stat sheet is which row of the expected-goals provider.
 
 Two texts *fit* if their folded keys are equal, which is best, or if one shortens the other: to its leading words, to
-its initial and last word, or by any one character. Texts are joined on those forms and never compared in pairs.
+its initial and last word, or by any one character. A text has some twenty such forms, so the few names of a squad are
+compared in pairs. Teams, and the names of a sheet with too many pairs for that, are joined on the forms.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from peerpitch import settings
 from peerpitch.functions import text
 from peerpitch.functions.sql import aliased
 from peerpitch.keys import CLUB_SEASON, LEAGUE_SEASON
-from peerpitch.staging import lookup, materialize
+from peerpitch.operators.groups import Groups, first_rows, over
+from peerpitch.staging import lookup
 
 SPELL = [*CLUB_SEASON, "xg_player_id"]
-SHEET_PLAYER = [*LEAGUE_SEASON, "sheet_team", "sheet_player"]
+SHEET = [*LEAGUE_SEASON, "sheet_team"]
+SHEET_PLAYER = [*SHEET, "sheet_player"]
 
 _SHORT_FORMS = """array_distinct(concat(
     transform(slice(words, 2, size(words)), (word, i) -> array_join(slice(words, 1, i + 1), ' ')),
@@ -36,22 +40,64 @@ def _forms(rows: DataFrame, name: str, side: str, other_side: str) -> DataFrame:
 def _fits(left: DataFrame, left_name: str, right: DataFrame, right_name: str, within: Sequence[str]) -> DataFrame:
     """The pairs of rows that agree on ``within`` and whose texts fit, and whether that is as ``is_equal``."""
     sides = _forms(left, left_name, "left", "right"), _forms(right, right_name, "right", "left")
-    joined = sides[0].join(sides[1], [*within, "form", "shortened"])
+    # Spark sizes a side by its rows before they are multiplied, and would broadcast far more than it expects.
+    joined = sides[0].join(sides[1].hint("merge"), [*within, "form", "shortened"])
     return joined.selectExpr("* EXCEPT (form, shortened)", "shortened = 'neither' AS is_equal").distinct()
 
 
-def _sole_best(fits: DataFrame, own: Sequence[str], other: Sequence[str]) -> DataFrame:
-    chosen = f"max_by(struct({', '.join(name for name in other if name not in own)}), is_equal)"
-    best = fits.groupBy(*own).agg(*aliased(chosen=chosen, is_sole="count_if(is_equal) = 1 OR count(1) = 1"))
-    return best.where("is_sole").select(*own, "chosen.*")
+def _is_form_of(short: str, key: str) -> str:
+    """Whether one key equals another or is one of its short forms."""
+    initialled = f"left({key}, 1) || '. ' || substring_index({key}, ' ', -1)"
+    return f"""{short} <> '' AND ({short} = {key} OR startswith({key}, {short} || ' ')
+        OR contains({short}, '. ') AND contains({key}, ' ') AND {short} = {initialled}
+        OR length({short}) = length({key}) - 1 AND levenshtein({short}, {key}, 1) = 1)"""
+
+
+def _clubs(spells: DataFrame, sheet_players: DataFrame) -> DataFrame:
+    """The teams that fit each sheet. It ``is_large`` if their rows and its names make too many pairs for one task."""
+    teams = spells.groupBy(*CLUB_SEASON).agg(*aliased(n_spells="count(1)"))
+    sheets = sheet_players.groupBy(*SHEET).agg(*aliased(n_names="count(1)"))
+    is_large = f"sum(n_spells * n_names) {over(SHEET)} > {settings.GROUP_ROWS.of(spells.sparkSession)}"
+    clubs = _fits(teams, "team", sheets, "sheet_team", LEAGUE_SEASON)
+    return clubs.selectExpr(*CLUB_SEASON, "sheet_team", f"{is_large} AS is_large")
+
+
+def _fits_on_small_sheets(seeking: DataFrame, sheet_players: DataFrame) -> Groups:
+    """The fits by name on the sheet. Each row moves once, to the task that compares all of a sheet's pairs."""
+    fits = (
+        seeking.withColumn("key", text.name_key("player"))
+        .join(sheet_players.withColumn("sheet_key", text.name_key("sheet_player")), SHEET)
+        .where(f"{_is_form_of('key', 'sheet_key')} OR {_is_form_of('sheet_key', 'key')}")
+        .selectExpr("* EXCEPT (key, sheet_key)", "key = sheet_key AS is_equal")
+    )
+    without_copies = first_rows(fits, [*SHEET_PLAYER, "team", "xg_player_id", "player"], ["is_equal"], 1, "copy_no")
+    return Groups(without_copies.drop("copy_no"), SHEET_PLAYER, oversized=False)
+
+
+def _fits_on_large_sheets(seeking: DataFrame, sheet_players: DataFrame) -> Groups:
+    """The fits by name on the sheet. The forms spread a sheet over all tasks, and the work grows with its rows."""
+    fits = _fits(seeking.distinct(), "player", sheet_players.select(*SHEET_PLAYER), "sheet_player", SHEET)
+    return Groups.measure(fits.join(sheet_players, SHEET_PLAYER), SHEET_PLAYER)
+
+
+def _sole_best(fits: Groups, name: str) -> DataFrame:
+    """Add whether a fit is the one best of its group."""
+    return fits.totals(n_fits="1", n_equal="int(is_equal)").selectExpr(
+        *fits.rows.columns, f"if(is_equal, n_equal, n_fits) = 1 AS {name}"
+    )
 
 
 def sheet_partners(spells: DataFrame, sheet_players: DataFrame) -> DataFrame:
-    """The pairs of a spell and a name on the sheet of a fitting team, where each is the other's one best fit."""
-    sheet_teams = sheet_players.select(*LEAGUE_SEASON, "sheet_team").distinct()
-    clubs = lookup(_fits(spells.select(*CLUB_SEASON).distinct(), "team", sheet_teams, "sheet_team", LEAGUE_SEASON))
-    seeking = spells.select(*SPELL, "player").join(clubs.drop("is_equal"), CLUB_SEASON)
-    names = sheet_players.select(*SHEET_PLAYER)
-    fits = materialize(_fits(seeking, "player", names, "sheet_player", sheet_teams.columns))
-    by_spell, by_name = _sole_best(fits, SPELL, SHEET_PLAYER), _sole_best(fits, SHEET_PLAYER, SPELL)
-    return by_spell.join(by_name, by_spell.columns, "left_semi")
+    """The pairs of a spell and a name on the sheet of a fitting team, where each is the other's one best fit.
+
+    Spells may be repeated. ``sheet_players`` has one row for each name on a sheet, and its other columns are kept.
+    """
+    clubs = lookup(_clubs(spells, sheet_players))
+    on_small, on_large = (clubs.where(size).drop("is_large") for size in ("NOT is_large", "is_large"))
+    seeking = spells.select(*SPELL, "player")
+    small = _fits_on_small_sheets(seeking.join(on_small, CLUB_SEASON), sheet_players.join(on_large, SHEET, "left_anti"))
+    large = _fits_on_large_sheets(seeking.join(on_large, CLUB_SEASON), sheet_players.join(on_large, SHEET, "left_semi"))
+    fits = _sole_best(small, "best_for_name").unionByName(_sole_best(large, "best_for_name"))
+    # A spell has at most one fit for each name on its team's sheets.
+    judged = _sole_best(Groups(fits, SPELL, oversized=False), "best_for_spell")
+    return judged.where("best_for_name AND best_for_spell").select("team", "xg_player_id", *sheet_players.columns)

@@ -3,14 +3,18 @@
 from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
+from itertools import product
 from math import isfinite
 
 import pytest
 
+from peerpitch import settings
 from peerpitch.jobs.providers import profile_provider_players
-from peerpitch.operators.provider_profiles import ATTACKING, DEFENDING, POSITION_GROUPS
+from peerpitch.operators import sheet_partners, stat_tables
+from peerpitch.operators.provider_profiles import ATTACKING, DEFENDING, POSITION_GROUPS, provider_seasons
 from peerpitch.plans.providers import provider_table_profiles
 from peerpitch.sources import schemas
+from peerpitch.sources.sheets import parse_sheets
 from peerpitch.sources.warehouse import Warehouse
 from tests.brute_force import current_sheets, flat_names, folded, pick, sheet_lines
 from tests.builders import KICK_OFF, by, frame
@@ -79,6 +83,58 @@ def test_rates_and_ranks(any_spark):
     assert by(warehouse.table("sheet_errors").read(), "sheet_id", "error") == {3: "no_body"}
 
 
+def tackle_rates(spark, spells, sheets):
+    current = stat_tables.current_sheets(parse_sheets(frame(spark, sheets, schemas.STAT_FILES)))
+    return by(provider_seasons(frame(spark, spells, XG_PLAYERS), current), "xg_player_id", "tackles_won_per90")
+
+
+def test_only_the_names_of_a_large_sheet_are_multiplied_into_forms(spark, monkeypatch):
+    session, forms, multiplied = spark.newSession(), sheet_partners._forms, {}
+    session.conf.set(settings.GROUP_ROWS.key, "5")
+
+    def recording(rows, name, *sides):
+        multiplied[name] = rows
+        return forms(rows, name, *sides)
+
+    monkeypatch.setattr(sheet_partners, "_forms", recording)
+    for chosen, large in ((spark, set()), (session, {"Lomanega United"})):
+        assert tackle_rates(chosen, SPELLS, SHEETS)[1] == 3
+        for name in ("player", "sheet_player"):
+            assert {row.sheet_team for row in multiplied[name].collect()} == large
+
+
+@pytest.fixture(params=[settings.GROUP_ROWS.default, 0], ids=["small_sheets", "large_sheets"])
+def sheet_spark(spark, request):
+    session = spark.newSession()
+    session.conf.set(settings.GROUP_ROWS.key, str(request.param))
+    return session
+
+
+def test_names_fit_alike_on_sheets_of_any_size(sheet_spark):
+    names = ["", " ", "a", "a b", "A. B", "ab", "ba", "Áb Cø", "abcø", "b cø", "ab c", "a. cø", "ab d cø", "a. ab"]
+    pairs = dict(enumerate(product(names, repeat=2), 100))
+    spells = [spell(number, name, "F", 900, f"Club{number}") for number, (name, _) in pairs.items()]
+    sheets = [sheet(number, f"Club{number}", f"{HEADER}{name},1999,1,1,1") for number, (_, name) in pairs.items()]
+    expected = {number: 1 if fit(*pair) else None for number, pair in pairs.items()}
+    assert tackle_rates(sheet_spark, spells, sheets) == expected
+
+
+def test_nulls_fit_nothing_and_only_a_second_spelling_of_one_spell_is_a_rival(sheet_spark):
+    spells = [
+        *[spell(1, "Alvun", "F", 900)] * 3,
+        *(spell(2, "Wendiro", "F", minutes) for minutes in (900, None)),
+        *(spell(3, name, "F", 900) for name in ("Dovek", "Dóvek")),
+        spell(4, None, "F", 900),
+        spell(5, "Oskax", "F", 900, None),
+        *(spell(player_id, "Quorax", "F", 900) for player_id in (6, None)),
+    ]
+    body = HEADER + "".join(f"{name},1999,1,2,3\n" for name in ("Alvun", "Wendiro", "Dovek", "", "Oskax", "Quorax"))
+    sheets = [sheet(1, "Lomanega", body), sheet(2, None, body)]
+    assert tackle_rates(sheet_spark, spells, sheets) == {1: 2, 2: 2, **dict.fromkeys([3, 4, 5, 6, None])}
+    assert tackle_rates(sheet_spark, spells[:1], []) == {1: None}
+    assert tackle_rates(sheet_spark, [], sheets) == {}
+
+
 def exact_rate(spells, figure):
     time = "sheet_minutes" if figure in DEFENDING.values() else "minutes"
     counted = [row for row in spells if None not in (row.get(figure), row.get(time)) and isfinite(row[figure])]
