possession_xg_chain: shuffle attacking actions once, by match and team

Symptom: possession_xg_chain wrote and read 53 MB of shuffle for 70 MB of events.
Evidence: 1.28 million actions were shuffled to drop copies (21 MB) and again by attack (23 MB), which scattered each player's attacks before the final sum (8 MB).
Fix: Actions move once, by match and team, and one sort serves to skip copies and value each attack. A count of actions per match, which scans two columns, sets the number of tasks and finds oversized matches; those are still deduplicated first and divided by attack.
Effect: at 1 GB of input CPU 344 -> 281 s, shuffle 0.70 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 554 -> 78 MB; at 6 GB of input CPU 1062 -> 740 s, shuffle 4.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.82 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 1174 -> 268 MB; with hot keys, at 1 GB of input CPU 315 -> 341 s, shuffle 0.71 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 512 -> 78 MB.

@@ -1,8 +1,10 @@
 """Expected-goals analyses. Here a repeated row counts once, and a missing ``shot_xg`` counts as 0."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
-from peerpitch import metrics
+from peerpitch import metrics, settings
 from peerpitch.functions import pitch
 from peerpitch.functions.clock import minutes, seconds
 from peerpitch.functions.sql import aliased, literals, summed
@@ -11,10 +13,13 @@ from peerpitch.operators import playtime
 from peerpitch.operators.events import distinct_events
 from peerpitch.operators.groups import Groups, over
 from peerpitch.operators.teams import covered_matches, match_sides
+from peerpitch.staging import counted_lookup, materialize_measuring
 
 # The event types by which a player takes part in an attack.
 ATTACKING_ACTIONS = ("Pass", "Carry", "Dribble", "Shot")
 
+_SIDE = ["match_id", "team_id"]
+_ATTACK = [*_SIDE, "possession"]
 _OUTCOME = [f"{metrics.XG} AS xg", f"{metrics.GOAL} AS is_goal"]
 
 
@@ -126,31 +131,56 @@ def rolling_form(match_list: DataFrame, events: DataFrame, n_matches: int = 5) -
     return teams.trailing(["kick_off", "match_id", "side"], n_matches, n_form="count(1)", **means)
 
 
+def _attacks_joined(actions: DataFrame) -> DataFrame:
+    """One row for each player in an attack, with its ``worth`` and whether the player ``finishes`` it.
+
+    All windows share one sort, which puts a player's finishing actions first and a shot's copies next to it.
+    """
+    own = over([*_ATTACK, *PLAYER_SEASON], ["finishes DESC", "shot_seq", "npxg"])
+    is_copy = f"shot_seq <=> lag(shot_seq) {own} AND npxg = lag(npxg) {own}"
+    return (
+        actions.selectExpr("*", f"row_number() {own} AS action_no", f"{is_copy} AS is_copy")
+        .selectExpr("*", f"coalesce(sum(if(is_copy, NULL, npxg)) {over(_ATTACK)}, 0) AS worth")
+        .where("action_no = 1 AND player_id IS NOT NULL")
+    )
+
+
+def _attacks_joined_by_match(actions: DataFrame) -> DataFrame:
+    """:func:`_attacks_joined` after one shuffle, which leaves all of a player's attacks in a match in one task.
+
+    Only a match that is too large for one task is rid of its copies first, and then divided by attack.
+    """
+    spark = actions.sparkSession
+    is_large = f"count > {settings.GROUP_ROWS.of(spark)}"
+    sizes, found = materialize_measuring(
+        actions.groupBy("match_id").count(), n_actions="coalesce(sum(count), 0)", n_large=f"count_if({is_large})"
+    )
+    # Spark would size the tasks by compressed bytes, of which these rows take very few.
+    n_tasks = max(ceil(found["n_actions"] / settings.RANGE_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+    if not found["n_large"]:
+        return _attacks_joined(actions.repartition(n_tasks, *_SIDE))
+    large = counted_lookup(sizes.where(is_large).selectExpr("match_id AS large_id"), found["n_large"])
+    in_large = actions["match_id"].eqNullSafe(large["large_id"])
+    usual, oversized = (actions.join(large, in_large, how) for how in ("left_anti", "left_semi"))
+    return _attacks_joined(usual.repartition(n_tasks, *_SIDE)).unionByName(_attacks_joined(oversized.distinct()))
+
+
 def xg_chain(events: DataFrame) -> DataFrame:
     """Credit each player with the non-penalty expected goals of the attacks they joined.
 
     An attack is one team's actions in one possession. ``xg_buildup`` leaves out the attacks in which the player
-    shot or played the key pass. The window holds one row for each player in an attack.
+    shot or played the key pass.
     """
-    attack = ["match_id", "possession", "team_id"]
-    # Only a shot's copies could change the result, so all other actions collapse by player before the shuffle.
-    actions = (
-        events.where(f"type IN ({literals(ATTACKING_ACTIONS)})")
-        .selectExpr(
-            *attack,
-            *PLAYER_SEASON,
-            f"if({metrics.SHOT}, event_seq, NULL) AS shot_seq",
-            f"{metrics.TOTALS['npxg']} AS npxg",
-            f"{metrics.SHOT} OR {metrics.KEY_PASS} AS finishes",
-        )
-        .distinct()
-        .repartition(*attack)
+    actions = events.where(f"type IN ({literals(ATTACKING_ACTIONS)})").selectExpr(
+        *SCOPE,
+        *_ATTACK,
+        "player_id",
+        f"{metrics.SHOT} OR {metrics.KEY_PASS} AS finishes",
+        f"if({metrics.SHOT}, event_seq, NULL) AS shot_seq",
+        f"{metrics.TOTALS['npxg']} AS npxg",
     )
     return (
-        actions.groupBy(*attack, *PLAYER_SEASON)
-        .agg(*aliased(finishes="bool_or(finishes)", **summed(["npxg"])))
-        .selectExpr("*", f"sum(npxg) {over(attack)} AS worth")
-        .where("player_id IS NOT NULL")
+        _attacks_joined_by_match(actions)
         .groupBy(*PLAYER_SEASON)
         .agg(
             *aliased(

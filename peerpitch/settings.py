@@ -33,7 +33,7 @@ SPLIT_BYTES = Limit("spark.peerpitch.splitBytes", 16 * 1024 * 1024)
 # The most events that one task sorts for a write as they lie. A larger row group cannot be split, and is shuffled.
 WRITE_ROWS = Limit("spark.peerpitch.writeRows", 1_500_000)
 
-# About how many events one task sorts for a write where they are shuffled into the order of their matches first.
+# About how many events one task sorts where they are shuffled by match first, for a write or for the xG chain.
 RANGE_ROWS = Limit("spark.peerpitch.rangeRows", 200_000)
 
 # The most scopes that are spelt out in a filter, where they prune the scan. More are matched by a join.
